@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from curbledger.functions.json_text import member_json, members, unpin_json, unpin_value
+from curbledger.operators.columns import compute_once
 
 
 def _either_case(*names: str) -> tuple[str, ...]:
@@ -64,21 +65,19 @@ def segment_rows(features: DataFrame) -> DataFrame:
 
     empty = """('null', '{}', '[]', '""')"""
     paths = member_json("_geometry", "_geometry_member", "paths")
-    return (
+    parts = (
         features.selectExpr("*", f"{members('feature')} AS _member")
         .selectExpr("*", f"{part('attributes')} AS _attributes", f"{part('geometry')} AS _first")
         .selectExpr("*", f"IF(_first IN {empty}, {part('geom')}, _first) AS _stated")
         .selectExpr("*", "IF(startswith(_stated, '{'), _stated, '{}') AS _geometry")
-        .selectExpr(
-            "*",
-            f"{members('_attributes')} AS _attribute",
-            f"{members('_geometry')} AS _geometry_member",
-        )
-        .selectExpr(
-            *(column for column in features.columns if column != "feature"),
-            *(f"{_first_attribute(names)} AS {to}" for to, names in SEGMENT_ATTRIBUTES.items()),
-            f"{unpin_json('_geometry')} AS geometry_json",
-            f"coalesce(nullif({unpin_json(paths)}, 'null'), '[]') AS paths_json",
-            f"IF(_attributes = 'null', '{{}}', {unpin_json('_attributes')}) AS attributes_json",
-        )
+    )
+    opened = compute_once(
+        parts, _attribute=members("_attributes"), _geometry_member=members("_geometry")
+    )
+    return opened.selectExpr(
+        *(column for column in features.columns if column != "feature"),
+        *(f"{_first_attribute(names)} AS {to}" for to, names in SEGMENT_ATTRIBUTES.items()),
+        f"{unpin_json('_geometry')} AS geometry_json",
+        f"coalesce(nullif({unpin_json(paths)}, 'null'), '[]') AS paths_json",
+        f"IF(_attributes = 'null', '{{}}', {unpin_json('_attributes')}) AS attributes_json",
     )

@@ -63,20 +63,27 @@ def point_distance(x1: str, y1: str, x2: str, y2: str) -> str:
     return f"hypot({x1} - {x2}, {y1} - {y2})"
 
 
-def distance_to_edges(x: str, y: str, edges: str) -> str:
-    """The least distance from a point to any edge; null without coordinates or edges.
+def distance_to_edge(x: str, y: str, edge: str) -> str:
+    """The distance from a point to an edge; null without coordinates or without an edge.
 
-    A point behind either end of an edge is nearest to that end, which also settles edges of
+    A point behind either end of the edge is nearest to that end, which also settles edges of
     length zero. Any other point is as far from the edge as from the line through it.
     """
-    dx, dy = "(e.x2 - e.x1)", "(e.y2 - e.y1)"
-    return f"""array_min(transform({edges}, e -> CASE
-        WHEN ({x} - e.x1) * {dx} + ({y} - e.y1) * {dy} <= 0
-            THEN {point_distance(x, y, 'e.x1', 'e.y1')}
-        WHEN ({x} - e.x2) * {dx} + ({y} - e.y2) * {dy} >= 0
-            THEN {point_distance(x, y, 'e.x2', 'e.y2')}
-        ELSE try_divide(abs(({x} - e.x1) * {dy} - ({y} - e.y1) * {dx}), hypot({dx}, {dy}))
-    END))"""
+    x1, y1, x2, y2 = (f"{edge}.{field}" for field in ("x1", "y1", "x2", "y2"))
+    dx, dy = f"({x2} - {x1})", f"({y2} - {y1})"
+    return f"""CASE
+        WHEN ({x} - {x1}) * {dx} + ({y} - {y1}) * {dy} <= 0 THEN {point_distance(x, y, x1, y1)}
+        WHEN ({x} - {x2}) * {dx} + ({y} - {y2}) * {dy} >= 0 THEN {point_distance(x, y, x2, y2)}
+        ELSE try_divide(abs(({x} - {x1}) * {dy} - ({y} - {y1}) * {dx}), hypot({dx}, {dy}))
+    END"""
+
+
+def distance_to_edges(x: str, y: str, edges: str) -> str:
+    """The least distance from a point to any edge in an array.
+
+    Spark interprets lambdas. A job that aggregates anyway does better to explode the edges.
+    """
+    return f"array_min(transform({edges}, edge -> {distance_to_edge(x, y, 'edge')}))"
 
 
 def millimetres(distance: str) -> str:

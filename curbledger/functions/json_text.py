@@ -1,10 +1,13 @@
 """Taking JSON text apart without changing what it says.
 
 Spark's JSON reader prints fractions anew, so that ``12345678.9`` comes back as ``1.23456789E7``.
-Cleaning reads several members as text, where that would change the value. Such numbers are
-therefore *pinned*, which turns them into marked strings, and unpinned after parsing.
+Cleaning reads several members as text, where that would change the value. In a nested document
+such numbers are therefore *pinned*, which turns them into marked strings, and unpinned after
+parsing. In a flat one they are simply looked up again.
 """
 
+from collections.abc import Sequence
+
 # A Unicode noncharacter: reserved for use inside programs, so no feed contains it.
 PIN = "\ufdd0"
 
@@ -15,14 +18,9 @@ MEMBER_FRACTION = (
 )
 
 
-def quote_fractions(json: str, mark: str = "") -> str:
-    """The JSON text with fractional members turned into strings that start with ``mark``."""
-    return f"""regexp_replace({json}, r'{MEMBER_FRACTION}', '$1"{mark}$2"')"""
-
-
 def pin(json: str) -> str:
-    """The JSON text with its fractional members protected from being printed anew."""
-    return quote_fractions(json, PIN)
+    """The JSON text with its fractional members turned into marked strings."""
+    return f"""regexp_replace({json}, r'{MEMBER_FRACTION}', '$1"{PIN}$2"')"""
 
 
 def unpin_json(json: str) -> str:
@@ -35,17 +33,37 @@ def unpin_value(text: str) -> str:
     return f"trim(LEADING '{PIN}' FROM {text})"
 
 
-def parse_object(json: str, fields: str) -> str:
+def _is_one_value(json: str) -> str:
+    """Spark's parsers stop after the first value and would accept whatever follows it."""
+    return f"json_array_length(concat('[', {json}, ']')) = 1"
+
+
+def parse_pinned(json: str, fields: str) -> str:
     """A struct of the given DDL fields; null unless the text is exactly one complete object."""
-    is_one_value = f"json_array_length(concat('[', {json}, ']')) = 1"
-    wrapped = f"""concat('{{"value":', {json}, '}}')"""
+    wrapped = f"""concat('{{"value":', {pin(json)}, '}}')"""
     parsed = f"from_json({wrapped}, 'value STRUCT<{fields}>', map('allowSingleQuotes', 'false'))"
-    return f"IF({is_one_value}, {parsed}.value, NULL)"
+    return f"IF({_is_one_value(json)}, {parsed}.value, NULL)"
 
 
 def parse_value(json: str) -> str:
     """A variant; null unless the text is exactly one complete JSON value."""
-    return f"IF(json_array_length(concat('[', {json}, ']')) = 1, try_parse_json({json}), NULL)"
+    return f"IF({_is_one_value(json)}, try_parse_json({json}), NULL)"
+
+
+def member_columns(json: str, names: Sequence[str]) -> str:
+    """A generator of one text column ``_<name>`` per member; all null if the text is unreadable.
+
+    The text is parsed once, and no later filter can make Spark parse it again.
+    """
+    readable = f"""IF(contains({json}, '"') AND {_is_one_value(json)}, {json}, NULL)"""
+    wanted = ", ".join(f"'{name}'" for name in names)
+    return f"json_tuple({readable}, {wanted}) AS ({', '.join(f'_{name}' for name in names)})"
+
+
+def as_written(json: str, name: str) -> str:
+    """The member column ``_<name>``, but with a fraction exactly as it stands in the text."""
+    written = rf"""regexp_extract({json}, r'"{name}"\s*:\s*(-?\d[\d.eE+-]*)', 1)"""
+    return f"IF(contains(_{name}, '.'), coalesce(nullif({written}, ''), _{name}), _{name})"
 
 
 def members(json: str) -> str:

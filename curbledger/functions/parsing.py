@@ -25,15 +25,14 @@ def number(text: str) -> str:
     return f"IF({text} RLIKE r'{NUMBER_TEXT}' AND abs({value}) < double('inf'), {value}, NULL)"
 
 
-def first_integer(text: str) -> str:
-    """The first run of digits, as in the house number ``12a``."""
-    return integer(rf"regexp_extract({text}, r'\d+', 0)", "INT")
+def first_digits(text: str) -> str:
+    """The first run of digits, as in the house number ``12a``; empty if there is none."""
+    return rf"regexp_extract({text}, r'\d+', 0)"
 
 
-def floor_area(text: str) -> str:
-    """An area without its unit and thousands separators; 0 if unreadable or negative."""
-    digits = f"regexp_replace({text}, '[^0-9.-]+', '')"
-    return f"greatest(0D, {number(digits)})"
+def without_unit(text: str) -> str:
+    """A quantity such as ``1,250.5 m`` with only its digits, points and minus signs."""
+    return f"regexp_replace({text}, '[^0-9.-]+', '')"
 
 
 def is_blank(text: str) -> str:

@@ -2,46 +2,37 @@
 
 A closure names a street and two cross streets. The street's segments are lined up along its
 longer axis, each cross street gives an *anchor* on that line, and the closure claims what lies
-between the anchors, or the whole street if one is missing. All of this depends only on the
-*stretch* (street and cross streets), so it is worked out once per stretch, not per closure day.
+between the anchors, or the whole street if one is missing. Axes and anchors are aggregated from
+the map alone, so a closure looks them up without meeting the street's segments.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbledger.functions.names import id_key
-from curbledger.operators.blocking import Grid, block_crowded_keys
+from curbledger.operators.blocking import Grid
 from curbledger.operators.joins import lookup, salted_join
-from curbledger.operators.ranking import first_per_key
+from curbledger.operators.ranking import first_per_key, rank_in_key
 from curbledger.silver.closures import DAY_KEY
+from curbledger.silver.street_map import StreetMap, by_street
 from curbledger.storage.scratch import materialize
 
 AXIS_GRID = Grid(finest_width=500)
 
 CLOSURE_DAY = ("closure_id", "affected_date")
 IMPACT_KEY = (*CLOSURE_DAY, "segment_id")
-_SEGMENT = ("segment_id", "segment_feature_index", "segment_mid_x", "segment_mid_y")
-
-# Only the "from" street is the one that a notice's street id refers to.
-_CLOSED_STREET_ID = "IF(street_role = 'from', main_street_id, NULL)"
 
-
-def _with_stretch(closure_days: DataFrame) -> DataFrame:
-    street_key = f"coalesce({id_key(_CLOSED_STREET_ID)}, street_signature)"
-    parts = f"array({street_key}, string(start_cross_street_id), string(end_cross_street_id))"
-    return closure_days.selectExpr(
-        "*", f"{street_key} AS street_key", f"array_join({parts}, '|', '') AS stretch"
-    )
-
-
-def _by_street(map_rows: DataFrame) -> DataFrame:
-    return map_rows.selectExpr(
-        *_SEGMENT, "ms_merechov", "ms_lerechov",
-        f"explode(array({id_key('k_rechov')}, street_signature)) AS street_key",
-    ).where("street_key IS NOT NULL")
+_CLAIMANT = (
+    *DAY_KEY, "street_role", "street_key", "street_name_raw",
+    "closed_street_id", "closure_start_ts", "closure_end_ts",
+)
+_SEGMENT = ("segment_id", "segment_feature_index", "segment_mid_x", "segment_mid_y")
+_PRECEDENCE = ("street_role", "street_signature", "segment_feature_index")
 
 
-def _anchored_stretches(rows: DataFrame, segments: DataFrame) -> DataFrame:
+def _with_anchors(closure_days: DataFrame, map_rows: DataFrame) -> DataFrame:
+    """Add each row's ``street_key``, that street's size and axis, and the two anchors."""
+    segments = by_street(map_rows)
     is_wider = "max(segment_mid_x) - min(segment_mid_x) >= max(segment_mid_y) - min(segment_mid_y)"
     streets = segments.groupBy("street_key").agg(
         F.expr("count(*) AS candidate_count"),
@@ -50,38 +41,49 @@ def _anchored_stretches(rows: DataFrame, segments: DataFrame) -> DataFrame:
     corners = (
         segments.selectExpr("*", "explode(array(ms_merechov, ms_lerechov)) AS cross_street")
         .groupBy("street_key", "cross_street")
-        .agg(F.expr("min(segment_mid_x) AS corner_x"), F.expr("min(segment_mid_y) AS corner_y"))
+        .agg(F.min("segment_mid_x"), F.min("segment_mid_y"))
+    )
+    # Only the "from" street is the one that a notice's street id refers to.
+    closed_street_id = "IF(street_role = 'from', main_street_id, NULL)"
+    rows = closure_days.selectExpr(
+        "*",
+        f"{closed_street_id} AS closed_street_id",
+        f"coalesce({id_key(closed_street_id)}, street_signature) AS street_key",
+        "string(start_cross_street_id) AS start_cross",
+        "string(end_cross_street_id) AS end_cross",
     )
-    stretches = rows.select("stretch", "street_key", "start_cross_street_id", "end_cross_street_id")
-    anchored = lookup(stretches.distinct(), streets, ["street_key"])
     for end in ("start", "end"):
-        at_corner = anchored.selectExpr("*", f"string({end}_cross_street_id) AS cross_street")
-        anchored = lookup(at_corner, corners, ["street_key", "cross_street"]).selectExpr(
-            "* EXCEPT (cross_street, corner_x, corner_y)",
-            f"IF(axis = 'x', corner_x, corner_y) AS {end}_anchor",
-        )
-    return anchored
+        corner = ["street_key", f"{end}_cross"]
+        rows = lookup(rows, corners.toDF(*corner, f"{end}_x", f"{end}_y"), corner)
+    return lookup(rows, streets, ["street_key"]).selectExpr(
+        "*",
+        "IF(axis = 'x', start_x, start_y) AS start_anchor",
+        "IF(axis = 'x', end_x, end_y) AS end_anchor",
+    )
 
 
 def chain_anchors(closure_days: DataFrame, map_rows: DataFrame) -> DataFrame:
     """For each closure day and street: its number of segments, their axis and the two anchors."""
-    rows = _with_stretch(closure_days)
-    return lookup(rows, _anchored_stretches(rows, _by_street(map_rows)), ["stretch"]).selectExpr(
+    return _with_anchors(closure_days, map_rows).selectExpr(
         *DAY_KEY,
-        f"IF({_CLOSED_STREET_ID} IS NULL, 'signature', 'id') AS matched_by",
+        "IF(closed_street_id IS NULL, 'signature', 'id') AS matched_by",
         "coalesce(candidate_count, 0) AS candidate_count",
         "axis", "start_anchor", "end_anchor",
     )
 
 
-def _stretch_segments(anchored: DataFrame, segments: DataFrame) -> DataFrame:
-    """The segments between each stretch's anchors, or all of its street without both anchors."""
+def _candidates(street_map: StreetMap) -> DataFrame:
+    return by_street(street_map.segments).select("street_key", *_SEGMENT)
+
+
+def _claims(closure_days: DataFrame, street_map: StreetMap) -> DataFrame:
+    """Each row with the segments between its anchors, or with all of its street."""
 
     def on_axis(axis: str, blocks: str) -> str:
         return f"transform({blocks}, block -> xxhash64({axis}, block))"
 
-    spans = anchored.where("candidate_count IS NOT NULL").selectExpr(
-        "stretch", "street_key", "axis",
+    rows = _with_anchors(closure_days, street_map.segments).selectExpr(
+        *_CLAIMANT, "axis",
         "start_anchor IS NULL OR end_anchor IS NULL AS is_whole_street",
         "least(start_anchor, end_anchor) AS low",
         "greatest(start_anchor, end_anchor) AS high",
@@ -90,49 +92,46 @@ def _stretch_segments(anchored: DataFrame, segments: DataFrame) -> DataFrame:
     between_anchors = on_axis("axis", AXIS_GRID.blocks_of_box(("low", "high")))
     along_x = on_axis("'x'", AXIS_GRID.blocks_of_point("segment_mid_x"))
     along_y = on_axis("'y'", AXIS_GRID.blocks_of_point("segment_mid_y"))
-    spans, segments = block_crowded_keys(
-        spans,
-        segments,
-        ["street_key"],
-        row_blocks=f"IF(is_whole_street, {whole_street}, {between_anchors})",
-        partner_blocks=f"concat({whole_street}, {along_x}, {along_y})",
-    )
-    return (
-        spans.join(segments, ["street_key", "_block"])
-        .selectExpr("*", "IF(axis = 'x', segment_mid_x, segment_mid_y) AS place")
-        .where("is_whole_street OR place >= low AND place <= high")
-        .select("stretch", *_SEGMENT)
-    )
+    crowded, segments = street_map.crowded_streets, _candidates(street_map)
+    rows = crowded.with_blocks(rows, f"IF(is_whole_street, {whole_street}, {between_anchors})")
+    segments = crowded.with_blocks(segments, f"concat({whole_street}, {along_x}, {along_y})")
+    place = "IF(axis = 'x', segment_mid_x, segment_mid_y)"
+    pairs = salted_join(rows, segments, ["street_key", "_block"], spread_by=CLOSURE_DAY)
+    return pairs.where(f"is_whole_street OR {place} >= low AND {place} <= high")
+
 
+def impacted_segments(closure_days: DataFrame, street_map: StreetMap) -> DataFrame:
+    """One materialized row per closure, day and blocked segment. The days are read repeatedly.
 
-def _winning_claims(claims: DataFrame) -> DataFrame:
-    order = ["street_role", "street_signature", "segment_feature_index"]
-    return first_per_key(claims, IMPACT_KEY, order).selectExpr(
+    A street that loses its whole chain to the closure's other streets falls back on the rest of
+    its segments. Lost claims are kept to find those, unless they left no rest.
+    """
+    claims = materialize(
+        _claims(closure_days, street_map)
+        .selectExpr(
+            *_CLAIMANT, *_SEGMENT, "is_whole_street",
+            f"{rank_in_key(IMPACT_KEY, _PRECEDENCE)} = 1 AS has_won",
+        )
+        .where("has_won OR NOT is_whole_street")
+    )
+    won = claims.where("has_won").select(*_CLAIMANT, *_SEGMENT)
+    losers = (
+        claims.where("NOT is_whole_street")
+        .groupBy(*_CLAIMANT)
+        .agg(F.expr("max(has_won) AS has_won"))
+        .where("NOT has_won")
+    )
+    rest = lookup(losers, _candidates(street_map), ["street_key"], "inner")
+    unclaimed = rest.join(won, list(IMPACT_KEY), "left_anti").select(won.columns)
+    return won.union(materialize(first_per_key(unclaimed, IMPACT_KEY, _PRECEDENCE))).selectExpr(
         *IMPACT_KEY, "closure_start_ts", "closure_end_ts",
-        f"{_CLOSED_STREET_ID} AS main_street_id",
+        "closed_street_id AS main_street_id",
         "street_signature AS main_street_signature",
         "street_name_raw AS main_street_name_raw",
         "segment_mid_x", "segment_mid_y",
     )
 
 
-def impacted_segments(closure_days: DataFrame, street_map: DataFrame) -> DataFrame:
-    """One materialized row per closure, day and blocked segment. Inputs are read repeatedly.
-
-    A street that loses its whole chain to the closure's other streets falls back on the rest of
-    its segments.
-    """
-    rows, segments = _with_stretch(closure_days), _by_street(street_map)
-    chains = _stretch_segments(_anchored_stretches(rows, segments), segments)
-    chained = materialize(_winning_claims(salted_join(rows, chains, ["stretch"], CLOSURE_DAY)))
-
-    winners = chained.selectExpr(*CLOSURE_DAY, "main_street_signature AS street_signature")
-    losers = lookup(rows, winners.distinct(), DAY_KEY, "left_anti")
-    fallback_claims = lookup(losers, segments, ["street_key"], "inner")
-    unclaimed = lookup(fallback_claims, chained.select(*IMPACT_KEY), IMPACT_KEY, "left_anti")
-    return chained.union(materialize(_winning_claims(unclaimed)))
-
-
 def lead_rows(closure_days: DataFrame) -> DataFrame:
     """The row that speaks for a closure on a day: its "from" street, then the least signature."""
     return first_per_key(closure_days, CLOSURE_DAY, ["street_role", "street_signature"])

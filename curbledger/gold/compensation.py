@@ -9,7 +9,9 @@ from curbledger.gold.schedule import Schedule
 from curbledger.operators.joins import lookup, salted_join
 from curbledger.operators.ranking import first_per_key
 from curbledger.rules import Policy
+from curbledger.session import concurrently
 from curbledger.silver.closures import DURATION
+from curbledger.storage.scratch import materialize
 
 
 def blocked_calendars(impacted: DataFrame) -> DataFrame:
@@ -18,11 +20,14 @@ def blocked_calendars(impacted: DataFrame) -> DataFrame:
     return impacted.groupBy("segment_id").agg(blocked)
 
 
-def compensation_schedule(impact: Impact, policy: Policy) -> Schedule:
-    """Businesses by segment; a day is credited to the longest closure that blocks the segment."""
-    members = impact.businesses.where("assigned_segment_id IS NOT NULL").selectExpr(
+def _members(impact: Impact, policy: Policy) -> DataFrame:
+    return impact.businesses.where("assigned_segment_id IS NOT NULL").selectExpr(
         "*", "assigned_segment_id AS cohort", f"{policy.daily_amount()} AS daily_ils"
     )
+
+
+def compensation_schedule(impact: Impact, policy: Policy) -> Schedule:
+    """Businesses by segment; a day is credited to the longest closure that blocks the segment."""
     longest = first_per_key(
         impact.impacted, ["segment_id", "affected_date"], [f"{DURATION} DESC", "closure_id DESC"]
     )
@@ -30,7 +35,7 @@ def compensation_schedule(impact: Impact, policy: Policy) -> Schedule:
         "segment_id AS cohort", "affected_date AS date", "closure_id",
         "main_street_signature", "main_street_name_raw",
     )
-    return Schedule(members, days)
+    return Schedule(_members(impact, policy), days)
 
 
 def daily_compensation(schedule: Schedule) -> DataFrame:
@@ -45,14 +50,25 @@ def daily_compensation(schedule: Schedule) -> DataFrame:
     )
 
 
-def business_annual(schedule: Schedule, policy: Policy) -> DataFrame:
-    """Each business's total for the year, its cost per area and its use of the daily cap."""
-    segments = schedule.days.groupBy("cohort").agg(
-        F.expr("count(*) AS closed_days"),
-        F.expr("min_by(main_street_signature, date) AS first_signature"),
+def compensated_businesses(impact: Impact, policy: Policy) -> DataFrame:
+    """The businesses with a closed day, with their ``calendar`` and its size ``closed_days``.
+
+    ``first_signature`` is the street of the closure that is credited with the first of the days.
+    """
+    first_credit = f"struct(-unix_date(affected_date), {DURATION}, closure_id)"
+    segments = impact.impacted.groupBy(F.expr("segment_id AS cohort")).agg(
+        F.expr(f"{day_sets.collect('affected_date')} AS calendar"),
+        F.expr(f"max_by(main_street_signature, {first_credit}) AS first_signature"),
+    )
+    return lookup(_members(impact, policy), segments, ["cohort"], "inner").selectExpr(
+        "*", f"{day_sets.count('calendar')} AS closed_days"
     )
+
+
+def business_annual(impact: Impact, policy: Policy) -> DataFrame:
+    """Each business's total for the year, its cost per area and its use of the daily cap."""
     annual, ceiling = "closed_days * daily_ils", f"closed_days * double({policy.cap_ils})"
-    return lookup(schedule.members, segments, ["cohort"], "inner").selectExpr(
+    return compensated_businesses(impact, policy).selectExpr(
         "business_id",
         "street_name_raw AS business_street_name_raw",
         "first_signature AS street_signature",
@@ -97,6 +113,15 @@ def street_annual(schedule: Schedule, policy: Policy) -> DataFrame:
     )
 
 
+def annual_tables(impact: Impact, policy: Policy) -> list[DataFrame]:
+    """The annual rows of businesses and of streets, both materialized."""
+    return concurrently(
+        impact.impacted.sparkSession,
+        lambda: materialize(business_annual(impact, policy)),
+        lambda: materialize(street_annual(compensation_schedule(impact, policy), policy)),
+    )
+
+
 def dashboard_metrics(businesses: DataFrame, streets: DataFrame, policy: Policy) -> DataFrame:
     """Each business's annual row beside every annual row of its street, one per spelling."""
     street_days = f"closed_days_with_compensation_{policy.year}"

@@ -9,6 +9,7 @@ from curbledger.operators.containment import flag_containing
 from curbledger.rules import MatchThresholds
 from curbledger.session import concurrently
 from curbledger.silver.matching import assign_segments
+from curbledger.silver.street_map import StreetMap
 from curbledger.storage.scratch import materialize
 
 
@@ -22,7 +23,7 @@ class Impact:
     """Stored or materialized tables that all gold results start from."""
 
     closure_days: DataFrame
-    street_map: DataFrame
+    street_map: StreetMap
     businesses: DataFrame
     impacted: DataFrame
 
@@ -33,7 +34,7 @@ class Impact:
 
 def assess_impact(
     closure_days: DataFrame,
-    street_map: DataFrame,
+    street_map: StreetMap,
     records: DataFrame,
     thresholds: MatchThresholds = MatchThresholds(),
 ) -> Impact:

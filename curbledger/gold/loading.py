@@ -9,19 +9,22 @@ from curbledger.gold.settlement import Settlement, settle
 from curbledger.rules import Policy
 from curbledger.session import concurrently
 from curbledger.silver.loading import load_closure_days, load_records, load_segments
-from curbledger.silver.segments import street_map
+from curbledger.silver.street_map import StreetMap
 from curbledger.sources.tables import read_table
 from curbledger.storage.scratch import materialize
 
 
-def load_cleaned(spark: SparkSession, data_dir: str, year: int | None) -> list[DataFrame]:
+def load_cleaned(
+    spark: SparkSession, data_dir: str, year: int | None
+) -> tuple[DataFrame, StreetMap, DataFrame]:
     """The closure days of one or all years, the street map and the register, all materialized."""
-    return concurrently(
+    street_map, days, records = concurrently(
         spark,
+        lambda: StreetMap.of(load_segments(spark, data_dir)),
         lambda: materialize(load_closure_days(spark, data_dir, year)),
-        lambda: materialize(street_map(load_segments(spark, data_dir))),
         lambda: materialize(load_records(spark, data_dir)),
     )
+    return days, street_map, records
 
 
 def load_impact(spark: SparkSession, data_dir: str, year: int | None) -> Impact:
@@ -53,7 +56,7 @@ def load_compensation(spark: SparkSession, data_dir: str, policy: Policy) -> Sch
 
 def load_business_annual(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
     """Each compensated business's annual figures."""
-    return business_annual(load_compensation(spark, data_dir, policy), policy)
+    return business_annual(load_impact(spark, data_dir, policy.year), policy)
 
 
 def load_settlement(spark: SparkSession, data_dir: str, policy: Policy) -> Settlement:

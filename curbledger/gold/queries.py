@@ -7,12 +7,13 @@ from curbledger.gold.loading import (
     load_business_annual,
     load_compensation,
     load_flagged_impact,
+    load_impact,
     load_street_level,
 )
 from curbledger.rules import PayoutLimits, Policy
 from curbledger.session import concurrently
 from curbledger.silver.loading import load_closure_days, load_segments
-from curbledger.silver.segments import map_rows, street_map
+from curbledger.silver.street_map import StreetMap, map_rows
 from curbledger.storage.scratch import materialize
 
 
@@ -35,7 +36,7 @@ def gold_impacted_segments(
     days, streets = concurrently(
         spark,
         lambda: materialize(load_closure_days(spark, data_dir, policy.year)),
-        lambda: materialize(street_map(load_segments(spark, data_dir)).drop("edges")),
+        lambda: StreetMap.of(load_segments(spark, data_dir)),
     )
     return chains.impacted_segments(days, streets)
 
@@ -106,7 +107,5 @@ def gold_dashboard_metrics(
     spark: SparkSession, data_dir: str, policy: Policy = Policy()
 ) -> DataFrame:
     """Each business's annual figures beside its street's totals, once per spelling of the street."""
-    schedule = load_compensation(spark, data_dir, policy).materialized()
-    businesses = materialize(compensation.business_annual(schedule, policy))
-    streets = compensation.street_annual(schedule, policy)
-    return compensation.dashboard_metrics(businesses, streets, policy)
+    impact = load_impact(spark, data_dir, policy.year)
+    return compensation.dashboard_metrics(*compensation.annual_tables(impact, policy), policy)

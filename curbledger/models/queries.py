@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbledger.gold.loading import load_business_annual, load_compensation
+from curbledger.gold.compensation import compensated_businesses
+from curbledger.gold.loading import load_business_annual, load_impact
 from curbledger.models import anomalies, estimates, forecast, zones
 from curbledger.rules import Policy
 from curbledger.silver.loading import load_notices, load_records, load_segments
@@ -35,4 +36,5 @@ def compensation_anomalies(
     spark: SparkSession, data_dir: str, policy: Policy = Policy()
 ) -> DataFrame:
     """Scores for how unusual each business's area, location and compensation are."""
-    return anomalies.score_businesses(load_compensation(spark, data_dir, policy))
+    impact = load_impact(spark, data_dir, policy.year)
+    return anomalies.score_businesses(compensated_businesses(impact, policy))

@@ -62,7 +62,9 @@ def spillover_hops(impact: Impact, year: int, max_hops: int = 3) -> DataFrame:
     All days spread at once, as day sets that are merged per junction and then per segment. Each
     step passes on only the days that the step before reached for the first time.
     """
-    ends = materialize(_segment_ends(impact.street_map).where("junction IS NOT NULL").distinct())
+    ends = materialize(
+        _segment_ends(impact.street_map.segments).where("junction IS NOT NULL").distinct()
+    )
     reached = materialize(
         blocked_calendars(impact.impacted).selectExpr("segment_id", "0 AS hops", "blocked AS days")
     )

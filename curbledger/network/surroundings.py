@@ -10,14 +10,15 @@ from curbledger.gold.payouts import payees
 from curbledger.operators.joins import lookup
 from curbledger.operators.proximity import POINT, nearest_line, within_distance
 from curbledger.rules import Policy
+from curbledger.silver.street_map import StreetMap
 from curbledger.storage.scratch import materialize
 
 NEIGHBOUR_RADIUS_M = 50.0
 
 
-def nearest_segments(records: DataFrame, street_map: DataFrame, radius_m: float) -> DataFrame:
+def nearest_segments(records: DataFrame, street_map: StreetMap, radius_m: float) -> DataFrame:
     """For each different business location, the nearest segment of any street within the radius."""
-    lines = street_map.select("segment_id", "segment_feature_index", "edges")
+    lines = street_map.segments.select("segment_id", "segment_feature_index", "edges")
     nearest = nearest_line(records, lines, radius_m, ["segment_id", "segment_feature_index"])
     return nearest.selectExpr(*POINT, "segment_id AS nearest_segment_id", "distance_m")
 
@@ -42,7 +43,7 @@ def missed_neighbours(
     """Payable businesses with days on which a segment beside them, but not theirs, was blocked."""
     calendars = materialize(blocked_calendars(impact.impacted))
     blocked_lines = materialize(
-        lookup(impact.street_map, calendars, ["segment_id"], "inner")
+        lookup(impact.street_map.segments, calendars, ["segment_id"], "inner")
         .groupBy("edges")
         .agg(F.expr(f"{day_sets.merge('blocked')} AS blocked"))
     )

@@ -59,24 +59,27 @@ class Grid:
         return f"IF({level} = {TOP_LEVEL}, 0L, floor({value} / {width}))"
 
 
-def block_crowded_keys(
-    rows: DataFrame,
-    partners: DataFrame,
-    on: Sequence[str],
-    row_blocks: str,
-    partner_blocks: str,
-    crowded_above: int = CROWDED_ABOVE,
-) -> tuple[DataFrame, DataFrame]:
-    """Give both inputs a ``_block`` to join on beside the key, so no big key meets all with all.
-
-    Under a key with many partners, each side gets one row per entry of its block array. Every
-    other key is one block. A pair can share several blocks, so the join may repeat it.
-    """
-    crowded = heavy_keys(partners, on, crowded_above)
-
-    def with_block(side: DataFrame, blocks: str) -> DataFrame:
-        return side.join(crowded, list(on), "left").selectExpr(
+@dataclass(frozen=True)
+class CrowdedKeys:
+    """The join keys under which a table has too many rows to pair them with all the other side's."""
+
+    key: Sequence[str]
+    found: DataFrame | None
+
+    @classmethod
+    def of(cls, table: DataFrame, key: Sequence[str], above: int = CROWDED_ABOVE) -> "CrowdedKeys":
+        """Count the table's rows per key now, so that joins need no blocks if no key is crowded."""
+        found = heavy_keys(table, key, above)
+        return cls(key, None if found.isEmpty() else found)
+
+    def with_blocks(self, side: DataFrame, blocks: str) -> DataFrame:
+        """Give one side of the join a ``_block`` to join on beside the key.
+
+        Under a crowded key, a row is repeated for each entry of the array ``blocks``. Every other
+        key is one block. A pair can share several blocks, so the join may repeat it.
+        """
+        if self.found is None:
+            return side.selectExpr("*", "0L AS _block")
+        return side.join(self.found, list(self.key), "left").selectExpr(
             "* EXCEPT (_key_rows)", f"explode(IF(_key_rows IS NULL, array(0L), {blocks})) AS _block"
         )
-
-    return with_block(rows, row_blocks), with_block(partners, partner_blocks)

@@ -11,6 +11,9 @@ MAX_HEAVY_KEYS = 50_000
 
 ROWS_PER_LANE = 2_000
 
+# Further lanes would only copy more partners into the same shuffle partitions.
+LANES_PER_PARTITION = 8
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table with few rows per key, in a shape whose hot keys Spark can split.
@@ -52,7 +55,9 @@ def into_lanes(
     ``spread_by`` so that a retried task deals alike. Its partners are copied into every lane.
     """
     heavy = heavy_keys(rows, on, rows_per_lane)
-    lanes = f"int(ceil(coalesce(_key_rows, 1) / {rows_per_lane}))"
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = f"ceil(coalesce(_key_rows, 1) / {rows_per_lane})"
+    lanes = f"int(least({needed}, {LANES_PER_PARTITION * partitions}))"
 
     def with_lane(side: DataFrame, lane: str) -> DataFrame:
         return side.join(heavy, list(on), "left").selectExpr(
@@ -75,7 +80,8 @@ def salted_join(
     """Inner join in which each row has many partners. ``rows`` is read twice.
 
     Adaptive execution judges skew by input size, so it misses a key whose cost lies in its
-    output. Such joins are salted by measured row counts instead.
+    output. Such joins are salted by measured row counts instead. They always shuffle, because
+    Spark might otherwise broadcast ``rows`` and so gather the lanes in one task again.
     """
     dealt, copied = into_lanes(rows, partners, on, spread_by, rows_per_lane)
-    return dealt.join(copied, [*on, "_lane"]).drop("_lane")
+    return dealt.join(copied.hint("merge"), [*on, "_lane"]).drop("_lane")

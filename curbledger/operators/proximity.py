@@ -5,9 +5,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from curbledger.functions.geometry import distance_to_edges, extent, millimetres
+from curbledger.functions.geometry import distance_to_edge, extent, millimetres
 from curbledger.operators.blocking import Grid
-from curbledger.operators.columns import compute_once
 from curbledger.operators.joins import salted_join
 from curbledger.operators.ranking import first_per_key
 from curbledger.storage.scratch import materialize
@@ -22,7 +21,7 @@ TIE_MARGIN = 0.002
 
 
 def within_distance(points: DataFrame, lines: DataFrame, radius: float) -> DataFrame:
-    """Every pair of a point and a line at most ``radius`` apart, with its ``distance_m``.
+    """A point beside a line for each of its edges within ``radius``, with that ``distance_m``.
 
     Both inputs are read repeatedly.
     """
@@ -35,8 +34,11 @@ def within_distance(points: DataFrame, lines: DataFrame, radius: float) -> DataF
         ["_block"],
         spread_by=POINT,
     )
-    measured = compute_once(pairs, distance_m=distance_to_edges(*POINT, "edges"))
-    return measured.where(f"distance_m <= {radius}").drop("_block", "edges")
+    return (
+        pairs.selectExpr("* EXCEPT (_block, edges)", "explode(edges) AS edge")
+        .selectExpr("* EXCEPT (edge)", f"{distance_to_edge(*POINT, 'edge')} AS distance_m")
+        .where(f"distance_m <= {radius}")
+    )
 
 
 def nearest_line(
@@ -53,7 +55,7 @@ def nearest_line(
         if found:
             open_points = materialize(open_points.join(found[-1], list(POINT), "left_anti"))
         pairs = within_distance(open_points, lines, radius * share)
-        nearest = first_per_key(pairs, POINT, [millimetres("distance_m"), *tie_break])
+        nearest = first_per_key(pairs, POINT, [millimetres("distance_m"), *tie_break, "distance_m"])
         if share < 1:
             nearest = materialize(nearest.where(f"distance_m <= {radius * share - TIE_MARGIN}"))
         found.append(nearest)

@@ -12,14 +12,18 @@ from curbledger.storage.scratch import materialize
 ROW_BITS = 33
 
 
+def rank_in_key(key: Sequence[str], order: Sequence[str]) -> str:
+    """SQL for a row's place among those of its key, from 1, by a list of SQL sort items."""
+    return f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's first row in ``order``, a list of SQL sort items.
+    """Keep each key's first row.
 
     Spark applies the limit on both sides of the shuffle, so a hot key sends at most one row
     from each input partition.
     """
-    window = f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)}"
-    ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS _rank")
+    ranked = rows.selectExpr("*", f"{rank_in_key(key, order)} AS _rank")
     return ranked.where("_rank = 1").drop("_rank")
 
 

@@ -126,5 +126,5 @@ def street_causes(audit: DataFrame, impact: Impact) -> DataFrame:
     spellings = audit.groupBy(*cause, F.expr("street_name AS usual_name")).count()
     usual = first_per_key(spellings, cause, ["count DESC", "usual_name"]).drop("count")
     causes = figures.join(usual, cause)
-    causes = flag_presence(causes, impact.street_map, ["street_signature"], "in_segments")
+    causes = flag_presence(causes, impact.street_map.segments, ["street_signature"], "in_segments")
     return flag_presence(causes, impact.businesses, ["street_signature"], "in_businesses")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbledger.functions.names import PLACEHOLDER
-from curbledger.operators.blocking import block_crowded_keys
+from curbledger.operators.blocking import CrowdedKeys
 from curbledger.operators.joins import salted_join
 from curbledger.operators.ranking import first_per_key, number_rows
 from curbledger.operators.similarity import within_two_edits
@@ -79,13 +79,9 @@ def overlapping_house_ranges(segments: DataFrame) -> DataFrame:
     others = ranges.selectExpr(
         *street_side, "segment_id AS other_id", "low AS other_low", "high AS other_high"
     )
-    ranges, others = block_crowded_keys(
-        ranges,
-        others,
-        street_side,
-        row_blocks=HOUSE_GRID.blocks_of_box(("low", "high")),
-        partner_blocks=HOUSE_GRID.blocks_of_point("other_low"),
-    )
+    crowded = CrowdedKeys.of(ranges, street_side)
+    ranges = crowded.with_blocks(ranges, HOUSE_GRID.blocks_of_box(("low", "high")))
+    others = crowded.with_blocks(others, HOUSE_GRID.blocks_of_point("other_low"))
     return (
         salted_join(ranges, others, [*street_side, "_block"], spread_by=["segment_id"])
         .where("segment_id != other_id AND low <= other_low AND other_low <= high")

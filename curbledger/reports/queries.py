@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbledger.gold.chains import impacted_segments
 from curbledger.gold.compensation import (
     business_annual,
+    compensated_businesses,
     compensation_schedule,
     street_annual,
     street_totals,
@@ -51,9 +52,9 @@ def dashboard_metrics_per_business(
     spark: SparkSession, data_dir: str, policy: Policy = Policy()
 ) -> DataFrame:
     """A dashboard table that is safe to sum: each business once, with its street's totals."""
-    schedule = load_compensation(spark, data_dir, policy).materialized()
-    annual = materialize(business_annual(schedule, policy))
-    return dashboard.with_street_totals(annual, street_totals(schedule))
+    impact = load_impact(spark, data_dir, policy.year)
+    totals = street_totals(compensation_schedule(impact, policy))
+    return dashboard.with_street_totals(materialize(business_annual(impact, policy)), totals)
 
 
 def compensation_heatmap(
@@ -131,7 +132,7 @@ def approx_paid_businesses(
 def holder_statements(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """Compensation per holder, split so as to explain the gap between annual tables and payouts."""
     impact = load_flagged_impact(spark, data_dir, policy.year)
-    return statements.by_holder(compensation_schedule(impact, policy))
+    return statements.by_holder(compensated_businesses(impact, policy))
 
 
 def business_closure_spells(

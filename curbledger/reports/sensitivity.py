@@ -11,6 +11,7 @@ from curbledger.gold.compensation import blocked_calendars
 from curbledger.operators.joins import lookup
 from curbledger.rules import MatchThresholds, Policy
 from curbledger.silver.matching import tier_conditions, viable_candidates
+from curbledger.silver.street_map import StreetMap
 
 _SCENARIO = ("near_m", "fallback_m", "long_m")
 
@@ -21,7 +22,7 @@ def _scenario_fields(scenario: MatchThresholds) -> str:
 
 def assignments_by_scenario(
     records: DataFrame,
-    street_map: DataFrame,
+    street_map: StreetMap,
     scenarios: Sequence[MatchThresholds],
     baseline: MatchThresholds,
     policy: Policy,

@@ -8,13 +8,13 @@ from curbledger.gold.schedule import Schedule
 from curbledger.operators.joins import salted_join
 
 
-def by_holder(compensation: Schedule) -> DataFrame:
+def by_holder(compensated: DataFrame) -> DataFrame:
     """Compensation of flagged businesses per holder: paid out, municipal, or without a street."""
 
     def total_where(condition: str) -> str:
         return f"sum(IF({condition}, closed_days * daily_ils, 0))"
 
-    return compensation.member_calendars().groupBy("holder_identifier").agg(
+    return compensated.groupBy("holder_identifier").agg(
         F.expr("count(*) AS businesses"),
         F.expr("sum(closed_days) AS business_days"),
         F.expr(f"{total_where(IS_PAYABLE)} AS payable_ils"),

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbledger.functions import day_sets
-from curbledger.gold.schedule import Schedule
 from curbledger.operators.scans import neighbour_value
 from curbledger.rules import Policy
 from curbledger.silver.businesses import preferred_versions
@@ -19,13 +18,12 @@ def validity_periods(versions: DataFrame) -> DataFrame:
 
     ``valid_to`` is excluded and null for the current period; ``is_first`` marks the earliest.
     """
-    dated = preferred_versions(
-        versions.where("date_import_ts IS NOT NULL"), ["business_id", "date_import_ts"]
-    ).selectExpr(
+    states = preferred_versions(versions, ["business_id", "date_import_ts"]).selectExpr(
         "business_id", "date_import_ts AS valid_from", f"struct({', '.join(TRACKED)}) AS state"
     )
+    dated = materialize(states).where("valid_from IS NOT NULL")
     in_time_order = {"group": ["business_id"], "chunk": "date(valid_from)", "order": "valid_from"}
-    compared = neighbour_value(materialize(dated), "state", "state_before", **in_time_order)
+    compared = neighbour_value(dated, "state", "state_before", **in_time_order)
     openings = compared.where("NOT state <=> state_before").selectExpr(
         "business_id", "valid_from", "state", "state_before IS NULL AS is_first"
     )
@@ -38,7 +36,7 @@ def validity_periods(versions: DataFrame) -> DataFrame:
     )
 
 
-def reprice_as_of(compensation: Schedule, periods: DataFrame, policy: Policy) -> DataFrame:
+def reprice_as_of(compensated: DataFrame, periods: DataFrame, policy: Policy) -> DataFrame:
     """Each business's annual amount by its current area and by the area on record on each day.
 
     A period becomes the set of the year's days that it governs. These sets do not overlap, so a
@@ -59,8 +57,7 @@ def reprice_as_of(compensation: Schedule, periods: DataFrame, policy: Policy) ->
     )
     governed = day_sets.count(day_sets.common("calendar", "reign"))
     return (
-        compensation.member_calendars()
-        .join(reigns, "business_id", "left")
+        compensated.join(reigns, "business_id", "left")
         .selectExpr("*", f"IF(area_then != shetach, {governed}, 0) AS repriced")
         .groupBy("business_id", "closed_days", "daily_ils")
         .agg(

@@ -51,18 +51,17 @@ def merge_closures(table: MergeTable, batch: str, landed: DataFrame) -> None:
     if batch in table.batches():
         return
     notices = materialize(type_notices(landed).where("closure_id IS NOT NULL"))
-    stored = table.read()
-    stored_loads = stored.where("affected_date IS NULL").selectExpr(
-        "closure_id", "loaded_at AS stored_at"
+    stored_loads = table.read_with_replaced().where("affected_date IS NULL")
+    accepted = materialize(
+        notices.selectExpr("closure_id", "bronze_ingested_at_utc AS loaded_at", "NULL AS stored_at")
+        .union(stored_loads.selectExpr("closure_id", "NULL", "loaded_at"))
+        .groupBy("closure_id")
+        .agg(F.expr("max(loaded_at) AS loaded_at"), F.expr("max(stored_at) AS stored_at"))
+        .where("loaded_at >= coalesce(stored_at, loaded_at)")
     )
-    loads = materialize(
-        notices.groupBy("closure_id")
-        .agg(F.expr("max(bronze_ingested_at_utc) AS loaded_at"))
-        .join(stored_loads, "closure_id", "left")
-        .where("stored_at IS NULL OR loaded_at >= stored_at")
-        .drop("stored_at")
-    )
-    offered = _loaded_days(notices).unionByName(stored.where("affected_date IS NOT NULL"))
+    loads, offered = accepted.drop("stored_at"), _loaded_days(notices)
+    if not accepted.where("loaded_at = stored_at").isEmpty():
+        offered = offered.unionByName(current_closure_days(table))
     days = preferred_days(lookup(offered, loads, loads.columns, "left_semi"), ["loaded_at"])
     table.upsert(batch, days.unionByName(loads, allowMissingColumns=True))
 

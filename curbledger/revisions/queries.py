@@ -5,8 +5,9 @@ Those that keep a table put it at ``table_dir``, or in a new part of the shared
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbledger.gold.compensation import compensated_businesses
 from curbledger.gold.impact import Impact, assess_impact
-from curbledger.gold.loading import load_cleaned, load_compensation, load_impact
+from curbledger.gold.loading import load_cleaned, load_impact
 from curbledger.revisions import backfill, history, merges, restatement
 from curbledger.rules import Policy
 from curbledger.session import concurrently
@@ -62,12 +63,12 @@ def business_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compensation_as_of(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """Each closed day priced by the area on record at that time rather than the latest one."""
-    compensation, periods = concurrently(
+    impact, periods = concurrently(
         spark,
-        lambda: load_compensation(spark, data_dir, policy),
+        lambda: load_impact(spark, data_dir, policy.year),
         lambda: materialize(_load_periods(spark, data_dir)),
     )
-    return history.reprice_as_of(compensation, periods, policy)
+    return history.reprice_as_of(compensated_businesses(impact, policy), periods, policy)
 
 
 def payout_restatement(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:

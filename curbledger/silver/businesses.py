@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from curbledger.functions import parsing
-from curbledger.functions.json_text import parse_object, quote_fractions
+from curbledger.functions.json_text import as_written, member_columns
 from curbledger.functions.names import street_signature
-from curbledger.operators.columns import compute_once
 from curbledger.operators.joins import lookup
 from curbledger.operators.ranking import first_per_key
-from curbledger.sources.tables import text_columns
 
 # The members of a register feature's attributes.
 REGISTER_MEMBERS = (
@@ -34,30 +32,36 @@ VERSION_ORDER = ("date_import_ts", "object_id", "feature_index")
 
 def type_features(landed: DataFrame) -> DataFrame:
     """Add the typed attributes to landed register features; no row is dropped."""
-    attributes = parse_object(quote_fractions("attributes_json"), text_columns(*REGISTER_MEMBERS))
-    parsed = compute_once(landed, _raw=attributes).selectExpr(
-        "*",
-        f"{parse_object('geometry_json', text_columns('x', 'y'))} AS _point",
-        f"{parsing.integer('_raw.tr_hakama')} AS _founded",
+
+    def text(member: str) -> str:
+        return as_written("attributes_json", member)
+
+    # A generator starts a new method in the generated code. Typing everything after the second
+    # one would make a method so long that the JVM never compiles it.
+    texts = landed.selectExpr("*", member_columns("attributes_json", REGISTER_MEMBERS)).selectExpr(
+        *landed.columns,
+        f"{text('id_esek')} AS business_id",
+        f"{text('OBJECTID')} AS object_id",
+        f"{text('shimush')} AS business_usage",
+        f"{text('shem_rechov')} AS street_name_raw",
+        f"{text('ms_bayit')} AS house_number",
+        f"{text('shem_machzik_rashi')} AS holder_name",
+        f"{text('ms_mezahe_machzik_rashi')} AS holder_identifier",
+        f"{parsing.integer('_k_rechov')} AS business_k_rechov",
+        f"{parsing.integer('_sw_taun_rishui', 'INT')} AS requires_license",
+        f"{parsing.integer('_tr_hakama')} AS _founded",
+        f"{parsing.without_unit(text('shetach'))} AS _area",
+        "_date_import", "_x_coord", "_y_coord",
     )
-    return parsed.selectExpr(
-        "* EXCEPT (_raw, _point, _founded)",
-        "_raw.id_esek AS business_id",
-        "_raw.OBJECTID AS object_id",
-        f"{parsing.integer('_raw.k_rechov')} AS business_k_rechov",
-        "_raw.shimush AS business_usage",
-        "_raw.shem_rechov AS street_name_raw",
-        f"{street_signature('_raw.shem_rechov')} AS street_signature",
-        "_raw.ms_bayit AS house_number",
-        f"{parsing.first_integer('_raw.ms_bayit')} AS house_number_int",
-        f"{parsing.integer('_raw.sw_taun_rishui', 'INT')} AS requires_license",
-        "_raw.shem_machzik_rashi AS holder_name",
-        "_raw.ms_mezahe_machzik_rashi AS holder_identifier",
-        f"{parsing.wall_clock_time('_raw.date_import', parsing.SECOND_TIME)} AS date_import_ts",
+    return texts.selectExpr("*", member_columns("geometry_json", ["x", "y"])).selectExpr(
+        "* EXCEPT (_founded, _area, _date_import, _x_coord, _y_coord, _x, _y)",
+        f"{street_signature('street_name_raw')} AS street_signature",
+        f"{parsing.integer(parsing.first_digits('house_number'), 'INT')} AS house_number_int",
+        f"{parsing.wall_clock_time('_date_import', parsing.SECOND_TIME)} AS date_import_ts",
         f"{parsing.from_epoch_millis('_founded')} AS established_ts",
-        f"coalesce({parsing.number('_point.x')}, {parsing.number('_raw.x_coord')}) AS x_coord",
-        f"coalesce({parsing.number('_point.y')}, {parsing.number('_raw.y_coord')}) AS y_coord",
-        f"{parsing.floor_area('_raw.shetach')} AS shetach",
+        f"coalesce({parsing.number('_x')}, {parsing.number('_x_coord')}) AS x_coord",
+        f"coalesce({parsing.number('_y')}, {parsing.number('_y_coord')}) AS y_coord",
+        f"greatest(0D, {parsing.number('_area')}) AS shetach",
     )
 
 

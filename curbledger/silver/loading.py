@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from curbledger.session import concurrently
 from curbledger.silver.businesses import business_records
 from curbledger.silver.closures import closure_days, type_notices
-from curbledger.silver.segments import clean_segments, street_map
+from curbledger.silver.segments import clean_segments
+from curbledger.silver.street_map import StreetMap
 from curbledger.sources.tables import read_table
 from curbledger.storage.scratch import materialize
 
@@ -33,11 +34,11 @@ def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_register_and_map(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def load_register_and_map(spark: SparkSession, data_dir: str) -> tuple[DataFrame, StreetMap]:
     """The business records and the street map, both materialized."""
     records, streets = concurrently(
         spark,
         lambda: materialize(load_records(spark, data_dir)),
-        lambda: materialize(street_map(load_segments(spark, data_dir))),
+        lambda: StreetMap.of(load_segments(spark, data_dir)),
     )
     return records, streets

@@ -6,13 +6,13 @@ sides are listed under both keys, which turns that "or" into a single equi join.
 
 from pyspark.sql import DataFrame
 
-from curbledger.functions.geometry import distance_to_edges, extent, millimetres
+from curbledger.functions.geometry import distance_to_edge, distance_to_edges, extent, millimetres
 from curbledger.functions.names import id_key, name_key
-from curbledger.operators.blocking import Grid, block_crowded_keys
+from curbledger.operators.blocking import Grid
 from curbledger.operators.joins import salted_join
 from curbledger.operators.ranking import first_per_key
 from curbledger.rules import MatchThresholds
-from curbledger.silver.segments import HOUSE_RANGE_ENDS
+from curbledger.silver.street_map import StreetMap, by_street
 
 HOUSE_GRID = Grid(finest_width=32)
 
@@ -44,28 +44,21 @@ def match_tier(thresholds: MatchThresholds) -> str:
     return f"CASE {branches} ELSE {NO_MATCH_TIER} END"
 
 
-def _by_street(records: DataFrame, street_map: DataFrame) -> tuple[DataFrame, DataFrame]:
-    businesses = records.selectExpr(
+def _addresses(records: DataFrame) -> DataFrame:
+    return records.selectExpr(
         "business_id", "business_k_rechov", "house_number_int", "x_coord", "y_coord",
         f"explode(array({id_key('business_k_rechov')}, {name_key()})) AS street_key",
-    )
-    segments = street_map.selectExpr(
-        "segment_feature_index", "segment_id", "k_rechov", "street_signature",
-        *HOUSE_RANGE_ENDS, "shape_length_m", "edges",
-        f"explode(array({id_key('k_rechov')}, {name_key()})) AS street_key",
-    )
-    return businesses.where("street_key IS NOT NULL"), segments.where("street_key IS NOT NULL")
+    ).where("street_key IS NOT NULL")
 
 
-def _measure(pairs: DataFrame) -> DataFrame:
+def _pairs(addresses: DataFrame, segments: DataFrame, on: list[str]) -> DataFrame:
     also_met_by_id = "street_key = street_signature AND string(business_k_rechov) = k_rechov"
     in_range = """house_number_int >= left_from AND house_number_int <= left_to
         OR house_number_int >= right_from AND house_number_int <= right_to"""
-    return pairs.where(f"({also_met_by_id}) IS NOT TRUE").selectExpr(
-        "business_id", "segment_feature_index", "segment_id",
-        "k_rechov", "street_signature", "shape_length_m",
-        f"{distance_to_edges('x_coord', 'y_coord', 'edges')} AS distance_m",
-        f"({in_range}) IS TRUE AS house_range_match",
+    return (
+        salted_join(addresses, segments, on, spread_by=["business_id"])
+        .where(f"({also_met_by_id}) IS NOT TRUE")
+        .selectExpr("*", f"({in_range}) IS TRUE AS house_range_match")
     )
 
 
@@ -73,18 +66,20 @@ def all_candidates(
     records: DataFrame, map_rows: DataFrame, thresholds: MatchThresholds = MatchThresholds()
 ) -> DataFrame:
     """Every segment of each business's street, with distance, house match and tier."""
-    businesses, segments = _by_street(records, map_rows)
-    pairs = salted_join(businesses, segments, ["street_key"], spread_by=["business_id"])
-    return _measure(pairs).selectExpr(
-        "business_id", "segment_feature_index", "segment_id", "distance_m", "house_range_match",
-        f"{match_tier(thresholds)} AS tier",
+    return (
+        _pairs(_addresses(records), by_street(map_rows), ["street_key"])
+        .selectExpr("*", f"{distance_to_edges('x_coord', 'y_coord', 'edges')} AS distance_m")
+        .selectExpr(
+            "business_id", "segment_feature_index", "segment_id", "distance_m",
+            "house_range_match", f"{match_tier(thresholds)} AS tier",
+        )
     )
 
 
-def viable_candidates(records: DataFrame, street_map: DataFrame, reach_m: float) -> DataFrame:
-    """Measured pairs, among them all with a house match or within ``reach_m``; some repeated.
+def viable_candidates(records: DataFrame, street_map: StreetMap, reach_m: float) -> DataFrame:
+    """At least the pairs with a house match or within ``reach_m``, one row per edge measured.
 
-    On a street with many segments a business meets only those near its point or house number.
+    On a crowded street a business meets only the segments near its point or its house number.
     """
     plane = Grid(finest_width=reach_m)
     business_blocks = f"""concat(
@@ -94,16 +89,18 @@ def viable_candidates(records: DataFrame, street_map: DataFrame, reach_m: float)
         {HOUSE_GRID.blocks_of_box(('left_from', 'left_to'))},
         {HOUSE_GRID.blocks_of_box(('right_from', 'right_to'))},
         {plane.blocks_of_box(extent('edges', 'x', reach_m), extent('edges', 'y', reach_m))}))"""
-    businesses, segments = block_crowded_keys(
-        *_by_street(records, street_map), ["street_key"], business_blocks, segment_blocks
+    pairs = _pairs(
+        street_map.crowded_streets.with_blocks(_addresses(records), business_blocks),
+        street_map.crowded_streets.with_blocks(by_street(street_map.segments), segment_blocks),
+        ["street_key", "_block"],
     )
-    return _measure(
-        salted_join(businesses, segments, ["street_key", "_block"], spread_by=["business_id"])
+    return pairs.selectExpr("*", "explode_outer(edges) AS edge").selectExpr(
+        "*", f"{distance_to_edge('x_coord', 'y_coord', 'edge')} AS distance_m"
     )
 
 
 def assign_segments(
-    records: DataFrame, street_map: DataFrame, thresholds: MatchThresholds = MatchThresholds()
+    records: DataFrame, street_map: StreetMap, thresholds: MatchThresholds = MatchThresholds()
 ) -> DataFrame:
     """Add each business's best segment and how it was found. Both inputs are read repeatedly.
 
@@ -113,7 +110,8 @@ def assign_segments(
         "*", f"{match_tier(thresholds)} AS tier"
     )
     order = [
-        "tier", f"{millimetres('distance_m')} NULLS LAST", "segment_id", "segment_feature_index",
+        "tier", f"{millimetres('distance_m')} NULLS LAST",
+        "segment_id", "segment_feature_index", "distance_m",
     ]
     best = (
         first_per_key(candidates, ["business_id"], order)

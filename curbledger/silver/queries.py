@@ -5,29 +5,29 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbledger.functions.json_text import parse_object, quote_fractions
+from curbledger.functions.json_text import as_written, member_columns
 from curbledger.functions.names import street_signature
 from curbledger.quality.gates import require_rows
 from curbledger.rules import MatchThresholds
 from curbledger.session import concurrently
 from curbledger.silver import businesses, closures, matching, rejects, segments
 from curbledger.silver.loading import load_records, load_register_and_map, load_segments
+from curbledger.silver.street_map import map_rows
 from curbledger.sources.tables import read_table
 from curbledger.storage.scratch import materialize, scratch_path
 
 
 def street_name_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every street name in the three sources, with its signature and its number of uses."""
-    register_name = parse_object(quote_fractions("attributes_json"), "shem_rechov STRING")
-    name_fields = {
-        "street_closures": "me_shem_rechov, ad_shem_rechov",
-        "street_segments": "t_shem_rechov, t_rechov",
-        "business_features": f"{register_name}.shem_rechov",
-    }
-    names = [
-        read_table(spark, data_dir, table).selectExpr(f"explode(array({fields})) AS name")
-        for table, fields in name_fields.items()
+    register = read_table(spark, data_dir, "business_features").selectExpr(
+        "attributes_json", member_columns("attributes_json", ["shem_rechov"])
+    )
+    sources = [
+        (read_table(spark, data_dir, "street_closures"), "me_shem_rechov, ad_shem_rechov"),
+        (read_table(spark, data_dir, "street_segments"), "t_shem_rechov, t_rechov"),
+        (register, as_written("attributes_json", "shem_rechov")),
     ]
+    names = (rows.selectExpr(f"explode(array({fields})) AS name") for rows, fields in sources)
     return (
         reduce(DataFrame.union, names)
         .where("name IS NOT NULL")
@@ -78,12 +78,12 @@ def business_segment_candidates(
     spark: SparkSession, data_dir: str, thresholds: MatchThresholds = MatchThresholds()
 ) -> DataFrame:
     """Every segment of each business's own street, scored by house range and distance."""
-    records, map_rows = concurrently(
+    records, every_segment = concurrently(
         spark,
         lambda: materialize(load_records(spark, data_dir)),
-        lambda: materialize(segments.map_rows(load_segments(spark, data_dir))),
+        lambda: materialize(map_rows(load_segments(spark, data_dir))),
     )
-    return matching.all_candidates(records, map_rows, thresholds)
+    return matching.all_candidates(records, every_segment, thresholds)
 
 
 def silver_businesses(

@@ -6,7 +6,6 @@ from curbledger.functions import geometry
 from curbledger.functions.json_text import parse_value
 from curbledger.functions.names import street_signature
 from curbledger.functions.parsing import integer, number
-from curbledger.operators.ranking import first_per_key
 
 HOUSE_RANGE_ENDS = ("left_from", "left_to", "right_from", "right_to")
 
@@ -16,12 +15,6 @@ SEGMENT_COLUMNS = (
     "shape_length_m", "point_count", "segment_mid_x", "segment_mid_y",
 )
 
-# Everything about a segment that matching and chain building look at, geometry aside.
-_MAP_COLUMNS = (
-    "segment_id", "k_rechov", "street_signature", *HOUSE_RANGE_ENDS, "ms_merechov", "ms_lerechov",
-    "shape_length_m", "segment_mid_x", "segment_mid_y",
-)
-
 
 def with_paths(landed: DataFrame) -> DataFrame:
     """Add the usable ``paths`` and the midpoint; a bad point costs only itself."""
@@ -67,16 +60,3 @@ def clean_segments(landed: DataFrame) -> DataFrame:
         f"{number('shape_length')} AS shape_length_m",
         "size(flatten(paths)) AS point_count",
     )
-
-
-def map_rows(segments: DataFrame) -> DataFrame:
-    """Cleaned segments cut down to what joins need, with ``edges`` in place of paths."""
-    edges = geometry.measurable_edges("paths", "segment_mid_x", "segment_mid_y")
-    return segments.selectExpr(
-        "feature_index AS segment_feature_index", *_MAP_COLUMNS, f"{edges} AS edges"
-    )
-
-
-def street_map(segments: DataFrame) -> DataFrame:
-    """The map rows without repeats: a later copy never wins a tie, it only multiplies joins."""
-    return first_per_key(map_rows(segments), [*_MAP_COLUMNS, "edges"], ["segment_feature_index"])

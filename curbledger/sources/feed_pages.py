@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbledger.functions.json_text import parse_object, pin
+from curbledger.functions.json_text import parse_pinned
 from curbledger.operators.columns import compute_once
 from curbledger.operators.joins import lookup
 from curbledger.operators.scans import neighbour_value, running_total
@@ -52,7 +52,7 @@ def open_fetches(fetches: DataFrame) -> DataFrame:
         WHEN _page IS NULL THEN 'unreadable' WHEN _page.error IS NOT NULL THEN 'error' ELSE 'good'
     END"""
     return (
-        compute_once(fetches, _page=parse_object(pin("payload_json"), PAGE_MEMBERS))
+        compute_once(fetches, _page=parse_pinned("payload_json", PAGE_MEMBERS))
         .selectExpr("*", f"{status} AS status")
         .selectExpr(
             "* EXCEPT (_page)",

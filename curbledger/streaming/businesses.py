@@ -33,12 +33,12 @@ def page_features(fetches: DataFrame, folder: str) -> StreamJob:
     table = MergeTable(spark, f"{folder}/table", ["page_number"], PAGE_FEATURE_SCHEMA)
 
     def winning_features(opened: DataFrame) -> DataFrame:
-        stored = table.read().where("page_position IS NULL OR page_position = 0")
+        stored = table.read_with_replaced().groupBy("page_number").max("fetch_id")
         winners = (
             opened.where("status = 'good'")
             .groupBy("page_number")
             .agg(F.expr("max(fetch_id) AS fetch_id"))
-            .join(stored.selectExpr("page_number", "fetch_id AS stored_id"), "page_number", "left")
+            .join(stored.toDF("page_number", "stored_id"), "page_number", "left")
             .where("stored_id IS NULL OR fetch_id > stored_id")
         )
         return business_rows(
