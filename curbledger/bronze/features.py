@@ -37,7 +37,7 @@ def _first_attribute(names: Sequence[str]) -> str:
 
 
 def business_rows(features: DataFrame) -> DataFrame:
-    """Replace the pinned ``feature`` by its ids and by its attributes, geometry and self as JSON."""
+    """Replace the pinned ``feature`` by its ids and the JSON of its parts and of the whole."""
 
     def part(name: str) -> str:
         return f"coalesce({member_json('feature', '_member', name)}, '{{}}')"
@@ -69,14 +69,18 @@ def segment_rows(features: DataFrame) -> DataFrame:
         features.selectExpr("*", f"{members('feature')} AS _member")
         .selectExpr("*", f"{part('attributes')} AS _attributes", f"{part('geometry')} AS _first")
         .selectExpr("*", f"IF(_first IN {empty}, {part('geom')}, _first) AS _stated")
-        .selectExpr("*", "IF(startswith(_stated, '{'), _stated, '{}') AS _geometry")
+        .selectExpr(
+            "*",
+            "IF(startswith(_stated, '{'), _stated, '{}') AS _geometry",
+            f"{members('_attributes')} AS _attribute",
+        )
     )
-    opened = compute_once(
-        parts, _attribute=members("_attributes"), _geometry_member=members("_geometry")
+    flat = compute_once(
+        parts, **{column: _first_attribute(names) for column, names in SEGMENT_ATTRIBUTES.items()}
     )
-    return opened.selectExpr(
+    return flat.selectExpr("*", f"{members('_geometry')} AS _geometry_member").selectExpr(
         *(column for column in features.columns if column != "feature"),
-        *(f"{_first_attribute(names)} AS {to}" for to, names in SEGMENT_ATTRIBUTES.items()),
+        *SEGMENT_ATTRIBUTES,
         f"{unpin_json('_geometry')} AS geometry_json",
         f"coalesce(nullif({unpin_json(paths)}, 'null'), '[]') AS paths_json",
         f"IF(_attributes = 'null', '{{}}', {unpin_json('_attributes')}) AS attributes_json",

@@ -1,4 +1,4 @@
-"""Writing each source to its raw catalog table."""
+"""Writing each source to its raw catalog table. An empty source fails and leaves the old table."""
 
 from datetime import UTC, datetime
 
@@ -15,15 +15,14 @@ SEGMENTS_TABLE = "bronze_street_segments"
 
 
 def _land(rows: DataFrame, database: Database, table: str) -> DataFrame:
-    """Stamp rows with the load time and store them. An empty delivery leaves the old table."""
     now = datetime.now(UTC).replace(tzinfo=None)
     stamped = rows.selectExpr("*", f"TIMESTAMP_NTZ '{now}' AS bronze_ingested_at_utc")
-    return database.replace(table, require_rows(stamped, table))
+    return database.replace(table, stamped)
 
 
 def land_closures(records: DataFrame, database: Database) -> DataFrame:
     """Store the records of the closure CSV files and return the table."""
-    return _land(records, database, CLOSURES_TABLE)
+    return _land(require_rows(records, "the closure delivery"), database, CLOSURES_TABLE)
 
 
 def land_businesses(fetches: DataFrame, database: Database) -> DataFrame:

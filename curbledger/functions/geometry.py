@@ -89,10 +89,3 @@ def distance_to_edges(x: str, y: str, edges: str) -> str:
 def millimetres(distance: str) -> str:
     """A distance in whole millimetres, so that rounding noise does not decide ties."""
     return f"floor({distance} * 1000 + 0.5D)"
-
-
-def z_order(x: str, y: str, cell_size: float) -> str:
-    """A sort key that keeps points of nearby grid cells mostly next to each other."""
-    column, row = f"floor({x} / {cell_size})", f"floor({y} / {cell_size})"
-    return f"""aggregate(sequence(23, 0), 0L,
-        (key, i) -> key * 4 + getbit({column}, i) * 2 + getbit({row}, i))"""

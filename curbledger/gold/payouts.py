@@ -113,5 +113,5 @@ def check_payouts(
     size = schedule.paid_days().selectExpr(
         "coalesce(sum(businesses), 0)", "coalesce(sum(daily_ils), 0)"
     )
-    (rows, total_ils), business_count = concurrently(size.sparkSession, size.first, businesses.count)
-    warn_if_implausible(name, rows, total_ils, business_count, limits)
+    (rows, total_ils), registered = concurrently(size.sparkSession, size.first, businesses.count)
+    warn_if_implausible(name, rows, total_ils, registered, limits)

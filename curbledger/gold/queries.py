@@ -106,6 +106,6 @@ def gold_street_annual(spark: SparkSession, data_dir: str, policy: Policy = Poli
 def gold_dashboard_metrics(
     spark: SparkSession, data_dir: str, policy: Policy = Policy()
 ) -> DataFrame:
-    """Each business's annual figures beside its street's totals, once per spelling of the street."""
+    """Each business's annual figures beside its street's totals, once per street spelling."""
     impact = load_impact(spark, data_dir, policy.year)
     return compensation.dashboard_metrics(*compensation.annual_tables(impact, policy), policy)

@@ -40,7 +40,7 @@ class Schedule:
             F.sort_array(F.collect_list(F.struct("date", *details))).alias("year_of_days")
         )
         businesses = salted_join(self.members, packed, ["cohort"], spread_by=["business_id"])
-        return clustered(businesses, ["business_id"]).selectExpr(
+        return clustered(businesses, ["business_id"], unique=True).selectExpr(
             "* EXCEPT (year_of_days)", "inline_outer(year_of_days)"
         )
 
@@ -55,7 +55,7 @@ class Schedule:
         )
 
     def cohort_totals(self, *by: str) -> DataFrame:
-        """Per cohort and member columns ``by``: the ``businesses`` and their joint ``daily_ils``."""
+        """Per cohort and member columns ``by``: ``businesses`` and their joint ``daily_ils``."""
         return self.members.groupBy("cohort", *by).agg(
             F.expr("count(*) AS businesses"), F.expr("sum(daily_ils) AS daily_ils")
         )

@@ -58,9 +58,10 @@ class Settlement:
 def settle(impact: Impact, markers: DataFrame, policy: Policy) -> Settlement:
     """Work out both payout models for one year's impact."""
     flagged = impact.with_municipal_flag(markers)
+    days, businesses = flagged.closure_days, flagged.businesses
     assignment, precision = concurrently(
         markers.sparkSession,
-        lambda: assignment_schedule(flagged.closure_days, flagged.businesses, policy).materialized(),
+        lambda: assignment_schedule(days, businesses, policy).materialized(),
         lambda: precision_schedule(flagged, policy).materialized(),
     )
     return Settlement(flagged, assignment, precision)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbledger.operators.joins import lookup
+from curbledger.storage.scratch import materialize
 
 HASHED_FEATURES = 2**15
 
@@ -24,16 +25,17 @@ def predict_positive(
     The logarithm of the target is fitted by ridge regression on the hashed ``factors``, given as
     SQL by name, plus the shrunken mean residual of each ``street``. That second part is a table
     and not a vector, so it holds any number of streets. Unseen values have no effect, and with
-    nothing to learn from the prediction is 1. ``rows`` is read repeatedly.
+    nothing to learn from the prediction is 1.
     """
+    levels = (f"coalesce(string({sql}), 'missing') AS {name}" for name, sql in factors.items())
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=[*factors], outputCol="features")
+    labelled = rows.selectExpr("*", f"ln({target}) AS label", *levels)
+    hashed = materialize(hasher.transform(labelled).drop(*factors))
     is_training = "split = 'train'"
-    training_rows = rows.where(is_training).count()
+    training_rows = hashed.where(is_training).count()
     if not training_rows:
-        return rows.withColumn("prediction", F.lit(1.0))
+        return hashed.selectExpr(*rows.columns, "1D AS prediction")
 
-    levels = (f"coalesce(string({sql}), 'missing') AS {name}" for name, sql in factors.items())
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=[*factors], outputCol="features")
-    hashed = hasher.transform(rows.selectExpr("*", f"ln({target}) AS label", *levels))
     regression = LinearRegression(
         regParam=FACTOR_PRIOR_ROWS / training_rows, standardization=False,
         solver="l-bfgs", maxIter=30, tol=1e-4, predictionCol="fitted",

@@ -3,36 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbledger.functions.geometry import z_order
 from curbledger.network.graph import junction, with_junctions
 from curbledger.operators.joins import lookup
-from curbledger.operators.shortest_paths import shortest_lengths
+from curbledger.operators.shortest_paths import Tiling, shortest_lengths
 from curbledger.session import concurrently
 from curbledger.storage.scratch import materialize
 
 MAX_DETOUR_M = 3000.0
-LOCALITY_CELL_M = 1000.0
 
 STRETCH = ("main_street_id", "start_cross_street_id", "end_cross_street_id")
 
 
-def _road_edges(segments: DataFrame) -> DataFrame:
-    """The shortest segment of each street between two junctions, placed on the map if possible."""
-    place = z_order("segment_mid_x", "segment_mid_y", LOCALITY_CELL_M)
-    edges = materialize(
+def _road_arcs(segments: DataFrame) -> DataFrame:
+    """Both directions of each street's shortest segment between two junctions.
+
+    A junction is placed amid the midpoints of its segments, or at the origin if they have none.
+    """
+    directions = "stack(2, from_junction, to_junction, to_junction, from_junction) AS (node, next)"
+    arcs = materialize(
         with_junctions(segments)
-        .where("from_junction != to_junction AND shape_length_m > 0")
-        .selectExpr(
-            "from_junction AS a", "to_junction AS b", "street_id AS label",
-            "shape_length_m", f"{place} AS place",
+        .selectExpr("*", "street_id AS label", directions)
+        .where("node != next AND shape_length_m > 0")
+        .groupBy("node", "next", "label")
+        .agg(
+            F.expr("min(shape_length_m) AS length"),
+            F.expr("avg(segment_mid_x) AS mid_x"),
+            F.expr("avg(segment_mid_y) AS mid_y"),
         )
-        .groupBy("a", "b", "label")
-        .agg(F.expr("min(shape_length_m) AS length"), F.expr("min(place) AS place"))
     )
-    streets = edges.groupBy("label").agg(F.expr("min(place) AS street_place"))
-    return lookup(edges, streets, ["label"]).selectExpr(
-        "a", "b", "label", "length", "coalesce(place, street_place) AS locality"
+    places = arcs.groupBy("node").agg(
+        F.expr("coalesce(avg(mid_x), 0) AS x"), F.expr("coalesce(avg(mid_y), 0) AS y")
     )
+    return lookup(arcs, places, ["node"])
 
 
 def _closed_stretches(notices: DataFrame) -> DataFrame:
@@ -56,8 +58,8 @@ def route_lengths(
     notices: DataFrame, segments: DataFrame, max_detour_m: float = MAX_DETOUR_M
 ) -> DataFrame:
     """Per closed stretch: ``closed_length_m`` and ``detour_length_m``, null without a route."""
-    stretches, edges = concurrently(
-        notices.sparkSession, lambda: _closed_stretches(notices), lambda: _road_edges(segments)
+    stretches, arcs = concurrently(
+        notices.sparkSession, lambda: _closed_stretches(notices), lambda: _road_arcs(segments)
     )
     searches = (
         stretches.selectExpr("route", "source", "target", "main_street_id AS label")
@@ -70,7 +72,7 @@ def route_lengths(
         )
     )
     lengths = (
-        shortest_lengths(edges, searches)
+        shortest_lengths(arcs, searches, Tiling(margin=max_detour_m))
         .groupBy(F.expr("substring_index(search_id, '/', 1) AS route"))
         .agg(
             F.expr("min(IF(endswith(search_id, 'closed'), length, NULL)) AS closed_length_m"),

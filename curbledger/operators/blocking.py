@@ -61,7 +61,7 @@ class Grid:
 
 @dataclass(frozen=True)
 class CrowdedKeys:
-    """The join keys under which a table has too many rows to pair them with all the other side's."""
+    """The join keys under which a table has too many rows to try them one by one."""
 
     key: Sequence[str]
     found: DataFrame | None

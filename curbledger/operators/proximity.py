@@ -49,7 +49,8 @@ def nearest_line(
     Most points lie beside a line, so the search starts narrow and widens only for the rest.
     """
     open_points = materialize(points.select(*POINT).na.drop().distinct())
-    lines = materialize(first_per_key(lines, ["edges"], tie_break))
+    same_shape = ["xxhash64(edges)", "edges[0].x1", "edges[0].y1"]
+    lines = materialize(first_per_key(lines, same_shape, tie_break))
     found = []
     for share in SEARCH_STEPS:
         if found:

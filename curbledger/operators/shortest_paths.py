@@ -1,14 +1,15 @@
-"""Many point-to-point shortest paths at once, on a graph of any size.
+"""Many point-to-point shortest paths at once, on a road network of any size.
 
-The edges are cut into blocks of bounded size. In each step a task runs Dijkstra's algorithm for
-some of the searches in one block, and a search that reaches a node shared with other blocks goes
-on there in the next step. So the steps count block borders crossed, not edges (Tian et al.,
-"From 'think like a vertex' to 'think like a graph'", 2013).
+The map is cut into overlapping blocks of bounded size. In each step a task runs Dijkstra's
+algorithm for some of the searches in one block, and a search that runs off the block goes on in
+the next step, in the home block of the node where it left. So the steps count blocks crossed,
+not edges (Tian et al., "From 'think like a vertex' to 'think like a graph'", 2013).
 """
 
 import heapq
 import sys
 from collections import defaultdict
+from dataclasses import dataclass
 from functools import reduce
 
 import pandas as pd
@@ -16,28 +17,41 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbledger.operators.joins import flag_presence, into_lanes, lookup
-from curbledger.operators.ranking import first_per_key, number_rows
+from curbledger.operators.blocking import Grid
+from curbledger.operators.joins import heavy_keys, into_lanes, lookup
+from curbledger.operators.ranking import first_per_key
 from curbledger.storage.scratch import materialize
 
 # Tasks receive the function below with its code, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EDGES_PER_BLOCK = 4_000
 STARTS_PER_TASK = 10_000
 
 _SEARCH = ["search_id", "target", "label", "on_label", "max_length"]
-_REACHED = [*_SEARCH, "node", "length", "found_in"]
+_REACHED = [*_SEARCH, "node", "length"]
 
 
-def _search_block(key: tuple, starts: pd.DataFrame, arcs: pd.DataFrame) -> pd.DataFrame:
-    """Advance searches through one block; report the target and the shared nodes before it."""
-    leaving, queues = defaultdict(list), defaultdict(list)
-    for node, *arc in arcs[["node", "next", "length", "label"]].itertuples(index=False):
-        leaving[node].append(arc)
+@dataclass(frozen=True)
+class Tiling:
+    """Blocks are square tiles plus a margin; one with too many arcs is split at random.
+
+    A search that stays within the margin takes one step. No choice here changes a result.
+    """
+
+    width: float = 10_000.0
+    margin: float = 3_000.0
+    max_arcs: int = 200_000
+
+
+def _search_block(starts: pd.DataFrame, arcs: pd.DataFrame) -> pd.DataFrame:
+    """Advance searches through one block; report the target and the ways out before it."""
+    leaving, queues, reached = defaultdict(list), defaultdict(list), []
     for *search, length, node in starts[[*_SEARCH, "length", "node"]].itertuples(index=False):
         heapq.heappush(queues[tuple(search)], (length, node))
-    shared, reached = set(arcs["node"][arcs["is_shared"]]), []
+    if queues:
+        for node, *arc in arcs[["node", "next", "length", "label"]].itertuples(index=False):
+            leaving[node].append(arc)
+    has_all_its_arcs = set(arcs["node"][~arcs["is_split"]])
     for search, queue in queues.items():
         _, target, label, on_label, max_length = search
         settled = set()
@@ -46,8 +60,8 @@ def _search_block(key: tuple, starts: pd.DataFrame, arcs: pd.DataFrame) -> pd.Da
             if node in settled:
                 continue
             settled.add(node)
-            if node == target or node in shared:
-                reached.append((*search, node, length, key[0]))
+            if node == target or node not in has_all_its_arcs:
+                reached.append((*search, node, length))
             for following, step, step_label in leaving[node]:
                 allowed = (step_label == label) == on_label and length + step <= max_length
                 if allowed and following not in settled:
@@ -55,42 +69,40 @@ def _search_block(key: tuple, starts: pd.DataFrame, arcs: pd.DataFrame) -> pd.Da
     return pd.DataFrame(reached, columns=_REACHED)
 
 
-def _arcs_in_blocks(edges: DataFrame, edges_per_block: int) -> tuple[DataFrame, DataFrame]:
-    """Both directions of each edge with its block, and the blocks in which each node occurs."""
-    arcs = number_rows(edges, ["locality", "a", "b", "label"]).selectExpr(
-        f"(position - 1) DIV {edges_per_block} AS block", "length", "label",
-        "stack(2, a, b, b, a) AS (node, next)",
+def _in_blocks(arcs: DataFrame, tiling: Tiling) -> DataFrame:
+    """Each arc in every block that reaches its node; ``is_home`` is true in exactly one."""
+    grid = Grid(tiling.width)
+    around = ((f"({axis} - {tiling.margin})", f"({axis} + {tiling.margin})") for axis in "xy")
+    copies = arcs.selectExpr("*", f"explode({grid.blocks_of_box(*around)}) AS tile")
+    parts = f"ceil(coalesce(_key_rows, 1) / {tiling.max_arcs})"
+    return materialize(
+        copies.join(heavy_keys(copies, ["tile"], tiling.max_arcs), "tile", "left").selectExpr(
+            "node", "next", "length", "label",
+            f"xxhash64(tile, pmod(hash(node, next), {parts})) AS block",
+            "_key_rows IS NOT NULL AS is_split",
+            f"array_contains({grid.blocks_of_point('x', 'y')}, tile) AS is_home",
+        )
     )
-    homes = materialize(arcs.select("node", "block").distinct())
-    shared = homes.groupBy("node").count().where("count > 1")
-    return materialize(flag_presence(arcs, shared, ["node"], "is_shared")), homes
 
 
-def shortest_lengths(
-    edges: DataFrame, searches: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+def shortest_lengths(arcs: DataFrame, searches: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """One row ``(search_id, length)`` per search that has a route.
 
-    ``edges`` has ends ``a`` and ``b``, a positive ``length``, a ``label``, and a ``locality`` by
-    which connected edges sort near each other; a poor one costs steps but changes no result.
-    ``searches`` has a unique ``search_id``, a ``source``, a ``target``, a ``max_length`` and a
-    ``label``; a search keeps to edges of that label if ``on_label``, and else avoids them.
+    An arc leads from ``node``, which lies at about ``x`` and ``y``, to ``next``, and has a
+    positive ``length`` and a ``label``. A search has a unique ``search_id``, a ``source``, a
+    ``target``, a ``max_length`` and a ``label``. It keeps to the arcs of that label if
+    ``on_label``, and else avoids them. No column may be null.
     """
-    arcs, homes = _arcs_in_blocks(edges, edges_per_block)
-    known = frontier = searches.selectExpr(
-        *_SEARCH, "source AS node", "0D AS length", "-1L AS found_in"
-    )
+    arcs = _in_blocks(arcs, tiling)
+    homes = arcs.where("is_home").select("node", "block").distinct()
+    known = frontier = searches.selectExpr(*_SEARCH, "source AS node", "0D AS length")
     arrivals = []
     while not arrivals or not frontier.isEmpty():
-        starts = lookup(frontier, homes, ["node"], "inner").where("block != found_in")
-        starts, lane_arcs = into_lanes(starts, arcs, ["block"], ["search_id"], STARTS_PER_TASK)
-        # Both sides descend from the edges; renaming gives cogroup columns that it can tell apart.
-        reached = (
-            starts.toDF(*starts.columns)
-            .groupBy("block", "_lane")
-            .cogroup(lane_arcs.toDF(*lane_arcs.columns).groupBy("block", "_lane"))
-            .applyInPandas(_search_block, frontier.schema)
-        )
+        starts = lookup(frontier, homes, ["node"], "inner")
+        sides = into_lanes(starts, arcs, ["block"], ["search_id"], STARTS_PER_TASK)
+        # Both sides descend from the arcs; renaming gives cogroup columns that it can tell apart.
+        searching, roads = (side.toDF(*side.columns).groupBy("block", "_lane") for side in sides)
+        reached = searching.cogroup(roads).applyInPandas(_search_block, frontier.schema)
         both = known.selectExpr("*", "false AS is_new").union(reached.selectExpr("*", "true"))
         best = materialize(first_per_key(both, ["search_id", "node"], ["length", "is_new"]))
         arrivals.append(best.where("node = target").selectExpr("search_id", "length AS arrival"))

@@ -41,7 +41,9 @@ def _scratch_settings(spark: SparkSession) -> RunSettings:
     return RunSettings.in_one_database(scratch_database(spark), warehouse=warehouse)
 
 
-def _store_silver(spark: SparkSession, data_dir: str, settings: RunSettings) -> dict[str, DataFrame]:
+def _store_silver(
+    spark: SparkSession, data_dir: str, settings: RunSettings
+) -> dict[str, DataFrame]:
     usages = read_table(spark, data_dir, "ineligible_usages")
     return run_silver(spark, Landed.from_tables(spark, data_dir), usages, settings)
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbledger.gold.audits import precision_audit
-from curbledger.gold.loading import load_flagged_impact, load_settlement
-from curbledger.gold.payouts import payout_rows, precision_schedule
+from curbledger.gold.loading import load_flagged_impact, load_settlement, load_street_level
+from curbledger.gold.payouts import assignment_schedule, payout_rows, precision_schedule
 from curbledger.gold.queries import gold_audit_assignment
 from curbledger.gold.settlement import by_model
-from curbledger.quality import payouts, street_map
+from curbledger.quality import follow_up, payouts, street_map
 from curbledger.quality.gates import warn_without_geometry
 from curbledger.rules import MatchThresholds, PayoutLimits, Policy
 from curbledger.silver.closures import named_streets
@@ -84,3 +84,28 @@ def unmatched_street_causes(
     impact = load_flagged_impact(spark, data_dir, policy.year)
     audit = precision_audit(impact, precision_schedule(impact, policy))
     return payouts.street_causes(audit, impact)
+
+
+def audit_worklist(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
+    """The street-level audit without repeats, as one line per closure, street and reason."""
+    return follow_up.worklist(gold_audit_assignment(spark, data_dir, policy))
+
+
+def unpaid_business_reasons(
+    spark: SparkSession, data_dir: str, policy: Policy = Policy()
+) -> DataFrame:
+    """Why each business that gets nothing under the segment-level model gets nothing."""
+    return follow_up.unpaid_businesses(load_flagged_impact(spark, data_dir, policy.year), policy)
+
+
+def double_payment_suspects(
+    spark: SparkSession, data_dir: str, policy: Policy = Policy()
+) -> DataFrame:
+    """Holders that the street-level model pays for several businesses on one street."""
+    days, businesses = load_street_level(spark, data_dir, policy.year)
+    return follow_up.repeated_holders(assignment_schedule(days, businesses, policy), policy)
+
+
+def conflicting_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closures whose notices disagree on the street, the times or the category."""
+    return follow_up.disputed_closures(load_notices(spark, data_dir))

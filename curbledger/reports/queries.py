@@ -123,7 +123,7 @@ def approx_paid_businesses(
     spark: SparkSession, data_dir: str, policy: Policy = Policy(), summary_dir: str | None = None
 ) -> DataFrame:
     """Store monthly summaries, and estimate from them the businesses paid in any run of months."""
-    folder = summary_dir or scratch_path(spark, "monthly-summaries")
+    folder = f"{summary_dir or scratch_path(spark, 'summaries')}/monthly_payouts"
     summaries = budget.monthly_summaries(load_settlement(spark, data_dir, policy).both_models())
     summaries.write.parquet(folder, mode="overwrite")
     return budget.paid_by_month_range(spark.read.schema(summaries.schema).parquet(folder))

@@ -1,6 +1,6 @@
 """The jobs on changing data as queries over a folder of input tables.
 
-Those that keep a table put it at ``table_dir``, or in a new part of the shared folder.
+Those that keep a table put it under ``table_dir``, or in a new part of the shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,10 @@ from curbledger.storage.merge_table import MergeTable
 from curbledger.storage.scratch import materialize, scratch_path
 
 
+def _table_path(spark: SparkSession, table_dir: str | None, name: str) -> str:
+    return f"{table_dir or scratch_path(spark, 'tables')}/{name}"
+
+
 def _load_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     features = read_table(spark, data_dir, "business_features")
     usages = read_table(spark, data_dir, "ineligible_usages")
@@ -32,7 +36,7 @@ def business_upsert(
     usages = read_table(spark, data_dir, "ineligible_usages")
     earlier = business_records(features.where(loaded_before(cutoff)), usages)
     later = business_records(features.where(~loaded_before(cutoff)), usages)
-    folder = table_dir or scratch_path(spark, "businesses")
+    folder = _table_path(spark, table_dir, "businesses")
     table = MergeTable(spark, folder, ["business_id"], earlier.schema)
     if not table.batches():
         table.upsert("earlier-loads", earlier)
@@ -48,7 +52,7 @@ def closure_days_merge(
 ) -> DataFrame:
     """The daily closure table after each year's notices have revised it in turn."""
     landed = read_table(spark, data_dir, "street_closures")
-    table = merges.closure_day_table(landed, table_dir or scratch_path(spark, "closure-days"))
+    table = merges.closure_day_table(landed, _table_path(spark, table_dir, "closure_days"))
     merges.merge_closures_by_year(table, landed)
     return merges.current_closure_days(table).select(
         *DAY_KEY, "street_role", "closure_start_ts", "closure_end_ts", "main_street_id",
@@ -102,7 +106,7 @@ def multi_year_backfill(
     table_dir: str | None = None,
 ) -> DataFrame:
     """Store annual compensation for every year of the archive, or redo ``only_year`` alone."""
-    folder = table_dir or scratch_path(spark, "annual-archive")
+    folder = _table_path(spark, table_dir, "annual_compensation")
     annual = backfill.compensation_by_year(load_impact(spark, data_dir, only_year), policy)
     backfill.store_years(annual, folder, only_year)
     return backfill.read_years(spark, folder)

@@ -10,7 +10,7 @@ CSV_SCHEMA = text_columns(*CLOSURE_FIELDS)
 # A quote is escaped by doubling it, so a backslash is an ordinary character.
 CSV_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 
-# A record runs to the first line break outside quotes. Empty lines and a byte-order mark start none.
+# A record runs to the next line break outside quotes. An empty line or a byte-order mark is none.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 

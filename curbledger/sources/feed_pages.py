@@ -9,6 +9,7 @@ from curbledger.functions.json_text import parse_pinned
 from curbledger.operators.columns import compute_once
 from curbledger.operators.joins import lookup
 from curbledger.operators.scans import neighbour_value, running_total
+from curbledger.quality.gates import require_rows
 from curbledger.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -115,15 +116,17 @@ def used_features(fetches: DataFrame, feed: str) -> DataFrame:
     """One row per pinned ``feature`` of each page's latest good fetch, numbered across the feed.
 
     A page's first ``feature_index`` is a running total over pages, so features are never sorted.
+    Fails if the feed has delivered no feature.
     """
     summary = summarise_fetches(fetches)
     report_failures(summary, feed)
     starts = running_total(
-        _used_pages(summary), "feature_count", "features_so_far",
+        _used_pages(summary).where("feature_count > 0"), "feature_count", "features_so_far",
         group=[], chunk=PAGE_CHUNK, order="page_number",
     ).selectExpr("fetch_id", "features_so_far - feature_count AS first_index")
+    starts = require_rows(materialize(starts), f"the {feed} feed")
     return (
-        open_fetches(lookup(fetches, materialize(starts), ["fetch_id"], "inner"))
+        open_fetches(lookup(fetches, starts, ["fetch_id"], "inner"))
         .selectExpr("*", "posexplode_outer(features) AS (page_position, feature)")
         .where("page_position IS NOT NULL")
         .selectExpr(

@@ -43,33 +43,40 @@ SCHEMAS = {
 }
 
 # Compressed bytes whose parsing is worth a task, and the usual size of a Parquet row group.
-SMALLEST_TASK_BYTES = 128 * 1024
+SMALLEST_TASK_BYTES = 300 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema.
+def _spread_if_small(rows: DataFrame, path: str, files: int) -> DataFrame:
+    """Deal a table of one or two row groups, which cannot be split, out over the cores.
 
-    A row group cannot be split, so a table of one or two would be parsed on as many cores. Only
-    such a small table is dealt out over the cluster first; any larger one is scanned in place.
+    Parsing costs far more than that shuffle. Any larger table is scanned in place.
     """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    cores, files = spark.sparkContext.defaultParallelism, len(table.inputFiles())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     if files >= cores:
-        return table
-    size = size_in_bytes(spark, path)
+        return rows
+    size = size_in_bytes(rows.sparkSession, path)
     tasks = min(cores, size // SMALLEST_TASK_BYTES)
-    return table.repartition(tasks) if files < tasks and size < 2 * ROW_GROUP_BYTES else table
+    return rows.repartition(tasks) if files < tasks and size < 2 * ROW_GROUP_BYTES else rows
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table with its declared schema."""
+    path = f"{data_dir}/{name}.parquet"
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return _spread_if_small(table, path, len(table.inputFiles()))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read an input table as a stream of the files that appear in it."""
+    path = f"{data_dir}/{name}.parquet"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a pattern; a plain path would have to be a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    files_so_far = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    return _spread_if_small(stream, path, len(files_so_far))
 
 
 def loaded_before(cutoff: str) -> Column:

@@ -35,7 +35,7 @@ def _comparable(table: pa.Table, parse_json: bool) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table, parse_json: bool = False) -> None:
-    """Fail unless names, types and rows agree; row order is free and fractions may differ by 1e-9."""
+    """Fail unless names, types and rows agree, in any order and with fractions within 1e-9."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     actual, expected = _comparable(actual, parse_json), _comparable(expected, parse_json)

@@ -26,6 +26,10 @@ WORDS = ["אלון", "תאנה", "דקל", "ברוש", "ארז", "זית", "רי
 AVENUES = {1: 0, 2: 200, 3: 900}
 CROSS_STREETS = {street: 150 * (street - 4) for street in range(4, 12)}
 BOULEVARD_SEGMENTS = 80
+LOAD_TIMES = [datetime(2022, 12, 1), datetime(2023, 7, 1), datetime(2024, 2, 1)]
+ODD_HOUSES = ["12א", "3-5", 25, "", "9" * 12, None]
+ODD_AREAS = [33.33, "1,250.5 m", -3, "1-2", 100, None]
+ODD_HOLDERS = [f"{MUNICIPAL_MARKER} X", "city of", " ", None]
 
 
 class _Generator:
@@ -50,7 +54,7 @@ class _Generator:
         return self.mostly(str(number), f" {number}", f"0{number}", "0", "61-2", "", None)
 
     def load_time(self) -> datetime:
-        return self.random.choice([datetime(2022, 12, 1), datetime(2023, 7, 1), datetime(2024, 2, 1)])
+        return self.random.choice(LOAD_TIMES)
 
     def segment(self, number: int, street: int, ends, start, end, first_house: int) -> dict:
         bend = [(start[0] + end[0]) / 2 + 3.5, (start[1] + end[1]) / 2 + 4.25]
@@ -95,7 +99,8 @@ class _Generator:
         at = (along, AVENUES.get(street, 0) + aside)
         if street in CROSS_STREETS:
             at = (CROSS_STREETS[street] + aside, along)
-        imported = datetime(2022, 11, 1) + timedelta(hours=self.random.choice([0, 5, 2880, 2900, 2e4]))
+        hours = self.random.choice([0, 5, 2880, 2900, 20_000])
+        imported = datetime(2022, 11, 1) + timedelta(hours=hours)
         return business(
             self.mostly(self.random.randint(1, 150), 7, 7, 7, "x9", None),
             at=self.mostly(at, None, at[:1], (0, 0), (34.78, 32.08), share=0.85),
@@ -103,11 +108,11 @@ class _Generator:
             OBJECTID=self.random.choice([9, 10, 11, None]),
             k_rechov=self.mostly(street, self.id_text(street), self.street(), None),
             shem_rechov=self.name(street),
-            ms_bayit=self.mostly(str(int(along / 15)), "12א", "3-5", 25, "", "9" * 12, None, share=0.4),
+            ms_bayit=self.mostly(str(int(along / 15)), *ODD_HOUSES, share=0.4),
             shimush=self.mostly("shop", "cafe", INELIGIBLE_USAGE, f"{INELIGIBLE_USAGE} ", "", None),
-            shetach=self.mostly(self.random.randint(5, 150), 33.33, "1,250.5 m", -3, "1-2", 100, None),
+            shetach=self.mostly(self.random.randint(5, 150), *ODD_AREAS),
             sw_taun_rishui=self.mostly(1, 0, "1", "Y", None),
-            shem_machzik_rashi=self.mostly("A holder", f"{MUNICIPAL_MARKER} X", "city of", " ", None),
+            shem_machzik_rashi=self.mostly("A holder", *ODD_HOLDERS),
             ms_mezahe_machzik_rashi=self.mostly(self.random.randint(1, 20), None),
             tr_hakama=self.mostly(10**12, -123_456_789_012, "n/a", None),
             date_import=self.mostly(f"{imported:%d/%m/%Y %H:%M:%S}", "01/02/2023", None),
@@ -147,7 +152,8 @@ def _pages(features: list[dict]) -> list[dict]:
     """Pages of 50; the first is fetched again, the third is never good, and the last is empty."""
     fetches = [fetch(0, 0, features[:3])]
     for page, offset in enumerate(range(0, len(features) + 50, 50)):
-        text = json.dumps({"features": features[offset : offset + 50], "exceededTransferLimit": True})
+        on_page = features[offset : offset + 50]
+        text = json.dumps({"features": on_page, "exceededTransferLimit": True})
         fetches.append(fetch(page + 1, page, text[:-9] if page == 2 else text, offset))
     return [*fetches, fetch(99, 1, '{"error": {"code": 503}}', 50)]
 
@@ -165,6 +171,8 @@ def write_messy_city(folder: Path, seed: int = 1) -> str:
     generator = _Generator(seed)
     segments = generator.segments()
     businesses = [generator.business() for _ in range(330)]
+    twice = {"ms_bayit": "3", "ms_mezahe_machzik_rashi": 1}
+    businesses += [business("twin a", shetach=90, **twice), business("twin b", **twice)]
     closures = [generator.closure() for _ in range(220)]
     files = [closures[:100], closures[90:], []]
     return write_city(

@@ -27,8 +27,9 @@ def error_against_median(result, actual, predicted) -> float:
     assert np.isfinite(rows[predicted]).all() and (rows[predicted] > 0).all()
     train, test = rows[rows["split"] == "train"], rows[rows["split"] == "test"]
     assert len(test) >= 200
-    errors = [np.log(guess / test[actual]).abs() for guess in (test[predicted], train[actual].median())]
-    return errors[0].mean() / errors[1].mean()
+    guesses = test[predicted], train[actual].median()
+    model_error, median_error = (np.log(guess / test[actual]).abs().mean() for guess in guesses)
+    return model_error / median_error
 
 
 def assert_good_zones(zoned: pd.DataFrame, zones: int) -> None:
@@ -151,5 +152,6 @@ def test_planted_anomalies_are_the_only_ones_found(spark):
 
 def test_every_compensated_business_is_scored(spark, messy_city):
     scored = models.compensation_anomalies(spark, messy_city).toPandas()
-    assert sorted(scored.business_id) == sorted(exact("gold_business_annual", messy_city).business_id)
+    compensated = exact("gold_business_annual", messy_city)
+    assert sorted(scored.business_id) == sorted(compensated.business_id)
     assert np.isfinite(scored.anomaly_score).all()

@@ -4,7 +4,12 @@ import json
 
 from curbledger.bronze.features import business_rows, segment_rows
 from curbledger.sources.closure_csv import read_csv_deliveries, read_csv_folder
-from curbledger.sources.feed_pages import page_log, read_page_folder, summarise_fetches, used_features
+from curbledger.sources.feed_pages import (
+    page_log,
+    read_page_folder,
+    summarise_fetches,
+    used_features,
+)
 from curbledger.sources.tables import CLOSURE_FIELDS, read_table
 from tests.rows import FETCH_STAMP, csv_text, fetch, frame, values
 
@@ -19,7 +24,8 @@ def features_of(spark, *fetches):
 
 
 def test_csv_fields_survive_a_round_trip(spark):
-    awkward = ['a "b", c', "two\r\nlines", "x\n\ny", " padded ", "back\\", '\\"', "#5", 'x"' * 50_000]
+    awkward = ['a "b", c', "two\r\nlines", "x\n\ny", " padded ", "back\\", '\\"', "#5"]
+    awkward.append('x"' * 50_000)
     notices = [{"id": str(n), "shaot": text, "sw_laila": text} for n, text in enumerate(awkward)]
     records = delivered(spark, csv_text(notices))
     assert values(records, "id", "shaot", "sw_laila") == [tuple(n.values()) for n in notices]
@@ -27,7 +33,7 @@ def test_csv_fields_survive_a_round_trip(spark):
 
 def test_csv_skips_marks_headers_and_empty_lines_and_pads_records(spark):
     too_long = ",".join(map(str, range(20)))
-    records = delivered(spark, f'﻿\n"ID",x\r\n\r\n1,""\n1,""\n\n{too_long}', "ID,x\n", "")
+    records = delivered(spark, f'\ufeff\n"ID",x\r\n\r\n1,""\n1,""\n\n{too_long}', "ID,x\n", "")
     assert values(records, "id", "id_rechov", "sw_laila") == [
         ("0", "1", "12"), ("1", None, None), ("1", None, None),
     ]
@@ -91,7 +97,8 @@ def test_features_are_numbered_without_gaps_and_failures_reported(spark, caplog)
 
 
 def test_business_json_keeps_its_values_and_its_numbers_as_written(spark):
-    first = '{"attributes":{"id_esek":1.50,"shetach":12345678.9,"note":"a\\": 1.0,"},"geometry":null}'
+    attributes = '{"id_esek":1.50,"shetach":12345678.9,"note":"a\\": 1.0,"}'
+    first = f'{{"attributes":{attributes},"geometry":null}}'
     others = [{"geometry": "n/a", "Attributes": {}}, "text", None, [1]]
     payload = f'{{"features": [{first}, {json.dumps(others)[1:]}}}'
     rows = business_rows(features_of(spark, fetch(1, 0, payload))).sort("feature_index").collect()
@@ -103,8 +110,9 @@ def test_business_json_keeps_its_values_and_its_numbers_as_written(spark):
 
 def test_segment_attributes_fall_back_through_their_spellings(spark):
     line = {"paths": [[[1, 2]]]}
+    upper_case = {"k_rechov": None, "OID_RECHOV": 7, "SHAPE_LENGTH": 100.0}
     features = [
-        {"attributes": {"k_rechov": None, "OID_RECHOV": 7, "SHAPE_LENGTH": 100.0}, "geometry": line},
+        {"attributes": upper_case, "geometry": line},
         {"attributes": {"K_RECHOV": "", "shem_rechov": " x "}, "geometry": {}, "geom": line},
         {"attributes": None, "geometry": json.dumps(line), "geom": line},
     ]

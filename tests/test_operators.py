@@ -15,7 +15,7 @@ from curbledger.operators.containment import flag_containing
 from curbledger.operators.joins import into_lanes, lookup, salted_join
 from curbledger.operators.ranking import first_per_key, number_rows
 from curbledger.operators.scans import neighbour_value, running_total
-from curbledger.operators.shortest_paths import shortest_lengths
+from curbledger.operators.shortest_paths import Tiling, shortest_lengths
 from curbledger.operators.similarity import within_two_edits
 from tests.rows import values
 
@@ -134,7 +134,8 @@ def test_no_text_within_two_edits_is_missed(table):
             text = text[:at] + draw.choice(["", *letters]) + text[at + draw.randint(0, 1) :]
         return text
 
-    known = sorted({"".join(draw.choices(letters, k=n)) for n in [*range(1, 7), *range(29, 38)] * 2})
+    lengths = [*range(1, 7), *range(29, 38)] * 2
+    known = sorted({"".join(draw.choices(letters, k=length)) for length in lengths})
     wanted = sorted({edited(text) for text in known * 6})
     distances = ((a, b, edit_distance(a, b)) for a, b in product(wanted, known))
     pairs = within_two_edits(table(text=wanted), table(text=known))
@@ -155,7 +156,11 @@ def test_components_of_a_long_path_a_star_and_loose_ends(table, configure):
 def test_shortest_lengths_across_blocks_equal_those_of_all_pairs(table):
     draw, nodes = random.Random(0), [f"n{n}" for n in range(14)]
     edges = [(*draw.sample(nodes, 2), float(draw.randint(1, 9)), n % 2) for n in range(30)]
-    a, b, length, label = zip(*edges)
+    arcs = [
+        (node, following, length, label, float(nodes.index(node)), 0.0)
+        for u, v, length, label in edges
+        for node, following in [(u, v), (v, u)]
+    ]
     expected, searches = {}, []
     for on_label, limit in [(True, math.inf), (False, 12.0)]:
         best = dict.fromkeys(product(nodes, nodes), math.inf)
@@ -169,8 +174,8 @@ def test_shortest_lengths_across_blocks_equal_those_of_all_pairs(table):
                 expected[searches[-1][0]] = best[u, v]
     names = ["search_id", "source", "target", "label", "on_label", "max_length"]
     found = shortest_lengths(
-        table(a=a, b=b, length=length, label=label, locality=range(len(edges))),
+        table(**dict(zip(["node", "next", "length", "label", "x", "y"], zip(*arcs)))),
         table(**dict(zip(names, zip(*searches)))),
-        edges_per_block=8,
+        Tiling(width=4, margin=1, max_arcs=22),
     )
     assert dict(found.collect()) == expected

@@ -29,7 +29,8 @@ def test_a_batch_replaces_all_rows_of_its_keys_also_across_a_rewrite(spark, fold
 def test_a_write_that_did_not_finish_is_invisible(spark, folder):
     table = MergeTable(spark, str(folder), ["id"], "id BIGINT")
     table.upsert("first", spark.range(2))
-    unmarked = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked = spark.range(9).write
+    unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unmarked.parquet(f"{folder}/version=1/batch=second/attempt=killed")
     assert (table.batches(), values(table.read(), "id")) == (["first"], [0, 1])
     table.upsert("second", spark.range(1, 3))

@@ -92,9 +92,8 @@ def test_silver_keeps_the_source_columns(spark, sample_city, stored_silver):
 
 
 def test_the_year_reaches_the_scan_of_closure_days(spark, stored_silver, capsys):
-    days_in_year(stored_silver[0].silver.read(spark, "silver_street_closures_daily"), 2023).explain(
-        "formatted"
-    )
+    stored = stored_silver[0].silver.read(spark, "silver_street_closures_daily")
+    days_in_year(stored, 2023).explain("formatted")
     assert "LessThanOrEqual(affected_date,2023-12-31)" in capsys.readouterr().out
 
 
@@ -126,11 +125,12 @@ def test_reclustering_keeps_every_row_and_narrows_lookups(spark, sample_city, co
 
 
 def test_one_failed_export_does_not_stop_the_others(spark, folder):
-    tables = {"bad": spark.range(1).selectExpr("int(raise_error('no')) AS n"), "good": spark.range(3)}
+    failing = spark.range(1).selectExpr("int(raise_error('no')) AS n")
+    tables = {"bad": failing, "good": spark.range(3)}
     warehouse = Warehouse(str(folder))
     for _ in range(2):
         results = export_tables(spark, tables, warehouse)
-    assert [(done.table, done.error is None) for done in results] == [("BAD", False), ("GOOD", True)]
+    assert {done.table: done.error is None for done in results} == {"BAD": False, "GOOD": True}
     arrived = warehouse.read(spark, "GOOD")
     assert arrived.columns == ["ID"] and values(arrived, "ID") == [0, 1, 2]
 
@@ -147,9 +147,10 @@ def test_a_connector_is_addressed_by_its_table_option():
 
 def test_the_command_line_takes_plain_files_to_the_warehouse(spark, folder, capsys):
     street = {"attributes": {"k_rechov": 1, "t_rechov": "1"}, "geom": {"paths": [[[0, 0], [9, 0]]]}}
+    shop = json.loads(business(7)["feature_json"])
     files = {
         "closures/march.csv": csv_text([closure(1, end="03/03/2023 8:00")]),
-        "businesses/page-0-offset-0-fetch-1.json": f'{{"features": [{business(7)["feature_json"]}]}}',
+        "businesses/page-0-offset-0-fetch-1.json": json.dumps({"features": [shop]}),
         "segments/page-0-offset-0-fetch-1.json": json.dumps({"features": [street]}),
     }
     for name, text in files.items():
