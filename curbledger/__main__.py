@@ -1,12 +1,14 @@
-"""Command line: ``python -m curbledger STEP DATA_DIR [options]``."""
+"""The command line: ``python -m curbledger --help``."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from curbledger.discovery import all_queries
 from curbledger.plans.bronze_layer import run_bronze
 from curbledger.plans.gold_layer import run_gold
 from curbledger.plans.nightly import RunResult, run_export, run_nightly
@@ -19,15 +21,17 @@ from curbledger.sources.tables import read_table
 from curbledger.storage.catalog import Database
 from curbledger.storage.export import Warehouse
 
+STEPS = {
+    "nightly": "run the four steps below in turn",
+    "bronze": "land the deliveries as raw tables",
+    "silver": "clean the bronze tables",
+    "gold": "settle a year from the silver tables",
+    "export": "publish the gold tables to the warehouse",
+}
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="curbledger",
-        description="Compute street closure compensation. Single steps read the tables of the "
-        "step before from the catalog, so they need one that outlives the session.",
-    )
+
+def _add_step_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
-    add("step", choices=["nightly", "bronze", "silver", "gold", "export"])
     add("data_dir", help="folder of the input tables, among them the usage and marker lists")
     add("--files", help="ingest plain files from this folder instead of the staged tables")
     add("--database", default=Database.name)
@@ -40,43 +44,70 @@ def _parser() -> argparse.ArgumentParser:
     add("--near", type=float, default=MatchThresholds.near_m, help="metres for a regular match")
     add("--fallback", type=float, default=MatchThresholds.fallback_m, help="metres at most")
     add("--long", type=float, default=MatchThresholds.long_m, help="metres of a long segment")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("curbledger", description="Street closure compensation.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    for step, purpose in STEPS.items():
+        _add_step_options(commands.add_parser(step, help=purpose))
+    commands.add_parser("list", help="list the queries with their purposes")
+    query = commands.add_parser("query", help="run one query")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="as shown by 'list'")
+    query.add_argument("data_dir", help="folder of the input tables")
+    query.add_argument("--output", help="new folder for the result; else its first rows are shown")
     return parser
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> RunResult:
+def _run_step(spark: SparkSession, options: argparse.Namespace) -> RunResult:
+    database = Database(options.database, options.location, table_format=options.table_format)
     settings = RunSettings.in_one_database(
-        Database(options.database, options.location, table_format=options.table_format),
+        database,
         warehouse=Warehouse(options.warehouse) if options.warehouse else None,
         thresholds=MatchThresholds(options.near, options.fallback, options.long),
         policy=Policy(options.year, options.rate, options.cap),
     )
-    if options.step == "export":
-        return RunResult({}, run_export(spark, settings), options.year)
+    usages = read_table(spark, options.data_dir, "ineligible_usages")
+    markers = read_table(spark, options.data_dir, "municipal_markers")
 
     def deliveries() -> Deliveries:
         if options.files:
             return Deliveries.from_files(spark, options.files)
         return Deliveries.from_tables(spark, options.data_dir)
 
-    usages = read_table(spark, options.data_dir, "ineligible_usages")
-    markers = read_table(spark, options.data_dir, "municipal_markers")
-    match options.step:
+    if options.command == "nightly":
+        return run_nightly(spark, deliveries(), usages, markers, settings)
+    database.attach_stored_tables(spark)
+    match options.command:
         case "bronze":
             tables = run_bronze(spark, deliveries(), settings)
         case "silver":
-            landed = Landed.from_catalog(spark, settings.bronze)
-            tables = run_silver(spark, landed, usages, settings)
+            tables = run_silver(spark, Landed.from_catalog(spark, database), usages, settings)
         case "gold":
             tables = run_gold(spark, markers, settings)
         case _:
-            return run_nightly(spark, deliveries(), usages, markers, settings)
-    return RunResult({options.step: tables}, [], options.year)
+            return RunResult({}, run_export(spark, settings), options.year)
+    return RunResult({options.command: tables}, [], options.year)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one step, print the row count of every table, and return 1 if an export failed."""
+    """Run one command. A step prints every table's row count, and returns 1 if an export failed."""
     options = _parser().parse_args(arguments)
-    result = _run(SparkSession.getActiveSession() or build_session(), options)
+    if options.command == "list":
+        for name, query in all_queries().items():
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        return 0
+
+    spark = SparkSession.getActiveSession() or build_session()
+    if options.command == "query":
+        rows = all_queries()[options.name](spark, options.data_dir)
+        if options.output:
+            rows.write.parquet(options.output)
+        else:
+            rows.show()
+        return 0
+
+    result = _run_step(spark, options)
     if result.layers:
         result.summary().show(truncate=False)
     for export in result.exports:

@@ -44,14 +44,9 @@ def ingest_street_segments(
 
 def feed_page_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetch of both feeds with its outcome, and where features were lost between pages."""
-
-    def log_of(feed: str, table: str) -> DataFrame:
-        summary = summarise_fetches(read_table(spark, data_dir, table))
-        return page_log(summary).selectExpr(f"'{feed}' AS feed", "*")
-
     businesses, segments = concurrently(
         spark,
-        lambda: log_of("businesses", "business_pages"),
-        lambda: log_of("segments", "segment_pages"),
+        lambda: summarise_fetches(read_table(spark, data_dir, "business_pages"), "businesses"),
+        lambda: summarise_fetches(read_table(spark, data_dir, "segment_pages"), "segments"),
     )
-    return businesses.union(segments)
+    return page_log(businesses.union(segments))

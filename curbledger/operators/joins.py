@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbledger.storage.scratch import materialize
+
 # Only this many of the heaviest keys get special treatment, which bounds their broadcast. Any
 # other key holds under 1/50,000 of the rows, and joins exactly like an ordinary one.
 MAX_HEAVY_KEYS = 50_000
@@ -53,8 +55,11 @@ def into_lanes(
 
     A heavy key's rows are dealt over as many lanes as their number calls for, by a hash of
     ``spread_by`` so that a retried task deals alike. Its partners are copied into every lane.
+    They may be a stream; the rows are then counted once, not for every batch.
     """
     heavy = heavy_keys(rows, on, rows_per_lane)
+    if partners.isStreaming:
+        heavy = F.broadcast(materialize(heavy))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     needed = f"ceil(coalesce(_key_rows, 1) / {rows_per_lane})"
     lanes = f"int(least({needed}, {LANES_PER_PARTITION * partitions}))"

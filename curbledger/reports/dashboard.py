@@ -21,12 +21,13 @@ def rank_businesses(annual: DataFrame, year: int) -> DataFrame:
     columns = ("business_street_name_raw", f"eligible_closed_days_{year}", AMOUNT)
     order = [F.expr(ROUNDED_AMOUNT).desc(), "business_id"]
     # Decimal sums are the same in any order, so the share never falls and ends at exactly 1.
-    ranked = number_rows(annual.select("business_id", *columns), order).selectExpr(
-        "*", f"CAST({AMOUNT} AS DECIMAL(27, 12)) AS exact_ils"
-    )
+    businesses = annual.select("compensation_year", "business_id", *columns)
+    exact = f"CAST({AMOUNT} AS DECIMAL(27, 12)) AS exact_ils"
+    ranked = number_rows(businesses, order).selectExpr("*", exact)
     total = ranked.selectExpr("double(coalesce(sum(exact_ils), 0))").first()[0]
     running = running_total(
-        ranked, "exact_ils", "spent_ils", group=[], chunk="position DIV 65536", order="position"
+        ranked, "exact_ils", "spent_ils",
+        group=["compensation_year"], chunk="position DIV 16384", order="position",
     )
     return running.selectExpr(
         "business_id", "position", *columns,

@@ -65,11 +65,11 @@ def open_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
-def summarise_fetches(fetches: DataFrame) -> DataFrame:
+def summarise_fetches(fetches: DataFrame, feed: str) -> DataFrame:
     """One narrow, materialized row per fetch, so that no payload is shuffled to choose one."""
     return materialize(
         open_fetches(fetches).select(
-            "fetch_id", "page_number", "result_offset",
+            F.lit(feed).alias("feed"), "fetch_id", "page_number", "result_offset",
             "status", "feature_count", "exceeded_transfer_limit",
         )
     )
@@ -78,7 +78,7 @@ def summarise_fetches(fetches: DataFrame) -> DataFrame:
 def _used_pages(summary: DataFrame) -> DataFrame:
     return (
         summary.where("status = 'good'")
-        .groupBy("page_number")
+        .groupBy("feed", "page_number")
         .agg(
             F.expr("max(fetch_id) AS fetch_id"),
             F.expr("max_by(feature_count, fetch_id) AS feature_count"),
@@ -94,11 +94,11 @@ def page_log(summary: DataFrame) -> DataFrame:
     """
     used = neighbour_value(
         _used_pages(summary), "end_offset", "previous_end",
-        group=[], chunk=PAGE_CHUNK, order="page_number",
-    ).selectExpr("fetch_id", "coalesce(previous_end, 0) AS expected_offset")
+        group=["feed"], chunk=PAGE_CHUNK, order="page_number",
+    ).selectExpr("feed", "fetch_id", "coalesce(previous_end, 0) AS expected_offset")
     status = "IF(status != 'good', status, IF(expected_offset IS NULL, 'superseded', 'used'))"
-    return summary.join(used, "fetch_id", "left").selectExpr(
-        "fetch_id", "page_number", "result_offset", f"{status} AS status",
+    return summary.join(used, ["feed", "fetch_id"], "left").selectExpr(
+        "feed", "fetch_id", "page_number", "result_offset", f"{status} AS status",
         "feature_count", "exceeded_transfer_limit", "result_offset - expected_offset AS offset_gap",
     )
 
@@ -118,11 +118,11 @@ def used_features(fetches: DataFrame, feed: str) -> DataFrame:
     A page's first ``feature_index`` is a running total over pages, so features are never sorted.
     Fails if the feed has delivered no feature.
     """
-    summary = summarise_fetches(fetches)
+    summary = summarise_fetches(fetches, feed)
     report_failures(summary, feed)
     starts = running_total(
         _used_pages(summary).where("feature_count > 0"), "feature_count", "features_so_far",
-        group=[], chunk=PAGE_CHUNK, order="page_number",
+        group=["feed"], chunk=PAGE_CHUNK, order="page_number",
     ).selectExpr("fetch_id", "features_so_far - feature_count AS first_index")
     starts = require_rows(materialize(starts), f"the {feed} feed")
     return (

@@ -7,7 +7,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 from curbledger import plain_sql
 
@@ -50,6 +49,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, parse_json: bool = Fa
             raise AssertionError(f"{name} differs: got {both[0]}, expected {both[1]}")
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, name: str, data_dir: str) -> None:
     """Fail unless a result equals that of the plain SQL statement of the given name."""
-    assert_same_rows(result.toArrow(), expected_rows(name, data_dir), name.startswith("ingest_"))
+    assert_same_rows(result, expected_rows(name, data_dir), name.startswith("ingest_"))

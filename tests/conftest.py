@@ -31,6 +31,7 @@ def spark(scratch: Path) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "Asia/Jerusalem",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",

@@ -1,23 +1,14 @@
 """Every query with an exact result returns what its plain SQL statement does."""
 
-import importlib
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from curbledger import plain_sql
+from curbledger.discovery import all_queries
 from tests.comparing import assert_matches_sql
 
-PACKAGES = (
-    "bronze", "silver", "gold", "quality", "reports", "revisions", "streaming", "network", "plans",
-)
-
-EXACT_QUERIES = {
-    name: query
-    for package in PACKAGES
-    for name, query in inspect.getmembers(importlib.import_module(f"curbledger.{package}.queries"))
-    if name in plain_sql.names() and query.__module__.endswith(f"{package}.queries")
-}
+EXACT_QUERIES = {name: query for name, query in all_queries().items() if name in plain_sql.names()}
 
 # Between them, these read every field of every source.
 SOURCE_READERS = (
@@ -27,12 +18,27 @@ SOURCE_READERS = (
 )
 
 
+@pytest.fixture(scope="module")
+def messy_results(spark, messy_city, request):
+    """The outcome of each selected query. Tiny jobs mostly wait, so several run at once."""
+
+    def run(name):
+        return EXACT_QUERIES[name](spark, messy_city).toArrow()
+
+    users = (test for test in request.session.items if "messy_results" in test.fixturenames)
+    names = [test.callspec.params["name"] for test in users]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(run, name) for name in reversed(names)}
+
+
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_the_messy_city(spark, messy_city, name):
-    assert_matches_sql(EXACT_QUERIES[name](spark, messy_city), name, messy_city)
+def test_on_the_messy_city(messy_results, messy_city, name):
+    rows = messy_results[name].result()
+    assert rows.num_rows > 0
+    assert_matches_sql(rows, name, messy_city)
 
 
 @pytest.mark.parametrize("name", SOURCE_READERS)
 def test_on_the_sample_city_without_ansi_mode(spark, sample_city, configure, name):
     configure({"spark.sql.ansi.enabled": "false"})
-    assert_matches_sql(EXACT_QUERIES[name](spark, sample_city), name, sample_city)
+    assert_matches_sql(EXACT_QUERIES[name](spark, sample_city).toArrow(), name, sample_city)

@@ -70,7 +70,7 @@ def test_page_log_judges_fetches_and_finds_gaps(spark):
         fetch(8, 70_000, '{"features": 7, "exceededTransferLimit": "true"}', 9),
         fetch(9, 70_001, "{}", 9),
     ]
-    log = page_log(summarise_fetches(frame(spark, "business_pages", fetches)))
+    log = page_log(summarise_fetches(frame(spark, "business_pages", fetches), "test"))
     columns = ["fetch_id", "status", "feature_count", "exceeded_transfer_limit", "offset_gap"]
     assert values(log, *columns) == [
         (1, "superseded", 1, False, None),

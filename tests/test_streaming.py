@@ -39,7 +39,7 @@ def test_shuffled_arrival_with_a_replayed_batch(spark, messy_city, folder, name,
             # As if the job had died after writing this batch's rows but before noting that.
             for commit in (job / "checkpoint" / "commits").glob("*1*"):
                 commit.unlink()
-    assert_matches_sql(result, name, messy_city)
+    assert_matches_sql(result.toArrow(), name, messy_city)
 
 
 def test_an_emptied_page_stays_empty_when_an_older_fetch_comes_late(spark, folder):
