@@ -8,7 +8,7 @@ from curbledger.gold.schedule import Schedule
 from curbledger.gold.settlement import Settlement, settle
 from curbledger.rules import Policy
 from curbledger.session import concurrently
-from curbledger.silver.loading import load_closure_days, load_records, load_segments
+from curbledger.silver.loading import load_closure_days, load_register, load_segments
 from curbledger.silver.street_map import StreetMap
 from curbledger.sources.tables import read_table
 from curbledger.storage.scratch import materialize
@@ -22,7 +22,7 @@ def load_cleaned(
         spark,
         lambda: StreetMap.of(load_segments(spark, data_dir)),
         lambda: materialize(load_closure_days(spark, data_dir, year)),
-        lambda: materialize(load_records(spark, data_dir)),
+        lambda: load_register(spark, data_dir),
     )
     return days, street_map, records
 
@@ -44,7 +44,7 @@ def load_street_level(spark: SparkSession, data_dir: str, year: int) -> tuple[Da
     days, businesses = concurrently(
         spark,
         lambda: materialize(load_closure_days(spark, data_dir, year)),
-        lambda: materialize(flag_municipal(load_records(spark, data_dir), markers)),
+        lambda: flag_municipal(load_register(spark, data_dir), markers),
     )
     return days, businesses
 

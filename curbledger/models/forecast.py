@@ -13,7 +13,7 @@ LEAST_SPREAD = 0.05
 def forecast_closures(notices: DataFrame, segments: DataFrame, year: int) -> DataFrame:
     """Per street with an earlier closure: its past counts and the forecast for ``year``.
 
-    Closures are Poisson with a gamma-distributed rate per street. The prior comes from streets
+    Closures are Poisson with a log-normal rate per street. The prior comes from streets
     with a similar number of segments, and a street's own past outweighs it as it grows. The city
     as a whole is expected to repeat last year's volume. The forecast is the median, which has
     the least absolute error. Closures from ``year`` on are counted but never learnt from.
@@ -42,8 +42,10 @@ def forecast_closures(notices: DataFrame, segments: DataFrame, year: int) -> Dat
         "coalesce(var_pop(log_size), 0) AS size_variance",
         f"coalesce(sum(closures_{year - 1}) / sum(past_closures), 0) AS yearly_share",
     ).first()
-    shape = 1 / max(LEAST_SPREAD, fit.variance - fit.slope**2 * fit.size_variance)
-    prior = F.exp(fit.mean + fit.slope * (F.col("log_size") - fit.mean_size))
-    expected = fit.yearly_share * (shape + F.col("past_closures")) / (shape / prior + 1)
+    prior_closures = 1 / max(LEAST_SPREAD, fit.variance - fit.slope**2 * fit.size_variance)
+    log_prior = fit.mean + fit.slope * (F.col("log_size") - fit.mean_size)
+    past = F.col("past_closures")
+    log_rate = (past * F.ln(past) + prior_closures * log_prior) / (past + prior_closures)
+    expected = fit.yearly_share * F.exp(log_rate)
     median = F.floor(expected + 1 / 3).cast("double")
     return streets.select(*counts.columns, median.alias(f"predicted_{year}"))

@@ -9,7 +9,6 @@ from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbledger.gold.loading import load_impact, load_settlement
 from curbledger.gold.settlement import settle
@@ -28,7 +27,7 @@ from curbledger.sources.deliveries import Deliveries
 from curbledger.sources.tables import loaded_before, read_table
 from curbledger.storage.catalog import scratch_database
 from curbledger.storage.export import Warehouse, export_tables
-from curbledger.storage.maintenance import file_layout, recluster, recorded_statistics
+from curbledger.storage.maintenance import lookup_cost, recluster, recorded_statistics
 from curbledger.storage.scratch import scratch_path
 
 
@@ -187,8 +186,8 @@ def payout_table_clustering(
 ) -> DataFrame:
     """Store payouts and audits as computed, recluster them, and show what a lookup gains.
 
-    ``files_per_lookup`` is the mean number of files that hold one value of the first column of
-    ``clustered_by``: one business for payouts, one date for audits.
+    Each table has a row ``before`` and one ``after``, with the mean number of files and rows that
+    are read to find one business in the payouts, or one date in the audits.
     """
     settings = settings or _scratch_settings(spark)
     database, tables = settings.gold, gold_tables(settings.policy.year)
@@ -197,17 +196,12 @@ def payout_table_clustering(
 
     def compact(kind: str, *columns: str) -> DataFrame:
         table = tables[kind].name
-        before = file_layout(database.replace(table, results[kind]), columns[0]).first()
+        before = lookup_cost(database.replace(table, results[kind]), columns[0])
         recluster(spark, database, table, columns)
-        return file_layout(database.read(spark, table), columns[0]).select(
-            F.lit(table).alias("table_name"),
-            F.lit(", ".join(columns)).alias("clustered_by"),
-            F.lit(before.row_count).cast("bigint").alias("rows_before"),
-            F.expr("row_count AS rows_after"),
-            F.lit(before.files).cast("bigint").alias("files_before"),
-            F.expr("files AS files_after"),
-            F.lit(before.files_per_lookup).cast("double").alias("files_per_lookup_before"),
-            F.expr("files_per_lookup AS files_per_lookup_after"),
+        after = lookup_cost(database.read(spark, table), columns[0])
+        labels = f"'{table}' AS table_name", f"'{', '.join(columns)}' AS clustered_by"
+        return before.selectExpr(*labels, "'before' AS layout", "*").union(
+            after.selectExpr(*labels, "'after' AS layout", "*")
         )
 
     reports = concurrently(

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from curbledger.operators.joins import lookup
 from curbledger.silver.businesses import VERSION_ORDER
-from curbledger.silver.closures import DAY_COLUMNS, expand_notices, preferred_days, type_notices
+from curbledger.silver.closures import (
+    DAY_COLUMNS,
+    DAY_DETAILS,
+    expand_notices,
+    preferred_days,
+    type_notices,
+)
 from curbledger.sources.tables import loaded_before
 from curbledger.storage.merge_table import MergeTable
 from curbledger.storage.scratch import materialize
@@ -62,7 +68,8 @@ def merge_closures(table: MergeTable, batch: str, landed: DataFrame) -> None:
     loads, offered = accepted.drop("stored_at"), _loaded_days(notices)
     if not accepted.where("loaded_at = stored_at").isEmpty():
         offered = offered.unionByName(current_closure_days(table))
-    days = preferred_days(lookup(offered, loads, loads.columns, "left_semi"), ["loaded_at"])
+    latest = lookup(offered, loads, loads.columns, "left_semi")
+    days = preferred_days(latest, [*DAY_DETAILS, "loaded_at"])
     table.upsert(batch, days.unionByName(loads, allowMissingColumns=True))
 
 

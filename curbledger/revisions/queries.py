@@ -11,7 +11,7 @@ from curbledger.gold.loading import load_cleaned, load_impact
 from curbledger.revisions import backfill, history, merges, restatement
 from curbledger.rules import Policy
 from curbledger.session import concurrently
-from curbledger.silver.businesses import business_records, eligible_versions
+from curbledger.silver.businesses import SETTLEMENT_COLUMNS, business_records, eligible_versions
 from curbledger.silver.closures import DAY_KEY, closure_days
 from curbledger.sources.tables import loaded_before, read_table
 from curbledger.storage.merge_table import MergeTable
@@ -86,7 +86,7 @@ def payout_restatement(spark: SparkSession, data_dir: str, policy: Policy = Poli
         spark,
         lambda: load_cleaned(spark, data_dir, policy.year),
         lambda: materialize(closure_days(notices, policy.year)),
-        lambda: materialize(business_records(features, usages)),
+        lambda: materialize(business_records(features, usages).select(*SETTLEMENT_COLUMNS)),
     )
 
     def assess(days: DataFrame, records: DataFrame) -> Impact:

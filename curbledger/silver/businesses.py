@@ -26,6 +26,13 @@ RECORD_COLUMNS = (
     "business_id", "feature_index", *ATTRIBUTE_COLUMNS, "business_display_name", "geometry_json",
 )
 
+# What matching and settlement need. A checkpoint cannot prune columns, so they select these first.
+SETTLEMENT_COLUMNS = (
+    "business_id", "business_k_rechov", "business_usage", "street_name_raw", "street_signature",
+    "house_number", "house_number_int", "holder_name", "holder_identifier",
+    "x_coord", "y_coord", "shetach", "business_display_name", "geometry_json",
+)
+
 # Of two versions, the one that is greater in these columns is preferred; null is least.
 VERSION_ORDER = ("date_import_ts", "object_id", "feature_index")
 

@@ -19,11 +19,14 @@ NOTICE_COLUMNS = (
 )
 
 DAY_KEY = ("closure_id", "affected_date", "street_signature")
-DAY_DETAILS = (
+
+# A day's details in the order in which they break ties. Settlement needs only the leading ones, so
+# it can leave the others unread and still keep the same values.
+SETTLEMENT_DETAILS = (
     "closure_start_ts", "closure_end_ts",
-    "main_street_id", "start_cross_street_id", "end_cross_street_id",
-    "street_name_raw", "t_sug", "k_sug", "k_sgira", "shaot", "sw_laila",
+    "main_street_id", "start_cross_street_id", "end_cross_street_id", "street_name_raw", "t_sug",
 )
+DAY_DETAILS = (*SETTLEMENT_DETAILS, "k_sug", "k_sgira", "shaot", "sw_laila")
 DAY_COLUMNS = (*DAY_KEY, "street_role", *DAY_DETAILS)
 
 
@@ -78,21 +81,19 @@ def expand_notices(notices: DataFrame, year: int | None = None) -> DataFrame:
     )
 
 
-def preferred_days(days: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+def preferred_days(days: DataFrame, details: Sequence[str] = DAY_DETAILS) -> DataFrame:
     """Keep one row per closure, day and street: the "from" street, then the longest notice.
 
-    All other columns break ties, so the result does not depend on the order of the input.
+    All the details break ties, so the result does not depend on the order of the input.
     """
-    details = list(dict.fromkeys([*DAY_DETAILS, *extra_columns]))
+    details = list(dict.fromkeys(details))
     order = ["street_role", f"{DURATION} DESC", *(f"{name} NULLS LAST" for name in details)]
     return first_per_key(days.select(*DAY_KEY, "street_role", *details), DAY_KEY, order)
 
 
-def closure_days(
-    landed: DataFrame, year: int | None = None, extra_columns: Sequence[str] = ()
-) -> DataFrame:
-    """One row per closure, affected day and named street, for one year or for all."""
-    return preferred_days(expand_notices(type_notices(landed), year), extra_columns)
+def closure_days(landed: DataFrame, year: int | None = None) -> DataFrame:
+    """The closure days of one year or of all, with the details that settlement needs."""
+    return preferred_days(expand_notices(type_notices(landed), year), SETTLEMENT_DETAILS)
 
 
 def days_in_year(days: DataFrame, year: int) -> DataFrame:

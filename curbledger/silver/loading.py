@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbledger.session import concurrently
-from curbledger.silver.businesses import business_records
+from curbledger.silver.businesses import SETTLEMENT_COLUMNS, business_records
 from curbledger.silver.closures import closure_days, type_notices
 from curbledger.silver.segments import clean_segments
 from curbledger.silver.street_map import StreetMap
@@ -34,11 +34,16 @@ def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business records, materialized with the columns that matching and settlement need."""
+    return materialize(load_records(spark, data_dir).select(*SETTLEMENT_COLUMNS))
+
+
 def load_register_and_map(spark: SparkSession, data_dir: str) -> tuple[DataFrame, StreetMap]:
     """The business records and the street map, both materialized."""
     records, streets = concurrently(
         spark,
-        lambda: materialize(load_records(spark, data_dir)),
+        lambda: load_register(spark, data_dir),
         lambda: StreetMap.of(load_segments(spark, data_dir)),
     )
     return records, streets

@@ -11,7 +11,7 @@ from curbledger.quality.gates import require_rows
 from curbledger.rules import MatchThresholds
 from curbledger.session import concurrently
 from curbledger.silver import businesses, closures, matching, rejects, segments
-from curbledger.silver.loading import load_records, load_register_and_map, load_segments
+from curbledger.silver.loading import load_register, load_register_and_map, load_segments
 from curbledger.silver.street_map import map_rows
 from curbledger.sources.tables import read_table
 from curbledger.storage.scratch import materialize, scratch_path
@@ -80,7 +80,7 @@ def business_segment_candidates(
     """Every segment of each business's own street, scored by house range and distance."""
     records, every_segment = concurrently(
         spark,
-        lambda: materialize(load_records(spark, data_dir)),
+        lambda: load_register(spark, data_dir),
         lambda: materialize(map_rows(load_segments(spark, data_dir))),
     )
     return matching.all_candidates(records, every_segment, thresholds)

@@ -117,11 +117,11 @@ def test_a_year_without_closures_gives_seven_empty_tables(spark, sample_city, st
 
 def test_reclustering_keeps_every_row_and_narrows_lookups(spark, sample_city, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    report = queries.payout_table_clustering(spark, sample_city).collect()
-    assert len(report) == 4 and max(table.files_per_lookup_before for table in report) > 1.5
-    for table in report:
-        assert table.rows_after == table.rows_before > 0
-        assert table.files_per_lookup_after < 1.1
+    report = queries.payout_table_clustering(spark, sample_city).toPandas().set_index("table_name")
+    before, after = (report[report.layout == when].sort_index() for when in ("before", "after"))
+    assert len(after) == 4 and after.row_count.equals(before.row_count)
+    assert (after.files <= before.files).all()
+    assert after.files_per_lookup.max() < 1.1 and before.files_per_lookup.max() > 1.5
 
 
 def test_one_failed_export_does_not_stop_the_others(spark, folder):
