@@ -10,6 +10,7 @@ from curbledger.gold.payouts import payees
 from curbledger.operators.joins import lookup
 from curbledger.operators.proximity import POINT, nearest_line, within_distance
 from curbledger.rules import Policy
+from curbledger.silver.candidates import SEGMENT_ORDER
 from curbledger.silver.street_map import StreetMap
 from curbledger.storage.scratch import materialize
 
@@ -18,8 +19,8 @@ NEIGHBOUR_RADIUS_M = 50.0
 
 def nearest_segments(records: DataFrame, street_map: StreetMap, radius_m: float) -> DataFrame:
     """For each different business location, the nearest segment of any street within the radius."""
-    lines = street_map.segments.select("segment_id", "segment_feature_index", "edges")
-    nearest = nearest_line(records, lines, radius_m, ["segment_id", "segment_feature_index"])
+    lines = street_map.segments.select(*SEGMENT_ORDER, "edges")
+    nearest = nearest_line(records, lines, (radius_m / 16, radius_m / 4, radius_m), SEGMENT_ORDER)
     return nearest.selectExpr(*POINT, "segment_id AS nearest_segment_id", "distance_m")
 
 
@@ -48,8 +49,9 @@ def missed_neighbours(
         .agg(F.expr(f"{day_sets.merge('blocked')} AS blocked"))
     )
     business = ("business_id", "assigned_segment_id", "daily_ils")
+    payable = payees(impact.businesses, policy).select(*business, *POINT)
     nearby = (
-        within_distance(payees(impact.businesses, policy), blocked_lines, radius_m)
+        within_distance(payable, blocked_lines, radius_m)
         .groupBy(*business)
         .agg(F.expr(f"{day_sets.merge('blocked')} AS nearby"))
     )

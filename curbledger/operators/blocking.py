@@ -4,8 +4,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curbledger.operators.joins import heavy_keys
+from curbledger.storage.scratch import materialize
 
 Span = tuple[str, str]
 
@@ -61,16 +63,31 @@ class Grid:
 
 @dataclass(frozen=True)
 class CrowdedKeys:
-    """The join keys under which a table has too many rows to try them one by one."""
+    """The join keys under which a table has too many rows to try them one by one.
 
-    key: Sequence[str]
+    False if there is none, so that a job can then leave out their special handling.
+    """
+
+    key: list[str]
+    above: int
     found: DataFrame | None
 
     @classmethod
     def of(cls, table: DataFrame, key: Sequence[str], above: int = CROWDED_ABOVE) -> "CrowdedKeys":
-        """Count the table's rows per key now, so that joins need no blocks if no key is crowded."""
+        """Count the table's rows per key now."""
         found = heavy_keys(table, key, above)
-        return cls(key, None if found.isEmpty() else found)
+        return cls(list(key), above, None if found.isEmpty() else F.broadcast(materialize(found)))
+
+    def __bool__(self) -> bool:
+        return self.found is not None
+
+    def among(self, side: DataFrame) -> DataFrame:
+        """The rows with a crowded key."""
+        return side.join(self.found, self.key, "left_semi") if self else side.where("false")
+
+    def others(self, side: DataFrame) -> DataFrame:
+        """The rows with any other key."""
+        return side.join(self.found, self.key, "left_anti") if self else side
 
     def with_blocks(self, side: DataFrame, blocks: str) -> DataFrame:
         """Give one side of the join a ``_block`` to join on beside the key.
@@ -78,8 +95,8 @@ class CrowdedKeys:
         Under a crowded key, a row is repeated for each entry of the array ``blocks``. Every other
         key is one block. A pair can share several blocks, so the join may repeat it.
         """
-        if self.found is None:
+        if not self:
             return side.selectExpr("*", "0L AS _block")
-        return side.join(self.found, list(self.key), "left").selectExpr(
+        return side.join(self.found, self.key, "left").selectExpr(
             "* EXCEPT (_key_rows)", f"explode(IF(_key_rows IS NULL, array(0L), {blocks})) AS _block"
         )

@@ -1,4 +1,7 @@
-"""Exact distance joins between points (``x_coord``, ``y_coord``) and polylines (``edges``)."""
+"""Exact distance joins between points (``x_coord``, ``y_coord``) and polylines (``edges``).
+
+With ``on``, a point meets only the lines that agree with it in those columns.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -13,51 +16,64 @@ from curbledger.storage.scratch import materialize
 
 POINT = ("x_coord", "y_coord")
 
-# The shares of the full radius that a search for the nearest line tries, one after the other.
-SEARCH_STEPS = (1 / 16, 1 / 4, 1)
+# A radius that takes in any map, yet can be squared without overflow.
+EVERYWHERE = 1e150
 
 # Two distances that are equal in whole millimetres differ by less than this.
 TIE_MARGIN = 0.002
 
 
-def within_distance(points: DataFrame, lines: DataFrame, radius: float) -> DataFrame:
-    """A point beside a line for each of its edges within ``radius``, with that ``distance_m``.
+def distinct_shapes(lines: DataFrame, tie_break: Sequence[str], on: Sequence[str]) -> DataFrame:
+    """Of lines that lie exactly on each other, only the one that would win the tie."""
+    shape = ["xxhash64(edges)", "edges[0].x1", "edges[0].y1"]
+    return materialize(first_per_key(lines, [*on, *shape], tie_break))
 
-    Both inputs are read repeatedly.
-    """
+
+def measure_edges(pairs: DataFrame) -> DataFrame:
+    """Repeat each pair of a point and a line per edge, with the ``distance_m`` to that edge."""
+    return pairs.selectExpr("* EXCEPT (edges)", "explode_outer(edges) AS edge").selectExpr(
+        "* EXCEPT (edge)", f"{distance_to_edge(*POINT, 'edge')} AS distance_m"
+    )
+
+
+def within_distance(
+    points: DataFrame, lines: DataFrame, radius: float, on: Sequence[str] = ()
+) -> DataFrame:
+    """A point beside a line for each of its edges within ``radius``. Inputs are read repeatedly."""
     grid = Grid(finest_width=2 * radius)
     box = extent("edges", "x", radius), extent("edges", "y", radius)
     levels = lines.selectExpr(f"collect_set({grid.level_of(*box)})").first()[0] or [0]
     pairs = salted_join(
         points.selectExpr("*", f"explode({grid.blocks_of_point(*POINT, levels=levels)}) AS _block"),
         lines.selectExpr("*", f"explode({grid.blocks_of_box(*box)}) AS _block"),
-        ["_block"],
-        spread_by=POINT,
-    )
-    return (
-        pairs.selectExpr("* EXCEPT (_block, edges)", "explode(edges) AS edge")
-        .selectExpr("* EXCEPT (edge)", f"{distance_to_edge(*POINT, 'edge')} AS distance_m")
-        .where(f"distance_m <= {radius}")
+        [*on, "_block"],
+        spread_by=points.columns,
     )
+    return measure_edges(pairs.drop("_block")).where(f"distance_m <= {radius}")
 
 
 def nearest_line(
-    points: DataFrame, lines: DataFrame, radius: float, tie_break: Sequence[str]
+    points: DataFrame,
+    lines: DataFrame,
+    radii: Sequence[float],
+    tie_break: Sequence[str],
+    on: Sequence[str] = (),
 ) -> DataFrame:
-    """For each different point, the nearest line within ``radius``, if there is one.
+    """For each different point, the nearest line within the last of the growing ``radii``.
 
     Most points lie beside a line, so the search starts narrow and widens only for the rest.
     """
-    open_points = materialize(points.select(*POINT).na.drop().distinct())
-    same_shape = ["xxhash64(edges)", "edges[0].x1", "edges[0].y1"]
-    lines = materialize(first_per_key(lines, same_shape, tie_break))
-    found = []
-    for share in SEARCH_STEPS:
-        if found:
-            open_points = materialize(open_points.join(found[-1], list(POINT), "left_anti"))
-        pairs = within_distance(open_points, lines, radius * share)
-        nearest = first_per_key(pairs, POINT, [millimetres("distance_m"), *tie_break, "distance_m"])
-        if share < 1:
-            nearest = materialize(nearest.where(f"distance_m <= {radius * share - TIE_MARGIN}"))
-        found.append(nearest)
+    seeker = [*on, *POINT]
+    order = [millimetres("distance_m"), *tie_break, "distance_m"]
+    open_points = materialize(points.select(seeker).na.drop().distinct())
+    lines, found = distinct_shapes(lines, tie_break, on), []
+    for radius in radii:
+        nearest = first_per_key(within_distance(open_points, lines, radius, on), seeker, order)
+        if radius == radii[-1]:
+            found.append(nearest)
+            break
+        found.append(materialize(nearest.where(f"distance_m <= {radius - TIE_MARGIN}")))
+        open_points = materialize(open_points.join(found[-1], seeker, "left_anti"))
+        if open_points.isEmpty():
+            break
     return reduce(DataFrame.unionByName, found)

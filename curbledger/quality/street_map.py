@@ -9,7 +9,7 @@ from curbledger.operators.joins import salted_join
 from curbledger.operators.ranking import first_per_key, number_rows
 from curbledger.operators.similarity import within_two_edits
 from curbledger.quality.gates import HAS_GEOMETRY
-from curbledger.silver.matching import HOUSE_GRID
+from curbledger.silver.candidates import HOUSE_GRID
 from curbledger.silver.segments import with_paths
 from curbledger.storage.scratch import materialize
 

@@ -10,7 +10,8 @@ from curbledger.functions.geometry import millimetres
 from curbledger.gold.compensation import blocked_calendars
 from curbledger.operators.joins import lookup
 from curbledger.rules import MatchThresholds, Policy
-from curbledger.silver.matching import tier_conditions, viable_candidates
+from curbledger.silver.candidates import viable_candidates
+from curbledger.silver.matching import tier_conditions
 from curbledger.silver.street_map import StreetMap
 
 _SCENARIO = ("near_m", "fallback_m", "long_m")
@@ -36,7 +37,7 @@ def assignments_by_scenario(
     conditions = dict.fromkeys(c for scenario in everything for c in tier_conditions(scenario))
     picks = {condition: f"pick_{index}" for index, condition in enumerate(conditions)}
     closeness = f"(distance_m IS NULL, {millimetres('distance_m')}, segment_id)"
-    candidates = viable_candidates(records, street_map, max(s.reach_m for s in everything))
+    candidates = viable_candidates(records, street_map, everything)
     best = candidates.groupBy("business_id").agg(
         *(
             F.expr(f"min(IF({condition}, {closeness}, NULL)).segment_id AS {pick}")

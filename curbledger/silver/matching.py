@@ -1,20 +1,12 @@
-"""Placing each business on a segment of its own street.
-
-A business and a segment share a street if their street ids or their name signatures agree. Both
-sides are listed under both keys, which turns that "or" into a single equi join.
-"""
+"""Placing each business on the best segment of its own street."""
 
 from pyspark.sql import DataFrame
 
-from curbledger.functions.geometry import distance_to_edge, distance_to_edges, extent, millimetres
-from curbledger.functions.names import id_key, name_key
-from curbledger.operators.blocking import Grid
-from curbledger.operators.joins import salted_join
+from curbledger.functions.geometry import millimetres
 from curbledger.operators.ranking import first_per_key
 from curbledger.rules import MatchThresholds
-from curbledger.silver.street_map import StreetMap, by_street
-
-HOUSE_GRID = Grid(finest_width=32)
+from curbledger.silver.candidates import SEGMENT_ORDER, all_candidates, viable_candidates
+from curbledger.silver.street_map import StreetMap
 
 BUSINESS_COLUMNS = (
     "business_id", "business_k_rechov", "business_usage", "street_name_raw", "street_signature",
@@ -44,58 +36,13 @@ def match_tier(thresholds: MatchThresholds) -> str:
     return f"CASE {branches} ELSE {NO_MATCH_TIER} END"
 
 
-def _addresses(records: DataFrame) -> DataFrame:
-    return records.selectExpr(
-        "business_id", "business_k_rechov", "house_number_int", "x_coord", "y_coord",
-        f"explode(array({id_key('business_k_rechov')}, {name_key()})) AS street_key",
-    ).where("street_key IS NOT NULL")
-
-
-def _pairs(addresses: DataFrame, segments: DataFrame, on: list[str]) -> DataFrame:
-    also_met_by_id = "street_key = street_signature AND string(business_k_rechov) = k_rechov"
-    in_range = """house_number_int >= left_from AND house_number_int <= left_to
-        OR house_number_int >= right_from AND house_number_int <= right_to"""
-    return (
-        salted_join(addresses, segments, on, spread_by=["business_id"])
-        .where(f"({also_met_by_id}) IS NOT TRUE")
-        .selectExpr("*", f"({in_range}) IS TRUE AS house_range_match")
-    )
-
-
-def all_candidates(
+def score_candidates(
     records: DataFrame, map_rows: DataFrame, thresholds: MatchThresholds = MatchThresholds()
 ) -> DataFrame:
     """Every segment of each business's street, with distance, house match and tier."""
-    return (
-        _pairs(_addresses(records), by_street(map_rows), ["street_key"])
-        .selectExpr("*", f"{distance_to_edges('x_coord', 'y_coord', 'edges')} AS distance_m")
-        .selectExpr(
-            "business_id", "segment_feature_index", "segment_id", "distance_m",
-            "house_range_match", f"{match_tier(thresholds)} AS tier",
-        )
-    )
-
-
-def viable_candidates(records: DataFrame, street_map: StreetMap, reach_m: float) -> DataFrame:
-    """At least the pairs with a house match or within ``reach_m``, one row per edge measured.
-
-    On a crowded street a business meets only the segments near its point or its house number.
-    """
-    plane = Grid(finest_width=reach_m)
-    business_blocks = f"""concat(
-        {HOUSE_GRID.blocks_of_point('house_number_int')},
-        {plane.blocks_of_point('x_coord', 'y_coord')})"""
-    segment_blocks = f"""array_distinct(concat(
-        {HOUSE_GRID.blocks_of_box(('left_from', 'left_to'))},
-        {HOUSE_GRID.blocks_of_box(('right_from', 'right_to'))},
-        {plane.blocks_of_box(extent('edges', 'x', reach_m), extent('edges', 'y', reach_m))}))"""
-    pairs = _pairs(
-        street_map.crowded_streets.with_blocks(_addresses(records), business_blocks),
-        street_map.crowded_streets.with_blocks(by_street(street_map.segments), segment_blocks),
-        ["street_key", "_block"],
-    )
-    return pairs.selectExpr("*", "explode_outer(edges) AS edge").selectExpr(
-        "*", f"{distance_to_edge('x_coord', 'y_coord', 'edge')} AS distance_m"
+    return all_candidates(records, map_rows).selectExpr(
+        "business_id", "segment_feature_index", "segment_id", "distance_m", "house_range_match",
+        f"{match_tier(thresholds)} AS tier",
     )
 
 
@@ -106,13 +53,10 @@ def assign_segments(
 
     A house match wins at any distance; otherwise the nearest segment within reach does.
     """
-    candidates = viable_candidates(records, street_map, thresholds.reach_m).selectExpr(
+    candidates = viable_candidates(records, street_map, [thresholds]).selectExpr(
         "*", f"{match_tier(thresholds)} AS tier"
     )
-    order = [
-        "tier", f"{millimetres('distance_m')} NULLS LAST",
-        "segment_id", "segment_feature_index", "distance_m",
-    ]
+    order = ["tier", f"{millimetres('distance_m')} NULLS LAST", *SEGMENT_ORDER, "distance_m"]
     best = (
         first_per_key(candidates, ["business_id"], order)
         .where(f"tier < {NO_MATCH_TIER}")

@@ -83,7 +83,7 @@ def business_segment_candidates(
         lambda: load_register(spark, data_dir),
         lambda: materialize(map_rows(load_segments(spark, data_dir))),
     )
-    return matching.all_candidates(records, every_segment, thresholds)
+    return matching.score_candidates(records, every_segment, thresholds)
 
 
 def silver_businesses(

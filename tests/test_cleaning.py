@@ -1,19 +1,34 @@
 """The cleaning and matching rules on hand-made rows."""
 
+import random
 from datetime import date
 
 import pytest
 
+from curbledger.reports.queries import match_threshold_sensitivity
 from curbledger.rules import MatchThresholds
 from curbledger.silver import queries
 from curbledger.silver.businesses import business_records, type_features
+from curbledger.silver.candidates import viable_candidates
 from curbledger.silver.closures import closure_days
-from curbledger.silver.matching import assign_segments, viable_candidates
+from curbledger.silver.loading import load_register_and_map
+from curbledger.silver.matching import assign_segments
 from curbledger.silver.segments import clean_segments
 from curbledger.silver.street_map import StreetMap
 from curbledger.sources.tables import read_table
 from curbledger.storage.scratch import materialize
-from tests.rows import FIG, INELIGIBLE_USAGE, OAK, business, closure, frame, segment, values
+from tests.comparing import assert_matches_sql
+from tests.rows import (
+    FIG,
+    INELIGIBLE_USAGE,
+    OAK,
+    business,
+    closure,
+    frame,
+    segment,
+    values,
+    write_city,
+)
 
 
 def records_of(spark, *features):
@@ -122,7 +137,35 @@ def test_a_business_meets_few_segments_of_a_very_long_street(spark):
     ]
     street_map = map_of(spark, segments + segments[1500:1501] * 1500)
     records = records_of(spark, business(1, at=(150_050, 5), ms_bayit="77"))
-    assert viable_candidates(records, street_map, MatchThresholds().reach_m).count() < 50
+    assert viable_candidates(records, street_map, [MatchThresholds()]).count() < 50
+
+
+@pytest.fixture(scope="module")
+def namesakes(scratch):
+    """Three hundred towns whose main streets have the same name and the same house numbers."""
+    draw = random.Random(0)
+    towns = [(draw.uniform(0, 2e5), draw.uniform(0, 2e5)) for _ in range(300)]
+    segments = [
+        segment(
+            n, [(x, y), (x + 90, y)] if n % 50 else [], k_rechov=n,
+            left_from=1, left_to=9, shape_length=draw.choice([90] * 8 + [150, 300]),
+        )
+        for n, (x, y) in enumerate(towns)
+    ]
+    places = [*towns, None, (-3e6, 0)]
+    businesses = [business(n, at, k_rechov=n, ms_bayit=n % 11) for n, at in enumerate(places)]
+    return write_city(scratch / "namesakes", street_segments=segments, business_features=businesses)
+
+
+@pytest.mark.parametrize("query", [queries.silver_businesses, match_threshold_sensitivity])
+def test_a_house_number_finds_the_nearest_of_many_namesakes(spark, namesakes, query):
+    assert_matches_sql(query(spark, namesakes).toArrow(), query.__name__, namesakes)
+
+
+def test_a_business_meets_few_of_its_streets_namesakes(spark, namesakes):
+    records, street_map = load_register_and_map(spark, namesakes)
+    candidates = viable_candidates(records, street_map, [MatchThresholds()])
+    assert max(values(candidates.groupBy("business_id").count(), "count")) < 10
 
 
 def test_rejected_rows_are_quarantined_whole(spark, messy_city, folder):
