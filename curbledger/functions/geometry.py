@@ -51,11 +51,14 @@ def measurable_edges(paths: str, mid_x: str, mid_y: str) -> str:
     END"""
 
 
-def extent(edges: str, axis: str, margin: float) -> tuple[str, str]:
-    """The least and greatest ordinate of the edges on an axis, widened by a margin."""
-    low = f"least(array_min({edges}.{axis}1), array_min({edges}.{axis}2))"
-    high = f"greatest(array_max({edges}.{axis}1), array_max({edges}.{axis}2))"
-    return f"({low} - {margin})", f"({high} + {margin})"
+def bounding_box(edges: str) -> str:
+    """The edge from the least to the greatest ordinates of the given edges."""
+    corners = ", ".join(
+        f"'{axis}{end}', {extreme}(concat({edges}.{axis}1, {edges}.{axis}2))"
+        for end, extreme in [(1, "array_min"), (2, "array_max")]
+        for axis in "xy"
+    )
+    return f"named_struct({corners})"
 
 
 def point_distance(x1: str, y1: str, x2: str, y2: str) -> str:

@@ -39,9 +39,12 @@ def flag_presence(rows: DataFrame, other: DataFrame, on: Sequence[str], name: st
 
 
 def heavy_keys(rows: DataFrame, key: Sequence[str], above: int) -> DataFrame:
-    """The keys with more than ``above`` rows, with that count as ``_key_rows``, for broadcast."""
+    """The keys with more than ``above`` rows, with that count as ``_key_rows``.
+
+    There are never more than ``MAX_HEAVY_KEYS``, so the result is safe to broadcast.
+    """
     counts = rows.groupBy(*key).agg(F.expr("count(*) AS _key_rows")).where(f"_key_rows > {above}")
-    return F.broadcast(counts.orderBy(F.desc("_key_rows"), *key).limit(MAX_HEAVY_KEYS))
+    return counts.orderBy(F.desc("_key_rows"), *key).limit(MAX_HEAVY_KEYS)
 
 
 def into_lanes(
@@ -59,13 +62,13 @@ def into_lanes(
     """
     heavy = heavy_keys(rows, on, rows_per_lane)
     if partners.isStreaming:
-        heavy = F.broadcast(materialize(heavy))
+        heavy = materialize(heavy)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     needed = f"ceil(coalesce(_key_rows, 1) / {rows_per_lane})"
     lanes = f"int(least({needed}, {LANES_PER_PARTITION * partitions}))"
 
     def with_lane(side: DataFrame, lane: str) -> DataFrame:
-        return side.join(heavy, list(on), "left").selectExpr(
+        return side.join(F.broadcast(heavy), list(on), "left").selectExpr(
             "* EXCEPT (_key_rows)", f"{lane} AS _lane"
         )
 

@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from curbledger.functions.geometry import distance_to_edge, extent, millimetres
+from curbledger.functions.geometry import bounding_box, distance_to_edge, millimetres
 from curbledger.operators.blocking import Grid
 from curbledger.operators.joins import salted_join
 from curbledger.operators.ranking import first_per_key
@@ -41,7 +41,8 @@ def within_distance(
 ) -> DataFrame:
     """A point beside a line for each of its edges within ``radius``. Inputs are read repeatedly."""
     grid = Grid(finest_width=2 * radius)
-    box = extent("edges", "x", radius), extent("edges", "y", radius)
+    lines = lines.selectExpr("*", f"{bounding_box('edges')} AS _box")
+    box = [(f"(_box.{axis}1 - {radius})", f"(_box.{axis}2 + {radius})") for axis in "xy"]
     levels = lines.selectExpr(f"collect_set({grid.level_of(*box)})").first()[0] or [0]
     pairs = salted_join(
         points.selectExpr("*", f"explode({grid.blocks_of_point(*POINT, levels=levels)}) AS _block"),
@@ -49,7 +50,7 @@ def within_distance(
         [*on, "_block"],
         spread_by=points.columns,
     )
-    return measure_edges(pairs.drop("_block")).where(f"distance_m <= {radius}")
+    return measure_edges(pairs.drop("_box", "_block")).where(f"distance_m <= {radius}")
 
 
 def nearest_line(

@@ -74,9 +74,10 @@ def _in_blocks(arcs: DataFrame, tiling: Tiling) -> DataFrame:
     grid = Grid(tiling.width)
     around = ((f"({axis} - {tiling.margin})", f"({axis} + {tiling.margin})") for axis in "xy")
     copies = arcs.selectExpr("*", f"explode({grid.blocks_of_box(*around)}) AS tile")
+    overfull = F.broadcast(heavy_keys(copies, ["tile"], tiling.max_arcs))
     parts = f"ceil(coalesce(_key_rows, 1) / {tiling.max_arcs})"
     return materialize(
-        copies.join(heavy_keys(copies, ["tile"], tiling.max_arcs), "tile", "left").selectExpr(
+        copies.join(overfull, "tile", "left").selectExpr(
             "node", "next", "length", "label",
             f"xxhash64(tile, pmod(hash(node, next), {parts})) AS block",
             "_key_rows IS NOT NULL AS is_split",
