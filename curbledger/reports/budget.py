@@ -86,13 +86,15 @@ def price_scenarios(schedule: Schedule, rates: Sequence[int], caps: Sequence[int
 
 def monthly_summaries(schedule: Schedule) -> DataFrame:
     """Per model and month: the business days, and a mergeable sketch of the businesses paid."""
+    # Hashing first keeps the empty id, which the sketch would skip.
+    sketch = f"hll_sketch_agg(xxhash64(business_id), {SKETCH_PRECISION})"
     months = schedule.days.groupBy("cohort", F.month("date").alias("month")).count()
     return (
         salted_join(schedule.members, months, ["cohort"], spread_by=["business_id"])
         .groupBy("model", "month")
         .agg(
             F.expr("sum(count) AS business_days"),
-            F.expr(f"hll_sketch_agg(business_id, {SKETCH_PRECISION}) AS businesses_sketch"),
+            F.expr(f"{sketch} AS businesses_sketch"),
         )
     )
 

@@ -15,7 +15,7 @@ from curbledger.reports import queries as reports
 from curbledger.silver.closures import type_notices
 from curbledger.silver.loading import load_notices, load_segments
 from tests.comparing import expected_rows
-from tests.rows import closure, frame, values
+from tests.rows import business, closure, frame, values, write_city
 
 
 def exact(name, city) -> pd.DataFrame:
@@ -54,6 +54,14 @@ def test_month_ranges_are_estimated_within_five_percent(spark, larger_city):
         assert days == len(paid) and estimate == pytest.approx(len(set(paid)), rel=0.05, abs=2)
 
 
+def test_a_single_business_with_an_empty_id_is_counted(spark, folder):
+    city = write_city(folder, street_closures=[closure(1)], business_features=[business("")])
+    ranges = reports.approx_paid_businesses(spark, city)
+    covers_it = "model = 'assignment' AND 3 BETWEEN first_month AND last_month"
+    figures = values(ranges, covers_it, "business_days", "businesses_estimate")
+    assert set(figures) == {(False, 0, 0), (True, 1, 1)}
+
+
 def test_quantiles_are_amounts_at_about_the_right_rank(spark, messy_city):
     annual = exact("gold_business_annual", messy_city).fillna({"business_usage": "none"})
     quantiles = reports.approx_compensation_quantiles(spark, messy_city).fillna("none").collect()

@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +19,7 @@ from curbledger.silver.closures import days_in_year
 from curbledger.sources.tables import read_table
 from curbledger.storage.catalog import Database, scratch_database
 from curbledger.storage.export import Warehouse, export_tables
+from curbledger.storage.scratch import shared_folder
 from tests.rows import business, closure, csv_text, fetch, segment, values, write_city
 
 
@@ -42,6 +44,26 @@ def test_a_table_is_replaced_with_its_schema_and_over_leftovers(spark, folder):
     assert pq.read_table(folder).to_pylist() == [{"other": 0}]
 
 
+def test_finished_tables_are_found_again_by_a_new_catalog(spark, folder):
+    replace(scratch_database(spark), location=str(folder)).replace("done", spark.range(2))
+    (folder / "unfinished").mkdir()
+    database = replace(scratch_database(spark), location=str(folder))
+    database.attach_stored_tables(spark)
+    assert [table.name for table in spark.catalog.listTables(database.name)] == ["done"]
+    assert values(database.read(spark, "done"), "id") == [0, 1]
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.conf.get.return_value = "hdfs:///shared"
+    shared_folder(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
 def test_an_empty_delivery_leaves_the_previous_table(spark, sample_city, folder):
     database = scratch_database(spark)
     before = bronze.ingest_closures_csv(spark, sample_city, database).count()
@@ -163,3 +185,10 @@ def test_the_command_line_takes_plain_files_to_the_warehouse(spark, folder, caps
     assert "gold_audit_precision_unmatched" in capsys.readouterr().out
     exported = pq.read_table(folder / "out" / "GOLD_PAYOUT_PRECISION_2023")
     assert exported["PAYOUT_ILS"].to_pylist() == [200.0] * 3
+
+
+def test_the_command_line_lists_and_runs_queries(spark, folder, capsys):
+    assert main(["list"]) == 0 and "closure_notices: Every notice" in capsys.readouterr().out
+    city = write_city(folder / "city", street_closures=[closure(" 12")])
+    assert main(["query", "closure_notices", city, "--output", str(folder / "out")]) == 0
+    assert pq.read_table(folder / "out")["closure_id"].to_pylist() == [12]
