@@ -96,24 +96,26 @@ def shortest_lengths(arcs: DataFrame, searches: DataFrame, tiling: Tiling = Tili
     """
     arcs = _in_blocks(arcs, tiling)
     homes = arcs.where("is_home").select("node", "block").distinct()
-    known = frontier = searches.selectExpr(*_SEARCH, "source AS node", "0D AS length")
-    arrivals = []
-    while not arrivals or not frontier.isEmpty():
-        starts = lookup(frontier, homes, ["node"], "inner")
+
+    def at_home(frontier: DataFrame) -> DataFrame:
+        return materialize(lookup(frontier.select(_REACHED), homes, ["node"], "inner"))
+
+    starts = at_home(searches.selectExpr("*", "source AS node", "0D AS length"))
+    known, arrivals = starts.select(_REACHED), []
+    while not arrivals or not starts.isEmpty():
         sides = into_lanes(starts, arcs, ["block"], ["search_id"], STARTS_PER_TASK)
         # Both sides descend from the arcs; renaming gives cogroup columns that it can tell apart.
         searching, roads = (side.toDF(*side.columns).groupBy("block", "_lane") for side in sides)
-        reached = searching.cogroup(roads).applyInPandas(_search_block, frontier.schema)
+        reached = searching.cogroup(roads).applyInPandas(_search_block, known.schema)
         both = known.selectExpr("*", "false AS is_new").union(reached.selectExpr("*", "true"))
         best = materialize(first_per_key(both, ["search_id", "node"], ["length", "is_new"]))
         arrivals.append(best.where("node = target").selectExpr("search_id", "length AS arrival"))
-        frontier = materialize(
+        starts = at_home(
             lookup(best.where("is_new AND node != target"), arrivals[-1], ["search_id"])
             .withColumn("max_length", F.least("max_length", "arrival"))
             .where("length < max_length")
-            .select(*_REACHED)
         )
-        running = frontier.select("search_id").distinct()
-        known = lookup(best, running, ["search_id"], "left_semi").select(*_REACHED)
+        running = starts.select("search_id").distinct()
+        known = lookup(best, running, ["search_id"], "left_semi").select(_REACHED)
     arrived = reduce(DataFrame.union, arrivals)
     return arrived.groupBy("search_id").agg(F.expr("min(arrival) AS length"))

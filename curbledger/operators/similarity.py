@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 # A text of n characters has about n * n / 2 shortened forms, so longer ones are cut in thirds.
-LONGEST_SHORTENED = 32
+LONGEST_SHORTENED = 48
 
 
 def _shortened(texts: DataFrame, longest: int) -> DataFrame:

@@ -74,11 +74,14 @@ def merge_closures(table: MergeTable, batch: str, landed: DataFrame) -> None:
 
 
 def merge_closures_by_year(table: MergeTable, landed: DataFrame) -> None:
-    """Apply an archive of notices as one batch per year of loading, except those that are done."""
-    load_year = "year(bronze_ingested_at_utc)"
-    for year in sorted(landed.selectExpr(f"collect_set({load_year})").first()[0]):
+    """Apply an archive of notices as one batch per year of loading, except those that are done.
+
+    A batch is named by its year and size, so a year that has grown since is applied again.
+    """
+    years = landed.groupBy(F.year("bronze_ingested_at_utc")).count()
+    for year, notices in sorted(years.collect()):
         in_year = ~loaded_before(f"{year:04d}-01-01") & loaded_before(f"{year + 1:04d}-01-01")
-        merge_closures(table, f"loads-of-{year}", landed.where(in_year))
+        merge_closures(table, f"{notices}-notices-of-{year}", landed.where(in_year))
 
 
 def current_closure_days(table: MergeTable) -> DataFrame:

@@ -1,5 +1,6 @@
 """The adjustable figures of the compensation scheme."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,8 +16,8 @@ class Policy:
     def __post_init__(self) -> None:
         if not date.min.year <= self.year <= date.max.year:
             raise ValueError(f"year {self.year} is not a calendar year")
-        if self.rate_ils < 0 or self.cap_ils <= 0:
-            raise ValueError("the rate must not be negative and the cap must be positive")
+        if not (0 <= self.rate_ils < math.inf and 0 < self.cap_ils < math.inf):
+            raise ValueError("rate and cap must be finite, the rate at least 0, the cap above it")
 
     def daily_amount(self, area: str = "shetach") -> str:
         """SQL for one day's compensation: floor area times the rate, up to the cap."""

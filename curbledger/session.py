@@ -10,13 +10,17 @@ from pyspark.sql import SparkSession
 # Results do not depend on these settings; they only make runs faster or tidier.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Lookups leave hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark removes a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run has hundreds of stages; these let them be planned sooner and share compiled code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Stream state never expires, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

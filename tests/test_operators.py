@@ -16,7 +16,7 @@ from curbledger.operators.joins import into_lanes, lookup, salted_join
 from curbledger.operators.ranking import first_per_key, number_rows
 from curbledger.operators.scans import neighbour_value, running_total
 from curbledger.operators.shortest_paths import Tiling, shortest_lengths
-from curbledger.operators.similarity import within_two_edits
+from curbledger.operators.similarity import LONGEST_SHORTENED, within_two_edits
 from tests.rows import values
 
 
@@ -134,7 +134,7 @@ def test_no_text_within_two_edits_is_missed(table):
             text = text[:at] + draw.choice(["", *letters]) + text[at + draw.randint(0, 1) :]
         return text
 
-    lengths = [*range(1, 7), *range(29, 38)] * 2
+    lengths = [*range(1, 7), *range(LONGEST_SHORTENED - 3, LONGEST_SHORTENED + 6)] * 2
     known = sorted({"".join(draw.choices(letters, k=length)) for length in lengths})
     wanted = sorted({edited(text) for text in known * 6})
     distances = ((a, b, edit_distance(a, b)) for a, b in product(wanted, known))

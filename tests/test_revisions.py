@@ -1,5 +1,6 @@
 """Merges that are repeated, interrupted or out of order, and backfills of single years."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -23,7 +24,12 @@ def test_a_batch_replaces_all_rows_of_its_keys_also_across_a_rewrite(spark, fold
         table.upsert(f"load-{number}", spark.sql(f"VALUES {rows} AS t (k, v)"))
         assert values(table.read(), "k", "v") == expected
     assert table.batches() == ["load-0", "load-1", "load-2", "load-3"]
-    assert not any("version=1" in file for file in table.read().inputFiles())
+    superseded = table.superseded_folders()
+    assert len(superseded) == 2
+    for old in superseded:
+        shutil.rmtree(old.removeprefix("file:"))
+    table.upsert("load-4", spark.sql("VALUES (3, 7) AS t (k, v)"))
+    assert values(table.read(), "k", "v") == [(None, 4), (1, 3), (2, 5), (2, 6), (3, 7)]
 
 
 def test_a_write_that_did_not_finish_is_invisible(spark, folder):
@@ -54,6 +60,15 @@ def test_revised_notices_extend_shorten_and_withdraw(spark, folder):
     assert values(merges.current_closure_days(table), "closure_id") == [1, 1, 1, 2, 4, 4, 5, 5]
 
 
+def test_a_growing_archive_is_merged_from_where_it_changed(spark, folder):
+    archive = [closure(1, bronze_ingested_at_utc=datetime(2022, 1, 1)), closure(2)]
+    table = merges.closure_day_table(frame(spark, "street_closures", []), str(folder))
+    for notices in (archive, archive, [*archive, closure(3)]):
+        merges.merge_closures_by_year(table, frame(spark, "street_closures", notices))
+    assert table.batches() == ["1-notices-of-2022", "1-notices-of-2023", "2-notices-of-2023"]
+    assert values(merges.current_closure_days(table), "closure_id") == [1, 2, 3]
+
+
 def test_merging_the_same_businesses_again_changes_nothing(spark, messy_city, folder):
     first = queries.business_upsert(spark, messy_city, table_dir=str(folder))
     second = queries.business_upsert(spark, messy_city, table_dir=str(folder))
