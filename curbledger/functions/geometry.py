@@ -61,6 +61,18 @@ def bounding_box(edges: str) -> str:
     return f"named_struct({corners})"
 
 
+def cut_edge(edge: str, length: float, max_pieces: int) -> str:
+    """An edge as an array of equal pieces, no longer than ``length`` if ``max_pieces`` allows."""
+    whole = point_distance(*(f"{edge}.{field}" for field in ("x1", "y1", "x2", "y2")))
+    count = f"greatest(1, least({max_pieces}, ceil({whole} / {length})))"
+    fields = ", ".join(
+        f"'{axis}{end}', {edge}.{axis}1 + ({edge}.{axis}2 - {edge}.{axis}1) * ({step} / {count})"
+        for end, step in [(1, "(n - 1)"), (2, "n")]
+        for axis in "xy"
+    )
+    return f"transform(sequence(1, {count}), n -> named_struct({fields}))"
+
+
 def point_distance(x1: str, y1: str, x2: str, y2: str) -> str:
     """The straight distance between two points."""
     return f"hypot({x1} - {x2}, {y1} - {y2})"

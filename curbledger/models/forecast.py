@@ -13,10 +13,10 @@ LEAST_SPREAD = 0.05
 def forecast_closures(notices: DataFrame, segments: DataFrame, year: int) -> DataFrame:
     """Per street with an earlier closure: its past counts and the forecast for ``year``.
 
-    Closures are Poisson with a log-normal rate per street. The prior comes from streets
-    with a similar number of segments, and a street's own past outweighs it as it grows. The city
-    as a whole is expected to repeat last year's volume. The forecast is the median, which has
-    the least absolute error. Closures from ``year`` on are counted but never learnt from.
+    Closures are Poisson with a log-normal rate per street. The prior comes from streets with a
+    similar number of segments, and a street's own past outweighs it as it grows. The city as a
+    whole is expected to repeat last year's volume. The forecast is the median, which has the
+    least absolute error. Closures from ``year`` on are counted but never learnt from.
     """
     counts = (
         notices.na.drop(subset=["closure_id", "main_street_id", "closure_start_ts"])

@@ -8,8 +8,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from curbledger.functions.geometry import bounding_box, distance_to_edge, millimetres
-from curbledger.operators.blocking import Grid
+from curbledger.functions.geometry import bounding_box, cut_edge, distance_to_edge, millimetres
+from curbledger.operators.blocking import BLOCKS_PER_SPAN, Grid
 from curbledger.operators.joins import salted_join
 from curbledger.operators.ranking import first_per_key
 from curbledger.storage.scratch import materialize
@@ -22,6 +22,8 @@ EVERYWHERE = 1e150
 # Two distances that are equal in whole millimetres differ by less than this.
 TIE_MARGIN = 0.002
 
+MAX_PIECES_PER_EDGE = 1024
+
 
 def distinct_shapes(lines: DataFrame, tie_break: Sequence[str], on: Sequence[str]) -> DataFrame:
     """Of lines that lie exactly on each other, only the one that would win the tie."""
@@ -36,12 +38,29 @@ def measure_edges(pairs: DataFrame) -> DataFrame:
     )
 
 
+def in_boxes(lines: DataFrame, size: float) -> DataFrame:
+    """Each line in one or more rows, with some of its ``edges`` and a small ``_box`` on them.
+
+    A line that is larger than ``size`` is covered piece by piece. One stray vertex would
+    otherwise give it a box around half the map.
+    """
+    part = f"({bounding_box('array(piece)')} AS _box, array(edge) AS edges)"
+    boxed = f"transform({cut_edge('edge', size, MAX_PIECES_PER_EDGE)}, piece -> {part})"
+    is_large = f"greatest(_box.x2 - _box.x1, _box.y2 - _box.y1) > {size}"
+    parts = f"IF({is_large}, flatten(transform(edges, edge -> {boxed})), array((_box, edges)))"
+    whole = lines.selectExpr("*", f"{bounding_box('edges')} AS _box")
+    return whole.selectExpr("* EXCEPT (_box, edges)", f"inline({parts})")
+
+
 def within_distance(
     points: DataFrame, lines: DataFrame, radius: float, on: Sequence[str] = ()
 ) -> DataFrame:
-    """A point beside a line for each of its edges within ``radius``. Inputs are read repeatedly."""
+    """A point beside a line, at least once for each of its edges within ``radius``.
+
+    Both inputs are read repeatedly.
+    """
     grid = Grid(finest_width=2 * radius)
-    lines = lines.selectExpr("*", f"{bounding_box('edges')} AS _box")
+    lines = in_boxes(lines, size=grid.finest_width * (BLOCKS_PER_SPAN - 2))
     box = [(f"(_box.{axis}1 - {radius})", f"(_box.{axis}2 + {radius})") for axis in "xy"]
     levels = lines.selectExpr(f"collect_set({grid.level_of(*box)})").first()[0] or [0]
     pairs = salted_join(

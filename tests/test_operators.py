@@ -13,6 +13,7 @@ from curbledger.operators.blocking import CrowdedKeys, Grid
 from curbledger.operators.components import connected_components
 from curbledger.operators.containment import flag_containing
 from curbledger.operators.joins import into_lanes, lookup, salted_join
+from curbledger.operators.proximity import in_boxes, within_distance
 from curbledger.operators.ranking import first_per_key, number_rows
 from curbledger.operators.scans import neighbour_value, running_total
 from curbledger.operators.shortest_paths import Tiling, shortest_lengths
@@ -108,6 +109,18 @@ def test_only_crowded_keys_are_split_into_blocks(table):
     assert pairs["short"] == 9 and pairs["long"] < 6 * 1000
 
 
+def test_a_line_with_a_stray_vertex_is_covered_by_small_boxes(table):
+    draw = random.Random(0)
+    line = table(edges=[[{"x1": 1e5, "y1": 1e5, "x2": 0.0, "y2": 0.0}], None])
+    area = "sum((_box.x2 - _box.x1) * (_box.y2 - _box.y1))"
+    assert values(in_boxes(line, size=500), area)[0] < 1e10 / 200
+    xs = [draw.uniform(100, 99_900) for _ in range(500)]
+    offsets = [draw.uniform(-140, 140) for _ in xs]
+    points = table(x_coord=xs, y_coord=[x + offset for x, offset in zip(xs, offsets)])
+    near = {x for x, offset in zip(xs, offsets) if abs(offset) / math.sqrt(2) <= 50}
+    assert set(values(within_distance(points, line, radius=50), "x_coord")) == near
+
+
 @pytest.mark.parametrize("max_inlined", [64, 1])
 def test_containment_is_exact_for_short_and_long_lists(table, max_inlined):
     expected = {None: False, "": False, "City": False, "a 5%_\"' b": True, "the City of X": True}
