@@ -14,11 +14,12 @@ from curbledger.plans import queries
 from curbledger.plans.gold_layer import run_gold
 from curbledger.plans.settings import RunSettings
 from curbledger.quality.gates import DataQualityWarning, EmptyTableError
-from curbledger.rules import Policy
+from curbledger.rules import PayoutLimits, Policy
 from curbledger.silver.closures import days_in_year
 from curbledger.sources.tables import read_table
 from curbledger.storage.catalog import Database, scratch_database
 from curbledger.storage.export import Warehouse, export_tables
+from curbledger.storage.maintenance import recorded_statistics
 from curbledger.storage.scratch import shared_folder
 from tests.rows import business, closure, csv_text, fetch, segment, values, write_city
 
@@ -130,6 +131,19 @@ def test_stored_payouts_are_clustered_by_business_and_date(
     assert len(files) > 1 and in_file_order == sorted(set(in_file_order))
 
 
+def test_a_stopped_gold_run_leaves_one_whole_table_and_warns(spark, sample_city, stored_silver):
+    def stop(table):
+        raise queries.RunStopped(table)
+
+    gold, markers = scratch_database(spark), read_table(spark, sample_city, "municipal_markers")
+    settings = replace(stored_silver[0], gold=gold, limits=PayoutLimits(1), parallel_writes=1)
+    with pytest.warns(DataQualityWarning, match="totals"), pytest.raises(queries.RunStopped):
+        run_gold(spark, markers, settings, on_stored=stop)
+    (table,) = spark.catalog.listTables(gold.name)
+    recorded = recorded_statistics(spark, gold, table.name, ["business_id"])
+    assert values(recorded, "row_count") == [gold.read(spark, table.name).count()]
+
+
 def test_a_year_without_closures_gives_seven_empty_tables(spark, sample_city, stored_silver):
     settings = replace(stored_silver[0], policy=Policy(1999), gold=scratch_database(spark))
     tables = run_gold(spark, read_table(spark, sample_city, "municipal_markers"), settings)
