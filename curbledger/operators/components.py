@@ -19,10 +19,20 @@ from pyspark.sql import functions as F
 from curbledger.operators.joins import lookup
 from curbledger.storage.scratch import materialize
 
-# Tasks receive the function below with its code, so executors need not have this package.
+# Tasks receive the functions below with their code, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def least_connected(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and a 2 x n array of edges, the least node that each reaches."""
+    root = np.arange(nodes)
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _label_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for edges in batches:
         codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
@@ -30,12 +40,7 @@ def _label_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes[codes] = np.concatenate([edges["a_hash"], edges["b_hash"]])
         by_hash = np.argsort(hashes)
         ends = np.argsort(by_hash)[codes].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        label = by_hash[root]
+        label = by_hash[least_connected(len(nodes), ends)]
         yield pd.DataFrame({"node": nodes[by_hash], "label": nodes[label], "hash": hashes[label]})
 
 
@@ -45,17 +50,18 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """One row ``(node, component)`` per end of the edges, given as two non-null string columns.
+    """One row ``(node, component)`` per end of the edges, given as two non-null columns.
 
     ``component`` is one of the component's nodes; which one is arbitrary.
     """
     edges, passes = materialize(edges.toDF("a", "b").distinct()), []
+    kind = edges.schema["a"].dataType.simpleString()
     while not passes or not edges.isEmpty():
         seed = len(passes)
         labels = materialize(
             edges.orderBy("a", "b")
             .selectExpr("*", f"xxhash64({seed}, a) AS a_hash", f"xxhash64({seed}, b) AS b_hash")
-            .mapInPandas(_label_batches, "node STRING, label STRING, hash BIGINT")
+            .mapInPandas(_label_batches, f"node {kind}, label {kind}, hash BIGINT")
             .groupBy("node")
             .agg(F.expr("min_by(label, hash) AS component"))
         )

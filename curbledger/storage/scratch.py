@@ -3,9 +3,13 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _choosing_folder = threading.Lock()
 
 
@@ -34,3 +38,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and checkpoint them, for a result that several later steps read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them as Parquet in the shared folder, in no particular order.
+
+    Unlike a checkpoint, the result is compressed, has a real size to plan joins by, and gives
+    each reader only the columns that it asks for.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each job's shuffle files when it ends, not at the next garbage collection.
+
+    A loop that stores every step then needs the disk of its largest step, not that of all.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
