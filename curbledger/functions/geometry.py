@@ -61,10 +61,14 @@ def bounding_box(edges: str) -> str:
     return f"named_struct({corners})"
 
 
+def edge_length(edge: str) -> str:
+    """The length of one edge."""
+    return point_distance(*(f"{edge}.{field}" for field in ("x1", "y1", "x2", "y2")))
+
+
 def cut_edge(edge: str, length: float, max_pieces: int) -> str:
     """An edge as an array of equal pieces, no longer than ``length`` if ``max_pieces`` allows."""
-    whole = point_distance(*(f"{edge}.{field}" for field in ("x1", "y1", "x2", "y2")))
-    count = f"greatest(1, least({max_pieces}, ceil({whole} / {length})))"
+    count = f"greatest(1, least({max_pieces}, ceil({edge_length(edge)} / {length})))"
     fields = ", ".join(
         f"'{axis}{end}', {edge}.{axis}1 + ({edge}.{axis}2 - {edge}.{axis}1) * ({step} / {count})"
         for end, step in [(1, "(n - 1)"), (2, "n")]
@@ -78,6 +82,24 @@ def point_distance(x1: str, y1: str, x2: str, y2: str) -> str:
     return f"hypot({x1} - {x2}, {y1} - {y2})"
 
 
+def line_length(edges: str) -> str:
+    """The length of all edges together; gaps between them do not count."""
+    return f"aggregate({edges}, 0D, (walked, edge) -> walked + {edge_length('edge')})"
+
+
+def point_along(edges: str, distance: str) -> str:
+    """The first point that is reached after a distance, of at most ``line_length``, along edges."""
+    length = edge_length("edge")
+    share = f"coalesce(try_divide({distance} - walk.length, {length}), 0D)"
+    point = ", ".join(f"edge.{a}1 + (edge.{a}2 - edge.{a}1) * {share} AS {a}" for a in "xy")
+    here = f"IF(walk.length + {length} >= {distance}, struct({point}), NULL)"
+    return f"""aggregate(
+        {edges},
+        (0D AS length, CAST(NULL AS STRUCT<x: DOUBLE, y: DOUBLE>) AS point),
+        (walk, edge) -> (walk.length + {length} AS length, coalesce(walk.point, {here}) AS point),
+        walk -> walk.point)"""
+
+
 def distance_to_edge(x: str, y: str, edge: str) -> str:
     """The distance from a point to an edge; null without coordinates or without an edge.
 
@@ -104,3 +126,21 @@ def distance_to_edges(x: str, y: str, edges: str) -> str:
 def millimetres(distance: str) -> str:
     """A distance in whole millimetres, so that rounding noise does not decide ties."""
     return f"floor({distance} * 1000 + 0.5D)"
+
+
+def distance_to_box(x: str, y: str, box: str) -> str:
+    """The distance from a point to a ``bounding_box``; 0 inside it."""
+    dx = f"greatest({box}.x1 - {x}, {x} - {box}.x2, 0D)"
+    dy = f"greatest({box}.y1 - {y}, {y} - {box}.y2, 0D)"
+    return f"hypot({dx}, {dy})"
+
+
+def z_order(x: str, y: str, cell: float, bits: int = 20) -> str:
+    """A point's place on a curve through square cells, along which near places are near points."""
+    cells = f"array(floor({x} / {cell}), floor({y} / {cell}))"
+    woven = " | ".join(
+        f"shiftleft(cell[{axis}] & {1 << bit}L, {bit + axis})"
+        for bit in range(bits)
+        for axis in (0, 1)
+    )
+    return f"transform(array({cells}), cell -> {woven})[0]"

@@ -1,9 +1,8 @@
 """Taking JSON text apart without changing what it says.
 
 Spark's JSON reader prints fractions anew, so that ``12345678.9`` comes back as ``1.23456789E7``.
-Cleaning reads several members as text, where that would change the value. In a nested document
-such numbers are therefore *pinned*, which turns them into marked strings, and unpinned after
-parsing. In a flat one they are simply looked up again.
+Cleaning reads several members as text, where that would change the value. Such numbers are
+therefore *pinned*, which turns them into marked strings, and unpinned after parsing.
 """
 
 from collections.abc import Sequence
@@ -50,20 +49,21 @@ def parse_value(json: str) -> str:
     return f"IF({_is_one_value(json)}, try_parse_json({json}), NULL)"
 
 
-def member_columns(json: str, names: Sequence[str]) -> str:
-    """A generator of one text column ``_<name>`` per member; all null if the text is unreadable.
+def member_columns(json: str, names: Sequence[str], pinned: bool = False) -> str:
+    """A generator of a text column ``_<name>`` per top-level member; null for unreadable text.
 
-    The text is parsed once, and no later filter can make Spark parse it again.
+    The text is parsed once, and no later filter can make Spark parse it again. Columns that are
+    ``pinned`` must be read through ``unpin_member``.
     """
-    readable = f"""IF(contains({json}, '"') AND {_is_one_value(json)}, {json}, NULL)"""
+    is_readable = f"""contains({json}, '"') AND {_is_one_value(json)}"""
+    readable = f"IF({is_readable}, {pin(json) if pinned else json}, NULL)"
     wanted = ", ".join(f"'{name}'" for name in names)
     return f"json_tuple({readable}, {wanted}) AS ({', '.join(f'_{name}' for name in names)})"
 
 
-def as_written(json: str, name: str) -> str:
-    """The member column ``_<name>``, but with a fraction exactly as it stands in the text."""
-    written = rf"""regexp_extract({json}, r'"{name}"\s*:\s*(-?\d[\d.eE+-]*)', 1)"""
-    return f"IF(contains(_{name}, '.'), coalesce(nullif({written}, ''), _{name}), _{name})"
+def unpin_member(name: str) -> str:
+    """The pinned member column ``_<name>`` with its numbers as they were written."""
+    return f"IF(instr(_{name}, '{PIN}') > 1, {unpin_json(f'_{name}')}, {unpin_value(f'_{name}')})"
 
 
 def members(json: str) -> str:

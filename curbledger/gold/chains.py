@@ -4,6 +4,9 @@ A closure names a street and two cross streets. The street's segments are lined
 longer axis, each cross street gives an *anchor* on that line, and the closure claims what lies
 between the anchors, or the whole street if one is missing. Axes and anchors are aggregated from
 the map alone, so a closure looks them up without meeting the street's segments.
+
+A chain is the same on all days on which a closure's rows are the same. It is therefore built once
+for each such *run* of days, and the days are spelled out last.
 """
 
 from pyspark.sql import DataFrame
@@ -22,8 +25,13 @@ AXIS_GRID = Grid(finest_width=500)
 CLOSURE_DAY = ("closure_id", "affected_date")
 IMPACT_KEY = (*CLOSURE_DAY, "segment_id")
 
+# All that a chain depends on or reports, of a closure day's row.
+_NAMED_STREET = (
+    "closure_id", "street_signature", "street_role", "street_name_raw", "main_street_id",
+    "start_cross_street_id", "end_cross_street_id", "closure_start_ts", "closure_end_ts",
+)
 _CLAIMANT = (
-    *DAY_KEY, "street_role", "street_key", "street_name_raw",
+    *DAY_KEY, "run_days", "street_role", "street_key", "street_name_raw",
     "closed_street_id", "closure_start_ts", "closure_end_ts",
 )
 _SEGMENT = ("segment_id", "segment_feature_index", "segment_mid_x", "segment_mid_y")
@@ -72,17 +80,44 @@ def chain_anchors(closure_days: DataFrame, map_rows: DataFrame) -> DataFrame:
     )
 
 
+def closure_runs(closure_days: DataFrame) -> DataFrame:
+    """The rows of the first day of each run, with its number of ``run_days``.
+
+    A run ends where any of the closure's rows begins, ends or changes, and with the year, which
+    bounds the lists of days here.
+    """
+    closure_year = ["closure_id", "year"]
+    rows = closure_days.groupBy(*_NAMED_STREET, F.year("affected_date").alias("year")).agg(
+        F.expr("collect_list(affected_date) AS days"),
+        F.expr("collect_list(date_add(affected_date, 1)) AS morrows"),
+    )
+    changes = "explode(concat(array_except(days, morrows), array_except(morrows, days))) AS day"
+    breaks = (
+        rows.selectExpr(*closure_year, changes)
+        .groupBy(closure_year)
+        .agg(F.expr("sort_array(collect_set(day)) AS breaks"))
+    )
+    return (
+        lookup(rows, breaks, closure_year, "inner")
+        .selectExpr("*", "explode(array_intersect(breaks, days)) AS affected_date")
+        .selectExpr(
+            *_NAMED_STREET, "affected_date",
+            "datediff(breaks[array_position(breaks, affected_date)], affected_date) AS run_days",
+        )
+    )
+
+
 def _candidates(street_map: StreetMap) -> DataFrame:
     return by_street(street_map.segments).select("street_key", *_SEGMENT)
 
 
-def _claims(closure_days: DataFrame, street_map: StreetMap) -> DataFrame:
+def _claims(runs: DataFrame, street_map: StreetMap) -> DataFrame:
     """Each row with the segments between its anchors, or with all of its street."""
 
     def on_axis(axis: str, blocks: str) -> str:
         return f"transform({blocks}, block -> xxhash64({axis}, block))"
 
-    rows = _with_anchors(closure_days, street_map.segments).selectExpr(
+    rows = _with_anchors(runs, street_map.segments).selectExpr(
         *_CLAIMANT, "axis",
         "start_anchor IS NULL OR end_anchor IS NULL AS is_whole_street",
         "least(start_anchor, end_anchor) AS low",
@@ -100,14 +135,14 @@ def _claims(closure_days: DataFrame, street_map: StreetMap) -> DataFrame:
     return pairs.where(f"is_whole_street OR {place} >= low AND {place} <= high")
 
 
-def impacted_segments(closure_days: DataFrame, street_map: StreetMap) -> DataFrame:
-    """One materialized row per closure, day and blocked segment. The days are read repeatedly.
+def blocked_by_run(runs: DataFrame, street_map: StreetMap) -> DataFrame:
+    """The winning claim on each segment for each of the ``closure_runs``, which are read twice.
 
     A street that loses its whole chain to the closure's other streets falls back on the rest of
     its segments. Lost claims are kept to find those, unless they left no rest.
     """
     claims = materialize(
-        _claims(closure_days, street_map)
+        _claims(runs, street_map)
         .selectExpr(
             *_CLAIMANT, *_SEGMENT, "is_whole_street",
             f"{rank_in_key(IMPACT_KEY, _PRECEDENCE)} = 1 AS has_won",
@@ -121,15 +156,23 @@ def impacted_segments(closure_days: DataFrame, street_map: StreetMap) -> DataFra
         .agg(F.expr("max(has_won) AS has_won"))
         .where("NOT has_won")
     )
-    rest = lookup(losers, _candidates(street_map), ["street_key"], "inner")
+    rest = salted_join(losers, _candidates(street_map), ["street_key"], spread_by=CLOSURE_DAY)
     unclaimed = rest.join(won, list(IMPACT_KEY), "left_anti").select(won.columns)
-    return won.union(materialize(first_per_key(unclaimed, IMPACT_KEY, _PRECEDENCE))).selectExpr(
-        *IMPACT_KEY, "closure_start_ts", "closure_end_ts",
+    return won.union(first_per_key(unclaimed, IMPACT_KEY, _PRECEDENCE))
+
+
+def impacted_segments(closure_days: DataFrame, street_map: StreetMap) -> DataFrame:
+    """One materialized row per closure, day and blocked segment."""
+    blocked = blocked_by_run(materialize(closure_runs(closure_days)), street_map)
+    days = blocked.selectExpr("*", "explode(sequence(0, run_days - 1)) AS offset").selectExpr(
+        "closure_id", "date_add(affected_date, offset) AS affected_date", "segment_id",
+        "closure_start_ts", "closure_end_ts",
         "closed_street_id AS main_street_id",
         "street_signature AS main_street_signature",
         "street_name_raw AS main_street_name_raw",
         "segment_mid_x", "segment_mid_y",
     )
+    return materialize(days)
 
 
 def lead_rows(closure_days: DataFrame) -> DataFrame:

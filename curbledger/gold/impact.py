@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from curbledger.gold.chains import impacted_segments
-from curbledger.operators.containment import flag_containing
+from curbledger.operators.containment import contains_any
 from curbledger.rules import MatchThresholds
 from curbledger.session import concurrently
 from curbledger.silver.matching import assign_segments
@@ -15,7 +15,8 @@ from curbledger.storage.scratch import materialize
 
 def flag_municipal(businesses: DataFrame, markers: DataFrame) -> DataFrame:
     """Add ``is_municipal``: whether the holder's name contains one of the city's markers."""
-    return flag_containing(businesses, "holder_name", markers.select("marker"), "is_municipal")
+    is_municipal = contains_any("holder_name", markers.select("marker"))
+    return businesses.withColumn("is_municipal", is_municipal)
 
 
 @dataclass(frozen=True)

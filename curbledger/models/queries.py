@@ -33,8 +33,11 @@ def compensation_zones(spark: SparkSession, data_dir: str, policy: Policy = Poli
 
 
 def compensation_anomalies(
-    spark: SparkSession, data_dir: str, policy: Policy = Policy()
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = Policy(),
+    least_peers: int = anomalies.LEAST_PEERS,
 ) -> DataFrame:
     """Scores for how unusual each business's area, location and compensation are."""
     impact = load_impact(spark, data_dir, policy.year)
-    return anomalies.score_businesses(compensated_businesses(impact, policy))
+    return anomalies.score_businesses(compensated_businesses(impact, policy), least_peers)

@@ -17,7 +17,8 @@ STRETCH = ("main_street_id", "start_cross_street_id", "end_cross_street_id")
 def _road_arcs(segments: DataFrame) -> DataFrame:
     """Both directions of each street's shortest segment between two junctions.
 
-    A junction is placed amid the midpoints of its segments, or at the origin if they have none.
+    A junction is placed amid the midpoints of its segments. Those without any are put at the
+    origin, where the search keeps them in blocks by street.
     """
     directions = "stack(2, from_junction, to_junction, to_junction, from_junction) AS (node, next)"
     arcs = materialize(
@@ -34,7 +35,7 @@ def _road_arcs(segments: DataFrame) -> DataFrame:
     places = arcs.groupBy("node").agg(
         F.expr("coalesce(avg(mid_x), 0) AS x"), F.expr("coalesce(avg(mid_y), 0) AS y")
     )
-    return lookup(arcs, places, ["node"])
+    return lookup(arcs.drop("mid_x", "mid_y"), places, ["node"])
 
 
 def _closed_stretches(notices: DataFrame) -> DataFrame:

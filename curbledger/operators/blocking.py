@@ -4,9 +4,8 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from curbledger.operators.joins import heavy_keys
+from curbledger.operators.joins import heavy_keys, lookup
 from curbledger.storage.scratch import materialize
 
 Span = tuple[str, str]
@@ -76,18 +75,18 @@ class CrowdedKeys:
     def of(cls, table: DataFrame, key: Sequence[str], above: int = CROWDED_ABOVE) -> "CrowdedKeys":
         """Count the table's rows per key now."""
         found = heavy_keys(table, key, above)
-        return cls(list(key), above, None if found.isEmpty() else F.broadcast(materialize(found)))
+        return cls(list(key), above, None if found.isEmpty() else materialize(found))
 
     def __bool__(self) -> bool:
         return self.found is not None
 
     def among(self, side: DataFrame) -> DataFrame:
         """The rows with a crowded key."""
-        return side.join(self.found, self.key, "left_semi") if self else side.where("false")
+        return lookup(side, self.found, self.key, "left_semi") if self else side.where("false")
 
     def others(self, side: DataFrame) -> DataFrame:
         """The rows with any other key."""
-        return side.join(self.found, self.key, "left_anti") if self else side
+        return lookup(side, self.found, self.key, "left_anti") if self else side
 
     def with_blocks(self, side: DataFrame, blocks: str) -> DataFrame:
         """Give one side of the join a ``_block`` to join on beside the key.
@@ -97,6 +96,6 @@ class CrowdedKeys:
         """
         if not self:
             return side.selectExpr("*", "0L AS _block")
-        return side.join(self.found, self.key, "left").selectExpr(
+        return lookup(side, self.found, self.key).selectExpr(
             "* EXCEPT (_key_rows)", f"explode(IF(_key_rows IS NULL, array(0L), {blocks})) AS _block"
         )

@@ -1,38 +1,37 @@
-"""Testing text against a table of substrings without a nested-loop join."""
+"""Testing text against a short list of substrings, such as the markers of the city's own names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbledger.operators.joins import flag_presence, lookup
-
-MAX_INLINED_NEEDLES = 64
-
-
-def flag_containing(
-    rows: DataFrame,
-    text: str,
-    needles: DataFrame,
-    name: str,
-    max_inlined: int = MAX_INLINED_NEEDLES,
-) -> DataFrame:
-    """Add the boolean column ``name``: whether column ``text`` contains any of the needles.
-
-    ``needles`` has one string column. A short list becomes part of the expression. A longer one
-    is joined to the substrings of each distinct text that have the length of some needle.
-    """
-    needles = needles.toDF("_needle").where("_needle IS NOT NULL")
-    few = [needle for (needle,) in needles.take(max_inlined + 1)]
-    if len(few) <= max_inlined:
-        found = [F.contains(text, F.lit(needle)) for needle in few]
-        return rows.withColumn(name, F.array_max(F.array(F.lit(False), *found)))
-
-    lengths = needles.agg(F.collect_set(F.length("_needle"))).first()[0]
-    pieces = (
-        rows.select(text)
-        .distinct()
-        .withColumn("_length", F.explode(F.lit(lengths)))
-        .where(f"_length <= length({text})")
-        .selectExpr("*", f"explode(sequence(1, length({text}) - _length + 1)) AS _start")
-        .selectExpr(text, f"substring({text}, _start, _length) AS _needle")
+# The list is a setting that people keep by hand, and becomes part of an expression.
+MOST_NEEDLES = 1000
+
+
+def _listed(needles: DataFrame) -> list[str]:
+    found = [needle for (needle,) in needles.dropna().take(MOST_NEEDLES + 1)]
+    if len(found) > MOST_NEEDLES:
+        raise ValueError(f"more than {MOST_NEEDLES} values of {needles.columns[0]} to look for")
+    return found
+
+
+def contains_any(text: str, needles: DataFrame) -> Column:
+    """Whether column ``text`` contains a value of the one column of ``needles``; never null."""
+    found = [F.contains(text, F.lit(needle)) for needle in _listed(needles)]
+    return F.array_max(F.array(F.lit(False), *found))
+
+
+def _within_one_edit(needle: str) -> str:
+    """A regular expression for the needle with one code point inserted, deleted or replaced."""
+    points = [rf"\x{{{ord(point):x}}}" for point in needle]
+    variants = (
+        "".join([*points[:place], ".?", *points[place + skipped :]])
+        for place in range(len(points))
+        for skipped in (0, 1)
     )
-    return flag_presence(rows, lookup(pieces, needles, ["_needle"], "left_semi"), [text], name)
+    return f"(?s){'|'.join(variants)}"
+
+
+def nearly_contains_any(text: str, needles: DataFrame) -> Column:
+    """Whether some part of column ``text`` is at most one edit away from a needle; never null."""
+    found = [F.col(text).rlike(_within_one_edit(needle)) for needle in _listed(needles)]
+    return F.array_max(F.array(F.lit(False), *found))

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbledger.session import shuffle_partitions
 from curbledger.storage.scratch import materialize
 
-# Only this many of the heaviest keys get special treatment, which bounds their broadcast. Any
-# other key holds under 1/50,000 of the rows, and joins exactly like an ordinary one.
+# Only this many of the heaviest keys are salted, which bounds their broadcast. Any other key
+# holds under 1/50,000 of the rows, and joins exactly like an ordinary one.
 MAX_HEAVY_KEYS = 50_000
 
 ROWS_PER_LANE = 2_000
@@ -39,12 +40,8 @@ def flag_presence(rows: DataFrame, other: DataFrame, on: Sequence[str], name: st
 
 
 def heavy_keys(rows: DataFrame, key: Sequence[str], above: int) -> DataFrame:
-    """The keys with more than ``above`` rows, with that count as ``_key_rows``.
-
-    There are never more than ``MAX_HEAVY_KEYS``, so the result is safe to broadcast.
-    """
-    counts = rows.groupBy(*key).agg(F.expr("count(*) AS _key_rows")).where(f"_key_rows > {above}")
-    return counts.orderBy(F.desc("_key_rows"), *key).limit(MAX_HEAVY_KEYS)
+    """All keys with more than ``above`` rows, with that count as ``_key_rows``."""
+    return rows.groupBy(*key).agg(F.expr("count(*) AS _key_rows")).where(f"_key_rows > {above}")
 
 
 def into_lanes(
@@ -60,10 +57,11 @@ def into_lanes(
     ``spread_by`` so that a retried task deals alike. Its partners are copied into every lane.
     They may be a stream; the rows are then counted once, not for every batch.
     """
-    heavy = heavy_keys(rows, on, rows_per_lane)
+    counts = heavy_keys(rows, on, rows_per_lane)
+    heavy = counts.orderBy(F.desc("_key_rows"), *on).limit(MAX_HEAVY_KEYS)
     if partners.isStreaming:
         heavy = materialize(heavy)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     needed = f"ceil(coalesce(_key_rows, 1) / {rows_per_lane})"
     lanes = f"int(least({needed}, {LANES_PER_PARTITION * partitions}))"
 

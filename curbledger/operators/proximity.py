@@ -16,9 +16,6 @@ from curbledger.storage.scratch import materialize
 
 POINT = ("x_coord", "y_coord")
 
-# A radius that takes in any map, yet can be squared without overflow.
-EVERYWHERE = 1e150
-
 # Two distances that are equal in whole millimetres differ by less than this.
 TIE_MARGIN = 0.002
 
@@ -27,8 +24,7 @@ MAX_PIECES_PER_EDGE = 1024
 
 def distinct_shapes(lines: DataFrame, tie_break: Sequence[str], on: Sequence[str]) -> DataFrame:
     """Of lines that lie exactly on each other, only the one that would win the tie."""
-    shape = ["xxhash64(edges)", "edges[0].x1", "edges[0].y1"]
-    return materialize(first_per_key(lines, [*on, *shape], tie_break))
+    return materialize(first_per_key(lines, [*on, "edges"], tie_break))
 
 
 def measure_edges(pairs: DataFrame) -> DataFrame:

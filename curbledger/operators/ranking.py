@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbledger.storage.scratch import materialize
+from curbledger.storage.scratch import checkpoint
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 ROW_BITS = 33
@@ -33,7 +33,7 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     Each range partition numbers its own rows, and only the partition sizes are collected. The
     numbers are checkpointed first, so a lost executor cannot change them after the count.
     """
-    placed = materialize(
+    placed = checkpoint(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_place", F.monotonically_increasing_id())

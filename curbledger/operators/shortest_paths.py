@@ -17,9 +17,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbledger.operators.blocking import Grid
-from curbledger.operators.joins import heavy_keys, into_lanes, lookup
-from curbledger.operators.ranking import first_per_key
+from curbledger.functions.geometry import z_order
+from curbledger.operators.blocking import CrowdedKeys, Grid
+from curbledger.operators.joins import into_lanes, lookup
+from curbledger.operators.ranking import first_per_key, number_rows
 from curbledger.storage.scratch import materialize
 
 # Tasks receive the function below with its code, so executors need not have this package.
@@ -33,7 +34,7 @@ _REACHED = [*_SEARCH, "node", "length"]
 
 @dataclass(frozen=True)
 class Tiling:
-    """Blocks are square tiles plus a margin; one with too many arcs is split at random.
+    """Blocks are square tiles plus a margin; one with too many arcs is cut into districts.
 
     A search that stays within the margin takes one step. No choice here changes a result.
     """
@@ -48,10 +49,10 @@ def _search_block(starts: pd.DataFrame, arcs: pd.DataFrame) -> pd.DataFrame:
     leaving, queues, reached = defaultdict(list), defaultdict(list), []
     for *search, length, node in starts[[*_SEARCH, "length", "node"]].itertuples(index=False):
         heapq.heappush(queues[tuple(search)], (length, node))
-    if queues:
-        for node, *arc in arcs[["node", "next", "length", "label"]].itertuples(index=False):
-            leaving[node].append(arc)
-    has_all_its_arcs = set(arcs["node"][~arcs["is_split"]])
+    for node, *arc in arcs[["node", "next", "length", "label"]].itertuples(index=False):
+        leaving[node].append(arc)
+    degrees = zip(arcs["node"], arcs["degree"])
+    has_all_its_arcs = {node for node, degree in degrees if len(leaving[node]) == degree}
     for search, queue in queues.items():
         _, target, label, on_label, max_length = search
         settled = set()
@@ -70,20 +71,28 @@ def _search_block(starts: pd.DataFrame, arcs: pd.DataFrame) -> pd.DataFrame:
 
 
 def _in_blocks(arcs: DataFrame, tiling: Tiling) -> DataFrame:
-    """Each arc in every block that reaches its node; ``is_home`` is true in exactly one."""
+    """Each arc in every block that reaches its node; ``is_home`` is true in exactly one.
+
+    An overfull tile is cut along a space-filling curve. Arcs at one and the same place, such as
+    all those without geometry, stay together by label.
+    """
     grid = Grid(tiling.width)
     around = ((f"({axis} - {tiling.margin})", f"({axis} + {tiling.margin})") for axis in "xy")
-    copies = arcs.selectExpr("*", f"explode({grid.blocks_of_box(*around)}) AS tile")
-    overfull = F.broadcast(heavy_keys(copies, ["tile"], tiling.max_arcs))
-    parts = f"ceil(coalesce(_key_rows, 1) / {tiling.max_arcs})"
-    return materialize(
-        copies.join(overfull, "tile", "left").selectExpr(
-            "node", "next", "length", "label",
-            f"xxhash64(tile, pmod(hash(node, next), {parts})) AS block",
-            "_key_rows IS NOT NULL AS is_split",
-            f"array_contains({grid.blocks_of_point('x', 'y')}, tile) AS is_home",
-        )
+    degrees = arcs.groupBy("node").agg(F.expr("count(*) AS degree"))
+    copies = materialize(
+        lookup(arcs, degrees, ["node"])
+        .selectExpr("*", f"explode({grid.blocks_of_box(*around)}) AS block")
+        .selectExpr("*", f"array_contains({grid.blocks_of_point('x', 'y')}, block) AS is_home")
     )
+    overfull = CrowdedKeys.of(copies, ["block"], tiling.max_arcs)
+    if overfull:
+        curve = F.expr(z_order("x", "y", tiling.width / 2**16))
+        order = ["block", "curve", "label", "node", "next"]
+        along = number_rows(overfull.among(copies).withColumn("curve", curve), order)
+        district = F.expr(f"xxhash64(block, (position - 1) DIV {tiling.max_arcs})")
+        districts = along.withColumn("block", district).select(copies.columns)
+        copies = materialize(overfull.others(copies).unionByName(districts))
+    return copies.drop("x", "y")
 
 
 def shortest_lengths(arcs: DataFrame, searches: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
@@ -103,7 +112,8 @@ def shortest_lengths(arcs: DataFrame, searches: DataFrame, tiling: Tiling = Tili
     starts = at_home(searches.selectExpr("*", "source AS node", "0D AS length"))
     known, arrivals = starts.select(_REACHED), []
     while not arrivals or not starts.isEmpty():
-        sides = into_lanes(starts, arcs, ["block"], ["search_id"], STARTS_PER_TASK)
+        active = lookup(arcs, starts.select("block").distinct(), ["block"], "left_semi")
+        sides = into_lanes(starts, active, ["block"], ["search_id"], STARTS_PER_TASK)
         # Both sides descend from the arcs; renaming gives cogroup columns that it can tell apart.
         searching, roads = (side.toDF(*side.columns).groupBy("block", "_lane") for side in sides)
         reached = searching.cogroup(roads).applyInPandas(_search_block, known.schema)

@@ -1,53 +1,72 @@
-"""An exact join of texts that are at most two edits apart."""
+"""An exact join of texts that are a few edits apart.
 
-from pyspark.sql import DataFrame
-
-# A text of n characters has about n * n / 2 shortened forms, so longer ones are cut in thirds.
-LONGEST_SHORTENED = 48
+Of a text cut into one part more than there are edits, some part stays intact and moves only a
+little (Li et al., "Pass-Join", 2011), so texts meet in a bucket per part. Without that part they
+are still as close as before. A crowded bucket is therefore cut again on the rest of its texts,
+until it is small or next to nothing is left of them.
+"""
 
+from functools import reduce
 
-def _shortened(texts: DataFrame, longest: int) -> DataFrame:
-    """A key per form with up to two characters left out; close texts have one in common."""
-    form = "overlay(overlay(text PLACING '' FROM j FOR 1) PLACING '' FROM i FOR 1)"
-    return (
-        texts.selectExpr("text", "length(text) + 1 AS nowhere")
-        .where(f"nowhere <= {longest + 1}")
-        .selectExpr("*", "explode(sequence(1, nowhere)) AS i")
-        .selectExpr("*", "explode(sequence(least(i + 1, nowhere), nowhere)) AS j")
-        .selectExpr("text", f"xxhash64({form}) AS key")
-    )
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from curbledger.operators.blocking import CROWDED_ABOVE
+from curbledger.operators.joins import lookup, salted_join
+from curbledger.storage.scratch import materialize
 
-def _thirds(texts: DataFrame, slack: int) -> DataFrame:
-    """A key per third of a long text, give or take ``slack`` in its length and in the place.
 
-    Two edits leave one of three parts intact and move it by at most two characters.
-    """
-    start, end = "int(part * size DIV 3)", "int((part + 1) * size DIV 3)"
-    return (
-        texts.selectExpr(
-            "text", f"explode(sequence(length(text) - {slack}, length(text) + {slack})) AS size"
-        )
-        .where(f"size > {LONGEST_SHORTENED}")
-        .selectExpr("*", "explode(array(0, 1, 2)) AS part")
-        .selectExpr("*", f"explode(sequence({start} - {slack}, {start} + {slack})) AS place")
-        .where("place >= 0")
+def _cut(rows: DataFrame, edits: int) -> DataFrame:
+    """Each row in the bucket of every part that its ``rest`` may share with one of ``size``."""
+    start, end = (f"int({part} * size DIV {edits + 1})" for part in ("part", "(part + 1)"))
+    longer_by, edits_after = "length(rest) - size", f"({edits} - part)"
+    shifts = f"""IF(is_known, array(0), sequence(
+        greatest(-part, {longer_by} - {edits_after}), least(part, {longer_by} + {edits_after})))"""
+    return materialize(
+        rows.selectExpr("*", f"explode(sequence(0, {edits})) AS part")
+        .selectExpr("*", f"explode({shifts}) AS shift")
+        .selectExpr("*", f"{start} + shift AS place", f"{end} - {start} AS width")
+        .where("place >= 0 AND place + width <= length(rest)")
         .selectExpr(
-            "text", f"xxhash64(size, part, substring(text, place + 1, {end} - {start})) AS key"
+            "text", "is_known", "width > 0 AS has_shrunk",
+            "xxhash64(bucket, size, part, substring(rest, place + 1, width)) AS bucket",
+            "concat(left(rest, place), substring(rest, place + width + 1)) AS rest",
+            "size - width AS size",
         )
+        .distinct()
+    )
+
+
+def candidate_pairs(
+    wanted: DataFrame, known: DataFrame, edits: int, crowded_above: int = CROWDED_ABOVE
+) -> DataFrame:
+    """Pairs ``(wanted, known)``, some of them repeated, that include all within so many edits."""
+    sizes = f"sequence(greatest(length(text) - {edits}, 0), length(text) + {edits})"
+    rows = (
+        wanted.toDF("text").selectExpr("text", "false AS is_known", f"explode({sizes}) AS size")
+        .union(known.toDF("text").selectExpr("text", "true", "length(text)"))
+        .selectExpr("*", "0L AS bucket", "text AS rest")
     )
+    fewer_side = F.expr("least(count_if(is_known), count_if(NOT is_known)) AS partners")
+    is_crowded, found = f"has_shrunk AND partners > {crowded_above}", []
+    while not found or not rows.isEmpty():
+        members = _cut(rows, edits)
+        buckets = members.groupBy("bucket").agg(fewer_side).where("partners > 0")
+        members = materialize(lookup(members, buckets, ["bucket"], "inner"))
+        rows, settled = members.where(is_crowded), members.where(f"NOT ({is_crowded})")
+        asking = settled.where("NOT is_known").selectExpr("bucket", "text AS wanted")
+        offered = settled.where("is_known").selectExpr("bucket", "text AS known")
+        found.append(salted_join(asking, offered, ["bucket"], spread_by=["wanted"]))
+    return reduce(DataFrame.union, found).select("wanted", "known")
 
 
-def within_two_edits(wanted: DataFrame, known: DataFrame) -> DataFrame:
+def within_edits(
+    wanted: DataFrame, known: DataFrame, edits: int, crowded_above: int = CROWDED_ABOVE
+) -> DataFrame:
     """All pairs ``(wanted, known, edit_distance)`` from two frames with one string column each."""
-    wanted, known = wanted.toDF("text"), known.toDF("text")
-    probes = _shortened(wanted, LONGEST_SHORTENED + 2).union(_thirds(wanted, slack=2))
-    index = _shortened(known, LONGEST_SHORTENED).union(_thirds(known, slack=0))
-    # Spark's size estimate overlooks the growth by explode and could choose to broadcast.
     return (
-        probes.toDF("wanted", "key")
-        .join(index.toDF("known", "key").hint("merge"), "key")
-        .selectExpr("wanted", "known", "levenshtein(wanted, known, 2) AS edit_distance")
+        candidate_pairs(wanted, known, edits, crowded_above)
+        .selectExpr("*", f"levenshtein(wanted, known, {edits}) AS edit_distance")
         .where("edit_distance >= 0")
         .distinct()
     )

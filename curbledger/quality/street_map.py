@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from curbledger.functions.names import PLACEHOLDER
 from curbledger.operators.blocking import CrowdedKeys
 from curbledger.operators.joins import salted_join
-from curbledger.operators.ranking import first_per_key, number_rows
-from curbledger.operators.similarity import within_two_edits
+from curbledger.operators.ranking import number_rows
+from curbledger.operators.similarity import within_edits
 from curbledger.quality.gates import HAS_GEOMETRY
 from curbledger.silver.candidates import HOUSE_GRID
 from curbledger.silver.segments import with_paths
@@ -107,12 +107,13 @@ def suggest_streets(closure_streets: DataFrame, segments: DataFrame) -> DataFram
         .agg(F.expr("count(DISTINCT closure_id) AS closures"))
         .join(known, "street_signature", "left_anti")
     )
-    by_distance = (
-        within_two_edits(unmatched.select("street_signature"), known)
+    wanted = unmatched.selectExpr("street_signature AS wanted")
+    one_edit = materialize(within_edits(wanted, known, 1))
+    closest = (
+        one_edit.union(within_edits(wanted.join(one_edit, "wanted", "left_anti"), known, 2))
         .groupBy(F.expr("wanted AS street_signature"), "edit_distance")
         .agg(F.expr("min(known) AS suggestion"), F.expr("count(*) AS ties"))
     )
-    closest = first_per_key(by_distance, ["street_signature"], ["edit_distance"])
     return unmatched.join(closest, "street_signature", "left").selectExpr(
         "street_signature", "closures", "suggestion", "edit_distance",
         "coalesce(ties, 0) AS tied_suggestions",

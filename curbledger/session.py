@@ -1,11 +1,14 @@
 """Creating a Spark session, and submitting independent jobs to one side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Results do not depend on these settings; they only make runs faster or tidier.
 RECOMMENDED_SETTINGS = {
@@ -13,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     # Lookups leave hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows in memory are far larger than in Parquet, which matters when Spark weighs a broadcast.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # Spark removes a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run has hundreds of stages; these let them be planned sooner and share compiled code.
@@ -38,6 +43,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle, which is sized to the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run functions that start independent Spark jobs at once and return their results in order.
 
@@ -47,3 +57,10 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows of a report as a DataFrame that needs no Python worker to be read."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, columns))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from curbledger.functions import parsing
-from curbledger.functions.json_text import as_written, member_columns
+from curbledger.functions.json_text import member_columns, unpin_member, unpin_value
 from curbledger.functions.names import street_signature
 from curbledger.operators.joins import lookup
 from curbledger.operators.ranking import first_per_key
@@ -26,7 +26,7 @@ RECORD_COLUMNS = (
     "business_id", "feature_index", *ATTRIBUTE_COLUMNS, "business_display_name", "geometry_json",
 )
 
-# What matching and settlement need. A checkpoint cannot prune columns, so they select these first.
+# What matching and settlement need, and so all that is worth materializing for them.
 SETTLEMENT_COLUMNS = (
     "business_id", "business_k_rechov", "business_usage", "street_name_raw", "street_signature",
     "house_number", "house_number_int", "holder_name", "holder_identifier",
@@ -39,13 +39,10 @@ VERSION_ORDER = ("date_import_ts", "object_id", "feature_index")
 
 def type_features(landed: DataFrame) -> DataFrame:
     """Add the typed attributes to landed register features; no row is dropped."""
-
-    def text(member: str) -> str:
-        return as_written("attributes_json", member)
-
+    text, members = unpin_member, member_columns("attributes_json", REGISTER_MEMBERS, pinned=True)
     # A generator starts a new method in the generated code. Typing everything after the second
     # one would make a method so long that the JVM never compiles it.
-    texts = landed.selectExpr("*", member_columns("attributes_json", REGISTER_MEMBERS)).selectExpr(
+    texts = landed.selectExpr("*", members).selectExpr(
         *landed.columns,
         f"{text('id_esek')} AS business_id",
         f"{text('OBJECTID')} AS object_id",
@@ -54,11 +51,13 @@ def type_features(landed: DataFrame) -> DataFrame:
         f"{text('ms_bayit')} AS house_number",
         f"{text('shem_machzik_rashi')} AS holder_name",
         f"{text('ms_mezahe_machzik_rashi')} AS holder_identifier",
-        f"{parsing.integer('_k_rechov')} AS business_k_rechov",
-        f"{parsing.integer('_sw_taun_rishui', 'INT')} AS requires_license",
-        f"{parsing.integer('_tr_hakama')} AS _founded",
+        f"{parsing.integer(unpin_value('_k_rechov'))} AS business_k_rechov",
+        f"{parsing.integer(unpin_value('_sw_taun_rishui'), 'INT')} AS requires_license",
+        f"{parsing.integer(unpin_value('_tr_hakama'))} AS _founded",
         f"{parsing.without_unit(text('shetach'))} AS _area",
-        "_date_import", "_x_coord", "_y_coord",
+        f"{unpin_value('_x_coord')} AS _x_coord",
+        f"{unpin_value('_y_coord')} AS _y_coord",
+        "_date_import",
     )
     return texts.selectExpr("*", member_columns("geometry_json", ["x", "y"])).selectExpr(
         "* EXCEPT (_founded, _area, _date_import, _x_coord, _y_coord, _x, _y)",

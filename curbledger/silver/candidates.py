@@ -14,15 +14,9 @@ from pyspark.sql import DataFrame
 from curbledger.functions.geometry import distance_to_edges
 from curbledger.functions.names import id_key, name_key
 from curbledger.operators.blocking import CrowdedKeys, Grid
+from curbledger.operators.box_tree import nearest_anywhere
 from curbledger.operators.joins import lookup, salted_join
-from curbledger.operators.proximity import (
-    EVERYWHERE,
-    POINT,
-    distinct_shapes,
-    measure_edges,
-    nearest_line,
-    within_distance,
-)
+from curbledger.operators.proximity import POINT, distinct_shapes, measure_edges, within_distance
 from curbledger.operators.ranking import first_per_key
 from curbledger.rules import MatchThresholds
 from curbledger.silver.street_map import StreetMap, by_street
@@ -30,9 +24,6 @@ from curbledger.storage.scratch import materialize
 
 HOUSE_GRID = Grid(finest_width=32)
 
-# A house number counts at any distance; these are the radii at which it is looked for in turn.
-HOUSE_SEARCH_RADII_M = (1e3, 5e3, 25e3, 125e3, 625e3, EVERYWHERE)
-
 # What decides between segments that are equally near.
 SEGMENT_ORDER = ("segment_id", "segment_feature_index")
 
@@ -92,7 +83,7 @@ def _house_candidates(
         rivals = common_houses.among(holders).selectExpr("*", f"{length_class} AS length_class")
         kind = [*_HOUSE, "length_class"]
         firsts = lookup(addresses, first_per_key(rivals, kind, SEGMENT_ORDER), _HOUSE, "inner")
-        nearest = nearest_line(firsts, rivals, HOUSE_SEARCH_RADII_M, SEGMENT_ORDER, on=kind)
+        nearest = nearest_anywhere(firsts, rivals, SEGMENT_ORDER, on=kind)
         found += [measure_edges(firsts), lookup(addresses, nearest, [*_HOUSE, *POINT], "inner")]
     return found
 

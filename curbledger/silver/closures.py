@@ -9,6 +9,7 @@ from curbledger.functions.names import street_signature
 from curbledger.functions.parsing import MINUTE_TIME, integer, seconds_between, wall_clock_time
 from curbledger.operators.columns import compute_once
 from curbledger.operators.ranking import first_per_key
+from curbledger.session import shuffle_partitions
 
 DURATION = seconds_between("closure_start_ts", "closure_end_ts")
 
@@ -69,15 +70,21 @@ def named_streets(notices: DataFrame) -> DataFrame:
 def expand_notices(notices: DataFrame, year: int | None = None) -> DataFrame:
     """One row per typed notice, named street and day. Works on streams too.
 
-    With a ``year``, each range is cut to it first, so other years' days are never generated.
+    With a ``year``, other years' days are never generated. Without one, the notices' years are
+    dealt out first, so that a notice that ends in 9999 is not left to a single task.
     """
-    first, last = "first_day", "last_day"
-    if year is not None:
-        first, last = f"greatest({first}, {new_year(year)})", f"least({last}, {year_end(year)})"
-    return (
-        named_streets(notices.where(f"{first} <= {last}"))
-        .selectExpr("*", f"explode(sequence(0, datediff({last}, {first}))) AS _offset")
-        .selectExpr("* EXCEPT (_offset)", f"date_add({first}, _offset) AS affected_date")
+    if year is None:
+        years = "explode(sequence(year(first_day), year(last_day))) AS _year"
+        dealt = named_streets(notices).selectExpr("*", years)
+        yearly = dealt.repartition(shuffle_partitions(notices.sparkSession))
+    else:
+        touches_year = f"first_day <= {year_end(year)} AND last_day >= {new_year(year)}"
+        yearly = named_streets(notices.where(touches_year)).selectExpr("*", f"{year} AS _year")
+    first = "greatest(first_day, make_date(_year, 1, 1))"
+    last = "least(last_day, make_date(_year, 12, 31))"
+    days = yearly.selectExpr("*", f"explode(sequence(0, datediff({last}, {first}))) AS _offset")
+    return days.selectExpr(
+        "* EXCEPT (_year, _offset)", f"date_add({first}, _offset) AS affected_date"
     )
 
 

@@ -46,10 +46,10 @@ def score_candidates(
     )
 
 
-def assign_segments(
-    records: DataFrame, street_map: StreetMap, thresholds: MatchThresholds = MatchThresholds()
+def best_candidates(
+    records: DataFrame, street_map: StreetMap, thresholds: MatchThresholds
 ) -> DataFrame:
-    """Add each business's best segment and how it was found. Both inputs are read repeatedly.
+    """The best measured pair, with its ``tier``, of each business that has a good enough one.
 
     A house match wins at any distance; otherwise the nearest segment within reach does.
     """
@@ -57,17 +57,20 @@ def assign_segments(
         "*", f"{match_tier(thresholds)} AS tier"
     )
     order = ["tier", f"{millimetres('distance_m')} NULLS LAST", *SEGMENT_ORDER, "distance_m"]
-    best = (
-        first_per_key(candidates, ["business_id"], order)
-        .where(f"tier < {NO_MATCH_TIER}")
-        .selectExpr(
-            "business_id",
-            "tier",
-            "segment_id AS assigned_segment_id",
-            "k_rechov AS assigned_segment_k_rechov",
-            "street_signature AS assigned_segment_street_signature",
-            "distance_m AS segment_distance_m",
-        )
+    return first_per_key(candidates, ["business_id"], order).where(f"tier < {NO_MATCH_TIER}")
+
+
+def assign_segments(
+    records: DataFrame, street_map: StreetMap, thresholds: MatchThresholds = MatchThresholds()
+) -> DataFrame:
+    """Add each business's best segment and how it was found. Both inputs are read repeatedly."""
+    best = best_candidates(records, street_map, thresholds).selectExpr(
+        "business_id",
+        "tier",
+        "segment_id AS assigned_segment_id",
+        "k_rechov AS assigned_segment_k_rechov",
+        "street_signature AS assigned_segment_street_signature",
+        "distance_m AS segment_distance_m",
     )
     method = """CASE
         WHEN tier <= 1 THEN 'HOUSE_RANGE'

@@ -5,12 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbledger.functions.json_text import as_written, member_columns
+from curbledger.functions.json_text import member_columns, unpin_member
 from curbledger.functions.names import street_signature
 from curbledger.quality.gates import require_rows
 from curbledger.rules import MatchThresholds
 from curbledger.session import concurrently
-from curbledger.silver import businesses, closures, matching, rejects, segments
+from curbledger.silver import businesses, closures, geocoding, matching, rejects, segments
 from curbledger.silver.loading import load_register, load_register_and_map, load_segments
 from curbledger.silver.street_map import map_rows
 from curbledger.sources.tables import read_table
@@ -20,12 +20,12 @@ from curbledger.storage.scratch import materialize, scratch_path
 def street_name_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every street name in the three sources, with its signature and its number of uses."""
     register = read_table(spark, data_dir, "business_features").selectExpr(
-        "attributes_json", member_columns("attributes_json", ["shem_rechov"])
+        member_columns("attributes_json", ["shem_rechov"], pinned=True)
     )
     sources = [
         (read_table(spark, data_dir, "street_closures"), "me_shem_rechov, ad_shem_rechov"),
         (read_table(spark, data_dir, "street_segments"), "t_shem_rechov, t_rechov"),
-        (register, as_written("attributes_json", "shem_rechov")),
+        (register, unpin_member("shem_rechov")),
     ]
     names = (rows.selectExpr(f"explode(array({fields})) AS name") for rows, fields in sources)
     return (
@@ -48,7 +48,8 @@ def closure_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_closures_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per closure, affected day and named street. Fails if there is none."""
     notices = closures.type_notices(read_table(spark, data_dir, "street_closures"))
-    return closures.preferred_days(require_rows(closures.expand_notices(notices), "closure days"))
+    require_rows(closures.named_streets(notices), "closure days")
+    return closures.preferred_days(closures.expand_notices(notices))
 
 
 def segment_path_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +97,13 @@ def silver_businesses(
     return placed.select(*matching.BUSINESS_COLUMNS)
 
 
+def business_address_geocoding(
+    spark: SparkSession, data_dir: str, thresholds: MatchThresholds = MatchThresholds()
+) -> DataFrame:
+    """Each business placed along its segment by house number, to fill or check its coordinates."""
+    return geocoding.geocode(*load_register_and_map(spark, data_dir), thresholds)
+
+
 def silver_rejected_rows(
     spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
 ) -> DataFrame:

@@ -42,6 +42,6 @@ class StreetMap:
     @classmethod
     def of(cls, segments: DataFrame, crowded_above: int = CROWDED_ABOVE) -> "StreetMap":
         """Build the map from cleaned segments, without later copies: they never win a tie."""
-        content = [*_MAP_COLUMNS, "xxhash64(edges)"]
+        content = [*_MAP_COLUMNS, "edges"]
         rows = materialize(first_per_key(map_rows(segments), content, ["segment_feature_index"]))
         return cls(rows, CrowdedKeys.of(by_street(rows), ["street_key"], crowded_above))

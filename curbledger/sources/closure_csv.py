@@ -11,24 +11,28 @@ CSV_SCHEMA = text_columns(*CLOSURE_FIELDS)
 CSV_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 
 # A record runs to the next line break outside quotes. An empty line or a byte-order mark is none.
+# The group holds the wanted fields, so the parser never sees the others, however many they are.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-
-
-def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the CSV files at a path, with the file as ``bronze_source_url``."""
-    files = spark.read.options(**CSV_DIALECT).csv(path, CSV_SCHEMA, header=True, multiLine=True)
-    return files.selectExpr("*", "_metadata.file_path AS bronze_source_url")
+_WANTED = rf"{_FIELD}(?:,{_FIELD}){{0,{len(CLOSURE_FIELDS) - 1}}}+"
+RECORD = rf"(?!\A\uFEFF|\r?\n|\z)({_WANTED})(?:,{_FIELD})*+"
 
 
 def read_csv_deliveries(files: DataFrame) -> DataFrame:
-    """The same for CSV files that are staged in a table, one whole file per row."""
+    """One row per record of CSV files that are staged in a table, one whole file per row."""
     records = files.selectExpr(
         "source_url AS bronze_source_url",
-        f"posexplode(regexp_extract_all(csv_text, r'{RECORD}', 0)) AS (record_no, record)",
+        f"posexplode(regexp_extract_all(csv_text, r'{RECORD}', 1)) AS (record_no, record)",
     )
     return (
         records.where("record_no > 0")
         .withColumn("fields", F.from_csv("record", CSV_SCHEMA, CSV_DIALECT))
         .select("fields.*", "bronze_source_url")
     )
+
+
+def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The same for the CSV files at a path, with the file as ``bronze_source_url``."""
+    files = spark.read.text(path, wholetext=True)
+    return read_csv_deliveries(
+        files.selectExpr("value AS csv_text", "_metadata.file_path AS source_url")
+    )

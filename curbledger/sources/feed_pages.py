@@ -65,12 +65,12 @@ def open_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
-def summarise_fetches(fetches: DataFrame, feed: str) -> DataFrame:
-    """One narrow, materialized row per fetch, so that no payload is shuffled to choose one."""
+def summarise_fetches(fetches: DataFrame, feed: str, *further_columns: str) -> DataFrame:
+    """One materialized row per fetch, without its payload, so that none is parsed twice."""
     return materialize(
         open_fetches(fetches).select(
             F.lit(feed).alias("feed"), "fetch_id", "page_number", "result_offset",
-            "status", "feature_count", "exceeded_transfer_limit",
+            "status", "feature_count", "exceeded_transfer_limit", *further_columns,
         )
     )
 
@@ -112,23 +112,23 @@ def report_failures(summary: DataFrame, feed: str) -> None:
         log.warning("%s feed: %d failed and %d unreadable fetches", feed, failed, unreadable)
 
 
-def used_features(fetches: DataFrame, feed: str) -> DataFrame:
+def used_features(fetches: DataFrame, feed: str, may_be_empty: bool = False) -> DataFrame:
     """One row per pinned ``feature`` of each page's latest good fetch, numbered across the feed.
 
     A page's first ``feature_index`` is a running total over pages, so features are never sorted.
-    Fails if the feed has delivered no feature.
+    Fails if the feed has delivered no feature, unless it ``may_be_empty``.
     """
-    summary = summarise_fetches(fetches, feed)
+    summary = summarise_fetches(fetches, feed, "features", "source_url")
     report_failures(summary, feed)
+    if not may_be_empty:
+        require_rows(summary.where("feature_count > 0"), f"the {feed} feed")
     starts = running_total(
         _used_pages(summary).where("feature_count > 0"), "feature_count", "features_so_far",
         group=["feed"], chunk=PAGE_CHUNK, order="page_number",
     ).selectExpr("fetch_id", "features_so_far - feature_count AS first_index")
-    starts = require_rows(materialize(starts), f"the {feed} feed")
     return (
-        open_fetches(lookup(fetches, starts, ["fetch_id"], "inner"))
-        .selectExpr("*", "posexplode_outer(features) AS (page_position, feature)")
-        .where("page_position IS NOT NULL")
+        lookup(summary, starts, ["fetch_id"], "inner")
+        .selectExpr("*", "posexplode(features) AS (page_position, feature)")
         .selectExpr(
             "first_index + page_position AS feature_index", "page_number", "result_offset",
             "feature", "source_url AS bronze_source_url",

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbledger.storage.files import size_in_bytes
-
 # The columns of a closure notice, in the order of the delivered CSV files.
 CLOSURE_FIELDS = (
     "id", "id_rechov", "me_k_rechov", "ad_k_rechov", "me_shem_rechov", "ad_shem_rechov",
@@ -42,41 +40,19 @@ SCHEMAS = {
     "municipal_markers": "marker STRING",
 }
 
-# Compressed bytes whose parsing is worth a task, and the usual size of a Parquet row group.
-SMALLEST_TASK_BYTES = 300 * 1024
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-
-
-def _spread_if_small(rows: DataFrame, path: str, files: int) -> DataFrame:
-    """Deal a table of one or two row groups, which cannot be split, out over the cores.
-
-    Parsing costs far more than that shuffle. Any larger table is scanned in place.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if files >= cores:
-        return rows
-    size = size_in_bytes(rows.sparkSession, path)
-    tasks = min(cores, size // SMALLEST_TASK_BYTES)
-    return rows.repartition(tasks) if files < tasks and size < 2 * ROW_GROUP_BYTES else rows
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _spread_if_small(table, path, len(table.inputFiles()))
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read an input table as a stream of the files that appear in it."""
-    path = f"{data_dir}/{name}.parquet"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a pattern; a plain path would have to be a folder.
-    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-    files_so_far = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
-    return _spread_if_small(stream, path, len(files_so_far))
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def loaded_before(cutoff: str) -> Column:

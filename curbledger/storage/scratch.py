@@ -35,12 +35,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and checkpoint them, for a result that several later steps read."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def store(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them as Parquet in the shared folder, in no particular order.
 
     Unlike a checkpoint, the result is compressed, has a real size to plan joins by, and gives
@@ -52,6 +46,15 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+store = materialize
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them in the shared folder with their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each job's shuffle files when it ends, not at the next garbage collection.

@@ -11,13 +11,18 @@ import pyarrow.compute as pc
 from curbledger import plain_sql
 
 
-def expected_rows(name: str, data_dir: str) -> pa.Table:
-    """The result of a plain SQL statement over a folder of input tables."""
+def sql_rows(statement: str, data_dir: str) -> pa.Table:
+    """The result of a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
-        return connection.sql(plain_sql.statement(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
+
+
+def expected_rows(name: str, data_dir: str) -> pa.Table:
+    """The result of the plain SQL statement of that name."""
+    return sql_rows(plain_sql.statement(name), data_dir)
 
 
 def _comparable(table: pa.Table, parse_json: bool) -> pa.Table:

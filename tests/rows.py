@@ -16,6 +16,7 @@ from curbledger.sources.tables import CLOSURE_FIELDS, SCHEMAS
 OAK, FIG, PALM = "אלון", "תאנה", "דקל"
 INELIGIBLE_USAGE = "shelter"
 MUNICIPAL_MARKER = "City of"
+PLANTED_FAULT = "this write fails on purpose"
 
 LOAD_STAMP = {"bronze_source_url": "test", "bronze_ingested_at_utc": datetime(2023, 1, 1)}
 FETCH_STAMP = {"source_url": "test", "fetched_at_utc": datetime(2023, 1, 1)}
@@ -102,6 +103,11 @@ def write_city(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+def failing_at_the_end(rows: DataFrame) -> DataFrame:
+    """The rows, followed by tasks that raise ``PLANTED_FAULT`` instead of giving them again."""
+    return rows.union(rows.where(f"isnull(raise_error('{PLANTED_FAULT} ' || {rows.columns[0]}))"))
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column or expression, or the sorted tuples of several."""
     chosen = rows.selectExpr(*columns).toDF(*(f"c{index}" for index in range(len(columns))))

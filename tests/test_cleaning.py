@@ -4,13 +4,15 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbledger.reports.queries import match_threshold_sensitivity
 from curbledger.rules import MatchThresholds
 from curbledger.silver import queries
 from curbledger.silver.businesses import business_records, type_features
 from curbledger.silver.candidates import viable_candidates
-from curbledger.silver.closures import closure_days
+from curbledger.silver.closures import closure_days, expand_notices, type_notices
+from curbledger.silver.geocoding import geocode
 from curbledger.silver.loading import load_register_and_map
 from curbledger.silver.matching import assign_segments
 from curbledger.silver.segments import clean_segments
@@ -54,6 +56,13 @@ def test_notices_expand_to_their_days_whichever_ends_they_have(spark):
     assert values(closure_days(notices), "closure_id") == [1, 1, 2, 3]
 
 
+def test_a_notice_that_ends_in_9999_is_expanded_whole_and_by_several_tasks(spark):
+    notices = type_notices(frame(spark, "street_closures", [closure(1, end="31/12/9999 8:00")]))
+    per_task = values(expand_notices(notices).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == (date.max - date(2023, 2, 28)).days
+    assert max(per_task) < 0.3 * sum(per_task)
+
+
 def test_a_street_named_twice_keeps_the_from_role_of_the_longest_notice(spark):
     notices = frame(spark, "street_closures", [
         closure(1, end="01/03/2023 9:00", ad_shem_rechov=f"הרב {OAK}", t_sug="short"),
@@ -75,6 +84,20 @@ def test_areas_and_house_numbers_are_cleaned(spark):
     ]
 
 
+def test_only_top_level_members_are_read_and_numbers_stay_as_written(spark):
+    expected = {
+        '{"old": {"shetach": 500}, "shetach": 12.5, "id_esek": 1.50}': ("1.50", 12.5, None),
+        '{"prev": {"id_esek": 7}, "id_esek": "A.4", "k_rechov": 12.0}': ("A.4", 0, None),
+        '{"id_esek": -0, "k_rechov": -0}': ("-0", 0, 0),
+        '{"id_esek": 1e3, "shetach": 1e3}': ("1e3", 13, None),
+        '{"id_esek": {"n": 1.50}}': ('{"n":1.50}', 0, None),
+    }
+    features = [business(1) | {"attributes_json": text} for text in expected]
+    typed = type_features(frame(spark, "business_features", features)).collect()
+    found = {r.attributes_json: (r.business_id, r.shetach, r.business_k_rechov) for r in typed}
+    assert found == expected
+
+
 def test_unreadable_attributes_give_nulls(spark):
     # Corrupted on purpose.
     texts = ['{"id_esek": 1', '{"id_esek": 1} x', "{'id_esek': 1}", '{"ID_ESEK": 1}', "null", ""]
@@ -130,6 +153,23 @@ def test_the_reported_distance_is_to_the_nearest_of_almost_equally_near_edges(sp
     assert values(placed, "segment_distance_m") == [10.0]
 
 
+def test_addresses_lie_along_the_line_on_the_side_of_their_parity(spark):
+    two_paths = "[[[0, 0], [30, 0], [30, 20]], [[900, 0], [950, 0]]]"
+    street_map = map_of(spark, [
+        segment("gap", paths_json=two_paths, left_from=1, left_to=11, right_from=2, right_to=6),
+        segment("one house", [(0, 50), (10, 50)], left_from=20, left_to=20),
+        segment("a point", [(5, 5), (5, 5)], left_from=30, left_to=39),
+    ])
+    numbers = [business(n, (0, 0), ms_bayit=n) for n in (4, 5, 8, 11, 30, 99)]
+    records = records_of(spark, *numbers, business(20, None, ms_bayit=20))
+    placed = geocode(records, street_map, MatchThresholds())
+    assert values(placed, "int(business_id)", "side", "address_x", "address_y", "verdict") == [
+        (4, "right", 30, 20, "confirmed"), (5, "left", 30, 10, "confirmed"),
+        (8, "left", 920, 0, "misplaced"), (11, "left", 950, 0, "misplaced"),
+        (20, "left", 5, 50, "filled"), *((n, None, None, None, "unplaced") for n in (30, 99)),
+    ]
+
+
 def test_a_business_meets_few_segments_of_a_very_long_street(spark):
     segments = [
         segment(n, [(100 * n, 0), (100 * n + 100, 0)], left_from=10 * n, left_to=10 * n + 9)

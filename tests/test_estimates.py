@@ -158,6 +158,16 @@ def test_planted_anomalies_are_the_only_ones_found(spark):
     ]
 
 
+def test_businesses_without_a_usage_are_each_others_peers(spark):
+    businesses = spark.range(240).selectExpr(
+        "id AS business_id", "IF(id < 40, NULL, 'kiosk') AS business_usage",
+        "IF(id < 40, 900D, 10D) AS shetach", "5D AS segment_distance_m", "1 AS closed_days",
+        "100 * shetach AS daily_ils",
+    )
+    assert score_businesses(businesses).where("is_unusual OR peer_group != 'usage'").isEmpty()
+    assert score_businesses(businesses, least_peers=41).where("is_unusual").count() == 40
+
+
 def test_every_compensated_business_is_scored(spark, messy_city):
     scored = models.compensation_anomalies(spark, messy_city).toPandas()
     compensated = exact("gold_business_annual", messy_city)

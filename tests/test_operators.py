@@ -9,15 +9,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from curbledger.operators import shortest_paths
 from curbledger.operators.blocking import CrowdedKeys, Grid
+from curbledger.operators.box_tree import contenders, nearest_anywhere
 from curbledger.operators.components import connected_components
-from curbledger.operators.containment import flag_containing
-from curbledger.operators.joins import into_lanes, lookup, salted_join
+from curbledger.operators.containment import contains_any, nearly_contains_any
+from curbledger.operators.joins import MAX_HEAVY_KEYS, into_lanes, lookup, salted_join
 from curbledger.operators.proximity import in_boxes, within_distance
 from curbledger.operators.ranking import first_per_key, number_rows
 from curbledger.operators.scans import neighbour_value, running_total
 from curbledger.operators.shortest_paths import Tiling, shortest_lengths
-from curbledger.operators.similarity import LONGEST_SHORTENED, within_two_edits
+from curbledger.operators.similarity import candidate_pairs, within_edits
 from tests.rows import values
 
 
@@ -109,6 +111,32 @@ def test_only_crowded_keys_are_split_into_blocks(table):
     assert pairs["short"] == 9 and pairs["long"] < 6 * 1000
 
 
+def test_every_crowded_key_is_found_however_many_there_are(spark):
+    rows = spark.range(2 * MAX_HEAVY_KEYS + 101).selectExpr("id DIV 2 AS k")
+    assert CrowdedKeys.of(rows, ["k"], above=1).others(rows).count() == 1
+
+
+def test_stray_points_meet_few_lines_and_find_the_nearest(table):
+    draw = random.Random(0)
+    starts = [(draw.uniform(1e5, 3e5), draw.uniform(6e5, 8e5)) for _ in range(1000)]
+    places = [(draw.uniform(34, 35), draw.uniform(31, 33)) for _ in starts]
+
+    def sides(points, count):
+        edges = [[{"x1": x, "y1": y, "x2": x + 90, "y2": y}] for x, y in starts[:count]]
+        xs, ys = zip(*points)
+        lines = table(k=[1] * count, line=range(count), edges=edges)
+        return table(k=[1] * len(xs), x_coord=xs, y_coord=ys), lines, ["line"], ["k"]
+
+    half, whole = (contenders(*sides(places[:count], count)).count() for count in (500, 1000))
+    assert whole < 3 * half and whole < 60 * len(places)
+    points = sorted([*places[:20], *((x + 500, y - 700) for x, y in starts[:80])])
+    distances = (
+        [math.hypot(max(x1 - x, x - x1 - 90, 0), y1 - y) for x1, y1 in starts] for x, y in points
+    )
+    found = values(nearest_anywhere(*sides(points, 1000)), "x_coord", "line")
+    assert [line for _, line in found] == [own.index(min(own)) for own in distances]
+
+
 def test_a_line_with_a_stray_vertex_is_covered_by_small_boxes(table):
     draw = random.Random(0)
     line = table(edges=[[{"x1": 1e5, "y1": 1e5, "x2": 0.0, "y2": 0.0}], None])
@@ -121,12 +149,13 @@ def test_a_line_with_a_stray_vertex_is_covered_by_small_boxes(table):
     assert set(values(within_distance(points, line, radius=50), "x_coord")) == near
 
 
-@pytest.mark.parametrize("max_inlined", [64, 1])
-def test_containment_is_exact_for_short_and_long_lists(table, max_inlined):
+def test_containment_is_exact_and_refuses_an_overlong_list(spark, table):
     expected = {None: False, "": False, "City": False, "a 5%_\"' b": True, "the City of X": True}
     needles = table(needle=["City of", "5%_\"'", None])
-    flagged = flag_containing(table(name=list(expected)), "name", needles, "found", max_inlined)
-    assert dict(values(flagged, "name", "found")) == expected
+    flagged = table(name=list(expected)).select("name", contains_any("name", needles))
+    assert dict(flagged.collect()) == expected
+    with pytest.raises(ValueError, match="to look for"):
+        contains_any("name", spark.range(5000).selectExpr("string(id)"))
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -138,7 +167,8 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-def test_no_text_within_two_edits_is_missed(table):
+@pytest.mark.parametrize(("edits", "crowded_above"), [(1, 64), (2, 64), (2, 1)])
+def test_no_close_text_is_missed(table, edits, crowded_above):
     draw, letters = random.Random(0), "אבג 1"
 
     def edited(text: str) -> str:
@@ -147,12 +177,39 @@ def test_no_text_within_two_edits_is_missed(table):
             text = text[:at] + draw.choice(["", *letters]) + text[at + draw.randint(0, 1) :]
         return text
 
-    lengths = [*range(1, 7), *range(LONGEST_SHORTENED - 3, LONGEST_SHORTENED + 6)] * 2
+    lengths = [*range(1, 7), *range(45, 54)] * 2
     known = sorted({"".join(draw.choices(letters, k=length)) for length in lengths})
     wanted = sorted({edited(text) for text in known * 6})
     distances = ((a, b, edit_distance(a, b)) for a, b in product(wanted, known))
-    pairs = within_two_edits(table(text=wanted), table(text=known))
-    assert values(pairs, *pairs.columns) == [pair for pair in distances if pair[2] <= 2]
+    pairs = within_edits(table(text=wanted), table(text=known), edits, crowded_above)
+    assert values(pairs, *pairs.columns) == [pair for pair in distances if pair[2] <= edits]
+
+
+def test_names_with_a_shared_third_are_not_all_compared(table):
+    draw = random.Random(0)
+    known = ["x" * 20 + "".join(draw.choices("abcdefgh", k=40)) for _ in range(600)]
+    wanted = [f"{name[:30]}z{name[31:50]}z{name[51:]}" for name in known]
+    half, whole = (
+        candidate_pairs(table(text=wanted[:count]), table(text=known[:count]), 2).collect()
+        for count in (300, 600)
+    )
+    assert len(whole) < 3 * len(half)
+    assert set(whole) == set(zip(wanted, known))
+
+
+def test_near_containment_allows_exactly_one_edit(table):
+    draw, needles = random.Random(0), ["ab.a😀", "b\n\nb"]
+    texts = {"".join(draw.choices("aab.😀\n", k=draw.randint(0, 8))) for _ in range(500)}
+    expected = {
+        text: any(
+            edit_distance(text[start:stop], needle) <= 1
+            for start, stop, needle in product(range(9), range(9), needles)
+        )
+        for text in texts
+    }
+    is_near = nearly_contains_any("name", table(needle=needles))
+    found = table(name=[*texts, None]).select("name", is_near).collect()
+    assert dict(found) == expected | {None: False}
 
 
 def test_components_of_a_long_path_a_star_and_loose_ends(table, configure):
@@ -192,3 +249,31 @@ def test_shortest_lengths_across_blocks_equal_those_of_all_pairs(table):
         Tiling(width=4, margin=1, max_arcs=22),
     )
     assert dict(found.collect()) == expected
+
+
+@pytest.fixture
+def shipped_arcs(monkeypatch):
+    """The number of arcs that each step of a shortest-path search sends to its tasks."""
+    counts = []
+
+    def counting(starts, arcs, *arguments):
+        counts.append(arcs.count())
+        return into_lanes(starts, arcs, *arguments)
+
+    monkeypatch.setattr(shortest_paths, "into_lanes", counting)
+    return counts
+
+
+@pytest.mark.parametrize("spacing", [1.0, 0.0], ids=["dense tile", "no geometry"])
+def test_an_overfull_tile_is_searched_in_few_small_steps(table, shipped_arcs, spacing):
+    arcs = [
+        (f"{x},{y}", f"{x + dx},{y + dy}", 1.0, y if dx else 100 + x, x * spacing, y * spacing)
+        for x, y in product(range(32), repeat=2)
+        for dx, dy in [(1, 0), (-1, 0), (0, 1), (0, -1)]
+    ]
+    grid = table(**dict(zip(["node", "next", "length", "label", "x", "y"], zip(*arcs))))
+    search = {"search_id": "s", "source": "2,5", "target": "14,5", "label": 5, "on_label": True}
+    searches = table(**{name: [value] for name, value in search.items()}, max_length=[math.inf])
+    found = shortest_lengths(grid, searches, Tiling(width=64, margin=0, max_arcs=512))
+    assert values(found, "length") == [12.0]
+    assert len(shipped_arcs) <= 3 and max(shipped_arcs) <= 0.7 * len(arcs)

@@ -6,7 +6,10 @@ import pyarrow as pa
 import pytest
 
 from curbledger.gold import queries
-from curbledger.gold.chains import impacted_segments
+from curbledger.gold.chains import blocked_by_run, closure_runs, impacted_segments
+from curbledger.gold.loading import load_flagged_impact
+from curbledger.gold.payouts import precision_schedule
+from curbledger.operators import joins
 from curbledger.quality.gates import DataQualityWarning
 from curbledger.quality.payouts import validate_payouts
 from curbledger.rules import PayoutLimits, Policy
@@ -53,6 +56,49 @@ def test_a_closure_blocks_the_chain_between_its_anchors(spark, crowded_above):
     ]
 
 
+def test_a_long_closure_meets_its_segments_once_per_unchanged_run(spark):
+    notices = frame(spark, "street_closures", [
+        closure(1, "01/01/2023 8:00", "31/12/2023 8:00"),
+        closure(2, "30/12/2023 8:00", "09/01/2024 8:00", me_k_rechov="10", ad_k_rechov="10"),
+        closure(2, "04/01/2024 8:00", "05/01/2024 8:00", me_shem_rechov=FIG),
+    ])
+    street_map = StreetMap.of(clean_segments(frame(spark, "street_segments", OAK_STREET)))
+    blocked = blocked_by_run(materialize(closure_runs(closure_days(notices))), street_map)
+    runs = blocked.groupBy("closure_id", "affected_date", "run_days").count()
+    assert values(runs, *runs.columns) == [
+        (1, date(2023, 1, 1), 365, 4), (2, date(2023, 12, 30), 2, 1), (2, date(2024, 1, 1), 3, 1),
+        (2, date(2024, 1, 4), 2, 4), (2, date(2024, 1, 6), 4, 1),
+    ]
+
+
+def test_the_fallback_on_a_hot_street_is_dealt_over_lanes(spark, monkeypatch):
+    lanes, into_lanes = [], joins.into_lanes
+
+    def counting(*arguments):
+        dealt, copied = into_lanes(*arguments)
+        lanes.append(dealt.select("_lane").distinct().count())
+        return dealt, copied
+
+    monkeypatch.setattr(joins, "into_lanes", counting)
+    names = {"me_shem_rechov": FIG, "ad_shem_rechov": OAK}
+    notices = [closure(n, me_k_rechov="12", ad_k_rechov="12", **names) for n in range(4500)]
+    street_map = StreetMap.of(clean_segments(frame(spark, "street_segments", OAK_STREET)))
+    impacted = impacted_segments(closure_days(frame(spark, "street_closures", notices)), street_map)
+    assert (impacted.count(), lanes) == (4 * 4500, [3, 3])
+
+
+def test_year_long_closures_are_not_broadcast_for_the_size_of_their_notices(
+    spark, folder, configure, capsys
+):
+    notices = [closure(n, "01/01/2023 8:00", "31/12/2023 8:00") for n in range(300)]
+    city = write_city(folder, street_closures=notices, street_segments=OAK_STREET[:1])
+    limit = 4 * (folder / "street_closures.parquet").stat().st_size
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(limit)})
+    precision_schedule(load_flagged_impact(spark, city, 2023), Policy()).days.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan and "street_name_raw" not in plan
+
+
 def test_assignment_compares_names_only_where_an_id_is_missing(spark, folder):
     city = write_city(
         folder,
