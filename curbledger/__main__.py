@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,7 @@ from curbledger.sources.deliveries import Deliveries
 from curbledger.sources.tables import read_table
 from curbledger.storage.catalog import Database
 from curbledger.storage.export import Warehouse
+from curbledger.table_names import TableNames
 
 STEPS = {
     "nightly": "run the four steps below in turn",
@@ -37,6 +39,10 @@ def _add_step_options(parser: argparse.ArgumentParser) -> None:
     add("--database", default=Database.name)
     add("--location", help="folder of the database's tables")
     add("--table-format", default=Database.table_format)
+    add(
+        "--table", nargs=2, action="append", default=[], metavar=("KIND", "NAME"),
+        help=f"another name for one of the tables {', '.join(asdict(TableNames()))}",
+    )
     add("--warehouse", help="folder to export to; without it the export is skipped")
     add("--year", type=int, default=Policy.year)
     add("--rate", type=float, default=Policy.rate_ils, help="ILS per square metre and day")
@@ -63,6 +69,7 @@ def _run_step(spark: SparkSession, options: argparse.Namespace) -> RunResult:
     database = Database(options.database, options.location, table_format=options.table_format)
     settings = RunSettings.in_one_database(
         database,
+        names=TableNames(**dict(options.table)),
         warehouse=Warehouse(options.warehouse) if options.warehouse else None,
         thresholds=MatchThresholds(options.near, options.fallback, options.long),
         policy=Policy(options.year, options.rate, options.cap),
@@ -82,12 +89,12 @@ def _run_step(spark: SparkSession, options: argparse.Namespace) -> RunResult:
         case "bronze":
             tables = run_bronze(spark, deliveries(), settings)
         case "silver":
-            tables = run_silver(spark, Landed.from_catalog(spark, database), usages, settings)
+            tables = run_silver(spark, Landed.from_catalog(spark, settings), usages, settings)
         case "gold":
             tables = run_gold(spark, markers, settings)
         case _:
-            return RunResult({}, run_export(spark, settings), options.year)
-    return RunResult({options.command: tables}, [], options.year)
+            return RunResult({}, run_export(spark, settings), settings)
+    return RunResult({options.command: tables}, [], settings)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -8,10 +8,7 @@ from curbledger.bronze.features import business_rows, segment_rows
 from curbledger.quality.gates import require_rows, warn_without_geometry
 from curbledger.sources.feed_pages import used_features
 from curbledger.storage.catalog import Database
-
-CLOSURES_TABLE = "bronze_street_closures"
-BUSINESSES_TABLE = "bronze_businesses_features"
-SEGMENTS_TABLE = "bronze_street_segments"
+from curbledger.table_names import TableNames
 
 
 def _land(rows: DataFrame, database: Database, table: str) -> DataFrame:
@@ -20,19 +17,25 @@ def _land(rows: DataFrame, database: Database, table: str) -> DataFrame:
     return database.replace(table, stamped)
 
 
-def land_closures(records: DataFrame, database: Database) -> DataFrame:
+def land_closures(
+    records: DataFrame, database: Database, table: str = TableNames.bronze_closures
+) -> DataFrame:
     """Store the records of the closure CSV files and return the table."""
-    return _land(require_rows(records, "the closure delivery"), database, CLOSURES_TABLE)
+    return _land(require_rows(records, "the closure delivery"), database, table)
 
 
-def land_businesses(fetches: DataFrame, database: Database) -> DataFrame:
+def land_businesses(
+    fetches: DataFrame, database: Database, table: str = TableNames.bronze_businesses
+) -> DataFrame:
     """Store the features of the business feed and return the table."""
     rows = business_rows(used_features(fetches, "business")).drop("object_id")
-    return _land(rows, database, BUSINESSES_TABLE)
+    return _land(rows, database, table)
 
 
-def land_segments(fetches: DataFrame, database: Database) -> DataFrame:
+def land_segments(
+    fetches: DataFrame, database: Database, table: str = TableNames.bronze_segments
+) -> DataFrame:
     """Store the features of the street map feed and return the table; warn if none has a shape."""
-    landed = _land(segment_rows(used_features(fetches, "segment")), database, SEGMENTS_TABLE)
+    landed = _land(segment_rows(used_features(fetches, "segment")), database, table)
     warn_without_geometry(landed)
     return landed

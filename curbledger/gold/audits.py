@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from curbledger.functions.names import PLACEHOLDER
 from curbledger.gold.chains import CLOSURE_DAY, lead_rows
 from curbledger.gold.impact import Impact
-from curbledger.gold.schedule import Schedule
 from curbledger.operators.joins import flag_presence, lookup
 
 # The values of audit_reason.
@@ -24,8 +23,8 @@ def _occupancy(businesses: DataFrame, place: str) -> DataFrame:
     return businesses.groupBy(F.expr(place)).agg(F.expr("every(is_municipal) AS only_municipal"))
 
 
-def _flag_credited(rows: DataFrame, schedule: Schedule) -> DataFrame:
-    return flag_presence(rows, schedule.paid_days(), ["closure_id"], "is_credited")
+def _flag_credited(rows: DataFrame, paid: DataFrame) -> DataFrame:
+    return flag_presence(rows, paid, ["closure_id"], "is_credited")
 
 
 def _one_row_per_reason(rows: DataFrame, *reasons: str) -> DataFrame:
@@ -33,10 +32,10 @@ def _one_row_per_reason(rows: DataFrame, *reasons: str) -> DataFrame:
     return listed.where("audit_reason IS NOT NULL")
 
 
-def assignment_audit(closure_days: DataFrame, businesses: DataFrame, paid: Schedule) -> DataFrame:
+def assignment_audit(closure_days: DataFrame, businesses: DataFrame, paid: DataFrame) -> DataFrame:
     """Closed streets with nobody to pay, and the days of closures never credited with a payout.
 
-    A row to which both apply is listed twice.
+    ``paid`` has the ``closure_id`` of every payout. A row to which both apply is listed twice.
     """
     streets = _occupancy(businesses, "street_signature")
     nobody_to_pay = f"""CASE
@@ -70,7 +69,7 @@ def _segments_without_payee(impact: Impact, leads: DataFrame) -> DataFrame:
     return lookup(unpaid, categories, CLOSURE_DAY).selectExpr("*", f"{reason} AS audit_reason")
 
 
-def precision_audit(impact: Impact, paid: Schedule) -> DataFrame:
+def precision_audit(impact: Impact, paid: DataFrame) -> DataFrame:
     """Blocked segments with nobody to pay, and closure days that are unmapped or never credited.
 
     The last two kinds have no ``segment_id``, and a closure day can be of several kinds.

@@ -16,6 +16,7 @@ from curbledger.quality.gates import warn_if_implausible
 from curbledger.rules import PayoutLimits, Policy
 from curbledger.session import concurrently
 from curbledger.silver.closures import DURATION
+from curbledger.storage.layout import tiled
 
 IS_PAYABLE = f"(NOT is_municipal AND street_signature != '{PLACEHOLDER}')"
 
@@ -106,6 +107,12 @@ def payout_rows(business_days: DataFrame) -> DataFrame:
     )
 
 
+def payouts_for_lookups(schedule: Schedule) -> DataFrame:
+    """A model's payout rows, arranged so that lookups by business and by date both skip files."""
+    sizes = schedule.member_calendars().select("business_id", "closed_days")
+    return tiled(payout_rows(schedule.business_days()), "business_id", "date", sizes)
+
+
 def check_payouts(
     name: str, schedule: Schedule, businesses: DataFrame, limits: PayoutLimits
 ) -> None:

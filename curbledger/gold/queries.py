@@ -80,7 +80,7 @@ def gold_audit_assignment(
     """Closed streets without a payable business, and closures never credited with a payout."""
     days, businesses = load_street_level(spark, data_dir, policy.year)
     schedule = payouts.assignment_schedule(days, businesses, policy)
-    return audits.assignment_audit(days, businesses, schedule)
+    return audits.assignment_audit(days, businesses, schedule.paid_days())
 
 
 def gold_audit_precision(
@@ -88,7 +88,7 @@ def gold_audit_precision(
 ) -> DataFrame:
     """Blocked segments and closure days that pay nobody under the segment-level model."""
     impact = load_flagged_impact(spark, data_dir, policy.year)
-    return audits.precision_audit(impact, payouts.precision_schedule(impact, policy))
+    return audits.precision_audit(impact, payouts.precision_schedule(impact, policy).paid_days())
 
 
 def gold_business_annual(

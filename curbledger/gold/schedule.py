@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from curbledger.functions import day_sets
 from curbledger.operators.joins import lookup, salted_join
-from curbledger.storage.catalog import clustered
 from curbledger.storage.scratch import materialize
 
 
@@ -33,17 +32,6 @@ class Schedule:
         """One row per business and day, with the columns of both factors."""
         return salted_join(self.members, self.days, ["cohort"], spread_by=["business_id"])
 
-    def business_days_clustered(self) -> DataFrame:
-        """The same rows clustered by business and date, by sorting businesses instead of days."""
-        details = [column for column in self.days.columns if column not in ("cohort", "date")]
-        packed = self.days.groupBy("cohort").agg(
-            F.sort_array(F.collect_list(F.struct("date", *details))).alias("year_of_days")
-        )
-        businesses = salted_join(self.members, packed, ["cohort"], spread_by=["business_id"])
-        return clustered(businesses, ["business_id"], unique=True).selectExpr(
-            "* EXCEPT (year_of_days)", "inline_outer(year_of_days)"
-        )
-
     def calendars(self) -> DataFrame:
         """One row per cohort with its days as the day set ``calendar``."""
         return self.days.groupBy("cohort").agg(F.expr(f"{day_sets.collect('date')} AS calendar"))

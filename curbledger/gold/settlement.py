@@ -35,11 +35,12 @@ class Settlement:
 
     def assignment_audit(self) -> DataFrame:
         """The audit of the street-level model."""
-        return assignment_audit(self.impact.closure_days, self.impact.businesses, self.assignment)
+        paid = self.assignment.paid_days()
+        return assignment_audit(self.impact.closure_days, self.impact.businesses, paid)
 
     def precision_audit(self) -> DataFrame:
         """The audit of the segment-level model."""
-        return precision_audit(self.impact, self.precision)
+        return precision_audit(self.impact, self.precision.paid_days())
 
     def audits(self) -> DataFrame:
         """Both audits, stacked by model."""

@@ -1,3 +1,3 @@
-SELECT 'assignment' AS model, closure_id, audit_reason FROM gold_audit_assignment
+SELECT 'assignment' AS model, closure_id, date, audit_reason FROM gold_audit_assignment
 UNION ALL
-SELECT 'precision', closure_id, audit_reason FROM gold_audit_precision
+SELECT 'precision', closure_id, date, audit_reason FROM gold_audit_precision

@@ -1,5 +1,7 @@
 """The bronze run: all three sources landed as raw catalog tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curbledger.bronze import landing
@@ -7,19 +9,17 @@ from curbledger.plans.settings import RunSettings
 from curbledger.session import concurrently
 from curbledger.sources.deliveries import Deliveries
 
-TABLES = (landing.CLOSURES_TABLE, landing.BUSINESSES_TABLE, landing.SEGMENTS_TABLE)
-
 
 def run_bronze(
     spark: SparkSession, deliveries: Deliveries, settings: RunSettings
 ) -> dict[str, DataFrame]:
     """Replace the bronze tables and return them by name. An empty source fails the run."""
-    database = settings.bronze
+    database, names = settings.bronze, settings.tables
     database.create(spark)
-    stored = concurrently(
-        spark,
-        lambda: landing.land_closures(deliveries.closure_records, database),
-        lambda: landing.land_businesses(deliveries.business_pages, database),
-        lambda: landing.land_segments(deliveries.segment_pages, database),
-    )
-    return dict(zip(TABLES, stored))
+    sources = {
+        names.bronze_closures: partial(landing.land_closures, deliveries.closure_records),
+        names.bronze_businesses: partial(landing.land_businesses, deliveries.business_pages),
+        names.bronze_segments: partial(landing.land_segments, deliveries.segment_pages),
+    }
+    writes = (partial(land, database, table) for table, land in sources.items())
+    return dict(zip(sources, concurrently(spark, *writes)))

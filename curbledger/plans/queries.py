@@ -4,42 +4,48 @@ Each reports on the tables that it wrote. Without ``settings`` it writes to a ne
 shared folder, so that trying it out cannot overwrite real tables.
 """
 
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbledger.gold.loading import load_impact, load_settlement
-from curbledger.gold.settlement import settle
-from curbledger.plans import silver_layer
+from curbledger.gold.payouts import payouts_for_lookups
+from curbledger.gold.schedule import Schedule
+from curbledger.gold.settlement import by_model, settle
+from curbledger.plans import gold_layer
 from curbledger.plans.bronze_layer import run_bronze
 from curbledger.plans.gold_layer import annual_results, gold_tables, model_results, run_gold
 from curbledger.plans.nightly import run_nightly, table_totals
+from curbledger.plans.refresh import REPORT_SCHEMA, apply_load
 from curbledger.plans.settings import RunSettings
 from curbledger.plans.silver_layer import Landed, run_silver
 from curbledger.rules import Policy
-from curbledger.session import concurrently
+from curbledger.session import concurrently, small_table
 from curbledger.silver.closures import DAY_COLUMNS
 from curbledger.silver.matching import BUSINESS_COLUMNS
 from curbledger.silver.segments import SEGMENT_COLUMNS
 from curbledger.sources.deliveries import Deliveries
 from curbledger.sources.tables import loaded_before, read_table
-from curbledger.storage.catalog import scratch_database
 from curbledger.storage.export import Warehouse, export_tables
-from curbledger.storage.maintenance import lookup_cost, recluster, recorded_statistics
+from curbledger.storage.layout import clustered, tiled
+from curbledger.storage.maintenance import (
+    lookup_cost,
+    recluster,
+    recorded_statistics,
+    with_file_numbers,
+)
 from curbledger.storage.scratch import scratch_path
+from curbledger.table_names import TableNames
 
 
 class RunStopped(Exception):
     """Ends a run on purpose, to rehearse recovery."""
 
 
-def _scratch_settings(spark: SparkSession) -> RunSettings:
-    warehouse = Warehouse(scratch_path(spark, "warehouse"))
-    return RunSettings.in_one_database(scratch_database(spark), warehouse=warehouse)
-
-
 def _store_silver(
     spark: SparkSession, data_dir: str, settings: RunSettings
 ) -> dict[str, DataFrame]:
@@ -68,7 +74,7 @@ def nightly_full_run(
         Deliveries.from_tables(spark, data_dir),
         read_table(spark, data_dir, "ineligible_usages"),
         read_table(spark, data_dir, "municipal_markers"),
-        settings or _scratch_settings(spark),
+        settings or RunSettings.for_trial(spark),
     )
     return run.summary()
 
@@ -78,7 +84,7 @@ def bronze_layer_run(
 ) -> DataFrame:
     """Land the staged deliveries, and count each table's rows and different ids."""
     deliveries = Deliveries.from_tables(spark, data_dir)
-    tables = run_bronze(spark, deliveries, settings or _scratch_settings(spark))
+    tables = run_bronze(spark, deliveries, settings or RunSettings.for_trial(spark))
     return _id_counts(tables, "id", "business_id", "unique_id")
 
 
@@ -86,7 +92,7 @@ def silver_layer_run(
     spark: SparkSession, data_dir: str, settings: RunSettings | None = None
 ) -> DataFrame:
     """Clean and store the landed tables, and count each table's rows and different ids."""
-    tables = _store_silver(spark, data_dir, settings or _scratch_settings(spark))
+    tables = _store_silver(spark, data_dir, settings or RunSettings.for_trial(spark))
     return _id_counts(tables, "closure_id", "segment_id", "business_id")
 
 
@@ -94,10 +100,10 @@ def gold_layer_run(
     spark: SparkSession, data_dir: str, settings: RunSettings | None = None
 ) -> DataFrame:
     """Store the silver tables, build the seven gold tables from them, and total each."""
-    settings = settings or _scratch_settings(spark)
+    settings = settings or RunSettings.for_trial(spark)
     _store_silver(spark, data_dir, settings)
     gold = run_gold(spark, read_table(spark, data_dir, "municipal_markers"), settings)
-    return table_totals({"gold": gold}, settings.policy.year).drop("layer")
+    return table_totals({"gold": gold}, settings).drop("layer")
 
 
 def rerun_after_stop(
@@ -111,7 +117,7 @@ def rerun_after_stop(
     The older run sees the notices loaded before the cutoff. The newer one stops after its first
     gold table, which leaves a mix of old and new tables for the restart to replace.
     """
-    settings = settings or _scratch_settings(spark)
+    settings = settings or RunSettings.for_trial(spark)
     landed = Landed.from_tables(spark, data_dir)
     usages = read_table(spark, data_dir, "ineligible_usages")
     markers = read_table(spark, data_dir, "municipal_markers")
@@ -126,7 +132,7 @@ def rerun_after_stop(
     run(replace(landed, closures=landed.closures.where(loaded_before(older_run_cutoff))), settings)
     with suppress(RunStopped):
         run(landed, replace(settings, parallel_writes=1), on_stored=stop)
-    return table_totals(run(landed, settings), settings.policy.year).drop("layer")
+    return table_totals(run(landed, settings), settings).drop("layer")
 
 
 def warehouse_export(
@@ -144,7 +150,7 @@ def warehouse_export(
         lambda: annual_results(impact, policy),
         lambda: model_results(settle(impact, markers, policy), for_lookups=False),
     )
-    tables = gold_tables(policy.year)
+    tables = gold_tables(RunSettings(policy=policy))
     results = {tables[kind].export_name: rows for kind, rows in (annual | models).items()}
 
     def filled_counts(table: str) -> DataFrame:
@@ -167,12 +173,12 @@ def silver_column_statistics(
     spark: SparkSession, data_dir: str, settings: RunSettings | None = None
 ) -> DataFrame:
     """Store the silver tables and list the statistics recorded for their cleaned columns."""
-    settings = settings or _scratch_settings(spark)
+    settings = settings or RunSettings.for_trial(spark)
     _store_silver(spark, data_dir, settings)
     cleaned_columns = {
-        silver_layer.CLOSURE_DAYS_TABLE: DAY_COLUMNS,
-        silver_layer.SEGMENTS_TABLE: SEGMENT_COLUMNS,
-        silver_layer.BUSINESSES_TABLE: BUSINESS_COLUMNS,
+        settings.tables.closure_days: DAY_COLUMNS,
+        settings.tables.segments: SEGMENT_COLUMNS,
+        settings.tables.businesses: BUSINESS_COLUMNS,
     }
     reads = (
         partial(recorded_statistics, spark, settings.silver, table, columns)
@@ -184,31 +190,110 @@ def silver_column_statistics(
 def payout_table_clustering(
     spark: SparkSession, data_dir: str, settings: RunSettings | None = None
 ) -> DataFrame:
-    """Store payouts and audits as computed, recluster them, and show what a lookup gains.
+    """Recluster the stored payouts and audits, and show what a lookup by each column gains.
 
-    Each table has a row ``before`` and one ``after``, with the mean number of files and rows that
-    are read to find one business in the payouts, or one date in the audits.
+    A table that is not stored yet is first written as computed. Each has rows ``before`` and
+    ``after``, with the mean number of files and rows that are read to find one value of a column.
     """
-    settings = settings or _scratch_settings(spark)
-    database, tables = settings.gold, gold_tables(settings.policy.year)
-    results = model_results(load_settlement(spark, data_dir, settings.policy), for_lookups=False)
-    database.create(spark)
-
-    def compact(kind: str, *columns: str) -> DataFrame:
-        table = tables[kind].name
-        before = lookup_cost(database.replace(table, results[kind]), columns[0])
-        recluster(spark, database, table, columns)
-        after = lookup_cost(database.read(spark, table), columns[0])
-        labels = f"'{table}' AS table_name", f"'{', '.join(columns)}' AS clustered_by"
-        return before.selectExpr(*labels, "'before' AS layout", "*").union(
-            after.selectExpr(*labels, "'after' AS layout", "*")
-        )
+    settings = settings or RunSettings.for_trial(spark)
+    database, tables = settings.gold, gold_tables(settings)
+    payouts = ("business_id", "date"), partial(tiled, key="business_id", day="date")
+    audits = ("date",), partial(clustered, columns=["date"])
+    layouts = {
+        "assignment_payouts": payouts, "precision_payouts": payouts,
+        "assignment_audit": audits, "precision_audit": audits,
+    }
+    database.attach_stored_tables(spark)
+    if missing := [kind for kind in layouts if not database.has(spark, tables[kind].name)]:
+        computed = model_results(load_settlement(spark, data_dir, settings.policy), False)
+        writes = (partial(database.replace, tables[kind].name, computed[kind]) for kind in missing)
+        concurrently(spark, *writes)
+
+    def costs(table: str, columns: Sequence[str], when: str) -> list[DataFrame]:
+        return [
+            lookup_cost(database.read(spark, table), column).selectExpr(
+                f"'{table}' AS table_name", f"'{column}' AS lookup_by", f"'{when}' AS layout", "*"
+            )
+            for column in columns
+        ]
+
+    def compact(kind: str) -> DataFrame:
+        table, (columns, layout) = tables[kind].name, layouts[kind]
+        before = costs(table, columns, "before")
+        recluster(spark, database, table, layout)
+        return reduce(DataFrame.union, before + costs(table, columns, "after"))
+
+    reports = concurrently(spark, *(partial(compact, kind) for kind in layouts))
+    return reduce(DataFrame.union, reports)
+
+
+def payout_file_skipping(
+    spark: SparkSession, data_dir: str, settings: RunSettings | None = None
+) -> DataFrame:
+    """Store both payout tables as the gold run does, and list each payout with its file."""
+    settings = settings or RunSettings.for_trial(spark)
+    settlement = load_settlement(spark, data_dir, settings.policy)
+
+    def stored(kind: str, schedule: Schedule) -> DataFrame:
+        gold_layer.store_gold(spark, {kind: payouts_for_lookups(schedule)}, settings)
+        rows = with_file_numbers(settings.gold.read(spark, gold_tables(settings)[kind].name))
+        return rows.select("business_id", "date", "payout_ils", "file_no")
 
-    reports = concurrently(
+    assignment, precision = concurrently(
         spark,
-        lambda: compact("assignment_payouts", "business_id", "date"),
-        lambda: compact("precision_payouts", "business_id", "date"),
-        lambda: compact("assignment_audit", "date"),
-        lambda: compact("precision_audit", "date"),
+        lambda: stored("assignment_payouts", settlement.assignment),
+        lambda: stored("precision_payouts", settlement.precision),
     )
-    return reduce(DataFrame.union, reports)
+    return by_model(assignment, precision)
+
+
+def settlements_side_by_side(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] = (2023, 2024),
+    settings: RunSettings | None = None,
+) -> DataFrame:
+    """Settle several years from one set of silver tables in one database, and total each table."""
+    names = TableNames().with_silver_prefix("city_").with_audit_years()
+    settings = settings or replace(RunSettings.for_trial(spark), names=names)
+    runs = [replace(settings, policy=replace(settings.policy, year=year)) for year in years]
+    tables = {table: run.policy.year for run in runs for table in gold_tables(run).values()}
+    if len(tables) < len(runs) * len(gold_tables(settings)):
+        raise ValueError("the years would replace each other's tables; put {year} in every name")
+    _store_silver(spark, data_dir, settings)
+    markers = read_table(spark, data_dir, "municipal_markers")
+    concurrently(spark, *(partial(run_gold, spark, markers, run) for run in runs))
+
+    def totals(table: gold_layer.GoldTable) -> DataFrame:
+        rows = settings.gold.read(spark, table.name)
+        day = "date" if "date" in rows.columns else "date(NULL)"
+        return rows.selectExpr(
+            f"'{table.name}' AS table_name", f"{tables[table]} AS compensation_year",
+            "count(*) AS row_count", f"{table.total} AS total_ils",
+            f"min({day}) AS first_date", f"max({day}) AS last_date",
+        )
+
+    return reduce(DataFrame.union, map(totals, tables))
+
+
+def incremental_gold_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings | None = None,
+    cutoffs: Sequence[str] = ("2023-07-01", "2024-01-01"),
+) -> DataFrame:
+    """Apply the archive to the stored tables one load at a time, and show what each changed.
+
+    The cutoffs divide notices and business versions into loads. Loads that are done are skipped.
+    """
+    settings = settings or RunSettings.for_trial(spark)
+    landed = Landed.from_tables(spark, data_dir)
+    usages = read_table(spark, data_dir, "ineligible_usages")
+    markers = read_table(spark, data_dir, "municipal_markers")
+    number = sum(((~loaded_before(cutoff)).cast("int") for cutoff in cutoffs), F.lit(1))
+    report = []
+    for load_no in range(1, len(cutoffs) + 2):
+        is_in = number == load_no
+        load = Landed(landed.closures.where(is_in), landed.businesses.where(is_in), landed.segments)
+        report += [(load_no, *line) for line in apply_load(spark, load, usages, markers, settings)]
+    return small_table(spark, report, f"load_no INT, {REPORT_SCHEMA}")

@@ -82,7 +82,7 @@ def unmatched_street_causes(
 ) -> DataFrame:
     """Which streets fail the segment-level model, why, and which source lacks them."""
     impact = load_flagged_impact(spark, data_dir, policy.year)
-    audit = precision_audit(impact, precision_schedule(impact, policy))
+    audit = precision_audit(impact, precision_schedule(impact, policy).paid_days())
     return payouts.street_causes(audit, impact)
 
 
@@ -109,3 +109,11 @@ def double_payment_suspects(
 def conflicting_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closures whose notices disagree on the street, the times or the category."""
     return follow_up.disputed_closures(load_notices(spark, data_dir))
+
+
+def municipal_payout_leaks(
+    spark: SparkSession, data_dir: str, policy: Policy = Policy()
+) -> DataFrame:
+    """Paid businesses that probably belong to the city but slip past the test on holder names."""
+    markers = read_table(spark, data_dir, "municipal_markers")
+    return follow_up.municipal_leaks(load_settlement(spark, data_dir, policy), markers)

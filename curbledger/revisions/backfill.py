@@ -7,6 +7,11 @@ from curbledger.functions import day_sets
 from curbledger.gold.impact import Impact
 from curbledger.operators.joins import lookup
 from curbledger.rules import Policy
+from curbledger.storage.files import matching_paths
+from curbledger.storage.publishing import current_copy, is_published, publish
+
+# Spark passes over a folder whose name starts like this when it reads the partitions beside it.
+REDONE = "_redone"
 
 ARCHIVE_SCHEMA = (
     "business_id STRING, closed_days BIGINT, annual_compensation_ils DOUBLE, compensation_year INT"
@@ -27,16 +32,28 @@ def compensation_by_year(impact: Impact, policy: Policy) -> DataFrame:
 
 
 def store_years(annual: DataFrame, folder: str, only_year: int | None = None) -> None:
-    """Replace the whole archive, or just one year's partition, even if that year is now empty."""
+    """Replace the whole archive, or just one year even if it is now empty; all or nothing.
+
+    A year that is redone is published inside the archive's current copy and hides its partition
+    there, so it lasts exactly until the whole archive is replaced.
+    """
+    spark = annual.sparkSession
     if only_year is None:
-        writer = annual.write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder, mode="overwrite", partitionBy="compensation_year")
-    else:
-        rows = annual.where(f"compensation_year = {only_year}").drop("compensation_year")
-        rows.write.parquet(f"{folder}/compensation_year={only_year}", mode="overwrite")
+        writer = annual.write.option("partitionOverwriteMode", "static").mode("overwrite")
+        publish(spark, folder, writer.partitionBy("compensation_year").parquet)
+        return
+    if not is_published(spark, folder):
+        store_years(annual.limit(0), folder)
+    writer = annual.where(f"compensation_year = {only_year}").write.mode("overwrite")
+    publish(spark, f"{current_copy(spark, folder)}/{REDONE}/{only_year}", writer.parquet)
 
 
 def read_years(spark: SparkSession, folder: str) -> DataFrame:
     """The stored archive."""
-    archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(folder)
+    copy, reader = current_copy(spark, folder), spark.read.schema(ARCHIVE_SCHEMA)
+    archive = reader.parquet(copy)
+    for path in matching_paths(spark, f"{copy}/{REDONE}/*"):
+        if is_published(spark, path):
+            other_years = archive.where(f"compensation_year != {int(path.rpartition('/')[2])}")
+            archive = other_years.unionByName(reader.parquet(current_copy(spark, path)))
     return archive.selectExpr("compensation_year", "* EXCEPT (compensation_year)")

@@ -13,7 +13,7 @@ from curbledger.silver.closures import (
     type_notices,
 )
 from curbledger.sources.tables import loaded_before
-from curbledger.storage.merge_table import MergeTable
+from curbledger.storage.merge_table import MergeTable, content_fingerprint
 from curbledger.storage.scratch import materialize
 
 
@@ -23,8 +23,8 @@ def merge_businesses(table: MergeTable, batch: str, records: DataFrame) -> DataF
     Only a version that is preferred to the stored one is written, so a late older version or a
     repeated merge changes nothing. Returns each written ``business_id`` with its ``action``.
     """
-    version = f"struct({', '.join(VERSION_ORDER)})"
-    stored = table.read().selectExpr("business_id", f"{version} AS stored_version")
+    records, version = materialize(records), f"struct({', '.join(VERSION_ORDER)})"
+    stored = table.read_around(records).selectExpr("business_id", f"{version} AS stored_version")
     changes = materialize(
         records.join(stored, "business_id", "left")
         .where(f"stored_version IS NULL OR {version} > stored_version")
@@ -57,7 +57,8 @@ def merge_closures(table: MergeTable, batch: str, landed: DataFrame) -> None:
     if batch in table.batches():
         return
     notices = materialize(type_notices(landed).where("closure_id IS NOT NULL"))
-    stored_loads = table.read_with_replaced().where("affected_date IS NULL")
+    stored = table.read_around(notices)
+    stored_loads = stored.where("affected_date IS NULL")
     accepted = materialize(
         notices.selectExpr("closure_id", "bronze_ingested_at_utc AS loaded_at", "NULL AS stored_at")
         .union(stored_loads.selectExpr("closure_id", "NULL", "loaded_at"))
@@ -67,7 +68,7 @@ def merge_closures(table: MergeTable, batch: str, landed: DataFrame) -> None:
     )
     loads, offered = accepted.drop("stored_at"), _loaded_days(notices)
     if not accepted.where("loaded_at = stored_at").isEmpty():
-        offered = offered.unionByName(current_closure_days(table))
+        offered = offered.unionByName(stored.where("affected_date IS NOT NULL"))
     latest = lookup(offered, loads, loads.columns, "left_semi")
     days = preferred_days(latest, [*DAY_DETAILS, "loaded_at"])
     table.upsert(batch, days.unionByName(loads, allowMissingColumns=True))
@@ -76,12 +77,12 @@ def merge_closures(table: MergeTable, batch: str, landed: DataFrame) -> None:
 def merge_closures_by_year(table: MergeTable, landed: DataFrame) -> None:
     """Apply an archive of notices as one batch per year of loading, except those that are done.
 
-    A batch is named by its year and size, so a year that has grown since is applied again.
+    A batch is named by its year and content, so a year that has changed since is applied again.
     """
-    years = landed.groupBy(F.year("bronze_ingested_at_utc")).count()
-    for year, notices in sorted(years.collect()):
+    years = landed.groupBy(F.year("bronze_ingested_at_utc"))
+    for year, content in sorted(years.agg(content_fingerprint(landed.columns)).collect()):
         in_year = ~loaded_before(f"{year:04d}-01-01") & loaded_before(f"{year + 1:04d}-01-01")
-        merge_closures(table, f"{notices}-notices-of-{year}", landed.where(in_year))
+        merge_closures(table, f"notices-of-{year}@{content}", landed.where(in_year))
 
 
 def current_closure_days(table: MergeTable) -> DataFrame:

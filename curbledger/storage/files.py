@@ -1,4 +1,6 @@
-"""Looking at files through Hadoop, so that any file system that Spark can read will do."""
+"""Listings and small files through Hadoop, so that any file system that Spark can use will do."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +16,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is none."""
+    file_system, located = _locate(spark, path)
+    if not file_system.exists(located):
+        return None
+    with closing(file_system.open(located)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
     file_system, located = _locate(spark, path)
-    return file_system.getContentSummary(located).getLength()
+    with closing(file_system.create(located)) as file:
+        file.write(text.encode())

@@ -10,7 +10,7 @@ from curbledger.sources.feed_pages import open_fetches
 from curbledger.sources.tables import SCHEMAS, text_columns
 from curbledger.storage.merge_table import MergeTable
 from curbledger.storage.scratch import materialize
-from curbledger.streaming.job import StreamJob, upsert_job
+from curbledger.streaming.job import StreamJob, batch_name, upsert_job
 
 PAGE_FEATURE_SCHEMA = (
     "page_number INT, page_position INT, fetch_id BIGINT, feed_position BIGINT, "
@@ -33,7 +33,7 @@ def page_features(fetches: DataFrame, folder: str) -> StreamJob:
     table = MergeTable(spark, f"{folder}/table", ["page_number"], PAGE_FEATURE_SCHEMA)
 
     def winning_features(opened: DataFrame) -> DataFrame:
-        stored = table.read_with_replaced().groupBy("page_number").max("fetch_id")
+        stored = table.read_around(opened).groupBy("page_number").max("fetch_id")
         winners = (
             opened.where("status = 'good'")
             .groupBy("page_number")
@@ -59,8 +59,8 @@ def page_features(fetches: DataFrame, folder: str) -> StreamJob:
         failed = opened.where("status != 'good'").select(*batch.columns, "status")
         concurrently(
             spark,
-            lambda: failed_fetches(spark, folder).upsert(str(batch_id), failed),
-            lambda: table.upsert(str(batch_id), winning_features(opened)),
+            lambda: failed_fetches(spark, folder).upsert(batch_name(batch_id), failed),
+            lambda: table.upsert(batch_name(batch_id), winning_features(opened)),
         )
 
     writer = fetches.writeStream.foreachBatch(land_batch)

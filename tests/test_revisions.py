@@ -1,18 +1,34 @@
 """Merges that are repeated, interrupted or out of order, and backfills of single years."""
 
-import shutil
 from datetime import datetime
 
 import pytest
 
-from curbledger.revisions import merges, queries
+from curbledger.plans.queries import RunStopped
+from curbledger.plans.refresh import apply_load
+from curbledger.plans.settings import RunSettings
+from curbledger.plans.silver_layer import Landed
+from curbledger.revisions import backfill, merges, queries
 from curbledger.rules import Policy
+from curbledger.session import small_table
+from curbledger.storage import merge_table
 from curbledger.storage.merge_table import MergeTable
-from tests.rows import business, closure, frame, segment, values, write_city
+from curbledger.storage.scratch import materialize
+from tests.rows import (
+    FIG,
+    PLANTED_FAULT,
+    business,
+    closure,
+    failing_at_the_end,
+    frame,
+    segment,
+    values,
+    write_city,
+)
 
 
-def test_a_batch_replaces_all_rows_of_its_keys_also_across_a_rewrite(spark, folder):
-    table = MergeTable(spark, str(folder), ["k"], "k INT, v INT", rewrite_every=2)
+def test_a_batch_replaces_all_rows_of_its_keys(spark, folder):
+    table = MergeTable(spark, str(folder), ["k"], "k INT, v INT", buckets=3)
     assert table.read().isEmpty()
     steps = [
         ("(1, 1), (1, 2), (2, 1), (NULL, 1)", [(None, 1), (1, 1), (1, 2), (2, 1)]),
@@ -24,20 +40,26 @@ def test_a_batch_replaces_all_rows_of_its_keys_also_across_a_rewrite(spark, fold
         table.upsert(f"load-{number}", spark.sql(f"VALUES {rows} AS t (k, v)"))
         assert values(table.read(), "k", "v") == expected
     assert table.batches() == ["load-0", "load-1", "load-2", "load-3"]
-    superseded = table.superseded_folders()
-    assert len(superseded) == 2
-    for old in superseded:
-        shutil.rmtree(old.removeprefix("file:"))
-    table.upsert("load-4", spark.sql("VALUES (3, 7) AS t (k, v)"))
-    assert values(table.read(), "k", "v") == [(None, 4), (1, 3), (2, 5), (2, 6), (3, 7)]
 
 
-def test_a_write_that_did_not_finish_is_invisible(spark, folder):
+def test_a_batch_touches_only_its_buckets_and_history_leaves_nothing_behind(spark, folder):
+    table = MergeTable(spark, str(folder), ["id"], "id BIGINT", buckets=8)
+    table.upsert("stream@0", spark.range(200))
+    stored, files = set(table.read().inputFiles()), []
+    for number in range(1, 5):
+        table.upsert(f"stream@{number}", spark.range(1))
+        files.append(len(list(folder.rglob("*"))))
+    assert len(stored - set(table.read().inputFiles())) == 1
+    assert len(table.read_around(spark.range(1)).inputFiles()) == 1
+    assert (table.batches(), table.read().count(), len(set(files))) == (["stream@4"], 200, 1)
+
+
+def test_a_write_that_did_not_finish_is_invisible(spark, folder, monkeypatch):
     table = MergeTable(spark, str(folder), ["id"], "id BIGINT")
     table.upsert("first", spark.range(2))
-    unmarked = spark.range(9).write
-    unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{folder}/version=1/batch=second/attempt=killed")
+    with monkeypatch.context() as killed_before_its_note:
+        killed_before_its_note.setattr(merge_table, "publish_note", lambda *arguments: None)
+        table.upsert("second", spark.range(9))
     assert (table.batches(), values(table.read(), "id")) == (["first"], [0, 1])
     table.upsert("second", spark.range(1, 3))
     assert values(table.read(), "id") == [0, 1, 2]
@@ -65,10 +87,22 @@ def test_a_growing_archive_is_merged_from_where_it_changed(spark, folder):
     table = merges.closure_day_table(frame(spark, "street_closures", []), str(folder))
     for notices in (archive, archive, [*archive, closure(3)]):
         merges.merge_closures_by_year(table, frame(spark, "street_closures", notices))
-    assert table.batches() == ["1-notices-of-2022", "1-notices-of-2023", "2-notices-of-2023"]
+    series = [name.partition("@")[0] for name in table.batches()]
+    assert series == ["notices-of-2022", "notices-of-2023"]
     assert values(merges.current_closure_days(table), "closure_id") == [1, 2, 3]
 
 
+def test_a_revised_year_of_equal_size_is_applied_and_a_replay_is_not(spark, folder):
+    table = merges.closure_day_table(frame(spark, "street_closures", []), str(folder))
+    original = closure(1, end="03/03/2023 8:00")
+    revision = closure(1, bronze_ingested_at_utc=datetime(2023, 2, 1))
+    states = []
+    for notice in (original, revision, revision):
+        merges.merge_closures_by_year(table, frame(spark, "street_closures", [notice]))
+        states.append((merges.current_closure_days(table).count(), table.read().inputFiles()))
+    assert [days for days, _ in states] == [3, 1, 1] and states[1] == states[2]
+
+
 def test_merging_the_same_businesses_again_changes_nothing(spark, messy_city, folder):
     first = queries.business_upsert(spark, messy_city, table_dir=str(folder))
     second = queries.business_upsert(spark, messy_city, table_dir=str(folder))
@@ -95,3 +129,49 @@ def test_redoing_one_year_replaces_only_that_year(spark, folder, revised_end, ex
         spark, city("new", revised_end), Policy(rate_ils=1), only_year=2024, table_dir=archive
     )
     assert values(stored, "compensation_year", "annual_compensation_ils") == expected
+
+
+def test_a_failed_backfill_leaves_the_archive_and_a_whole_one_ends_redone_years(spark, folder):
+    def annual(amount):
+        rows = [("b", 1, amount, year) for year in (2023, 2024)]
+        return small_table(spark, rows, backfill.ARCHIVE_SCHEMA)
+
+    def stored():
+        return values(backfill.read_years(spark, str(folder)), "annual_compensation_ils")
+
+    backfill.store_years(annual(1.0), str(folder), only_year=2023)
+    assert stored() == [1]
+    backfill.store_years(annual(2.0), str(folder))
+    failing = failing_at_the_end(materialize(annual(3.0)))
+    for only_year in (None, 2024):
+        with pytest.raises(Exception, match=PLANTED_FAULT):
+            backfill.store_years(failing, str(folder), only_year)
+    assert stored() == [2, 2]
+
+
+def test_a_stopped_refresh_resumes_and_a_repeated_one_changes_nothing(spark):
+    settings = RunSettings.for_trial(spark)
+    lists = [frame(spark, name, []) for name in ("ineligible_usages", "municipal_markers")]
+
+    def apply(notices, versions, on_stored=None):
+        tables = {"street_closures": notices, "business_features": versions}
+        landed = [frame(spark, name, rows) for name, rows in tables.items()]
+        load = Landed(*landed, frame(spark, "street_segments", [segment("a")]))
+        report = apply_load(spark, load, *lists, settings, on_stored)
+        return {name: figures for name, *figures in report}[settings.tables.precision_payouts]
+
+    def stop(table):
+        raise RunStopped(table)
+
+    first = [closure(1, end="02/03/2023 8:00")], [business("grows"), business("leaves")]
+    moved = business("leaves", k_rechov=2, shem_rechov=FIG, OBJECTID=2)
+    second = [closure(2, "09/03/2023 8:00")], [business("grows", shetach=30, OBJECTID=2), moved]
+    assert apply(*first) == [4, 8000, 4, 0, 0]
+    with pytest.raises(RunStopped):
+        apply(*second, on_stored=stop)
+    with pytest.raises(ValueError, match="stopped halfway"):
+        apply([closure(3)], [])
+    assert apply(*second) == [3, 9000, 1, 2, 2]
+    assert apply(*first, on_stored=stop) == [4, 8000, 4, 0, 0]
+    payouts = settings.gold.read(spark, settings.tables.precision_payouts)
+    assert values(payouts, "business_id", "day(date)") == [("grows", 1), ("grows", 2), ("grows", 9)]

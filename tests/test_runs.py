@@ -7,21 +7,37 @@ from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from curbledger.__main__ import main
 from curbledger.bronze import queries as bronze
 from curbledger.plans import queries
 from curbledger.plans.gold_layer import run_gold
 from curbledger.plans.settings import RunSettings
+from curbledger.plans.silver_layer import store_silver
 from curbledger.quality.gates import DataQualityWarning, EmptyTableError
 from curbledger.rules import PayoutLimits, Policy
-from curbledger.silver.closures import days_in_year
+from curbledger.silver.closures import closure_days, days_in_year
 from curbledger.sources.tables import read_table
 from curbledger.storage.catalog import Database, scratch_database
 from curbledger.storage.export import Warehouse, export_tables
-from curbledger.storage.maintenance import recorded_statistics
+from curbledger.storage.layout import tiled
+from curbledger.storage.maintenance import lookup_cost, recorded_statistics
+from curbledger.storage.publishing import current_copy
 from curbledger.storage.scratch import shared_folder
-from tests.rows import business, closure, csv_text, fetch, segment, values, write_city
+from curbledger.table_names import TableNames
+from tests.comparing import expected_rows
+from tests.rows import (
+    PLANTED_FAULT,
+    business,
+    closure,
+    csv_text,
+    failing_at_the_end,
+    fetch,
+    segment,
+    values,
+    write_city,
+)
 
 
 @pytest.fixture(scope="module")
@@ -38,11 +54,34 @@ def test_only_overwrite_is_accepted():
 
 def test_a_table_is_replaced_with_its_schema_and_over_leftovers(spark, folder):
     # The unfinished file of a killed write, made up for the test.
-    (folder / "part-0.parquet").write_text("cut off")
+    (folder / "copy-a").mkdir()
+    (folder / "copy-a" / "part-0.parquet").write_text("cut off")
     database = replace(scratch_database(spark), table_paths={"t": str(folder)})
     database.replace("t", spark.range(5))
     assert database.replace("t", spark.range(1).toDF("other")).collect()[0].asDict() == {"other": 0}
-    assert pq.read_table(folder).to_pylist() == [{"other": 0}]
+    assert pq.read_table(current_copy(spark, str(folder))).to_pylist() == [{"other": 0}]
+
+
+def test_a_failed_write_leaves_the_old_table_and_repeats_leave_two_copies(spark, folder):
+    database = replace(scratch_database(spark), location=str(folder))
+    for size in (7, 8, 2):
+        opened_earlier = database.replace("t", spark.range(size))
+    with pytest.raises(Exception, match=PLANTED_FAULT):
+        database.replace("t", failing_at_the_end(spark.range(50)))
+    reader = replace(scratch_database(spark), location=str(folder))
+    reader.attach_stored_tables(spark)
+    for rows in (opened_earlier, database.read(spark, "t"), reader.read(spark, "t")):
+        assert values(rows, "id") == [0, 1]
+    assert database.replace("t", spark.range(3)).count() == 3
+    assert values(opened_earlier, "id") == [0, 1]
+    assert len(list((folder / "t").iterdir())) == 2
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, folder):
+    warehouse = Warehouse(str(folder))
+    export_tables(spark, {"t": spark.range(2)}, warehouse)
+    (result,) = export_tables(spark, {"t": failing_at_the_end(spark.range(9))}, warehouse)
+    assert result.error and values(warehouse.read(spark, "T"), "ID") == [0, 1]
 
 
 def test_finished_tables_are_found_again_by_a_new_catalog(spark, folder):
@@ -93,11 +132,12 @@ def test_silver_writes_nothing_if_one_result_is_empty(spark, folder):
     assert not spark.catalog.databaseExists(database.name)
 
 
-def test_recorded_statistics_describe_the_stored_tables(stored_silver):
+def test_recorded_statistics_describe_the_stored_tables(spark, stored_silver):
     settings, statistics = stored_silver
     assert len(statistics) == 48
     for line in statistics:
-        column = pq.read_table(f"{settings.silver.location}/{line.table_name}")[line.column_name]
+        folder = current_copy(spark, settings.silver.path_of(spark, line.table_name))
+        column = pq.read_table(folder)[line.column_name]
         assert (line.row_count, line.null_count) == (len(column), column.null_count)
         distinct = len(column.drop_null().unique())
         assert line.distinct_estimate == pytest.approx(distinct, rel=0.15, abs=2)
@@ -120,15 +160,33 @@ def test_the_year_reaches_the_scan_of_closure_days(spark, stored_silver, capsys)
     assert "LessThanOrEqual(affected_date,2023-12-31)" in capsys.readouterr().out
 
 
-def test_stored_payouts_are_clustered_by_business_and_date(
-    spark, sample_city, stored_silver, configure
-):
+def test_closure_days_are_stored_in_ranges_of_dates(spark, sample_city, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    tables = run_gold(spark, read_table(spark, sample_city, "municipal_markers"), stored_silver[0])
-    files = tables["gold_payout_assignment_2023"].inputFiles()
-    keys = [pq.read_table(file, columns=["business_id", "date"]).to_pylist() for file in files]
-    in_file_order = sum(sorted([tuple(key.values()) for key in file] for file in keys), [])
-    assert len(files) > 1 and in_file_order == sorted(set(in_file_order))
+    settings = RunSettings.for_trial(spark)
+    days = closure_days(read_table(spark, sample_city, "street_closures"))
+    stored = store_silver(settings.tables.closure_days, days, settings)
+    cost = lookup_cost(stored, "affected_date").first()
+    assert cost.files > 1 and cost.files_per_lookup < 1.1
+
+
+def test_lookups_of_payouts_by_business_and_by_date_both_skip_files(spark, larger_city):
+    stored = queries.payout_file_skipping(spark, larger_city).toPandas()
+    assert not stored.duplicated(["model", "business_id", "date"]).any()
+    for model, payouts in stored.groupby("model"):
+        files = payouts.groupby("file_no")
+        assert len(payouts) == expected_rows(f"gold_payout_{model}", larger_city).num_rows
+        assert list(files.groups) == list(range(16)) and files.size().max() < len(payouts) / 8
+        for column in ("business_id", "date"):
+            wanted = payouts[column].drop_duplicates()
+            opened = sum(wanted.between(own.min(), own.max()).sum() for _, own in files[column])
+            assert opened / len(wanted) < 6
+
+
+def test_tiles_stay_even_when_a_few_keys_hold_most_rows(spark):
+    days = "explode(sequence(0, IF(id < 100, 299, 1))) AS n"
+    rows = spark.range(5000).selectExpr("id", days).withColumn("day", F.date_from_unix_date("n"))
+    sizes = values(tiled(rows, "id", "day").groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == 16 and sizes[-1] < 2 * sum(sizes) / 16
 
 
 def test_a_stopped_gold_run_leaves_one_whole_table_and_warns(spark, sample_city, stored_silver):
@@ -151,13 +209,28 @@ def test_a_year_without_closures_gives_seven_empty_tables(spark, sample_city, st
     assert "eligible_closed_days_1999" in tables["gold_dashboard_metrics_1999"].columns
 
 
-def test_reclustering_keeps_every_row_and_narrows_lookups(spark, sample_city, configure):
+def test_reclustering_narrows_lookups_and_lasts(spark, sample_city, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    report = queries.payout_table_clustering(spark, sample_city).toPandas().set_index("table_name")
-    before, after = (report[report.layout == when].sort_index() for when in ("before", "after"))
-    assert len(after) == 4 and after.row_count.equals(before.row_count)
-    assert (after.files <= before.files).all()
-    assert after.files_per_lookup.max() < 1.1 and before.files_per_lookup.max() > 1.5
+    settings, table = RunSettings.for_trial(spark), "gold_payout_assignment_2023"
+    report = queries.payout_table_clustering(spark, sample_city, settings).toPandas()
+    report = report.set_index(["layout", "table_name", "lookup_by"]).sort_index()
+    before, after = report.loc["before"], report.loc["after"]
+    assert len(after) == 6 and after.row_count.equals(before.row_count)
+    assert (after.rows_per_lookup < 0.4 * after.row_count).all()
+    assert before.rows_per_lookup[table, "date"] > 2 * after.rows_per_lookup[table, "date"]
+    recorded = recorded_statistics(spark, settings.gold, table, ["date"])
+    assert values(recorded, "row_count") == [after.row_count[table, "date"]]
+    reader = replace(scratch_database(spark), location=settings.gold.location)
+    reader.attach_stored_tables(spark)
+    found_again = lookup_cost(reader.read(spark, table), "date").first()
+    assert found_again.rows_per_lookup == pytest.approx(after.rows_per_lookup[table, "date"])
+
+
+def test_tables_that_would_replace_each_other_are_refused(spark, sample_city):
+    with pytest.raises(ValueError, match="same name"):
+        TableNames(segments=TableNames.businesses)
+    with pytest.raises(ValueError, match="replace each other"):
+        queries.settlements_side_by_side(spark, sample_city, settings=RunSettings.for_trial(spark))
 
 
 def test_one_failed_export_does_not_stop_the_others(spark, folder):
@@ -195,9 +268,10 @@ def test_the_command_line_takes_plain_files_to_the_warehouse(spark, folder, caps
     database = scratch_database(spark)
     arguments = ["nightly", write_city(folder / "lists"), "--files", str(folder), "--rate", "10"]
     places = ["--database", database.name, "--location", database.location]
+    places += ["--table", "precision_payouts", "paid_in_{year}", "--table", "segments", "map"]
     assert main([*arguments, *places, "--warehouse", str(folder / "out")]) == 0
     assert "gold_audit_precision_unmatched" in capsys.readouterr().out
-    exported = pq.read_table(folder / "out" / "GOLD_PAYOUT_PRECISION_2023")
+    exported = pq.read_table(current_copy(spark, f"{folder}/out/PAID_IN_2023"))
     assert exported["PAYOUT_ILS"].to_pylist() == [200.0] * 3
 
 

@@ -6,6 +6,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from curbledger.rules import Policy
 from curbledger.streaming import queries
 from curbledger.streaming.businesses import failed_fetches
 from tests.comparing import assert_matches_sql
@@ -62,3 +63,5 @@ def test_a_business_that_moves_between_starts_is_not_paid_twice(spark, folder):
         deliver(folder, "street_closures", number, notices)
         ledger = queries.stream_assignment_payouts(spark, str(folder), str(folder / "job"))
     assert values(ledger, "business_id", "payout_ils") == [("1", 2000.0)]
+    with pytest.raises(ValueError, match="begun with year 2023, rate 100.0"):
+        queries.stream_assignment_payouts(spark, str(folder), str(folder / "job"), Policy(2023, 99))
