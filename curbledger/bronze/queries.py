@@ -6,9 +6,10 @@ Each writes to ``database``, or to a new one in the shared folder, and returns w
 from pyspark.sql import DataFrame, SparkSession
 
 from curbledger.bronze.landing import land_businesses, land_closures, land_segments
+from curbledger.bronze.profile import attribute_profile
 from curbledger.session import concurrently
 from curbledger.sources.closure_csv import read_csv_deliveries
-from curbledger.sources.feed_pages import page_log, summarise_fetches
+from curbledger.sources.feed_pages import page_log, summarise_fetches, used_features
 from curbledger.sources.tables import CLOSURE_FIELDS, SEGMENT_FIELDS, read_table
 from curbledger.storage.catalog import Database, scratch_database
 
@@ -50,3 +51,18 @@ def feed_page_log(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: summarise_fetches(read_table(spark, data_dir, "segment_pages"), "segments"),
     )
     return page_log(businesses.union(segments))
+
+
+def feed_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which attributes each feed delivers, under which spellings and JSON types, and how often."""
+
+    def profile(table: str, feed: str) -> DataFrame:
+        features = used_features(read_table(spark, data_dir, table), feed, may_be_empty=True)
+        return attribute_profile(features).selectExpr(f"'{feed}' AS feed", "*")
+
+    businesses, segments = concurrently(
+        spark,
+        lambda: profile("business_pages", "businesses"),
+        lambda: profile("segment_pages", "segments"),
+    )
+    return businesses.union(segments)

@@ -9,7 +9,9 @@ from curbledger.gold.audits import NO_ELIGIBLE_BUSINESS
 from curbledger.gold.compensation import blocked_calendars
 from curbledger.gold.impact import Impact
 from curbledger.gold.schedule import Schedule
-from curbledger.operators.joins import lookup
+from curbledger.gold.settlement import Settlement
+from curbledger.operators.containment import nearly_contains_any
+from curbledger.operators.joins import flag_presence, lookup
 from curbledger.operators.ranking import first_per_key
 from curbledger.rules import Policy
 
@@ -63,6 +65,31 @@ def repeated_holders(schedule: Schedule, policy: Policy) -> DataFrame:
     )
 
 
+def municipal_leaks(settlement: Settlement, markers: DataFrame) -> DataFrame:
+    """Paid businesses that probably belong to the city, with what either model pays them.
+
+    Either the holder's name comes within one edit of containing a marker, or most businesses with
+    the same holder identifier are municipal.
+    """
+    city_identifiers = (
+        settlement.impact.businesses.groupBy("holder_identifier")
+        .agg(F.expr("2 * count_if(is_municipal) > count(*) AS is_mostly_municipal"))
+        .where("is_mostly_municipal")
+    )
+    holder = ("business_id", "holder_name", "holder_identifier")
+    totals = (
+        F.expr(f"sum(IF(model = '{model}', closed_days * daily_ils, 0)) AS {model}_ils")
+        for model in ("assignment", "precision")
+    )
+    paid = settlement.both_models().member_calendars().groupBy(*holder).agg(*totals)
+    return (
+        flag_presence(paid, city_identifiers, ["holder_identifier"], "city_identifier")
+        .withColumn("near_marker", nearly_contains_any("holder_name", markers.select("marker")))
+        .where("near_marker OR city_identifier")
+        .select(*holder, "near_marker", "city_identifier", "assignment_ils", "precision_ils")
+    )
+
+
 def disputed_closures(notices: DataFrame) -> DataFrame:
     """Closures whose typed notices state different values; cleaning pays for all their days."""
     disagreements = ", ".join(

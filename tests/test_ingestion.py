@@ -3,6 +3,7 @@
 import json
 
 from curbledger.bronze.features import business_rows, segment_rows
+from curbledger.bronze.profile import attribute_profile
 from curbledger.sources.closure_csv import read_csv_deliveries, read_csv_folder
 from curbledger.sources.feed_pages import (
     page_log,
@@ -39,6 +40,13 @@ def test_csv_skips_marks_headers_and_empty_lines_and_pads_records(spark):
     ]
 
 
+def test_a_very_wide_record_lands_as_its_first_fields(spark, folder):
+    text = "ID\n" + ",".join(map(str, range(30_000))) + ',"a\nb"\n7'
+    (folder / "wide.csv").write_text(text)
+    for records in (delivered(spark, text), read_csv_folder(spark, str(folder))):
+        assert values(records, "id", "sw_laila") == [("0", "12"), ("7", None)]
+
+
 def test_broken_quoting_costs_no_other_record(spark):
     assert values(delivered(spark, 'ID\n1,a"b\n2,"open\n3,c'), "id") == ["1", "2", "3"]
 
@@ -123,3 +131,19 @@ def test_segment_attributes_fall_back_through_their_spellings(spark):
         (1, "", " x ", None, "[[[1,2]]]", False),
         (2, None, None, None, "[]", True),
     ]
+
+
+def test_the_profile_tells_types_and_spellings_apart_and_takes_a_names_last_value(spark):
+    attributes = [
+        r'{"a": "5", "A": 5, "b": " ", "c": {"a": 1, "a": 2}, "d": "[\"x\": 1.5,", "e": 1.5}',
+        '{"a": null, "b": [], "a": true, "c": "true", "e" : -0, "ü": 1e3}',
+        "{}", "[1]", r'"{\"a\": 1}"',
+    ]
+    features = ", ".join(f'{{"attributes": {text}}}' for text in attributes)
+    profile = attribute_profile(features_of(spark, fetch(1, 0, f'{{"features": [{features}, 7]}}')))
+    assert values(profile, "member", "json_type", "features", "blank_strings") == [
+        (None, "none", 4, 0), ("A", "number", 1, 0), ("a", "boolean", 1, 0), ("a", "string", 1, 0),
+        ("b", "array", 1, 0), ("b", "string", 1, 1), ("c", "object", 1, 0), ("c", "string", 1, 0),
+        ("d", "string", 1, 0), ("e", "number", 2, 0), ("ü", "number", 1, 0),
+    ]
+    assert values(profile.where("member IS NULL"), "share", "first_feature_index") == [(4 / 6, 2)]
