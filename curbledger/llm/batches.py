@@ -103,11 +103,14 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
-    def dictionary(self) -> tuple[pa.Array, np.ndarray]:
-        """The different words as bytes, each with its space, and every word's place among them."""
+    def array(self) -> pa.Array:
+        """All words as bytes, each with its space."""
         buffers = [None, pa.py_buffer(self.starts), pa.py_buffer(self.data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(self.starts) - 1, buffers)
-        encoded = words.dictionary_encode()
+        return pa.Array.from_buffers(pa.large_binary(), len(self.starts) - 1, buffers)
+
+    def dictionary(self) -> tuple[pa.Array, np.ndarray]:
+        """The different words of the ``array``, and every word's place among them."""
+        encoded = self.array().dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
     def phrases(self, firsts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:

@@ -1,34 +1,39 @@
 """Turning documents into pieces of token ids that each fit one training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from curbledger.llm.batches import Words, bounds_of, owners_of, ranges, sliced
+from curbledger.llm.batches import Words, bounds_of, owners_of, ranges, slices, utf8_bytes
 from curbledger.llm.corpus import text_or_empty
 
 ID = np.dtype("<u4")
+ID_LISTS = pa.large_list(pa.uint32())
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
-# A task remembers the ids of this many words, and looks up this many new ones in one call.
-REMEMBERED_WORDS = 600_000
-WORDS_PER_CALL = 4096
+# Words that a word-end BPE only puts in lower case and cuts between letters and marks.
+MARKS = "[-.,:;!?()#$%&*\"]"
+PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿА-я]+{MARKS}* $"
+
+WORDS_PER_CALL = 256
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A file of the ``tokenizers`` library, and the id that ends every document.
 
-    ``by_word`` declares that the tokenizer drops white space and never looks across it. Each
-    different word is then tokenized only once, which gives the same ids several times faster.
+    ``by_word`` declares a word-end BPE: one that ignores case, drops white space, parts letters
+    from marks and has tokens for the end of a part. Each different word is then encoded only once
+    per batch of texts, which gives the same ids several times faster.
     """
 
     path: str
@@ -49,41 +54,47 @@ class Vocabulary:
         return tokenizer
 
 
-class _Encoder:
-    """Both ways of encoding return the texts' ids end to end, and the bounds of each text."""
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
-
-    def whole_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(ids), ID), bounds_of([len(own) for own in ids])
-
-    def word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(texts)
-        different, places = words.dictionary()
-        encoded = self._ids_of(different.to_pylist())
-        lengths = np.fromiter(map(len, encoded), np.int64) // ID.itemsize
-        table = np.frombuffer(b"".join(encoded), ID)
-        ids = table[ranges(bounds_of(lengths)[places], lengths[places])]
-        return ids, bounds_of(lengths[places])[words.bounds]
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        unknown = [word for word in words if word not in self.known]
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            new = unknown[first : first + WORDS_PER_CALL]
-            encoding = self.tokenizer.encode(
-                [word[:-1].decode(errors="replace") for word in new],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            ids = np.array(encoding.ids, ID).tobytes()
-            cuts = (ID.itemsize * np.searchsorted(encoding.word_ids, range(len(new) + 1))).tolist()
-            self.known.update(zip(new, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
-        return [self.known[word] for word in words]
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    ids = (tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
+    return pa.array([np.array(own, ID) for own in ids], ID_LISTS)
+
+
+def _word_by_word(parts: list[pa.Array], encode: Callable) -> Iterator[pa.Array]:
+    """The ids of each part's texts, from one call of ``encode`` on all their different words."""
+    split = [Words.of(texts) for texts in parts]
+    encoded = pa.concat_arrays([words.array() for words in split]).dictionary_encode()
+    table = encode(encoded.dictionary.view(pa.large_string()))
+    for words, first in zip(split, bounds_of([words.bounds[-1] for words in split])):
+        own = table.take(encoded.indices[first : first + words.bounds[-1]])
+        yield pa.LargeListArray.from_arrays(own.offsets.take(words.bounds), own.values)
+
+
+class _WordEndEncoder:
+    """Encodes words. Plain ones skip the tokenizer's costly clean-up and go straight to its BPE."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.bare = tokenizer, Tokenizer(tokenizer.model)
+        self.bare.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.CharDelimiterSplit(" "),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+        ])
+        suffix = tokenizer.model.end_of_word_suffix
+        self.end_ids = [n for token, n in tokenizer.get_vocab().items() if token.endswith(suffix)]
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        cut = pc.replace_substring_regex(pc.utf8_lower(words.filter(is_plain)), f"{MARKS}+", r" \0")
+        others = _encode(self.tokenizer, words.filter(~is_plain))
+        both = pa.concat_arrays([others, *_word_by_word([cut], self._encode_parts)])
+        return both.take(is_plain.argsort(kind="stable").argsort())
+
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        data, bounds = utf8_bytes(parts)
+        lines = (line.tobytes().decode() for line in np.split(data, bounds[::WORDS_PER_CALL]))
+        encodings = (self.bare.encode_batch_fast([line])[0] for line in lines)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID)
+        ends = np.flatnonzero(np.isin(ids, self.end_ids)) + 1
+        return pa.LargeListArray.from_arrays(np.append(0, ends), ids)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, longest: int) -> pa.RecordBatch:
@@ -109,16 +120,22 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, sequence_length: int)
     it occurs, and other columns are ignored. Only the caller needs the vocabulary file.
     """
     # A vocabulary is a few megabytes, whatever the corpus.
-    definition = docs.sparkSession.sparkContext.broadcast(vocabulary.load().to_str())
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.load())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in sliced(batches):
-            encoder = encoder or _Encoder(definition.value)
-            encode = encoder.word_by_word if vocabulary.by_word else encoder.whole_texts
-            ids, bounds = encode(batch["text"])
-            ended = np.insert(ids, bounds[1:], vocabulary.end_id)
-            yield _cut(batch["doc_id"], ended, bounds + np.arange(len(bounds)), sequence_length)
+        # A task has one core; the library would otherwise start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        for batch in batches:
+            tokenizer, parts = shared.value, [batch[part] for part in slices(batch["text"])]
+            texts = [part["text"] for part in parts]
+            if vocabulary.by_word:
+                encoded = _word_by_word(texts, _WordEndEncoder(tokenizer))
+            else:
+                encoded = (_encode(tokenizer, own) for own in texts)
+            for part, ids in zip(parts, encoded):
+                bounds = ids.offsets.to_numpy()
+                ended = np.insert(ids.values.to_numpy(), bounds[1:], vocabulary.end_id)
+                yield _cut(part["doc_id"], ended, bounds + np.arange(len(bounds)), sequence_length)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     return texts.mapInArrow(tokenize, PIECES)

@@ -28,6 +28,7 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def rows():
     tricky = "It's é ́x ΟΔΟΣ   a<|endoftext|>b <|startoftext|> 12.5%  "
+    tricky += "".join(random.Random(0).choices([*map(chr, range(1120)), *"aÉ. " * 500], k=3000))
     exact_fits = [(400 + n, "a " * (LENGTH - 2 + n)) for n in range(3)]
     return [*((n, prose(n, n % 130)) for n in range(300)), (399, tricky), *exact_fits, *odd_rows()]
 
