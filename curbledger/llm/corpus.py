@@ -52,8 +52,3 @@ def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the given remainder; false for a null id."""
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     return remainder.eqNullSafe(fold)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many partitions the session gives a shuffle, which is sized to the data."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

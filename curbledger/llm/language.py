@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from curbledger.llm.batches import owners_of, slices, utf8_bytes
 from curbledger.llm.corpus import keyed, text_or_empty, with_results
 from curbledger.llm.sampling import stratified_sample
-from curbledger.storage.scratch import store
+from curbledger.storage.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -88,7 +88,7 @@ def train_language_model(
     if len(found) > landmarks:
         raise ValueError(f"there are more languages than the {landmarks} landmarks")
     per_language = max(sample_rows // max(len(found), 1), 1)
-    sample = store(stratified_sample(labelled.where(_has_letter("text")), per_language, seed))
+    sample = materialize(stratified_sample(labelled.where(_has_letter("text")), per_language, seed))
     languages = sorted(row.label for row in sample.select("label").distinct().collect())
     if not languages:
         return LanguageModel([UNDETERMINED], np.zeros((2**COLUMN_BITS, 1), np.float32))

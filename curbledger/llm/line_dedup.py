@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from curbledger.llm.corpus import KEY, keyed, text_or_empty, with_results
 from curbledger.llm.suffix_array import BLOCK_SLOTS, earlier_repeats
 from curbledger.operators.joins import lookup
-from curbledger.storage.scratch import releasing_shuffles, store
+from curbledger.storage.scratch import materialize, releasing_shuffles
 
 RUN = pa.struct([("start", pa.int32()), ("length", pa.int32())])
 OUTCOME = pa.struct([("text", pa.string()), ("n_removed", pa.int64()), ("runs", pa.list_(RUN))])
@@ -20,7 +20,7 @@ def _line_ids(documents: DataFrame) -> DataFrame:
     """One row per line of each different document, with a 128-bit digest as its ``symbol``."""
     lines = F.split(text_or_empty("row.text"), "\n")
     digests = F.transform(lines, lambda line: F.unhex(F.md5(line))).alias("digests")
-    once = store(documents.select(*KEY, digests).dropDuplicates(list(KEY)))
+    once = materialize(documents.select(*KEY, digests).dropDuplicates(list(KEY)))
     return once.select(*KEY, F.posexplode("digests").alias("place", "symbol"))
 
 
@@ -66,7 +66,8 @@ def remove_repeated_lines(
     with releasing_shuffles(docs.sparkSession):
         repeats = earlier_repeats(_line_ids(documents.where(text != "")), block_slots)
         run = F.struct(F.col("place").alias("start"), F.col("repeat").alias("length"))
-        runs = store(repeats.groupBy(*KEY).agg(F.sort_array(F.collect_list(run)).alias("repeats")))
+        in_order = F.sort_array(F.collect_list(run))
+        runs = materialize(repeats.groupBy(*KEY).agg(in_order.alias("repeats")))
     affected_text = F.when(F.isnotnull("repeats"), text)
     cut = lookup(documents, runs, KEY).withColumn("cut", delete_runs(affected_text, "repeats"))
     return with_results(

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from curbledger.llm.apportionment import capped_shares, sainte_lague
 from curbledger.llm.batches import Words, slices
-from curbledger.llm.corpus import KEY, WORD, keyed, shuffle_partitions, text_or_empty, with_results
+from curbledger.llm.corpus import KEY, WORD, keyed, text_or_empty, with_results
 from curbledger.operators.joins import lookup
 from curbledger.operators.scans import running_total
-from curbledger.storage.scratch import store
+from curbledger.session import shuffle_partitions
+from curbledger.storage.scratch import materialize
 
 # Sources are a list that someone weighs, so one row for each is collected and broadcast.
 MOST_SOURCES = 100_000
@@ -47,15 +48,14 @@ class MixSettings:
 
 
 def _sized(docs: DataFrame) -> DataFrame:
-    """Each different document of a source, with its ``size`` in words and its number of rows."""
+    """Every row's ``KEY``, id and source, with its ``size`` in words."""
 
     @F.arrow_udf("long")
     def count_words(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([Words.of(texts[part]).counts for part in slices(texts)]))
 
     size = count_words(text_or_empty("row.text")).alias("size")
-    rows = keyed(docs).select(*KEY, "row.doc_id", "row.source", size)
-    return store(rows.groupBy(*rows.columns).agg(F.count("*").alias("rows")))
+    return materialize(keyed(docs).select(*KEY, "row.doc_id", "row.source", size))
 
 
 class Mix:
@@ -68,7 +68,7 @@ class Mix:
 
     def __init__(self, docs: DataFrame, weigh: Weighing, settings: MixSettings = MixSettings()):
         self.docs, self.settings, self._sized = docs, settings, _sized(docs)
-        totals = self._sized.groupBy("source").agg(F.expr("sum(size * rows) AS words"))
+        totals = self._sized.groupBy("source").agg(F.expr("sum(size) AS words"))
         found = totals.orderBy(F.asc_nulls_last("source")).limit(MOST_SOURCES + 1).collect()
         if len(found) > MOST_SOURCES:
             raise ValueError(f"there are more than {MOST_SOURCES} sources; group them first")
@@ -102,19 +102,22 @@ class Mix:
         schema = "shard long, source_no long, first_block long, blocks long"
         return shards.mapInArrow(apportion, schema).join(self._sources, "source_no")
 
-    def _with_sources(self) -> DataFrame:
-        same_source = self._sized["source"].eqNullSafe(self._sources["source"])
-        return self._sized.join(self._sources, same_source).drop(self._sources["source"])
+    def _with_sources(self, rows: DataFrame) -> DataFrame:
+        same_source = rows["source"].eqNullSafe(self._sources["source"])
+        return rows.join(self._sources, same_source).drop(self._sources["source"])
 
     def pieces(self) -> DataFrame:
         """What each ``shard`` takes of each document in each ``epoch``: ``words`` from ``start``.
 
-        The repeated rows of a document count as one text, laid end to end. Documents and quotas
+        A document's repeated ``rows`` count as one text, laid end to end. Documents and quotas
         are both ranges of a stream. They meet in stripes as wide as the source's average quota.
         """
-        block, chunk_bits = self.settings.block_words, shuffle_partitions(self.docs).bit_length()
+        block = self.settings.block_words
+        chunk_bits = shuffle_partitions(self.docs.sparkSession).bit_length()
         draw = F.xxhash64(F.lit(self.settings.seed), *KEY).alias("draw")
-        drawn = self._with_sources().where("size > 0").withColumn("turn", F.struct(draw, *KEY))
+        once = self._sized.where("size > 0").groupBy(*self._sized.columns)
+        documents = self._with_sources(once.agg(F.expr("count(*) AS rows")))
+        drawn = documents.withColumn("turn", F.struct(draw, *KEY))
         streams = running_total(
             drawn.withColumn("length", F.expr("size * rows")), "length", "through",
             group=["source_no"], chunk=f"shiftright(turn.draw, {64 - chunk_bits})", order="turn",
@@ -139,32 +142,31 @@ class Mix:
         met = lookup(striped(offered, "begin", "end"), due, ["source_no", "stripe"], "inner")
         once = met.where(f"greatest(begin, due_begin) div {width} = stripe")
         return once.selectExpr(
-            *KEY, "doc_id", "source", "source_no", "shard", "epoch",
+            *KEY, "doc_id", "source", "source_no", "size", "rows", "shard", "epoch",
             "greatest(due_begin - begin, 0) AS start",
             "least(end, due_end) - greatest(begin, due_begin) AS words",
         ).where("words > 0")
 
-    def _taken(self) -> DataFrame:
+    def _with_taken(self, rows: DataFrame, how: str) -> DataFrame:
         document = [*KEY, "source_no"]
-        words = self.pieces().groupBy(*document).agg(F.sum("words").alias("words"))
-        documents = self._with_sources().join(words, document, "left")
-        return documents.withColumn("taken", F.expr("coalesce(words, 0) div rows"))
+        taken = self.pieces().groupBy(*document).agg(
+            F.expr("sum(words) div max(rows) AS taken"), F.expr("max(size) AS whole")
+        )
+        return lookup(self._with_sources(rows), taken, document, how)
 
     def report(self) -> DataFrame:
         """Per row ``doc_id``, ``size``, ``source_size``, the source's ``target`` and ``taken``."""
-        per_row = self._taken().withColumn("row_no", F.explode(F.sequence(F.lit(1), "rows")))
-        return per_row.select("doc_id", "size", "source_size", "target", "taken")
+        return self._with_taken(self._sized, "left").selectExpr(
+            "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken"
+        )
 
     def documents(self) -> DataFrame:
         """The mixed corpus: each row once per time that it is taken, cut short if only in part."""
-        on = [*KEY, "source_key"]
-        taken = self._taken().select(*KEY, F.array("source").alias("source_key"), "size", "taken")
-        rows = keyed(self.docs).withColumn("source_key", F.array("row.source"))
-        uses = lookup(rows, taken.where("taken > 0"), on, "inner").withColumn(
-            "words", F.explode(F.sequence("taken", F.lit(1), -F.col("size")))
+        uses = self._with_taken(keyed(self.docs).select("*", "row.source"), "inner").withColumn(
+            "words", F.explode(F.sequence("taken", F.lit(1), -F.col("whole")))
         )
         spaced_words = F.regexp_extract_all("row.text", F.lit(rf"\G[\x20\x09-\x0D]*{WORD}"), 0)
         beginning = F.array_join(F.slice(spaced_words, 1, F.col("words").cast("int")), "")
         return with_results(
-            uses, text=F.when(F.expr("words < size"), beginning).otherwise(F.col("row.text"))
+            uses, text=F.when(F.expr("words < whole"), beginning).otherwise(F.col("row.text"))
         )

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from curbledger.llm.batches import owners_of, ranges
 from curbledger.llm.cross_polytope import Index
 from curbledger.operators.joins import lookup
-from curbledger.storage.scratch import store
+from curbledger.storage.scratch import materialize
 
 BUCKET_ROWS = 256
-FEWEST_BITS = 6
-FEWEST_PROBES, MOST_PROBES = 8, 128
+FEWEST_BITS = 7
+FEWEST_PROBES, MOST_PROBES = 4, 128
 MOST_TABLES = 16
 
 # A crowded bucket is cut into tiles of about this many vectors by this many queries.
@@ -94,7 +94,8 @@ def _filed(vectors: DataFrame, index: Index, per_table: int) -> DataFrame:
             buckets = np.hstack([index.buckets(unit, t, per_table) for t in range(index.tables)])
             yield from tile.append_column("buckets", pa.array(list(buckets))).to_batches()
 
-    filed = store(vectors.mapInArrow(add_buckets, f"{vectors.schema.toDDL()}, buckets array<long>"))
+    schema = f"{vectors.schema.toDDL()}, buckets array<long>"
+    filed = materialize(vectors.mapInArrow(add_buckets, schema))
     return filed.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
 
 
@@ -104,7 +105,7 @@ def _search(corpus: DataFrame, queries: DataFrame, index: Index, k: int) -> Data
         side.groupBy("bucket").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{name}_lanes"))
         for name, side in sides.items()
     )
-    lanes = store(row_lanes.join(query_lanes, "bucket"))
+    lanes = materialize(row_lanes.join(query_lanes, "bucket"))
 
     def tiled(own: str, other: str):
         dealt = lookup(sides[own], lanes, ["bucket"], "inner").selectExpr(
@@ -172,14 +173,14 @@ def nearest_neighbours(
     Every vector is indexed. Only ``tuning_queries`` queries and their neighbours are collected.
     """
     # Of many equal vectors, only those with the least ids can be among any query's nearest.
-    corpus = store(_first(_usable(vectors).distinct(), "embedding", ["vec_id"], k + 1).drop("rank"))
-    asking = store(_usable(queries).distinct())
+    contenders = _first(_usable(vectors).distinct(), "embedding", ["vec_id"], k + 1)
+    corpus, asking = materialize(contenders.drop("rank")), materialize(_usable(queries).distinct())
     dimension = corpus.union(asking).agg(F.max(F.size("embedding"))).first()[0] or 1
     bits = max(round(math.log2(1 + corpus.count() / BUCKET_ROWS)), FEWEST_BITS)
     sample = asking.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(tuning_queries).toArrow()
     untuned = Index(dimension, bits, tables=1, probes=FEWEST_PROBES, seed=seed)
     index = _tuned(untuned, _true_pairs(corpus, sample, dimension, k), recall)
-    found = store(_search(corpus, asking, index, k))
+    found = materialize(_search(corpus, asking, index, k))
     served = found.where(F.col("rank") == k).select("query_id")
     short = asking.join(served.toDF("vec_id"), "vec_id", "anti")
     if short.isEmpty():

@@ -14,7 +14,7 @@ from curbledger.llm.batches import bounds_of
 from curbledger.llm.corpus import with_results
 from curbledger.llm.cutting_stock import cutting_plan
 from curbledger.operators.ranking import number_rows
-from curbledger.storage.scratch import store
+from curbledger.storage.scratch import materialize
 
 # Lengths are rounded up to this many classes for planning. With 4,096 tokens to a sequence, that
 # costs a piece 3.5 tokens of padding on average.
@@ -49,7 +49,7 @@ def pack_by_patterns(
     classes = min(length_classes, sequence_length)
     length = F.col("length").cast("long")
     size = F.when(length.between(1, sequence_length), F.ceil(length * classes / sequence_length))
-    numbered = store(
+    numbered = materialize(
         pieces.select(
             F.monotonically_increasing_id().alias("piece"),
             length.alias("length"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from curbledger.llm.corpus import text_or_empty
 from curbledger.llm.text_measures import text_measures
-from curbledger.storage.scratch import store
+from curbledger.storage.scratch import materialize
 
 BAD, ABSTAIN, GOOD = -1, 0, 1
 
@@ -131,8 +131,8 @@ def assess_quality(
     """
     if len(rules) > MOST_RULES:
         raise ValueError(f"at most {MOST_RULES} rules can vote")
-    measured = store(text_measures(docs.select("doc_id", text_or_empty("text").alias("text"))))
-    voted = measured.withColumns(
+    texts = docs.select("doc_id", text_or_empty("text").alias("text"))
+    voted = materialize(text_measures(texts)).withColumns(
         {"base_failed": F.expr(base_rule), "votes": F.array(*(rule.vote() for rule in rules))}
     )
     counts = voted.where("NOT base_failed").groupBy("votes").count().collect()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbledger.operators.joins import lookup
-from curbledger.storage.scratch import store
+from curbledger.storage.scratch import materialize
 
 
 def stratified_sample(rows: DataFrame, rows_per_label: int, seed: int) -> DataFrame:
@@ -15,7 +15,8 @@ def stratified_sample(rows: DataFrame, rows_per_label: int, seed: int) -> DataFr
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
     labelled = rows.where("label IS NOT NULL AND doc_id IS NOT NULL")
-    counts = store(labelled.groupBy("label").agg(F.count_distinct("doc_id").alias("label_rows")))
+    label_rows = F.count_distinct("doc_id").alias("label_rows")
+    counts = materialize(labelled.groupBy("label").agg(label_rows))
     thinned = (
         lookup(labelled.withColumn("draw", draw), counts, ["label"], "inner")
         .where(F.col("draw") * F.col("label_rows") < 1.5 * rows_per_label + 10)

@@ -25,7 +25,7 @@ from curbledger.llm.corpus import GREATEST_ID, KEY, keyed, text_or_empty, with_r
 from curbledger.operators.components import connected_components, least_connected
 from curbledger.operators.joins import lookup
 from curbledger.operators.ranking import first_per_key
-from curbledger.storage.scratch import store
+from curbledger.storage.scratch import materialize
 
 SHINGLE_SEED = 42
 PIVOTS = 32
@@ -103,7 +103,7 @@ def cells_of(fingerprints: DataFrame, max_distance: int, cell_rows: int) -> Data
     members = _deal(fingerprints.withColumns({"cell": F.lit(0), "masks": F.array(*masks)}))
     settled = []
     while True:
-        crowded = store(
+        crowded = materialize(
             members.groupBy("cell")
             .agg(
                 F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"),
@@ -115,7 +115,7 @@ def cells_of(fingerprints: DataFrame, max_distance: int, cell_rows: int) -> Data
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, members)
         settled.append(lookup(members, crowded, ["cell"], "anti"))
-        members = store(_deal(lookup(members, crowded, ["cell"], "inner")))
+        members = materialize(_deal(lookup(members, crowded, ["cell"], "inner")))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, cell_rows: int) -> DataFrame:
@@ -126,10 +126,10 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, cell_rows:
         parts = [_simhash(texts[part], shingle_words) for part in slices(texts)]
         return pa.array(np.concatenate(parts))
 
-    signed = store(
+    signed = materialize(
         keyed(docs).select(*KEY, simhash(text_or_empty("row.text")).alias("fingerprint"))
     )
-    firsts = store(first_per_key(signed, ["fingerprint"], KEY))
+    firsts = materialize(first_per_key(signed, ["fingerprint"], KEY))
     links = (
         cells_of(firsts.select("fingerprint"), max_distance, cell_rows)
         .groupBy("cell")

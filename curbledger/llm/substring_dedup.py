@@ -28,9 +28,10 @@ from curbledger.llm.batches import (
     Words, bounds_of, owners_of, ranges, run_heads, scramble, sliced, slices, slices_within,
     utf8_bytes,
 )
-from curbledger.llm.corpus import KEY, keyed, shuffle_partitions, text_or_empty, with_results
+from curbledger.llm.corpus import KEY, keyed, text_or_empty, with_results
 from curbledger.operators.joins import lookup
-from curbledger.storage.scratch import releasing_shuffles, store
+from curbledger.session import shuffle_partitions
+from curbledger.storage.scratch import materialize, releasing_shuffles
 
 BUCKET_WINDOWS = 400_000
 
@@ -179,7 +180,7 @@ def _shared(rows: DataFrame, candidates: Callable, expected: int) -> tuple[DataF
     A task first judges its own windows. Those that it knows to be copies have nothing to learn
     and nothing to tell, so they stay out of their bucket, and a hot passage does not fill one.
     """
-    buckets = max(expected // BUCKET_WINDOWS + 1, shuffle_partitions(rows))
+    buckets = max(expected // BUCKET_WINDOWS + 1, shuffle_partitions(rows.sparkSession))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows, routes in candidates(batches):
@@ -194,7 +195,7 @@ def _shared(rows: DataFrame, candidates: Callable, expected: int) -> tuple[DataF
         return pa.table(_pack(windows, _document_hash(windows), buckets))
 
     judged = rows.mapInArrow(scatter, PACKED).groupBy("bucket").applyInArrow(judge, PACKED)
-    shared = store(judged.groupBy("bucket").applyInArrow(_by_document, SHARED))
+    shared = materialize(judged.groupBy("bucket").applyInArrow(_by_document, SHARED))
     return shared, shared.agg(F.sum("n_windows")).first()[0] or 0
 
 
@@ -256,7 +257,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
             for length, shared in _levels(documents.select(*KEY, text.alias("text")), window_words)
         ]
         longest = reduce(DataFrame.union, levels).groupBy(*KEY).agg(F.max("length").alias("most"))
-        findings = store(levels[0].select(*KEY, "copies").join(longest, list(KEY)))
+        findings = materialize(levels[0].select(*KEY, "copies").join(longest, list(KEY)))
     return with_results(
         lookup(documents, findings, KEY).withColumn("cut", cut(text, "copies")),
         text=F.col("cut.text"),

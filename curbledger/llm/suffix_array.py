@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbledger.llm.corpus import KEY, shuffle_partitions
+from curbledger.llm.corpus import KEY
 from curbledger.operators.joins import lookup
 from curbledger.operators.ranking import first_per_key
 from curbledger.operators.scans import running_total
-from curbledger.storage.scratch import store
+from curbledger.session import shuffle_partitions
+from curbledger.storage.scratch import materialize
 
 POSITION = (*KEY, "place")
 
@@ -31,7 +32,7 @@ BLOCKS_JOINED = 64
 def _by_first_symbol(symbols: DataFrame) -> DataFrame:
     counts = symbols.groupBy("symbol").agg(F.count("*").alias("equals")).where("equals > 1")
     # Any order of the alphabet will do; this one spreads it evenly.
-    chunk = f"pmod(hash(symbol), {4 * shuffle_partitions(symbols)})"
+    chunk = f"pmod(hash(symbol), {4 * shuffle_partitions(symbols.sparkSession)})"
     alphabet = running_total(counts, "equals", "through", group=[], chunk=chunk, order="symbol")
     in_document = Window.partitionBy(*KEY).orderBy("place")
     stretch = Window.partitionBy(*KEY, "stretch")
@@ -72,10 +73,10 @@ def sort_suffixes(symbols: DataFrame) -> DataFrame:
 
     Equal suffixes share their first slot. ``ranks[k]`` is the slot by the first 2^k symbols.
     """
-    suffixes, finished, known = store(_by_first_symbol(symbols)), [], 1
+    suffixes, finished, known = materialize(_by_first_symbol(symbols)), [], 1
     while not suffixes.where(f"equals > 1 AND length > {known}").isEmpty():
         finished.append(suffixes.where(f"stretch_length <= {known}"))
-        suffixes = store(_doubled(suffixes.where(f"stretch_length > {known}"), known))
+        suffixes = materialize(_doubled(suffixes.where(f"stretch_length > {known}"), known))
         known *= 2
     everything = reduce(DataFrame.unionByName, finished, suffixes)
     return everything.select(*POSITION, "length", "slot", "ranks")
@@ -94,7 +95,7 @@ def _common_prefixes(entries: DataFrame, suffixes: DataFrame) -> DataFrame:
     may_go_on = "step > 1 AND step < least(pair[0].length, pair[1].length)"
     steps = []
     while True:
-        compared = store(
+        compared = materialize(
             sides.groupBy("slot", "common")
             .agg(F.collect_list(F.struct(*POSITION, "length", "ranks")).alias("pair"))
             .where("size(pair) = 2")
@@ -157,7 +158,7 @@ def earlier_repeats(symbols: DataFrame, block_slots: int = BLOCK_SLOTS) -> DataF
     """
     suffixes = sort_suffixes(symbols)
     sizes = suffixes.groupBy("slot").agg(F.expr("slot + count(*) AS next_slot"))
-    entries = store(first_per_key(suffixes, ["slot"], POSITION).join(sizes, "slot"))
+    entries = materialize(first_per_key(suffixes, ["slot"], POSITION).join(sizes, "slot"))
     later_equals = suffixes.join(entries, list(POSITION), "anti")
     found = [later_equals.selectExpr(*POSITION, "length AS repeat")]
     pending = entries.join(_common_prefixes(entries, suffixes), "slot", "left").selectExpr(
@@ -167,7 +168,7 @@ def earlier_repeats(symbols: DataFrame, block_slots: int = BLOCK_SLOTS) -> DataF
     slots = entries.agg(F.max("next_slot")).first()[0] or 0
     while True:
         blocks = pending.withColumn("block", F.expr(f"slot div {block_slots}")).groupBy("block")
-        scanned = store(blocks.applyInArrow(_scan_block, pending.schema.toNullable()))
+        scanned = materialize(blocks.applyInArrow(_scan_block, pending.schema.toNullable()))
         if block_slots >= slots:
             last = scanned.select(*POSITION, "repeat")
             return reduce(DataFrame.unionByName, found, last).where("repeat > 0")

@@ -18,7 +18,7 @@ from curbledger.llm.corpus import text_or_empty
 ID = np.dtype("<u4")
 ID_LISTS = pa.large_list(pa.uint32())
 
-PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 # Words that a word-end BPE only puts in lower case and cuts between letters and marks.
 MARKS = "[-.,:;!?()#$%&*\"]"
@@ -106,8 +106,8 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, longest: int) -
         "doc_id": doc_ids.take(owners),
         "start": starts,
         "length": np.minimum(doc_tokens[owners] - starts, longest),
-        "doc_tokens": doc_tokens[owners],
         "ids": pa.array([piece.tobytes() for piece in pieces], pa.binary()),
+        "doc_tokens": doc_tokens[owners],
     })
 
 
@@ -115,7 +115,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, sequence_length: int)
     """Each row's ids and the end id, cut only where they are longer than a sequence.
 
     A piece has its ``doc_id``, the number of the document's ids before it as ``start``, its
-    ``length``, ``doc_tokens``, and ``ids`` as little-endian unsigned 32-bit numbers. A null or
+    ``length``, ``ids`` as little-endian unsigned 32-bit numbers, and ``doc_tokens``. A null or
     empty text is the end id alone. A null id stays null, a repeated row is tokenized as often as
     it occurs, and other columns are ignored. Only the caller needs the vocabulary file.
     """

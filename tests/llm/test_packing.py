@@ -17,7 +17,7 @@ from curbledger.llm.tokens import ID, Vocabulary, token_pieces
 from tests.llm.corpora import documents, odd_rows, prose, tally
 
 LENGTH = 256
-PIECE = ("doc_id", "start", "length", "doc_tokens", "ids")
+PIECE = ("doc_id", "start", "length", "ids", "doc_tokens")
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +39,7 @@ def expected_pieces(rows: list[tuple], vocabulary: Vocabulary) -> Counter:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, vocabulary.end_id]
         for start in range(0, len(ids), LENGTH):
             own = np.array(ids[start : start + LENGTH], ID)
-            pieces[doc_id, start, len(own), len(ids), own.tobytes()] += 1
+            pieces[doc_id, start, len(own), own.tobytes(), len(ids)] += 1
     return pieces
 
 

@@ -9,7 +9,7 @@ import corpus_pipeline
 from curbledger.llm import queries
 from curbledger.llm.corpus import read_corpus_table
 from curbledger.session import concurrently
-from curbledger.storage.scratch import store
+from curbledger.storage.scratch import materialize
 from tests.comparing import assert_matches_sql
 from tests.llm.corpora import assert_extras_pass_through, documents, odd_rows, prose
 
@@ -20,13 +20,13 @@ COLUMNS = {
     queries.substring_dedup: "doc_id n_words n_removed kept_sha256 longest_copy",
     queries.language_predictions: "doc_id held_out lang_pred score",
     queries.source_mix: "doc_id size source_size target taken",
-    queries.token_matrices: "doc_id start length doc_tokens ids_crc32 shard matrix sequence offset",
+    queries.token_matrices: "doc_id start length ids_crc32 doc_tokens shard matrix sequence offset",
     queries.quality_verdicts: (
         "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept quality"
     ),
-    queries.packed_sequences: "doc_id start length doc_tokens ids_crc32 sequence_id offset",
+    queries.packed_sequences: "doc_id start length ids_crc32 doc_tokens sequence_id offset",
     queries.simhash_groups: "doc_id fingerprint component_id",
-    corpus_pipeline.run: "doc_id start length doc_tokens ids ids_crc32 sequence_id offset",
+    corpus_pipeline.run: "doc_id start length ids_crc32 doc_tokens sequence_id offset ids",
 }
 
 
@@ -76,7 +76,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder):
     columns, kept = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
-        docs = store(stage(spark, docs, str(folder)))
+        docs = materialize(stage(spark, docs, str(folder)))
         kept.append(docs.collect())
     harmless, trimmed, unique, mixed = (Counter(row.doc_id for row in rows) for rows in kept[:4])
     assert harmless == Counter(row[0] for row in clean + copies + odd_rows())
