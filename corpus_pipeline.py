@@ -16,7 +16,7 @@ from curbledger.llm.packing import pack_by_patterns
 from curbledger.llm.simhash import drop_near_duplicates
 from curbledger.llm.tokens import Vocabulary, token_pieces
 from curbledger.llm.toxicity import score_toxicity
-from curbledger.storage.scratch import releasing_shuffles, store
+from curbledger.storage.scratch import materialize, releasing_shuffles
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -57,7 +57,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, and give each piece of ``ids`` a checksum and a place in a sequence."""
     pieces = token_pieces(docs, Vocabulary.word_bpe(queries.END_ID), queries.SEQUENCE_LENGTH)
-    return pack_by_patterns(pieces.withColumn("ids_crc32", F.crc32("ids")), queries.SEQUENCE_LENGTH)
+    return pack_by_patterns(pieces, queries.SEQUENCE_LENGTH).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens",
+        "sequence_id", "offset", "ids",
+    )
 
 
 STAGES = [
@@ -74,5 +77,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     with releasing_shuffles(spark):
         for _, stage in STAGES:
-            docs = store(stage(spark, docs, sf_dir))
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
