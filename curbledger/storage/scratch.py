@@ -46,9 +46,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-store = materialize
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder with their partitions and order."""
     shared_folder(rows.sparkSession)
