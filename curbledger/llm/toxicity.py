@@ -5,6 +5,8 @@ Labels belong to whole documents. Training therefore alternates between finding
 look worst and learning that those have their document's label (multiple-instance learning).
 """
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +40,8 @@ EMBEDDING_DECAY = 1.0
 # The assumed share of harmless texts that are marked toxic, which the network need not explain.
 LABEL_NOISE = 0.03
 
+SAMPLE = pa.schema({"label": pa.int32(), "text": pa.string()})
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -190,10 +194,16 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model to a sample of the documents that ``labels`` ``(doc_id, toxic)`` marks 0 or 1.
 
-    The sample has at most ``rows_per_label`` whole texts and ``bytes_per_label`` of each label;
-    nothing else leaves the cluster. Null labels and ids are ignored, and an id that is labelled
-    both ways is toxic.
+    The sample has at most ``rows_per_label`` whole texts and ``bytes_per_label`` of each label.
+    One task fits it, and only the model is collected. Null labels and ids are ignored, and an id
+    that is labelled both ways is toxic.
     """
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches((batch.cast(SAMPLE) for batch in batches), SAMPLE)
+        model = fit(rows["text"].combine_chunks(), rows["label"].to_numpy(), seed)
+        yield pa.record_batch({"model": [pickle.dumps(vars(model))]})
+
     marked = (
         labels.groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
@@ -208,11 +218,13 @@ def train_toxicity_model(
         .withColumn("rows", F.count("*").over(so_far))
         .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
         .where((F.col("rows") <= rows_per_label) & (F.col("bytes") <= bytes_per_label))
-        .select("label", "rows", "text")
-        .toArrow()
-        .sort_by([("label", "ascending"), ("rows", "ascending")])
+        .repartition(1)
+        .sortWithinPartitions("label", "rows")
+        .select(SAMPLE.names)
     )
-    return fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), seed)
+    if fitted := sample.mapInArrow(fit_sample, "model binary").collect():
+        return ToxicityModel(**pickle.loads(fitted[0].model))
+    return fit(pa.array([], pa.string()), np.zeros(0, dtype=int), seed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
