@@ -77,6 +77,15 @@ def test_a_failed_write_leaves_the_old_table_and_repeats_leave_two_copies(spark,
     assert len(list((folder / "t").iterdir())) == 2
 
 
+def test_a_catalog_that_missed_a_switch_catches_up_before_the_next_write(spark, folder):
+    stale, other = (replace(scratch_database(spark), location=str(folder)) for _ in range(2))
+    stale.replace("t", spark.range(1))
+    other.replace("t", spark.range(2))
+    with pytest.raises(Exception, match=PLANTED_FAULT):
+        stale.replace("t", failing_at_the_end(spark.range(50)))
+    assert values(stale.read(spark, "t"), "id") == [0, 1]
+
+
 def test_a_failed_export_leaves_the_earlier_one(spark, folder):
     warehouse = Warehouse(str(folder))
     export_tables(spark, {"t": spark.range(2)}, warehouse)
