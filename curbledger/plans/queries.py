@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
 from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -290,10 +291,11 @@ def incremental_gold_refresh(
     landed = Landed.from_tables(spark, data_dir)
     usages = read_table(spark, data_dir, "ineligible_usages")
     markers = read_table(spark, data_dir, "municipal_markers")
-    number = sum(((~loaded_before(cutoff)).cast("int") for cutoff in cutoffs), F.lit(1))
+    is_before = [F.lit(False), *map(loaded_before, cutoffs), F.lit(True)]
     report = []
-    for load_no in range(1, len(cutoffs) + 2):
-        is_in = number == load_no
+    for number, (is_earlier, is_not_later) in enumerate(pairwise(is_before), start=1):
+        is_in = ~is_earlier & is_not_later
         load = Landed(landed.closures.where(is_in), landed.businesses.where(is_in), landed.segments)
-        report += [(load_no, *line) for line in apply_load(spark, load, usages, markers, settings)]
+        lines = apply_load(f"load-{number}", load, usages, markers, settings)
+        report += [(number, *line) for line in lines]
     return small_table(spark, report, f"load_no INT, {REPORT_SCHEMA}")

@@ -157,7 +157,7 @@ def test_a_stopped_refresh_resumes_and_a_repeated_one_changes_nothing(spark):
         tables = {"street_closures": notices, "business_features": versions}
         landed = [frame(spark, name, rows) for name, rows in tables.items()]
         load = Landed(*landed, frame(spark, "street_segments", [segment("a")]))
-        report = apply_load(spark, load, *lists, settings, on_stored)
+        report = apply_load("nightly", load, *lists, settings, on_stored)
         return {name: figures for name, *figures in report}[settings.tables.precision_payouts]
 
     def stop(table):
