@@ -31,7 +31,7 @@ def read_csv_deliveries(files: DataFrame) -> DataFrame:
 
 
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The same for the CSV files at a path, with the file as ``bronze_source_url``."""
+    """The same for the CSV files at a path, each read whole, with its name as the source."""
     files = spark.read.text(path, wholetext=True)
     return read_csv_deliveries(
         files.selectExpr("value AS csv_text", "_metadata.file_path AS source_url")

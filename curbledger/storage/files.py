@@ -5,20 +5,21 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for a path, and its form of that path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    file_system, path = _locate(spark, pattern)
+    file_system, path = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if there is none."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     if not file_system.exists(located):
         return None
     with closing(file_system.open(located)) as file:
@@ -27,6 +28,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     with closing(file_system.create(located)) as file:
         file.write(text.encode())

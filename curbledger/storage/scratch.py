@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbledger.storage.files import locate
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_folder = threading.Lock()
@@ -34,16 +36,29 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them as Parquet in the shared folder, in no particular order.
 
     Unlike a checkpoint, the result is compressed, has a real size to plan joins by, and gives
     each reader only the columns that it asks for.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same until the block ends, so that a job which never stops leaves no trail of folders."""
+    own_folder = scratch_path(rows.sparkSession, "batch")
+    file_system, located = locate(rows.sparkSession, own_folder)
+    try:
+        yield _written(rows, own_folder)
+    finally:
+        file_system.delete(located, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

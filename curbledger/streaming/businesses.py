@@ -9,7 +9,7 @@ from curbledger.silver.businesses import RECORD_COLUMNS, VERSION_ORDER, eligible
 from curbledger.sources.feed_pages import open_fetches
 from curbledger.sources.tables import SCHEMAS, text_columns
 from curbledger.storage.merge_table import MergeTable
-from curbledger.storage.scratch import materialize
+from curbledger.storage.scratch import materialized_briefly
 from curbledger.streaming.job import StreamJob, batch_name, upsert_job
 
 PAGE_FEATURE_SCHEMA = (
@@ -51,17 +51,15 @@ def page_features(fetches: DataFrame, folder: str) -> StreamJob:
         )
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        opened = materialize(
-            open_fetches(batch).withColumn(
-                "payload_json", F.expr("IF(status = 'good', NULL, payload_json)")
+        payload_if_failed = F.expr("IF(status = 'good', NULL, payload_json)")
+        judged = open_fetches(batch).withColumn("payload_json", payload_if_failed)
+        with materialized_briefly(judged) as opened:
+            failed = opened.where("status != 'good'").select(*batch.columns, "status")
+            concurrently(
+                spark,
+                lambda: failed_fetches(spark, folder).upsert(batch_name(batch_id), failed),
+                lambda: table.upsert(batch_name(batch_id), winning_features(opened)),
             )
-        )
-        failed = opened.where("status != 'good'").select(*batch.columns, "status")
-        concurrently(
-            spark,
-            lambda: failed_fetches(spark, folder).upsert(batch_name(batch_id), failed),
-            lambda: table.upsert(batch_name(batch_id), winning_features(opened)),
-        )
 
     writer = fetches.writeStream.foreachBatch(land_batch)
     return StreamJob(writer, folder, lambda: table.read().where("page_position IS NOT NULL"))
