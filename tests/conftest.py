@@ -2,12 +2,15 @@
 
 import os
 import tempfile
+import threading
 from collections.abc import Iterator
+from functools import cache
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from curbledger.gold import loading
 from curbledger.session import build_session
 from tests.messy_city import write_messy_city
 
@@ -57,6 +60,23 @@ def configure(spark: SparkSession):
         spark.conf.set(key, value)
 
 
+@pytest.fixture(scope="module")
+def impact_computed_once() -> Iterator[None]:
+    """Lets the dozens of queries that start from one city's impact share a computation of it."""
+    assess, known, turn = loading.assess_impact, {}, threading.Lock()
+
+    def assess_once(closure_days, *others):
+        with turn:
+            if closure_days not in known:
+                known[closure_days] = assess(closure_days, *others)
+        return known[closure_days]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(loading, "load_cleaned", cache(loading.load_cleaned))
+        patch.setattr(loading, "assess_impact", assess_once)
+        yield
+
+
 def sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

@@ -19,7 +19,7 @@ SOURCE_READERS = (
 
 
 @pytest.fixture(scope="module")
-def messy_results(spark, messy_city, request):
+def messy_results(spark, messy_city, impact_computed_once, request):
     """The outcome of each selected query. Tiny jobs mostly wait, so several run at once."""
 
     def run(name):
@@ -28,7 +28,7 @@ def messy_results(spark, messy_city, request):
     users = (test for test in request.session.items if "messy_results" in test.fixturenames)
     names = [test.callspec.params["name"] for test in users]
     with ThreadPoolExecutor(max_workers=5) as pool:
-        return {name: pool.submit(run, name) for name in reversed(names)}
+        yield {name: pool.submit(run, name) for name in reversed(names)}
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)

@@ -228,7 +228,7 @@ EXPECTED = {
 
 
 @pytest.fixture(scope="module")
-def results(spark, scratch, request):
+def results(spark, scratch, impact_computed_once, request):
     """The outcome of each selected query. Tiny jobs mostly wait, so several run at once."""
     town = write_city(
         scratch / "town",
