@@ -3,7 +3,8 @@
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 MARKS = "[-.,:;!?()#$%&*\"]"
 PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿА-я]+{MARKS}* $"
 
+# More slices of text have more words in common, but take more memory.
+PARTS_PER_CALL = 8
 WORDS_PER_CALL = 256
 
 
@@ -33,7 +36,7 @@ class Vocabulary:
 
     ``by_word`` declares a word-end BPE: one that ignores case, drops white space, parts letters
     from marks and has tokens for the end of a part. Each different word is then encoded only once
-    per batch of texts, which gives the same ids several times faster.
+    for thousands of texts, which gives the same ids several times faster.
     """
 
     path: str
@@ -46,12 +49,20 @@ class Vocabulary:
         path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
         return cls(path, end_id, by_word=True)
 
+    def read(self) -> str:
+        """The file's content, which defines the tokenizer."""
+        return Path(self.path).read_text(encoding="utf-8")
+
     def load(self) -> Tokenizer:
-        """The tokenizer, set to neither cut nor pad texts."""
-        tokenizer = Tokenizer.from_file(self.path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        """The tokenizer."""
+        return _tokenizer(self.read())
+
+
+def _tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
@@ -59,14 +70,30 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.array([np.array(own, ID) for own in ids], ID_LISTS)
 
 
+def _number_words(parts: list[pa.Array]) -> tuple[pa.Array, list[pa.Array]]:
+    """The different words of all parts, and each part's texts as lists of places among them.
+
+    Only one part's words are spelled out at a time.
+    """
+    split = map(Words.of, parts)
+    different, places, bounds = zip(*((*words.dictionary(), words.bounds) for words in split))
+    merged = pa.concat_arrays(different).dictionary_encode()
+    firsts = bounds_of([len(own) for own in different])
+    return merged.dictionary.view(pa.large_string()), [
+        pa.LargeListArray.from_arrays(own_bounds, merged.indices[first:].take(own_places))
+        for first, own_places, own_bounds in zip(firsts, places, bounds)
+    ]
+
+
 def _word_by_word(parts: list[pa.Array], encode: Callable) -> Iterator[pa.Array]:
-    """The ids of each part's texts, from one call of ``encode`` on all their different words."""
-    split = [Words.of(texts) for texts in parts]
-    encoded = pa.concat_arrays([words.array() for words in split]).dictionary_encode()
-    table = encode(encoded.dictionary.view(pa.large_string()))
-    for words, first in zip(split, bounds_of([words.bounds[-1] for words in split])):
-        own = table.take(encoded.indices[first : first + words.bounds[-1]])
-        yield pa.LargeListArray.from_arrays(own.offsets.take(words.bounds), own.values)
+    """The ids of each part's texts, from a call of ``encode`` on the words of several parts."""
+    for together in batched(parts, PARTS_PER_CALL):
+        words, numbered = _number_words(together)
+        table = encode(words)
+        pa.default_memory_pool().release_unused()
+        for texts in numbered:
+            ids = table.take(texts.values)
+            yield pa.LargeListArray.from_arrays(ids.offsets.take(texts.offsets), ids.values)
 
 
 class _WordEndEncoder:
@@ -120,13 +147,14 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, sequence_length: int)
     it occurs, and other columns are ignored. Only the caller needs the vocabulary file.
     """
     # A vocabulary is a few megabytes, whatever the corpus.
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.load())
+    definition = docs.sparkSession.sparkContext.broadcast(vocabulary.read())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core; the library would otherwise start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = _tokenizer(definition.value)
         for batch in batches:
-            tokenizer, parts = shared.value, [batch[part] for part in slices(batch["text"])]
+            parts = [batch[part] for part in slices(batch["text"])]
             texts = [part["text"] for part in parts]
             if vocabulary.by_word:
                 encoded = _word_by_word(texts, _WordEndEncoder(tokenizer))
