@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from curbledger.storage.files import locate
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_folder = threading.Lock()
+_switching_cleanup = threading.Lock()
+_earlier_cleanup: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,10 +75,14 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each job's shuffle files when it ends, not at the next garbage collection.
 
     A loop that stores every step then needs the disk of its largest step, not that of all.
+    Blocks of several threads may overlap; the last to end restores the session's own setting.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    with _switching_cleanup:
+        earlier = _earlier_cleanup.setdefault(spark, [])
+        earlier.append(spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        with _switching_cleanup:
+            spark.conf.set(SHUFFLE_CLEANUP, earlier.pop())
