@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbledger.gold.chains import impacted_segments
 from curbledger.gold.compensation import business_annual, compensation_schedule
-from curbledger.gold.impact import Impact, assess_impact, flag_municipal
+from curbledger.gold.impact import Impact, flag_municipal
 from curbledger.gold.schedule import Schedule
 from curbledger.gold.settlement import Settlement, settle
 from curbledger.rules import Policy
-from curbledger.session import concurrently
+from curbledger.session import concurrently, job_threads
 from curbledger.silver.loading import load_closure_days, load_register, load_segments
+from curbledger.silver.matching import assign_segments
 from curbledger.silver.street_map import StreetMap
 from curbledger.sources.tables import read_table
 from curbledger.storage.scratch import materialize
@@ -28,8 +30,16 @@ def load_cleaned(
 
 
 def load_impact(spark: SparkSession, data_dir: str, year: int | None) -> Impact:
-    """The placed businesses and the blocked segments of one year, or of all years."""
-    return assess_impact(*load_cleaned(spark, data_dir, year))
+    """The placed businesses and the blocked segments of one year, or of all years.
+
+    Chains need no business, so they are built while the register, the largest source, is parsed.
+    """
+    with job_threads(spark, 3) as start:
+        street_map = start(lambda: StreetMap.of(load_segments(spark, data_dir)))
+        days = start(lambda: materialize(load_closure_days(spark, data_dir, year)))
+        impacted = start(lambda: impacted_segments(days.result(), street_map.result()))
+        placed = materialize(assign_segments(load_register(spark, data_dir), street_map.result()))
+        return Impact(days.result(), street_map.result(), placed, impacted.result())
 
 
 def load_flagged_impact(spark: SparkSession, data_dir: str, year: int) -> Impact:

@@ -1,7 +1,8 @@
 """Creating a Spark session, and submitting independent jobs to one side by side."""
 
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -51,14 +52,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def job_threads(spark: SparkSession, threads: int) -> Iterator[Callable[[Callable], Future]]:
+    """A function that starts a job in a thread. A job may wait for any that was started before it.
+
+    Job groups and tags of the calling thread carry over, so cancelling them still works. The block
+    ends when all jobs have.
+    """
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        yield lambda job: pool.submit(inheritable_thread_target(spark)(job))
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run functions that start independent Spark jobs at once and return their results in order.
 
-    The tail of one job then overlaps with the next instead of leaving the cluster idle. Job
-    groups and tags of the calling thread carry over, so cancelling them still works.
+    The tail of one job then overlaps with the next instead of leaving the cluster idle.
     """
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    with job_threads(spark, max(len(jobs), 1)) as start:
+        running = [start(job) for job in jobs]
         return [job.result() for job in running]
 
 

@@ -1,6 +1,7 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
+import sys
 import tempfile
 import threading
 from collections.abc import Iterator
@@ -63,17 +64,16 @@ def configure(spark: SparkSession):
 @pytest.fixture(scope="module")
 def impact_computed_once() -> Iterator[None]:
     """Lets the dozens of queries that start from one city's impact share a computation of it."""
-    assess, known, turn = loading.assess_impact, {}, threading.Lock()
+    load, turn = cache(loading.load_impact), threading.Lock()
 
-    def assess_once(closure_days, *others):
+    def load_once(*arguments, **named):
         with turn:
-            if closure_days not in known:
-                known[closure_days] = assess(closure_days, *others)
-        return known[closure_days]
+            return load(*arguments, **named)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(loading, "load_cleaned", cache(loading.load_cleaned))
-        patch.setattr(loading, "assess_impact", assess_once)
+        for name, module in list(sys.modules.items()):
+            if name.startswith("curbledger.") and hasattr(module, "load_impact"):
+                patch.setattr(module, "load_impact", load_once)
         yield
 
 
