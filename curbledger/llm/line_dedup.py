@@ -1,5 +1,6 @@
 """Deleting later copies of runs of lines, such as footers, licences and quoted posts."""
 
+import re
 from itertools import accumulate, compress
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from curbledger.llm.corpus import KEY, keyed, text_or_empty, with_results
+from curbledger.llm.corpus import KEY, WORD, keyed, text_or_empty, with_results
 from curbledger.llm.suffix_array import BLOCK_SLOTS, earlier_repeats
 from curbledger.operators.joins import lookup
 from curbledger.storage.scratch import materialize, releasing_shuffles
@@ -27,10 +28,12 @@ def _line_ids(documents: DataFrame) -> DataFrame:
 def _delete_runs(text: str, repeats: list[dict], min_lines: int, min_chars: int) -> dict:
     lines = text.split("\n")
     chars = list(accumulate(map(len, lines), initial=0))
+    filled = list(accumulate((bool(re.search(WORD, line)) for line in lines), initial=0))
     kept, runs, reached = [True] * len(lines), [], 0
     for repeat in repeats:
         start, stop = repeat["start"], repeat["start"] + repeat["length"]
-        if stop > reached and stop - start >= min_lines and chars[stop] - chars[start] >= min_chars:
+        long_enough = stop - start >= min_lines and chars[stop] - chars[start] >= min_chars
+        if stop > reached and filled[stop] > filled[start] and long_enough:
             first_new = max(start, reached)
             kept[first_new:stop] = [False] * (stop - first_new)
             runs.append(repeat)
@@ -39,15 +42,15 @@ def _delete_runs(text: str, repeats: list[dict], min_lines: int, min_chars: int)
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 1, min_chars: int = 50, block_slots: int = BLOCK_SLOTS
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 0, block_slots: int = BLOCK_SLOTS
 ) -> DataFrame:
-    """Delete every long enough run of lines that also starts earlier in the corpus.
+    """Delete every run of lines that also starts earlier in the corpus, unless it is all blank.
 
     Lines end at ``\\n`` and are compared exactly. Earlier means in a document with a smaller id, or
-    further up in the same one; different texts under one id are ordered by a hash. A run needs
-    ``min_lines`` lines and ``min_chars`` characters, so by default a blank line or a lone "Yes."
-    goes only as part of a longer copy. Runs are judged on the input, and the first occurrence of
-    every line stays.
+    further up in the same one; different texts under one id are ordered by a hash. Blank lines,
+    which hold at most ASCII white space, only set paragraphs apart, so they go only as part of a
+    copy with words in it. To spare short runs, raise ``min_lines`` or ``min_chars``. Runs are
+    judged on the input, and the first occurrence of every line stays.
 
     Every row is returned with what is left of its ``text``, ``n_lines``, ``n_removed`` and
     ``removed_runs``, the maximal runs as ``(start, length)`` in lines from 0. A null text stays

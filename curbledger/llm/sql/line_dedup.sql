@@ -12,7 +12,7 @@ WITH lines AS (
         SELECT *, place - row_number() OVER (PARTITION BY doc_id, origin, shift ORDER BY place) AS run
         FROM matches
     )
-    GROUP BY doc_id, origin, shift, run HAVING sum(length(line)) >= 50
+    GROUP BY doc_id, origin, shift, run HAVING bool_or(regexp_matches(line, '[^\x20\x09-\x0D]'))
 ), maximal AS (
     SELECT * FROM runs AS own WHERE 1 = (
         SELECT count(*) FROM runs

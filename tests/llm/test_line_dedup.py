@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 from os.path import commonprefix
 
 import pytest
 
+from curbledger.llm import queries
 from curbledger.llm.line_dedup import remove_repeated_lines
 from curbledger.llm.suffix_array import earlier_repeats, sort_suffixes
+from tests.comparing import assert_matches_sql
 from tests.llm.corpora import assert_extras_pass_through, documents, id_order, odd_rows
 
 
@@ -49,7 +52,7 @@ def test_repeats_are_exact_when_intervals_span_many_blocks(spark, sequences):
     assert {(row.id, row.place): row.repeat for row in found} == expected
 
 
-def test_later_copies_of_long_enough_runs_go(spark):
+def test_later_copies_of_runs_go(spark):
     footer = "This footer is long enough to count as a run on its own."
     verse = "the first half of a verse,\n\nand then the second half of it"
     rows = [
@@ -61,12 +64,27 @@ def test_later_copies_of_long_enough_runs_go(spark):
     result = remove_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()
     assert [(row.text, row.n_removed, list(map(tuple, row.removed_runs))) for row in result] == [
         (rows[0][1], 0, []),
-        ("Own words.\nMore words.\nYes.", 3, [(1, 3)]),
+        ("Own words.\nMore words.", 4, [(1, 3), (5, 1)]),
         ("Other words.", 2, [(0, 1), (2, 1)]),
         ("", 5, [(0, 5)]),
     ]
 
 
+def test_short_copies_go_but_blank_lines_alone_stay(spark, folder):
+    first = "One.\n\n \t\nAll rights reserved.\nx"
+    kept_of = {
+        first: first,
+        "Two.\nAll rights reserved.": "Two.",
+        "x\nThree.\n\n \t\nFour.\nThree.": "Three.\n\n \t\nFour.",
+        "Five.\n \t\nAll rights reserved.": "Five.",
+    }
+    documents(spark, list(enumerate(kept_of))).write.parquet(f"{folder}/documents.parquet")
+    result = queries.line_dedup(spark, str(folder)).toArrow().sort_by("doc_id")
+    digests = [sha256(kept.encode()).hexdigest() for kept in kept_of.values()]
+    assert result["kept_sha256"].to_pylist() == digests
+    assert_matches_sql(result, "line_dedup", str(folder))
+
+
 def test_odd_rows_and_a_hot_line_match_brute_force(spark):
     chance, lines = random.Random(2), ["", "hot", "hot", "hot", "é\r", "other"]
     rows = [(n, "\n".join(chance.choices(lines, k=4))) for n in range(60)]
