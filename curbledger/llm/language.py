@@ -3,7 +3,8 @@
 The blended-spectrum presence kernel of two texts counts the character n-grams, of every length up
 to a limit, that both contain, scaled so that a text has kernel 1 with itself. One ridge regression
 per language is fitted on the kernels with a few landmark texts (the Nyström method of Williams and
-Seeger, 2001). N-grams are hashed into a fixed number of columns, so kernels are matrix products.
+Seeger, 2001). N-grams are matched by 64-bit hash against those that the landmarks have, so
+kernels stay exact however long a text is.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbledger.llm.batches import owners_of, slices, utf8_bytes
+from curbledger.llm.batches import bounds_of, run_heads, scramble, slices, utf8_bytes
 from curbledger.llm.corpus import keyed, text_or_empty, with_results
 from curbledger.llm.sampling import stratified_sample
 from curbledger.storage.scratch import materialize
@@ -23,48 +24,88 @@ from curbledger.storage.scratch import materialize
 UNDETERMINED = "und"
 
 LONGEST_NGRAM = 4
-COLUMN_BITS = 15
-TEXTS_PER_PRODUCT = 32
+TEXTS_PER_SLICE = 32
 
 FITTING_TASKS = 8
 
-# Odd multipliers for rolling an n-gram's hash, and for spreading it over the high bits.
-ROLL, SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
+# The hash of no characters. With 0, leading null characters would leave a hash unchanged.
+EMPTY_HASH = np.uint64(0x9E3779B97F4A7C15)
 
 
-def spectra(texts: pa.Array) -> np.ndarray:
-    """A row of unit length per non-null text, whose dot products are the kernel."""
+def _ngram_hashes(texts: pa.Array) -> list[np.ndarray]:
     lowered = pc.utf8_lower(texts.cast(pa.string()))
     padded = pc.binary_join_element_wise(" ", lowered, " ", "")
     points = np.frombuffer(utf8_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), "<u4")
     lengths = pc.utf8_length(padded).to_numpy()
-    row_starts, ends = owners_of(lengths) << COLUMN_BITS, np.cumsum(lengths)
-    present = np.zeros((len(texts) + 1, 2**COLUMN_BITS), dtype=bool)
-    hashes = np.zeros(len(points) + 1, np.uint32)
+    ends, fits = np.cumsum(lengths), np.ones(len(points), dtype=bool)
+    hashes = np.full(len(points), EMPTY_HASH)
+    ngrams = np.empty((len(points), LONGEST_NGRAM), np.uint64)
     for length in range(1, LONGEST_NGRAM + 1):
-        hashes = (hashes[:-1] * ROLL + points[length - 1 :]) * SPREAD
-        present.ravel()[row_starts[: len(hashes)] + (hashes >> (32 - COLUMN_BITS))] = True
-        # Longer n-grams from these places would run into the next text; they go to a spare row.
-        row_starts[ends - np.minimum(length, lengths)] = len(texts) << COLUMN_BITS
-    scales = np.float32([np.count_nonzero(row) for row in present[:-1]]) ** -0.5
-    return present[:-1] * scales[:, None]
+        np.copyto(hashes, scramble(hashes + np.roll(points, 1 - length)), where=fits)
+        ngrams[:, length - 1] = hashes
+        # Longer n-grams from these places would run into the next text; they repeat this one.
+        fits[ends - np.minimum(length, lengths)] = False
+    return np.split(ngrams.ravel(), ends[:-1] * LONGEST_NGRAM)
 
 
-def _times(texts: pa.Array, matrix: np.ndarray) -> np.ndarray:
-    return np.vstack([spectra(texts[part]) @ matrix for part in slices(texts, TEXTS_PER_PRODUCT)])
+def spectra(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Per non-null text, the sorted hashes of its different n-grams."""
+    for part in slices(texts, TEXTS_PER_SLICE):
+        for hashes in _ngram_hashes(texts[part]):
+            hashes.sort()
+            yield hashes[run_heads(hashes)]
+
+
+def _places_among(known: np.ndarray, spectrum: np.ndarray) -> np.ndarray:
+    """The places in the sorted ``known`` of those n-grams that the spectrum has too."""
+    places = known.searchsorted(spectrum)
+    places = places[places < len(known)]
+    return places[known[places] == spectrum[: len(places)]]
+
+
+@dataclass(frozen=True)
+class Landmarks:
+    """Spectra as a sparse matrix: row ``i`` has the next ``sizes[i]`` ``places`` in ``ngrams``."""
+
+    ngrams: np.ndarray
+    places: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, rows: list[np.ndarray]) -> "Landmarks":
+        """Index one or more spectra."""
+        ngrams, places = np.unique(np.concatenate(rows), return_inverse=True)
+        return cls(ngrams, places, np.int64([len(row) for row in rows]))
+
+    def kernels(self, spectrum: np.ndarray) -> np.ndarray:
+        """The kernel of a text with each landmark."""
+        present = np.zeros(len(self.ngrams), dtype=bool)
+        present[_places_among(self.ngrams, spectrum)] = True
+        shared = np.add.reduceat(present[self.places], bounds_of(self.sizes)[:-1], dtype=np.int64)
+        return shared / np.sqrt(self.sizes * len(spectrum))
+
+    def weighted_sum(self, coefficients: np.ndarray) -> np.ndarray:
+        """Per n-gram, the sum of the spectra at unit length, each times its coefficient."""
+        return np.bincount(self.places, np.repeat(coefficients / np.sqrt(self.sizes), self.sizes))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in code point order, and a column of ``weights`` for each.
+    """The languages in code point order, and for each a column of ``weights`` of the ``ngrams``.
 
     The weights are the landmarks' spectra times their coefficients. Multiplying those two first
     gives the same outputs as taking every text's kernels with the landmarks, for far less work.
     """
 
     languages: list[str]
+    ngrams: np.ndarray
     weights: np.ndarray
 
+    def outputs(self, spectrum: np.ndarray) -> np.ndarray:
+        """The regression output of a text for each language."""
+        shared = self.weights.take(_places_among(self.ngrams, spectrum), axis=0)
+        return shared.sum(axis=0, dtype=float) / np.sqrt(len(spectrum))
+
 
 def _has_letter(text: str) -> Column:
     return F.col(text).rlike(r"\p{L}")
@@ -91,35 +132,33 @@ def train_language_model(
     sample = materialize(stratified_sample(labelled.where(_has_letter("text")), per_language, seed))
     languages = sorted(row.label for row in sample.select("label").distinct().collect())
     if not languages:
-        return LanguageModel([UNDETERMINED], np.zeros((2**COLUMN_BITS, 1), np.float32))
+        return LanguageModel([UNDETERMINED], np.zeros(0, np.uint64), np.zeros((0, 1), np.float32))
 
     @F.arrow_udf("binary")
-    def ngram_bits(texts: pa.Array) -> pa.Array:
-        rows = (spectra(texts[n : n + 1]) for n in range(len(texts)))
-        return pa.array([np.packbits(row > 0).tobytes() for row in rows])
+    def spectrum_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([spectrum.tobytes() for spectrum in spectra(texts)])
 
     turn = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))
     chosen = sample.withColumn("turn", turn).orderBy("turn", "label").limit(landmarks)
-    bits = b"".join(sorted(row[0] for row in chosen.select(ngram_bits("text")).collect()))
-
-    def landmark_spectra() -> np.ndarray:
-        present = np.unpackbits(np.frombuffer(bits, np.uint8)).reshape(-1, 2**COLUMN_BITS)
-        return present * present.sum(axis=1, keepdims=True, dtype=np.float32) ** -0.5
+    collected = sorted(row[0] for row in chosen.select(spectrum_bytes("text")).collect())
+    landmark_spectra = [np.frombuffer(spectrum, np.uint64) for spectrum in collected]
+    basis = Landmarks.of(landmark_spectra)
 
     def normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kernels = _times(batch["text"], landmark_spectra().T).astype(float)
+            kernels = np.array([basis.kernels(spectrum) for spectrum in spectra(batch["text"])])
             targets = np.eye(len(languages))[pc.index_in(batch["label"], pa.array(languages))]
             yield pa.record_batch({"sums": [(kernels.T @ np.hstack([targets, kernels])).tobytes()]})
 
     parts = sample.repartition(FITTING_TASKS).mapInArrow(normal_equations, "sums binary").collect()
-    basis = landmark_spectra()
-    sums = sum(np.frombuffer(part.sums) for part in parts).reshape(len(basis), -1)
+    mutual = np.array([basis.kernels(spectrum) for spectrum in landmark_spectra])
+    sums = sum(np.frombuffer(part.sums) for part in parts).reshape(len(mutual), -1)
     with_targets, with_kernels = np.split(sums, [len(languages)], axis=1)
     # The small diagonal keeps the system solvable when landmarks are copies of each other.
-    penalty = ridge * (basis @ basis.T + 1e-3 * np.eye(len(basis)))
+    penalty = ridge * (mutual + 1e-3 * np.eye(len(mutual)))
     coefficients = np.linalg.solve(with_kernels + penalty, with_targets)
-    return LanguageModel(languages, basis.T @ coefficients.astype(np.float32))
+    weights = [basis.weighted_sum(column).astype(np.float32) for column in coefficients.T]
+    return LanguageModel(languages, basis.ngrams, np.column_stack(weights))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -131,7 +170,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        outputs = _times(texts, model.weights).astype(float)
+        outputs = np.array([model.outputs(spectrum) for spectrum in spectra(texts)])
         positive = np.maximum(outputs, 0)
         shares = positive.max(axis=1) / np.maximum(positive.sum(axis=1), 1e-12)
         names = pa.array(model.languages).take(outputs.argmax(axis=1))

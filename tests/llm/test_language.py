@@ -1,9 +1,13 @@
 """The string kernel, the training sample, and language identification on held-out texts."""
 
+import random
+
 import pyarrow as pa
 import pytest
 
-from curbledger.llm.language import LONGEST_NGRAM, identify_languages, spectra, train_language_model
+from curbledger.llm.language import (
+    LONGEST_NGRAM, Landmarks, identify_languages, spectra, train_language_model,
+)
 from curbledger.llm.sampling import stratified_sample
 from tests.llm.corpora import assert_extras_pass_through, documents, odd_rows, prose, tally
 
@@ -16,6 +20,11 @@ def rows_in_all_languages(seeds: range, words: int) -> list[tuple]:
     return [(n, prose(n, words, SYLLABLES[languages[n % 3]]), languages[n % 3]) for n in seeds]
 
 
+def ideographs(seed: int, length: int) -> str:
+    # Made-up noise for the tests, in a script that none of the languages uses.
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x4F00), k=length)))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [*odd_rows(), (500, None, "aa"), (501, "7", "dd")]
@@ -24,16 +33,25 @@ def model(spark):
 
 
 def test_the_kernel_counts_the_ngrams_that_two_texts_share():
-    texts = ["Banana", "", "bandana é", "x"]
+    texts = ["Banana", "", "bandana é", "x", "\0\0x", ideographs(1, 30_000), ideographs(2, 30_000)]
     sets = [
         {padded[at : at + n + 1] for n in range(LONGEST_NGRAM) for at in range(len(padded))}
         for padded in (f" {text.lower()} " for text in texts)
     ]
-    rows = spectra(pa.array(texts))
-    for kernels, a in zip(rows @ rows.T, sets):
+    rows = list(spectra(pa.array(texts)))
+    for kernels, a in zip(map(Landmarks.of(rows).kernels, rows), sets, strict=True):
         assert kernels == pytest.approx([len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets], 1e-5)
 
 
+def test_ngrams_that_no_landmark_has_change_neither_language_nor_score(spark, model):
+    short = rows_in_all_languages(range(1000, 1003), 20)
+    long = [(n + 3, f"{text} {ideographs(n, 50_000)}", lang) for n, text, lang in short]
+    result = identify_languages(documents(spark, short + long), model).orderBy("doc_id").collect()
+    scores = [row.lang_score for row in result]
+    assert scores[3:] == pytest.approx(scores[:3])
+    assert all(row.lang_pred == row.lang for row in result)
+
+
 def test_short_held_out_texts_are_identified(spark, model):
     docs = documents(spark, rows_in_all_languages(range(1000, 1300), 6))
     result = identify_languages(docs, model).collect()
