@@ -4,7 +4,8 @@ The mix is made of blocks with an equal number of words. Sainte-Laguë apportion
 next block to the source with the highest quotient, and a shard is a fixed number of consecutive
 blocks, so it has a whole-number quota for each source. A source meets its quotas from its *stream*:
 its documents in a seeded order, over again if need be, cut into blocks. No document is therefore
-repeated before all others are used, and only the last one of a source is taken in part.
+repeated before all others are used, and only the last one of a source is due in part. The mixed
+corpus takes or leaves that one whole.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from curbledger.llm.apportionment import capped_shares, sainte_lague
 from curbledger.llm.batches import Words, slices
-from curbledger.llm.corpus import KEY, WORD, keyed, text_or_empty, with_results
+from curbledger.llm.corpus import KEY, keyed, text_or_empty, with_results
 from curbledger.operators.joins import lookup
 from curbledger.operators.scans import running_total
 from curbledger.session import shuffle_partitions
@@ -161,12 +162,11 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The mixed corpus: each row once per time that it is taken, cut short if only in part."""
-        uses = self._with_taken(keyed(self.docs).select("*", "row.source"), "inner").withColumn(
-            "words", F.explode(F.sequence("taken", F.lit(1), -F.col("whole")))
-        )
-        spaced_words = F.regexp_extract_all("row.text", F.lit(rf"\G[\x20\x09-\x0D]*{WORD}"), 0)
-        beginning = F.array_join(F.slice(spaced_words, 1, F.col("words").cast("int")), "")
-        return with_results(
-            uses, text=F.when(F.expr("words < whole"), beginning).otherwise(F.col("row.text"))
-        )
+        """The mixed corpus: each row, with its whole text, once per time that it is taken.
+
+        A source's last document is taken if at least half of it is due. The source's words thus
+        differ from those in ``report`` by at most half of that document, with its repeated rows.
+        """
+        due = self._with_taken(keyed(self.docs).select("*", "row.source"), "inner")
+        times = F.expr("int((2 * taken + whole) div (2 * whole))")
+        return with_results(due.withColumn("use", F.explode(F.array_repeat(F.lit(0), times))))

@@ -76,12 +76,22 @@ def test_the_mixed_corpus_holds_what_is_reported_however_it_is_partitioned(spark
     mixed = Mix(documents(spark, rows[::-1], 5), weigh_in_turn, SETTINGS).documents().collect()
     words = Counter()
     for row in mixed:
-        assert rows[row.doc_id][1].startswith(row.text)
+        assert row.text == rows[row.doc_id][1]
         words[row.doc_id] += len(words_in(row.text))
-    assert words == Counter(dict(tally(mix.report(), "doc_id", "taken").keys()))
+    report = tally(mix.report(), "doc_id", "size", "taken")
+    assert words == Counter({n: size * int(taken / size + 0.5) for n, size, taken in report})
     assert_extras_pass_through(mixed)
 
 
+@pytest.mark.parametrize("due, uses", [(140, [1]), (150, [1, 1]), (240, [1, 1]), (260, [1, 2])])
+def test_the_last_document_is_taken_or_left_whole_whichever_is_nearer(spark, due, uses):
+    rows = [(n, prose(n, 100), None, "only") for n in range(2)]
+    mix = Mix(documents(spark, rows), weigh_in_turn, MixSettings(share=due / 200, block_words=10))
+    mixed = tally(mix.documents(), "doc_id", "text")
+    assert set(mixed) <= {row[:2] for row in rows}
+    assert sorted(mixed.values()) == uses
+
+
 def test_odd_rows_are_all_reported(spark):
     rows = [*odd_rows(), (1, None, None, "wordless"), (2, prose(2, 100), None, "small")]
     report = Mix(documents(spark, rows), weigh_in_turn).report().collect()
