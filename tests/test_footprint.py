@@ -1,10 +1,18 @@
 """What jobs shuffle, write and leave behind."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from curbledger.gold.loading import load_settlement
 from curbledger.gold.payouts import payout_rows, payouts_for_lookups
+from curbledger.plans import queries
+from curbledger.plans.gold_layer import run_gold
+from curbledger.plans.settings import RunSettings
 from curbledger.rules import Policy
+from curbledger.sources.tables import read_table
+from curbledger.storage.scratch import SHUFFLE_CLEANUP, shared_folder
 from tests.rows import business, closure, segment, values, write_city
 
 
@@ -46,3 +54,16 @@ def test_payout_days_are_spelled_out_after_the_last_shuffle_and_sort(settlement,
     plain = payout_rows(settlement.precision.business_days())
     assert values(stored, *stored.columns) == values(plain, *plain.columns)
     assert stored.dtypes == plain.dtypes and stored.count() == 8 * 94
+
+
+def test_finished_and_stopped_runs_leave_nothing_but_their_tables(spark, city):
+    def stop(table):
+        raise queries.RunStopped(f"shuffle files are freed: {spark.conf.get(SHUFFLE_CLEANUP)}")
+
+    shared, settings = Path(urlparse(shared_folder(spark)).path), RunSettings.for_trial(spark)
+    before = set(shared.iterdir())
+    counts = queries.silver_layer_run(spark, city, settings)
+    with pytest.raises(queries.RunStopped, match="freed: true"):
+        run_gold(spark, read_table(spark, city, "municipal_markers"), settings, stop)
+    assert set(shared.iterdir()) - before == {Path(urlparse(settings.gold.location).path)}
+    assert values(counts, "row_count") == [2, 8, 109]
