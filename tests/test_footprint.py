@@ -7,13 +7,14 @@ import pytest
 
 from curbledger.gold.loading import load_settlement
 from curbledger.gold.payouts import payout_rows, payouts_for_lookups
-from curbledger.plans import queries
+from curbledger.plans import queries, refresh
 from curbledger.plans.gold_layer import run_gold
 from curbledger.plans.settings import RunSettings
+from curbledger.plans.silver_layer import Landed
 from curbledger.rules import Policy
 from curbledger.sources.tables import read_table
-from curbledger.storage.scratch import SHUFFLE_CLEANUP, shared_folder
-from tests.rows import business, closure, segment, values, write_city
+from curbledger.storage.scratch import SHUFFLE_CLEANUP, materialize, shared_folder
+from tests.rows import business, closure, frame, segment, values, write_city
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +68,26 @@ def test_finished_and_stopped_runs_leave_nothing_but_their_tables(spark, city):
         run_gold(spark, read_table(spark, city, "municipal_markers"), settings, stop)
     assert set(shared.iterdir()) - before == {Path(urlparse(settings.gold.location).path)}
     assert values(counts, "row_count") == [2, 8, 109]
+
+
+def test_a_load_revises_and_counts_payouts_without_keeping_a_row_for_each(spark, city, monkeypatch):
+    kept, settings = [], RunSettings.for_trial(spark)
+    lists = [read_table(spark, city, name) for name in ("ineligible_usages", "municipal_markers")]
+
+    def counting(rows):
+        rows = materialize(rows)
+        kept.append(rows.count())
+        return rows
+
+    def apply(load):
+        report = refresh.apply_load("nightly", load, *lists, settings)
+        return {name: figures for name, *figures in report}[settings.tables.precision_payouts]
+
+    monkeypatch.setattr(refresh, "materialize", counting)
+    first = Landed.from_tables(spark, city)
+    notices = frame(spark, "street_closures", [closure(4, "29/04/2023 8:00", "01/05/2023 8:00")])
+    grown = frame(spark, "business_features", [business(1, shetach=11, OBJECTID=2)])
+    assert apply(first)[2:] == [8 * 94, 0, 0]
+    rows, _, *changes = apply(Landed(notices, grown, first.segments))
+    assert (rows, changes) == (8 * 96, [8 * 2, 94 + 7, 0])
+    assert max(kept) == 109
