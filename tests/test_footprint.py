@@ -3,6 +3,7 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from curbledger.gold.loading import load_settlement
@@ -48,6 +49,11 @@ def plan_of(capsys):
     return explained
 
 
+def codecs(stored):
+    files = (pq.read_metadata(urlparse(file).path) for file in stored.inputFiles())
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
 def test_payout_days_are_spelled_out_after_the_last_shuffle_and_sort(settlement, plan_of):
     stored = payouts_for_lookups(settlement.precision)
     plan = plan_of(stored)
@@ -91,3 +97,7 @@ def test_a_load_revises_and_counts_payouts_without_keeping_a_row_for_each(spark,
     rows, _, *changes = apply(Landed(notices, grown, first.segments))
     assert (rows, changes) == (8 * 96, [8 * 2, 94 + 7, 0])
     assert max(kept) == 109
+
+
+def test_tables_are_stored_with_zstandard(spark):
+    assert codecs(RunSettings.for_trial(spark).gold.replace("t", spark.range(9))) == {"ZSTD"}
