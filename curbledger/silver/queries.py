@@ -49,7 +49,7 @@ def silver_closures_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per closure, affected day and named street. Fails if there is none."""
     notices = closures.type_notices(read_table(spark, data_dir, "street_closures"))
     require_rows(closures.named_streets(notices), "closure days")
-    return closures.preferred_days(closures.expand_notices(notices))
+    return closures.preferred_days(closures.expand_notices(closures.distinct_notices(notices)))
 
 
 def segment_path_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from curbledger.plans.gold_layer import run_gold
 from curbledger.plans.settings import RunSettings
 from curbledger.plans.silver_layer import Landed
 from curbledger.rules import Policy
+from curbledger.silver.closures import closure_days
 from curbledger.sources.tables import read_table
 from curbledger.storage.scratch import SHUFFLE_CLEANUP, materialize, shared_folder
 from tests.rows import business, closure, frame, segment, values, write_city
@@ -101,3 +102,11 @@ def test_a_load_revises_and_counts_payouts_without_keeping_a_row_for_each(spark,
 
 def test_tables_are_stored_with_zstandard(spark):
     assert codecs(RunSettings.for_trial(spark).gold.replace("t", spark.range(9))) == {"ZSTD"}
+
+
+@pytest.mark.parametrize(("year", "count"), [(None, 109), (2023, 96)])
+def test_only_different_notices_are_shuffled_never_their_days(spark, city, plan_of, year, count):
+    days = closure_days(read_table(spark, city, "street_closures"), year)
+    plan = plan_of(days)
+    assert plan.index("datediff(") < plan.index("Exchange") < plan.index("HashAggregate")
+    assert days.count() == count
