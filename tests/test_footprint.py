@@ -5,9 +5,10 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from curbledger.gold.loading import load_settlement
-from curbledger.gold.payouts import payout_rows, payouts_for_lookups
+from curbledger.gold.payouts import payout_rows, payouts_for_lookups, retiled_payouts
 from curbledger.plans import queries, refresh
 from curbledger.plans.gold_layer import run_gold
 from curbledger.plans.settings import RunSettings
@@ -110,3 +111,12 @@ def test_only_different_notices_are_shuffled_never_their_days(spark, city, plan_
     plan = plan_of(days)
     assert plan.index("datediff(") < plan.index("Exchange") < plan.index("HashAggregate")
     assert days.count() == count
+
+
+def test_reclustering_moves_payouts_folded_and_loses_no_odd_row(settlement, plan_of):
+    plain = payout_rows(settlement.precision.business_days())
+    stored = materialize(plain.withColumn("shetach", F.expr("IF(day(date) = 5, NULL, shetach)")))
+    plan = plan_of(retiled_payouts(stored))
+    assert plan.index("explode(sequence(") < plan.index("Sort") < plan.index("Exchange")
+    for table in (stored, stored.union(stored.where("day(date) = 9"))):
+        assert values(retiled_payouts(table), *table.columns) == values(table, *table.columns)
