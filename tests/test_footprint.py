@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from curbledger.gold.chains import closure_runs
 from curbledger.gold.loading import load_settlement
 from curbledger.gold.payouts import payout_rows, payouts_for_lookups, retiled_payouts
+from curbledger.operators.folding import folded_days
 from curbledger.plans import queries, refresh
 from curbledger.plans.gold_layer import run_gold
 from curbledger.plans.settings import RunSettings
@@ -16,6 +18,7 @@ from curbledger.plans.silver_layer import Landed
 from curbledger.rules import Policy
 from curbledger.silver.closures import closure_days
 from curbledger.sources.tables import read_table
+from curbledger.storage.layout import unfolded_in_tiles
 from curbledger.storage.scratch import SHUFFLE_CLEANUP, materialize, shared_folder
 from tests.rows import business, closure, frame, segment, values, write_city
 
@@ -120,3 +123,17 @@ def test_reclustering_moves_payouts_folded_and_loses_no_odd_row(settlement, plan
     assert plan.index("explode(sequence(") < plan.index("Sort") < plan.index("Exchange")
     for table in (stored, stored.union(stored.where("day(date) = 9"))):
         assert values(retiled_payouts(table), *table.columns) == values(table, *table.columns)
+
+
+def test_closure_days_are_shuffled_once_to_find_their_runs(settlement, plan_of, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert plan_of(closure_runs(settlement.impact.closure_days)).count("FileScan") == 1
+
+
+def test_tiles_stay_even_when_one_day_holds_most_rows(spark):
+    days = spark.range(9000).selectExpr("id", "explode(sequence(0, IF(id % 900 = 0, 99, 0))) AS n")
+    rows = days.selectExpr("id", "date_add(DATE '2023-01-31', n) AS day")
+    tiles = unfolded_in_tiles(materialize(folded_days(rows, ["id"], "day", [])), "id", "day")
+    sizes = values(tiles.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == 16 and sizes[-1] < 2 * sum(sizes) / 16
+    assert values(tiles, "id", "day") == values(rows, "id", "day")
