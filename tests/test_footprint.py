@@ -18,6 +18,7 @@ from curbledger.plans.silver_layer import Landed
 from curbledger.rules import Policy
 from curbledger.silver.closures import closure_days
 from curbledger.sources.tables import read_table
+from curbledger.storage.export import Warehouse
 from curbledger.storage.layout import unfolded_in_tiles
 from curbledger.storage.scratch import SHUFFLE_CLEANUP, materialize, shared_folder
 from tests.rows import business, closure, frame, segment, values, write_city
@@ -137,3 +138,10 @@ def test_tiles_stay_even_when_one_day_holds_most_rows(spark):
     sizes = values(tiles.groupBy(F.spark_partition_id()).count(), "count")
     assert len(sizes) == 16 and sizes[-1] < 2 * sum(sizes) / 16
     assert values(tiles, "id", "day") == values(rows, "id", "day")
+
+
+@pytest.mark.parametrize(("options", "codec"), [({}, "ZSTD"), ({"compression": "gzip"}, "GZIP")])
+def test_exports_use_zstandard_unless_told_otherwise(spark, folder, options, codec):
+    warehouse = Warehouse(str(folder), options=options)
+    warehouse.replace("T", spark.range(9))
+    assert codecs(warehouse.read(spark, "T")) == {codec}
