@@ -6,7 +6,7 @@ Those that keep a table put it under ``table_dir``, or in a new part of the shar
 from pyspark.sql import DataFrame, SparkSession
 
 from curbledger.gold.compensation import compensated_businesses
-from curbledger.gold.impact import Impact, assess_impact
+from curbledger.gold.impact import AMOUNTS_ONLY, Impact, assess_impact
 from curbledger.gold.loading import load_cleaned, load_impact
 from curbledger.revisions import backfill, history, merges, restatement
 from curbledger.rules import Policy
@@ -107,6 +107,7 @@ def multi_year_backfill(
 ) -> DataFrame:
     """Store annual compensation for every year of the archive, or redo ``only_year`` alone."""
     folder = _table_path(spark, table_dir, "annual_compensation")
-    annual = backfill.compensation_by_year(load_impact(spark, data_dir, only_year), policy)
+    impact = load_impact(spark, data_dir, only_year, AMOUNTS_ONLY)
+    annual = backfill.compensation_by_year(impact, policy)
     backfill.store_years(annual, folder, only_year)
     return backfill.read_years(spark, folder)

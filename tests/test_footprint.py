@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from curbledger.discovery import all_queries
 from curbledger.gold.chains import closure_runs
 from curbledger.gold.loading import load_settlement
 from curbledger.gold.payouts import payout_rows, payouts_for_lookups, retiled_payouts
@@ -60,6 +61,18 @@ def codecs(stored):
     return {file.row_group(0).column(0).compression for file in files if file.num_rows}
 
 
+def run_without_descriptions(spark, name, city):
+    """A query's rows, once it is certain that nothing kept on the way is only for display."""
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    rows = all_queries()[name](spark, city)
+    for folder in set(shared.iterdir()) - before:
+        columns = set(pq.read_schema(next(folder.rglob("*.parquet"))).names)
+        assert not columns & {"geometry_json", "business_display_name"}
+        assert not columns >= {"closure_id", "segment_mid_x"}
+    return rows
+
+
 def test_payout_days_are_spelled_out_after_the_last_shuffle_and_sort(settlement, plan_of):
     stored = payouts_for_lookups(settlement.precision)
     plan = plan_of(stored)
@@ -145,3 +158,8 @@ def test_exports_use_zstandard_unless_told_otherwise(spark, folder, options, cod
     warehouse = Warehouse(str(folder), options=options)
     warehouse.replace("T", spark.range(9))
     assert codecs(warehouse.read(spark, "T")) == {codec}
+
+
+def test_a_backfill_carries_no_descriptions(spark, city):
+    years = run_without_descriptions(spark, "multi_year_backfill", city).where("business_id = '1'")
+    assert values(years, "compensation_year", "closed_days") == [(2022, 12), (2023, 94), (2024, 1)]
