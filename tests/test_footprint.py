@@ -19,6 +19,7 @@ from curbledger.plans.silver_layer import Landed
 from curbledger.rules import Policy
 from curbledger.silver.closures import closure_days
 from curbledger.sources.tables import read_table
+from curbledger.storage.catalog import Database
 from curbledger.storage.export import Warehouse
 from curbledger.storage.layout import unfolded_in_tiles
 from curbledger.storage.scratch import SHUFFLE_CLEANUP, materialize, shared_folder
@@ -163,3 +164,28 @@ def test_exports_use_zstandard_unless_told_otherwise(spark, folder, options, cod
 def test_a_backfill_carries_no_descriptions(spark, city):
     years = run_without_descriptions(spark, "multi_year_backfill", city).where("business_id = '1'")
     assert values(years, "compensation_year", "closed_days") == [(2022, 12), (2023, 94), (2024, 1)]
+
+
+@pytest.fixture
+def silver_plans(spark, city, plan_of, configure, monkeypatch):
+    """Per silver table, the plan that a run writes it with, and the table as stored."""
+    written, replace = {}, Database.replace
+
+    def recording(database, table, rows):
+        written[table] = rows
+        return replace(database, table, rows)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(Database, "replace", recording)
+    settings = RunSettings.for_trial(spark)
+    queries.silver_layer_run(spark, city, settings)
+    return lambda table: (plan_of(written[table]), settings.silver.read(spark, table))
+
+
+def test_closure_days_reach_their_files_by_month_without_a_shuffle(silver_plans):
+    plan, stored = silver_plans("silver_street_closures_daily")
+    assert plan.index("datediff(") < plan.index("Exchange")
+    month = F.trunc("affected_date", "month")
+    files = stored.groupBy("_metadata.file_path").agg(F.min(month), F.max(month))
+    ends = [end for _, *span in sorted(files.collect()) for end in span]
+    assert len(ends) > 2 and ends == sorted(ends)
