@@ -189,3 +189,10 @@ def test_closure_days_reach_their_files_by_month_without_a_shuffle(silver_plans)
     files = stored.groupBy("_metadata.file_path").agg(F.min(month), F.max(month))
     ends = [end for _, *span in sorted(files.collect()) for end in span]
     assert len(ends) > 2 and ends == sorted(ends)
+
+
+def test_raw_business_columns_reach_their_files_with_one_shuffle(silver_plans):
+    plan, stored = silver_plans("silver_businesses")
+    assert plan.count("Exchange") == 1 and "rangepartitioning(business_id" in plan
+    placed = values(stored, "business_id", "shetach", "assigned_segment_id")
+    assert placed == [(str(n), 10 * n, "a") for n in range(8)]
