@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbledger.gold.audits import precision_audit
+from curbledger.gold.impact import AMOUNTS_ONLY
 from curbledger.gold.loading import load_flagged_impact, load_settlement, load_street_level
 from curbledger.gold.payouts import assignment_schedule, payout_rows, precision_schedule
 from curbledger.gold.queries import gold_audit_assignment
@@ -62,7 +63,7 @@ def closure_reconciliation(
     spark: SparkSession, data_dir: str, policy: Policy = Policy()
 ) -> DataFrame:
     """Proof that every closure of the year is paid or audited, under both models."""
-    return payouts.reconcile_closures(load_settlement(spark, data_dir, policy))
+    return payouts.reconcile_closures(load_settlement(spark, data_dir, policy, AMOUNTS_ONLY))
 
 
 def audit_reason_distribution(

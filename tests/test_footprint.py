@@ -196,3 +196,9 @@ def test_raw_business_columns_reach_their_files_with_one_shuffle(silver_plans):
     assert plan.count("Exchange") == 1 and "rangepartitioning(business_id" in plan
     placed = values(stored, "business_id", "shetach", "assigned_segment_id")
     assert placed == [(str(n), 10 * n, "a") for n in range(8)]
+
+
+def test_the_reconciliation_carries_no_descriptions(spark, city):
+    report = run_without_descriptions(spark, "closure_reconciliation", city)
+    found = values(report.where("model = 'precision'"), "closure_id", "payout_rows", "status")
+    assert found == [(1, 8 * 90, "paid"), (2, 8 * 3, "partly_paid"), (3, 8, "paid")]
