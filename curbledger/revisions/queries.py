@@ -11,7 +11,7 @@ from curbledger.gold.loading import load_cleaned, load_impact
 from curbledger.revisions import backfill, history, merges, restatement
 from curbledger.rules import Policy
 from curbledger.session import concurrently
-from curbledger.silver.businesses import SETTLEMENT_COLUMNS, business_records, eligible_versions
+from curbledger.silver.businesses import AMOUNT_COLUMNS, business_records, eligible_versions
 from curbledger.silver.closures import DAY_KEY, closure_days
 from curbledger.sources.tables import loaded_before, read_table
 from curbledger.storage.merge_table import MergeTable
@@ -84,13 +84,14 @@ def payout_restatement(spark: SparkSession, data_dir: str, policy: Policy = Poli
     markers = read_table(spark, data_dir, "municipal_markers")
     (new_days, street_map, new_records), old_days, old_records = concurrently(
         spark,
-        lambda: load_cleaned(spark, data_dir, policy.year),
+        lambda: load_cleaned(spark, data_dir, policy.year, AMOUNTS_ONLY),
         lambda: materialize(closure_days(notices, policy.year)),
-        lambda: materialize(business_records(features, usages).select(*SETTLEMENT_COLUMNS)),
+        lambda: materialize(business_records(features, usages).select(*AMOUNT_COLUMNS)),
     )
 
     def assess(days: DataFrame, records: DataFrame) -> Impact:
-        return assess_impact(days, street_map, records).with_municipal_flag(markers)
+        impact = assess_impact(days, street_map, records, detail=AMOUNTS_ONLY)
+        return impact.with_municipal_flag(markers)
 
     old, new = concurrently(
         spark, lambda: assess(old_days, old_records), lambda: assess(new_days, new_records)

@@ -202,3 +202,7 @@ def test_the_reconciliation_carries_no_descriptions(spark, city):
     report = run_without_descriptions(spark, "closure_reconciliation", city)
     found = values(report.where("model = 'precision'"), "closure_id", "payout_rows", "status")
     assert found == [(1, 8 * 90, "paid"), (2, 8 * 3, "partly_paid"), (3, 8, "paid")]
+
+
+def test_a_restatement_carries_no_descriptions(spark, city):
+    assert run_without_descriptions(spark, "payout_restatement", city).isEmpty()
