@@ -70,7 +70,8 @@ def audit_reason_distribution(
     spark: SparkSession, data_dir: str, policy: Policy = Policy()
 ) -> DataFrame:
     """Audit rows by reason under both models, most frequent first."""
-    return payouts.reason_distribution(load_settlement(spark, data_dir, policy).audits())
+    settlement = load_settlement(spark, data_dir, policy, AMOUNTS_ONLY)
+    return payouts.reason_distribution(settlement.audits())
 
 
 def audit_newest_first(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:

@@ -206,3 +206,8 @@ def test_the_reconciliation_carries_no_descriptions(spark, city):
 
 def test_a_restatement_carries_no_descriptions(spark, city):
     assert run_without_descriptions(spark, "payout_restatement", city).isEmpty()
+
+
+def test_the_count_of_audit_reasons_carries_no_descriptions(spark, city):
+    reasons = run_without_descriptions(spark, "audit_reason_distribution", city)
+    assert values(reasons, "model", "rows_count", "closures") == [("precision", 96, 3)]
