@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from curbledger.functions.day_sets import new_year, year_end
 from curbledger.gold.schedule import Schedule
 from curbledger.gold.settlement import model_names
-from curbledger.operators.joins import lookup, salted_join
+from curbledger.operators.joins import salted_join
+from curbledger.operators.ranking import rank_in_key
 
 # A sketch has 2**14 registers: at most 16 kB, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -21,29 +22,36 @@ SKETCH_PRECISION = 14
 def cube(schedule: Schedule) -> DataFrame:
     """Payouts per model for every subset of month, closure category and usage.
 
-    Subtotals over days are taken per cohort first. A business then lies in a cell at most once,
-    so its exact number of different businesses is a plain sum.
+    A cohort's businesses count in a subtotal only with the first of its cells there, so exact
+    numbers of different businesses are plain sums, and subtotals are taken of the finest cells.
     """
     when = ["month", "closure_category"]
-    subsets = [["cohort", *when], ["cohort", "month"], ["cohort", "closure_category"], ["cohort"]]
+    subsets = [when, ["month"], ["closure_category"], []]
+    firsts = ", ".join(f"{rank_in_key(['cohort', *kept], when)} = 1" for kept in subsets[1:])
     day_cells = (
-        schedule.days.withColumn("month", F.month("date"))
-        .groupingSets(subsets, "cohort", *when)
-        .agg(F.expr("int(grouping_id()) * 2 AS day_level"), F.expr("count(*) AS days"))
+        schedule.days.selectExpr("cohort", "month(date) AS month", "closure_category")
+        .repartition("cohort")
+        .groupBy("cohort", *when)
+        .agg(F.expr("count(*) AS days"))
+        .selectExpr("*", f"array(true, {firsts}) AS is_first")
     )
     members = schedule.cohort_totals("model", "business_usage", "is_capped")
-    cell = ["model", "day_level", *when]
-    return (
-        lookup(members, day_cells, ["cohort"], "inner")
-        .groupingSets([[*cell, "business_usage"], cell], *cell, "business_usage")
-        .agg(
-            F.expr("day_level + int(grouping_id()) AS level"),
-            F.expr("sum(businesses * days) AS business_days"),
-            F.expr("sum(businesses) AS businesses"),
-            F.expr("sum(IF(is_capped, businesses * days, 0)) AS capped_days"),
-            F.expr("sum(daily_ils * days) AS total_ils"),
-        )
-        .selectExpr("model", "level", "* EXCEPT (model, level, day_level)")
+    cell, levels = ["model", *when, "business_usage"], range(len(subsets))
+    finest = members.join(day_cells, "cohort").groupBy(cell).agg(
+        F.expr("sum(businesses * days) AS business_days"),
+        F.expr("sum(IF(is_capped, businesses * days, 0)) AS capped_days"),
+        F.expr("sum(daily_ils * days) AS total_ils"),
+        *(F.expr(f"sum(IF(is_first[{n}], businesses, 0)) AS businesses_{n}") for n in levels),
+    )
+    groups = [["model", *kept, *usage] for kept in subsets for usage in (["business_usage"], [])]
+    totals = finest.groupingSets(groups, *cell).agg(
+        F.expr("int(grouping_id()) AS level"),
+        F.array(*(F.sum(f"businesses_{n}") for n in levels)).alias("businesses"),
+        *(F.sum(name).alias(name) for name in ("business_days", "capped_days", "total_ils")),
+    )
+    return totals.selectExpr(
+        "model", "level", *when, "business_usage", "business_days",
+        "businesses[shiftright(level, 1)] AS businesses", "capped_days", "total_ils",
     )
 
 

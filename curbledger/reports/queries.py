@@ -13,6 +13,7 @@ from curbledger.gold.compensation import (
     street_annual,
     street_totals,
 )
+from curbledger.gold.impact import AMOUNTS_ONLY
 from curbledger.gold.loading import (
     load_business_annual,
     load_cleaned,
@@ -99,7 +100,7 @@ def model_comparison_by_street(
 
 def payout_cube(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """Payouts by month, closure category and usage, with all subtotals."""
-    return budget.cube(load_settlement(spark, data_dir, policy).both_models())
+    return budget.cube(load_settlement(spark, data_dir, policy, AMOUNTS_ONLY).both_models())
 
 
 def daily_spend_running(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:

@@ -211,3 +211,12 @@ def test_a_restatement_carries_no_descriptions(spark, city):
 def test_the_count_of_audit_reasons_carries_no_descriptions(spark, city):
     reasons = run_without_descriptions(spark, "audit_reason_distribution", city)
     assert values(reasons, "model", "rows_count", "closures") == [("precision", 96, 3)]
+
+
+def test_the_cube_takes_subtotals_of_its_finest_cells_only(spark, city, plan_of):
+    cube = run_without_descriptions(spark, "payout_cube", city)
+    assert plan_of(cube).count("Expand") == 1
+    found = cube.where("model = 'precision' AND level IN (5, 7)")
+    assert values(found, "level", "closure_category", "business_days", "businesses") == [
+        (5, None, 8 * 3, 8), (5, "works", 8 * 91, 8), (7, None, 8 * 94, 8),
+    ]
