@@ -83,7 +83,7 @@ def unmatched_street_causes(
     spark: SparkSession, data_dir: str, policy: Policy = Policy()
 ) -> DataFrame:
     """Which streets fail the segment-level model, why, and which source lacks them."""
-    impact = load_flagged_impact(spark, data_dir, policy.year)
+    impact = load_flagged_impact(spark, data_dir, policy.year, AMOUNTS_ONLY)
     audit = precision_audit(impact, precision_schedule(impact, policy).paid_days())
     return payouts.street_causes(audit, impact)
 

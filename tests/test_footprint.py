@@ -220,3 +220,8 @@ def test_the_cube_takes_subtotals_of_its_finest_cells_only(spark, city, plan_of)
     assert values(found, "level", "closure_category", "business_days", "businesses") == [
         (5, None, 8 * 3, 8), (5, "works", 8 * 91, 8), (7, None, 8 * 94, 8),
     ]
+
+
+def test_the_causes_of_unmatched_streets_carry_no_descriptions(spark, city):
+    causes = run_without_descriptions(spark, "unmatched_street_causes", city)
+    assert values(causes, "audit_rows", "closures", "days", "segments") == [(96, 3, 94, 1)]
